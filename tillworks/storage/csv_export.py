@@ -1,0 +1,38 @@
+"""Handing a table to other tools as comma-separated files."""
+
+from __future__ import annotations
+
+from fnmatch import fnmatch
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillworks.storage import folders
+
+_FORMAT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Replace an earlier export. Null is written as nothing, and empty text as two quotes.
+
+    A folder that holds anything but an export is refused, so a mistyped path destroys nothing.
+    """
+    spark = rows.sparkSession
+    present = folders.data_files(spark, folder) if folders.exists(spark, folder) else []
+    if foreign := [file.path for file in present if not fnmatch(file.path, "*/part-*.csv")]:
+        raise FileExistsError(f"{folder} is not an export folder: it holds {foreign[0]}")
+    rows.write.csv(folder, mode="overwrite", **_FORMAT)
+
+
+def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read an export back, failing on a header or a value that does not fit the schema."""
+    # Spark tells null from empty text only if its null marker is not empty. U+FFFF is no character.
+    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "￿"}
+    return spark.read.csv(folder, schema=schema, **strict, **_FORMAT)
