@@ -30,8 +30,8 @@ MISSING_MARKERS = (
     "null",
 )
 
-# Every Unicode white space character; the ideographic space is the last of them.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("　") + 1))))
+# Every Unicode white space character; U+3000 is the last of them.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3000 + 1))))
 
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
@@ -43,7 +43,14 @@ def null_if_missing(text: Column) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove outer white space of any kind, where `trim` would remove only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a long list is slow, and ten times cheaper to rule out than to do.
+    bare = (text >= "!") & (text < "~") & _ends_bare(text)
+    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def _ends_bare(text: Column) -> Column:
+    """Whether the text ends in a visible ASCII character."""
+    return F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
 
 
 def title_case(text: Column) -> Column:
@@ -51,7 +58,7 @@ def title_case(text: Column) -> Column:
     # `initcap` only starts a word after a space, so each run borrows one for the duration.
     # The one letter whose capital form begins with an uncased mark is U+0149.
     spaced = F.regexp_replace(text, f"{_CASED}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), f" (?={_CASED}|ʼN)", "")
+    return F.regexp_replace(F.initcap(spaced), f" (?={_CASED}|\u02bcN)", "")
 
 
 def capitalize(text: Column) -> Column:
@@ -62,8 +69,18 @@ def capitalize(text: Column) -> Column:
 
 def field_value(field: Column) -> Column:
     """The value of a `key=value` log field, up to any second "="; null without a "="."""
-    pair = F.substring_index(F.rtrim(field, F.lit(WHITE_SPACE)), "=", 2)
-    return F.when(field.contains("="), F.substring_index(pair, "=", -1))
+    trimmed = F.when(_ends_bare(field), field).otherwise(F.rtrim(field, F.lit(WHITE_SPACE)))
+    value = F.substring_index(F.substring_index(trimmed, "=", 2), "=", -1)
+    return text_where(field.contains("="), value)
+
+
+def text_where(present: Column, text: Column) -> Column:
+    """`text`, which must be non-null wherever `present` holds, and null elsewhere.
+
+    Spark pushes a later IS NOT NULL filter down to the scan together with a copy of the whole
+    expression. In this form it can reduce that copy to `present`, so the text is computed once.
+    """
+    return F.when(present, F.coalesce(text, F.lit("")))
 
 
 def map_values(text: Column, mapping: Mapping[str, str]) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import compress
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -16,28 +17,32 @@ Features = Mapping[str, Column]
 
 _INTERCEPT = "(intercept)"
 
-# Just enough to keep the fit defined when a feature is constant or repeats another.
-_RIDGE = 1e-3
+# Weights are pulled towards 0 as if by this many examples. That keeps the fit defined when one
+# feature repeats others, or when a small sample happens to separate the labels perfectly.
+_PRIOR_EXAMPLES = {"binomial": 20, "poisson": 0.2}
 
 
 def fit(rows: DataFrame, features: Features, label: Column, family: str, model: Table) -> None:
     """Fit a "binomial" or "poisson" model of non-null features and store its weights.
 
-    Reweighted least squares needs only a handful of passes, each one tree aggregation. Labels that
-    never vary teach nothing about the features, and give a model of their smoothed mean.
+    Reweighted least squares needs only a handful of passes, each one tree aggregation. Features
+    that never vary are left out, and with nothing to learn from, the model is the smoothed mean.
     """
-    values = F.array(*[feature.cast("double") for feature in features.values()])
-    examples = materialise(rows.select(values, label.cast("double")).toDF("x", "label"), "examples")
-    count, low, high = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if low == high:
-        mean = F.lit((count * (low or 0) + 0.5) / (count + 1))
-        intercept = logit(mean) if family == "binomial" else F.ln(mean)
-        weights = [F.lit(0.0)] * len(features)
+    columns = {**features, "label": label}
+    examples = rows.select(*[value.cast("double").alias(name) for name, value in columns.items()])
+    examples = materialise(examples, "examples")
+    checks = [f"min({name}) < max({name}) AND min(label) < max(label)" for name in features]
+    count, total, *varies = examples.selectExpr("count(*)", "sum(label)", *checks).first()
+
+    if telling := list(compress(features, varies)):
+        ridge = _PRIOR_EXAMPLES[family] / count
+        regression = GeneralizedLinearRegression(family=family, regParam=ridge, tol=1e-3)
+        fitted = regression.fit(examples.withColumn("features", array_to_vector(F.array(*telling))))
+        weights = F.lit([fitted.intercept, *fitted.coefficients.tolist()])
     else:
-        regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3)
-        fitted = regression.fit(examples.withColumn("features", array_to_vector(F.col("x"))))
-        intercept, weights = F.lit(fitted.intercept), map(F.lit, fitted.coefficients.tolist())
-    named = F.map_from_arrays(F.lit([_INTERCEPT, *features]), F.array(intercept, *weights))
+        mean = F.lit(((total or 0) + 0.5) / (count + 1))
+        weights = F.array(logit(mean) if family == "binomial" else F.ln(mean))
+    named = F.map_from_arrays(F.lit([_INTERCEPT, *telling]), weights)
     model.replace(model.spark.tvf.explode(named).toDF("feature", "weight"))
 
 

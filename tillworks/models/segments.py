@@ -26,13 +26,12 @@ _SEEDS = (1, 2, 3)
 def segment_customers(customer_features: DataFrame, count: int, model: Table) -> DataFrame:
     """Learn `count` segments, store their scaling and centres, and assign every customer."""
     customers = materialise(customer_features, "features")
-    means, spreads, size = customers.agg(
+    means, spreads = customers.agg(
         F.array(*[F.expr(f"avg({m})") for m in _MEASURES]),
         F.array(*[F.expr(f"if(min({m}) < max({m}), stddev_pop({m}), 0)") for m in _MEASURES]),
-        F.count("*"),
     ).first()
-    points = customers.select(array_to_vector(_standardised(means, spreads)).alias("features"))
-    centres = _best_centres(points, count) if size else [[0.0] * len(_MEASURES)]
+    points = customers.select(_standardised(means, spreads).alias("point"))
+    centres = _best_centres(points, count) or [[0.0] * len(_MEASURES)]
 
     parts = [F.lit(means).cast("array<double>"), F.lit(spreads), F.lit(centres)]
     learned = model.spark.range(1, numPartitions=1).select(*parts)
@@ -59,8 +58,14 @@ def _standardised(means: list[float], spreads: list[float]) -> Column:
 
 
 def _best_centres(points: DataFrame, count: int) -> list[list[float]]:
+    # MLlib fails on fewer distinct points than centres, and then each point is a centre anyway.
+    distinct = points.distinct().take(count + 1)
+    if len(distinct) <= count:
+        return sorted(row.point for row in distinct)
+    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+
     def attempt(seed: int) -> KMeansModel:
-        return KMeans(k=count, seed=seed, maxIter=40, tol=0.01).fit(points)
+        return KMeans(k=count, seed=seed, maxIter=40, tol=0.01).fit(vectors)
 
     attempts = side_by_side(points.sparkSession, attempt, _SEEDS).values()
     best = min(attempts, key=lambda fitted: fitted.summary.trainingCost)

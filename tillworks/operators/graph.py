@@ -51,7 +51,7 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def page_rank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7
+    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
 ) -> DataFrame:
     """The long-run share of time that a random walker spends at each distinct, non-null `node`.
 

@@ -20,6 +20,9 @@ Order = Sequence[Column | str]
 # Up to this many leading rows are found by a top-k scan instead of sorting the table.
 _TOP_K_ROWS = 10_000
 
+# A row id holds the partition's number above a 33-bit count of the rows before it.
+_OPENS_BLOCK = "_id = shiftleft(bigint(_block), 33)"
+
 
 def sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
     """Sort the rows across partitions, and add the partition's ascending number as `_block`.
@@ -104,10 +107,14 @@ def top_per_group(
 def with_next(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
-    """Each row's non-null `value` and, as `name`, that of the next row of its group, or null."""
-    blocks = sorted_blocks(rows.select(*group, *order, value), [*group, *order])
+    """Each row's `value` and, as `name`, that of the next row of its group, or null at the end.
+
+    Rows with a null in any of these columns have no place in a sequence and are passed over.
+    """
+    # Filtering before the sort would make Spark compute derived columns a second time.
+    blocks = sorted_blocks(rows.select(*group, *order, value), [*group, *order]).dropna()
     stored = _store_with_ids(blocks.drop(*order))
-    heads = stored.groupBy("_block").agg(F.min_by(F.struct(*group, value), "_id").alias("head"))
+    heads = stored.where(_OPENS_BLOCK).select("_block", F.struct(*group, value).alias("head"))
     following = F.lead("head").over(Window.orderBy("_block"))
     next_heads = F.broadcast(heads.select("_block", following.alias("_next")))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.parsing import parse_date, parse_integer, parse_number, parse_time
-from tillworks.functions.text import capitalize, strip, title_case
+from tillworks.functions.text import capitalize, strip, text_where, title_case
 from tillworks.settings import DEFAULTS, Settings
 
 _RECASE = {"upper": F.upper, "title": title_case, "lower": F.lower, "capitalize": capitalize}
@@ -58,7 +58,7 @@ def with_return_dates(returns: DataFrame, settings: Settings = DEFAULTS) -> Data
 @cache
 def _cleaned(name: str, style: str | None) -> Column:
     stripped = strip(F.col(name))
-    return _RECASE[style](stripped) if style else stripped
+    return text_where(F.isnotnull(name), _RECASE[style](stripped) if style else stripped)
 
 
 @cache

@@ -19,14 +19,14 @@ def audience(events: DataFrame) -> DataFrame:
     The log is read once into a sketch per day. Longer periods merge those sketches.
     """
     daily = events.groupBy(F.to_date("event_time").alias("date")).agg(
-        F.count("*").alias("events"),
+        F.count("event_time").alias("events"),
         distinct_sketch("customer_id").alias("customers"),
         distinct_sketch("session").alias("sessions"),
     )
     date = F.col("date")
     periods = {"day": day_label(date), "month": month_label(date), ALL: F.lit(ALL)}
     named = F.map_from_arrays(F.lit(list(periods)), F.array(*periods.values()))
-    spread = daily.where(F.isnotnull(date)).select("*", F.explode(named).alias("grain", "period"))
+    spread = daily.where("events > 0").select("*", F.explode(named).alias("grain", "period"))
     return spread.groupBy("grain", "period").agg(
         F.sum("events").alias("event_count"),
         distinct_estimate("customers").alias("customers"),

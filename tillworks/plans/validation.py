@@ -66,9 +66,10 @@ def judge_orders(orders: DataFrame, master: MasterData, settings: Settings = DEF
 def reject_repeats(orders: DataFrame, firsts: DataFrame) -> DataFrame:
     """Reject every order whose `seq` is not among `firsts`.
 
-    Positions are unique, so this join is balanced however often one order id repeats.
+    Positions are unique, so this join is balanced however often one order id repeats. Nearly every
+    order is a first, so that side is never worth broadcasting.
     """
-    marked = orders.join(firsts.selectExpr("seq", "true AS _first"), "seq", "left")
+    marked = orders.join(firsts.selectExpr("seq", "true AS _first").hint("merge"), "seq", "left")
     return apply_rules(marked, F.when(F.isnull("_first"), DUPLICATE_ORDER)).drop("_first")
 
 

@@ -11,7 +11,7 @@ from tillworks.functions.parsing import parse_date, parse_date_leniently
 from tillworks.operators import dedup, profiling
 from tillworks.operators.ordering import both_ends, rows_at, with_position
 from tillworks.operators.rows import in_list, retype, union_all
-from tillworks.plans.cleaning import typed, with_parsed_values
+from tillworks.plans.cleaning import clean, typed, with_parsed_values
 from tillworks.plans.shop import Shop
 from tillworks.settings import DATE_LAYOUTS
 from tillworks.sources.archive import Archive
@@ -125,7 +125,8 @@ def filter_prefix(spark: SparkSession, archive: str, prefix: str = "A") -> DataF
 
 def drop_null_rows(spark: SparkSession, archive: str) -> DataFrame:
     """The order rows in which every field is present."""
-    return _all_orders(spark, archive).dropna()
+    # Cleaning neither makes nor fills a null, so only the rows that stay need it.
+    return clean(Archive(spark, archive)["orders"].dropna())
 
 
 def fill_nulls(spark: SparkSession, archive: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.jobs.audit import store_quarantines
 from tillworks.jobs.transform import run_transform
 from tillworks.operators.rows import union_all
-from tillworks.operators.rules import REASON
-from tillworks.plans import ledger
+from tillworks.operators.rules import REASON, accepted
+from tillworks.plans import diagnostics, ledger
 from tillworks.plans.cleaning import PARSED, typed, with_parsed_values
 from tillworks.plans.shop import Shop
 from tillworks.queries import REPORT_DATE
@@ -87,6 +87,24 @@ def reject_reason_summary(spark: SparkSession, archive: str) -> DataFrame:
     return union_all(side_by_side(spark, scorecard, RECORD_SOURCES).values())
 
 
+def lost_order_corrections(spark: SparkSession, archive: str) -> DataFrame:
+    """The orders whose valid, corrected copy is discarded as a duplicate of an invalid one."""
+    shop = Shop.from_archive(spark, archive)
+    return diagnostics.lost_corrections(shop.cleaned("orders"), shop.master)
+
+
+def repeated_dimension_keys(spark: SparkSession, archive: str) -> DataFrame:
+    """The customers and products listed more than once, and the revenue counted again for them."""
+    shop = Shop.from_archive(spark, archive)
+    return diagnostics.double_counting(shop.orders, shop.master)
+
+
+def unmapped_countries(spark: SparkSession, archive: str) -> DataFrame:
+    """The country spellings that end up as unknown, to show what the settings should learn next."""
+    customers = Shop.from_archive(spark, archive).judged("customers")
+    return diagnostics.unmapped_countries(accepted(customers))
+
+
 def _store_verdicts(spark: SparkSession, archive: str, source: str, target: str | None) -> DataFrame:
     table = Warehouse(spark, target).verdict_table(f"judged/{source}")
     return table.replace(Shop.from_archive(spark, archive).judged(source)).read()

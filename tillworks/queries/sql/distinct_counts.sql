@@ -1,7 +1,9 @@
-SELECT
-    column_name,
-    count(DISTINCT value) AS distinct_count,
-    count(*) - count(DISTINCT [value]) AS repeat_rows
-FROM clean_orders
-UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE seq)))
-GROUP BY column_name
+SELECT column_name, unnest(counts)
+FROM (
+    SELECT {
+        'distinct_count': count(DISTINCT COLUMNS(* EXCLUDE seq)),
+        'repeat_rows': count(*) - count(DISTINCT [COLUMNS(* EXCLUDE seq)])
+    }
+    FROM clean_orders
+)
+UNPIVOT (counts FOR column_name IN (COLUMNS(*)))

@@ -1,8 +1,8 @@
-"""Parquet tables that a stopped job cannot leave half written.
+"""Stored tables that a stopped job cannot leave half written.
 
-Every write goes to a folder of its own, `version=N`, and counts once its marker file exists. A
-table's rows are its newest *full* version plus the *partial* versions after it. Nothing that
-readers can see is ever overwritten, so a table may be replaced by a query that reads it.
+Every write goes to a new folder, `version=N/attempt=<id>`, and counts once that holds a marker
+file. A table's rows are its newest *full* version plus the *partial* versions after it. Nothing is
+ever overwritten or removed, so a table may be replaced by a query that reads it.
 
 Writers that pass their own version numbers, such as a stream's batch ids, may repeat a write: a
 version that is already there stays as it is. A table has one writer at a time.
@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,9 +27,8 @@ from tillworks.session import side_by_side
 from tillworks.storage import folders
 from tillworks.storage.scratch import scratch_folder
 
-_VERSION = "version"
 _FULL, _PARTIAL = "_FULL", "_PARTIAL"
-_EITHER_MARKER = f"{{{_FULL},{_PARTIAL}}}"
+_MARKERS = f"attempt=*/{{{_FULL},{_PARTIAL}}}"
 
 
 class Version(NamedTuple):
@@ -38,28 +38,27 @@ class Version(NamedTuple):
 
 
 class Table:
-    """A stored table that can be replaced and appended to."""
+    """A Parquet table that can be replaced and appended to."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partition_by = list(partition_by)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> Table:
+    def replace(self, rows: DataFrame, version: int | None = None) -> Self:
         """Make `rows` the whole table."""
-        return self._write(rows, version, _FULL)
+        return self._commit(rows, version, _FULL)
 
-    def append(self, rows: DataFrame, version: int | None = None) -> Table:
+    def append(self, rows: DataFrame, version: int | None = None) -> Self:
         """Add rows that have the table's columns."""
-        return self._write(rows, version, _PARTIAL)
+        return self._commit(rows, version, _PARTIAL)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or as they were before a version was written."""
-        return self._without_bookkeeping(self._scan(self._live(before)))
+        return self._rows(self._live(before))
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
-        return self._without_bookkeeping(self._scan(self._versions(version)))
+        return self._rows(self._versions(version))
 
     def exists(self, before: int | None = None) -> bool:
         return bool(self._live(before))
@@ -71,25 +70,29 @@ class Table:
         """The highest version written, or -1."""
         return max((version.number for version in self._versions()), default=-1)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that no new reader needs. Expiring them is left to the operator."""
-        live = self._live()
-        return [version.folder for version in self._versions() if version < live[0]]
+    def current_folders(self) -> list[str]:
+        """Where other tools find the table's files. Any other folder in it may be expired."""
+        return [version.folder for version in self._live()]
 
-    def _write(self, rows: DataFrame, version: int | None, marker: str) -> Table:
+    def _commit(self, rows: DataFrame, version: int | None, marker: str) -> Self:
         if version is None:
             version = self.latest_version() + 1
         elif self.has_version(version):
             return self
-        folder = f"{self.path}/{_VERSION}={version}"
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(folder, partitionBy=self.partition_by or None)
+        folder = f"{self.path}/version={version}/attempt={uuid.uuid4().hex[:12]}"
+        self._write_files(rows, folder)
         folders.publish_text(self.spark, f"{folder}/{marker}", rows.schema.json())
         return self
 
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("parquet")
+
     def _versions(self, number: int | str = "*") -> list[Version]:
-        markers = folders.glob(self.spark, f"{self.path}/{_VERSION}={number}/{_EITHER_MARKER}")
-        parts = (re.fullmatch(r"(.*=(\d+))/(\w+)", marker) for marker in markers)
+        markers = folders.glob(self.spark, f"{self.path}/version={number}/{_MARKERS}")
+        parts = (re.fullmatch(r"(.*=(\d+)/[^/]+)/(\w+)", marker) for marker in markers)
         return sorted(Version(int(part[2]), part[1], part[3]) for part in parts)
 
     def _live(self, before: int | None = None) -> list[Version]:
@@ -97,17 +100,16 @@ class Table:
         start = max((i for i, v in enumerate(versions) if v.marker == _FULL), default=0)
         return versions[start:]
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+    def _rows(self, versions: Sequence[Version], **from_path: str) -> DataFrame:
+        """The versions' rows, plus any columns that their folder names hold, given with a type."""
         if not versions:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         described = folders.read_start(self.spark, f"{versions[-1].folder}/{versions[-1].marker}")
-        schema = StructType.fromJson(json.loads(described)).add(_VERSION, "long")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*[version.folder for version in versions])
-        return rows.select(*schema.names) if self.partition_by else rows
-
-    def _without_bookkeeping(self, rows: DataFrame) -> DataFrame:
-        return rows.drop(_VERSION)
+        schema = StructType.fromJson(json.loads(described))
+        for name, kind in from_path.items():
+            schema.add(name, kind)
+        paths = [version.folder for version in versions]
+        return self._reader().load(paths, schema=schema, basePath=self.path).selectExpr(schema.names)
 
 
 class KeyedTable(Table):
@@ -122,7 +124,7 @@ class KeyedTable(Table):
         self.key = list(key)
         self.compact_after = compact_after
 
-    def upsert(self, changes: DataFrame, version: int | None = None) -> Table:
+    def upsert(self, changes: DataFrame, version: int | None = None) -> Self:
         """Insert or replace rows; `changes` holds each key at most once."""
         if len(self._live(version)) < self.compact_after:
             return self.append(changes, version)
@@ -130,15 +132,18 @@ class KeyedTable(Table):
 
     def read(self, before: int | None = None) -> DataFrame:
         live = self._live(before)
-        base = self._scan(live[:1]).drop(_VERSION)
-        return self._overlay(base, self._newest(self._scan(live[1:]))) if live[1:] else base
+        base = self._rows(live[:1])
+        if len(live) == 1:
+            return base
+        return self._overlay(base, self._newest(self._rows(live[1:], version="long")))
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows that match `keys`, whose columns are all or part of the table's key."""
-        return self._newest(lookup(self._scan(self._live(before)), keys, keys.columns, "left_semi"))
+        every_version = self._rows(self._live(before), version="long")
+        return self._newest(lookup(every_version, keys, keys.columns, "left_semi"))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self.key, [_VERSION]).drop(_VERSION)
+        return last_per_key(rows, self.key, ["version"]).drop("version")
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = lookup(base, changes.select(*self.key), self.key, "left_anti")
@@ -148,9 +153,6 @@ class KeyedTable(Table):
 class VerdictTable(Table):
     """Judged rows: the accepted ones and the quarantine lie apart, but are committed together."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, partition_by=["verdict"])
-
     def accepted(self) -> DataFrame:
         return self._with_verdict("accepted").drop(REASON)
 
@@ -158,14 +160,25 @@ class VerdictTable(Table):
         return self._with_verdict("rejected")
 
     def _with_verdict(self, verdict: str) -> DataFrame:
-        return self._without_bookkeeping(self._scan(self._live()).where(F.col("verdict") == verdict))
+        rows = self._rows(self._live(), verdict="string")
+        return rows.where(F.col("verdict") == verdict).drop("verdict")
 
-    def _write(self, rows: DataFrame, version: int | None, marker: str) -> Table:
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
         verdict = F.when(F.isnull(REASON), "accepted").otherwise("rejected")
-        return super()._write(rows.withColumn("verdict", verdict), version, marker)
+        rows.withColumn("verdict", verdict).write.parquet(folder, partitionBy="verdict")
 
-    def _without_bookkeeping(self, rows: DataFrame) -> DataFrame:
-        return rows.drop(_VERSION, "verdict")
+
+class CsvExport(Table):
+    """A table as comma-separated files with headers. Null is nothing, and empty text two quotes."""
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        rows.write.csv(folder, header=True, escape='"', lineSep="\n", **untrimmed)
+
+    def _reader(self) -> DataFrameReader:
+        reader = self.spark.read.format("csv").options(header=True, escape='"', lineSep="\n")
+        # Spark tells null from empty text only if its null marker is not empty.
+        return reader.options(multiLine=True, mode="FAILFAST", nullValue="\uffff")
 
 
 class Warehouse:
@@ -175,8 +188,8 @@ class Warehouse:
         self.spark = spark
         self.path = path.rstrip("/") if path else scratch_folder(spark, "warehouse")
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", partition_by)
+    def table(self, name: str) -> Table:
+        return Table(self.spark, f"{self.path}/{name}")
 
     def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.path}/{name}", key)
@@ -184,6 +197,9 @@ class Warehouse:
     def verdict_table(self, name: str) -> VerdictTable:
         return VerdictTable(self.spark, f"{self.path}/{name}")
 
+    def export(self, name: str) -> CsvExport:
+        return CsvExport(self.spark, f"{self.path}/export/{name}")
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
@@ -197,5 +213,10 @@ class Warehouse:
 
     def names(self) -> list[str]:
         """The tables that lie directly in the warehouse folder."""
-        markers = folders.glob(self.spark, f"{self.path}/*/{_VERSION}=*/{_EITHER_MARKER}")
-        return sorted({marker.split("/")[-3] for marker in markers})
+        markers = folders.glob(self.spark, f"{self.path}/*/version=*/{_MARKERS}")
+        return sorted({marker.split("/")[-4] for marker in markers})
+
+    def register_views(self) -> None:
+        """Make those tables available to `spark.sql` under their names."""
+        for name in self.names():
+            self.read(name).createOrReplaceTempView(name)
