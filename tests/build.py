@@ -78,9 +78,11 @@ def sheet(as_of: str = "2024-01-01", **rates: float | None) -> dict:
     return {"as_of": as_of, "base": "USD", "rates": rates}
 
 
-def edit(edit_id: int, kind: str | None, customer_id: str | None, day: int | None, **fields) -> dict:
-    when = day and datetime(2024, 1, day)
-    return customer(customer_id, **fields) | {"edit_id": edit_id, "edited_at": when, "edit_kind": kind}
+def edit(
+    edit_id: int, kind: str | None, customer_id: str | None, day: int | None, **fields
+) -> dict:
+    change = {"edit_id": edit_id, "edited_at": day and datetime(2024, 1, day), "edit_kind": kind}
+    return change | customer(customer_id, **fields)
 
 
 def with_defaults(records: Records) -> Records:
@@ -127,13 +129,16 @@ def write_archive(folder: Path, edits: Sequence[dict] = (), **records: Sequence[
     return str(folder)
 
 
-def write_source_file(path: Path, source: str, records: Sequence[dict], line_end: str = "\n") -> str:
+def write_source_file(
+    path: Path, source: str, records: Sequence[dict], line_end: str = "\n"
+) -> str:
     """Write a source with Python's own csv and json modules."""
     path.parent.mkdir(parents=True, exist_ok=True)
     with path.open("w", encoding="utf-8", newline="") as file:
         if source in DELIMITED:
             separator, header = DELIMITED[source]
-            writer = csv.DictWriter(file, FIELDS[source], delimiter=separator, lineterminator=line_end)
+            dialect = {"delimiter": separator, "lineterminator": line_end}
+            writer = csv.DictWriter(file, FIELDS[source], **dialect)
             if header:
                 writer.writeheader()
             writer.writerows(records)

@@ -49,7 +49,8 @@ def test_a_large_file_is_split_only_where_that_loses_nothing(
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
     records = awkward_records(source, 600, list(pieces))
     path = write_source_file(tmp_path / "large", source, records)
-    read = files.read_delimited(spark, path, FIELDS[source], *files.DELIMITED[source], split_above=0)
+    separator, header = files.DELIMITED[source]
+    read = files.read_delimited(spark, path, FIELDS[source], separator, header, split_above=0)
     assert_same_rows(read, numbered(records))
     assert (len(read.inputFiles()) > 1) == is_split
 

@@ -73,9 +73,9 @@ def test_numbers_must_fit_the_whole_text(spark, configure, ansi):
 def test_the_separator_decides_the_date_layout(spark):
     march = dict.fromkeys(["2024-03-04", "2024-3-4", "04/03/2024", "3-04-2024"], date(2024, 3, 4))
     unreal = ["31/02/2024", "13-01-2024", "2023-02-29", "0000-01-01", "1/1/0000"]
-    misshapen = ["2024/03/04", "24-03-04", "2024-003-04", "2024-03-04 10:00:00", "2024-03", "", None]
+    misshapen = ["2024/03/04", "24-03-04", "2024-003-04", "2024-03-04 10:00:00", "2024-03", ""]
     extremes = {"0001-01-01": date.min, "31/12/9999": date.max}
-    cases = march | extremes | dict.fromkeys(unreal + misshapen)
+    cases = march | extremes | dict.fromkeys([*unreal, *misshapen, None])
     check(spark, lambda value: parsing.parse_date(value, DATE_LAYOUTS), cases)
 
 

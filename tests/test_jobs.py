@@ -113,7 +113,8 @@ def test_the_dashboard_is_computed_once_per_state_of_the_warehouse(spark, wareho
 def test_corrections_can_be_applied_twice(spark, warehouse):
     orders = [order("O1", quantity="0"), order("O2", quantity=None), order("O3", currency="EUR")]
     products = [product(), product("P2", unit_price=0.0, category="maße")]
-    small = build.shop(spark, orders=orders, products=products, returns=[refund("O2"), refund("O3")])
+    returns = [refund("O2"), refund("O3")]
+    small = build.shop(spark, orders=orders, products=products, returns=returns)
     warehouse.store_all({"sales": small.fact_sales, "products": small.dim_products})
     for _ in range(2):
         sales = maintenance.purge_sales(warehouse.table("sales")).read()
@@ -145,7 +146,8 @@ def test_each_delivery_leaves_the_sales_of_everything_so_far(spark, warehouse):
         loader.merge(number, new_orders, build.extracted(spark, "returns", [returns[number]]))
 
     def assert_flags(flags: dict[str, bool]) -> None:
-        assert_same_rows(loader.fact_sales().select("order_id", "is_returned"), [*flags.items()] * 2)
+        stored = loader.fact_sales().select("order_id", "is_returned")
+        assert_same_rows(stored, [*flags.items()] * len(products))
 
     deliver(0)
     assert_flags({"O1": False})
@@ -173,7 +175,11 @@ def test_the_latest_edit_wins_whenever_it_arrives(spark, warehouse, newest_first
         edit(6, "update", "C5", 3, name="tie winner"),
         edit(7, "delete", "C9", 2),
     ]
-    unusable = [edit(8, "merge", "C3", 9), edit(9, "delete", "C3", None), edit(10, "insert", None, 9)]
+    unusable = [
+        edit(8, "merge", "C3", 9),
+        edit(9, "delete", "C3", None),
+        edit(10, "insert", None, 9),
+    ]
     start = [customer("C1"), customer("C2"), customer("C3"), customer("C3", name="later record")]
     deliveries = [older + unusable, newer + newer]
 

@@ -78,8 +78,8 @@ def test_recommendations_beat_the_best_sellers(spark, archive):
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, archive):
-    sql = self_contained("SELECT (order_date, price_tier), sum(amount_usd) FROM fact_sales GROUP BY 1")
-    sold = defaultdict(float, run_sql(archive, sql).fetchall())
+    sql = "SELECT (order_date, price_tier), sum(amount_usd) FROM fact_sales GROUP BY 1"
+    sold = defaultdict(float, run_sql(archive, self_contained(sql)).fetchall())
     rows = predictions.revenue_forecast(spark, archive).collect()
     assert len(rows) == 28 * 3
 
@@ -95,7 +95,7 @@ def test_the_forecast_beats_repeating_the_last_week(spark, archive):
 def past_records() -> dict[str, list[dict]]:
     draw = random.Random(4)
     days = [str(CUTOFF - timedelta(draw.randint(1, 180))) for _ in range(60)]
-    orders = [order(f"O{n}", customer_id=f"C{n % 25}", order_date=day) for n, day in enumerate(days)]
+    orders = [order(f"O{n}", customer_id=f"C{n % 25}", order_date=days[n]) for n in range(60)]
     return {
         "customers": [customer(f"C{number}") for number in range(26)],
         "orders": [*orders, order("NEW", customer_id="C25", order_date=str(CUTOFF))],
@@ -116,7 +116,7 @@ def test_churn_probabilities_ignore_what_happens_from_the_cutoff_on(spark, wareh
     records["orders"] += [order("A", order_date=str(CUTOFF + timedelta(59)))]
     records["orders"] += [order("B", customer_id="C2", order_date=str(CUTOFF + timedelta(60)))]
     records["returns"] += [refund("O1", return_date=str(CUTOFF)), refund("O2", return_date="soon")]
-    records["web_events"] += [event(session="s2", at=f"{CUTOFF}T00:00:00"), event("x", "s3", at=None)]
+    records["web_events"] += [event(session="s2", at=at) for at in (f"{CUTOFF}T00:00:00", None)]
     after = predict(records)
 
     assert len(before) == 25 and before.churned.all()
@@ -127,8 +127,9 @@ def test_churn_probabilities_ignore_what_happens_from_the_cutoff_on(spark, wareh
 def test_an_order_s_own_return_does_not_move_its_risk(spark, warehouse):
     def predict(records):
         shop, model = build.shop(spark, **records), warehouse.table("model")
-        (scored,) = predict_returns(shop.orders, shop.returns, shop.products, CUTOFF, model).collect()
-        return scored
+        scored = predict_returns(shop.orders, shop.returns, shop.products, CUTOFF, model)
+        (only,) = scored.collect()
+        return only
 
     records = past_records()
     kept = predict(records)
@@ -141,8 +142,9 @@ def test_the_forecast_finds_the_weekly_pattern_and_ignores_later_sales(spark, wa
     days = [CUTOFF - timedelta(age) for age in range(1, 141)]
     past = [(day, "Low", 10.0) for day in days for _ in range(6 if day.weekday() == 5 else 2)]
     later = [(CUTOFF, "Low", 1e6), (CUTOFF, "High", 1e6)]
-    sales = build.frame(spark, "order_date date, price_tier string, amount_usd double", past + later)
-    rows = forecast_sales(sales, CUTOFF, 7, warehouse.table("model")).orderBy("order_date").collect()
+    schema = "order_date date, price_tier string, amount_usd double"
+    sales = build.frame(spark, schema, past + later)
+    rows = sorted(forecast_sales(sales, CUTOFF, 7, warehouse.table("model")).collect())
     assert [row.actual_usd for row in rows] == [1e6, 0, 0, 0, 0, 0, 0]
     assert [row.forecast_usd for row in rows] == pytest.approx([20] * 5 + [60, 20], rel=0.02)
 

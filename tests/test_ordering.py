@@ -44,7 +44,7 @@ def test_a_dominant_group_is_cut_into_several_blocks(rows):
 
 def test_positions_follow_a_descending_order_with_nulls_last(rows):
     placed = ordering.with_position(rows, [F.desc_nulls_last("key"), "seq"], "place")
-    expected = sorted(sorted(ROWS), key=lambda row: (row[1] is not None, row[1] or ""), reverse=True)
+    expected = sorted(sorted(ROWS), key=lambda row: (row[1] is not None, row[1]), reverse=True)
     assert_same_rows(placed, [(*row, place) for place, row in enumerate(expected)])
 
 

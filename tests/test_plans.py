@@ -49,7 +49,9 @@ def test_a_hot_key_is_split_even_between_two_groupings(spark, nothing_is_small,
     assert "SortMergeJoin(skew=true)" in plan_of(result)
 
 
-def test_orders_are_shuffled_once_per_large_table_they_meet(spark, archive, nothing_is_small, plan_of):
+def test_orders_are_shuffled_once_per_large_table_they_meet(
+    spark, archive, nothing_is_small, plan_of
+):
     plan = plan_of(Shop.from_archive(spark, archive).fact_sales)
     orders_path = plan[: plan.index("FileScan")]
     keys = re.findall(r"Exchange hashpartitioning\((?:coalesce\()?(\w+)", orders_path)

@@ -57,7 +57,8 @@ def test_a_rejected_product_takes_its_orders_and_events_along(spark):
         orders=[order()],
         web_events=[event(), event(product_id=None), event(customer_id=None)],
     )
-    assert reasons(small.judged("products")) == ["invalid currency", " Missing values in : product_id"]
+    expected = ["invalid currency", " Missing values in : product_id"]
+    assert reasons(small.judged("products")) == expected
     assert reasons(small.judged("orders")) == [validation.UNKNOWN_PRODUCT]
     expected = [validation.UNKNOWN_PRODUCT, validation.UNKNOWN_PRODUCT, validation.UNKNOWN_CUSTOMER]
     assert reasons(small.judged("web_events")) == expected
@@ -90,7 +91,10 @@ def test_settings_change_the_rules(spark, tmp_path):
     small = shop(
         spark,
         Settings.from_file(str(tmp_path / "rules.json")),
-        orders=[order(amount="1000", currency="INR", order_date="4.3.2024"), order("O2", quantity="")],
+        orders=[
+            order(amount="1000", currency="INR", order_date="4.3.2024"),
+            order("O2", quantity=""),
+        ],
         products=[product(unit_price=384.61, currency="INR")],
         customers=[customer(country=" FRANCE", email="")],
     )

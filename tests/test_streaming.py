@@ -30,7 +30,11 @@ BATCHES = {
     "returns": [
         [refund("O4", return_date="2024-04-03"), refund("O9"), refund(None)],
         [refund("O1", return_date="04/03/2024"), refund("O2"), refund("O1", return_date="soon")],
-        [refund("O1"), refund("O4", return_date="2024-04-04"), refund("O5", return_date="1/1/2024")],
+        [
+            refund("O1"),
+            refund("O4", return_date="2024-04-04"),
+            refund("O5", return_date="1/1/2024"),
+        ],
     ],
     "web_events": [
         [event("add_to_cart", "late"), event("purchase", "early"), event("add_to_cart", "left")],

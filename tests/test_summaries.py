@@ -40,7 +40,8 @@ def test_nulls_repeat_each_other_but_are_no_distinct_value(spark):
 
 def test_an_empty_table_still_has_a_profile(spark):
     profile = profiling.column_profile({"t": frame(spark, "text string, number double", [])})
-    assert_same_rows(profile, [("t", "text", "string", 0, 0, 0), ("t", "number", "double", 0, 0, None)])
+    expected = [("t", "text", "string", 0, 0, 0), ("t", "number", "double", 0, 0, None)]
+    assert_same_rows(profile, expected)
 
 
 def test_frequent_values_keep_their_bounds_when_the_sketch_overflows(spark):

@@ -51,7 +51,7 @@ _ARGUMENTS = {
     "--settings": {"type": Settings.from_file, "default": DEFAULTS, "help": "JSON file of rules"},
     "--target": {"help": "warehouse folder in which to keep what the query stores"},
     "--every": {"help": 'keep running at this interval, such as "5 minutes"'},
-    "--files-per-batch": {"type": int, "default": 1_000},
+    "--batch-files": {"type": int, "default": 1_000, "help": "most files per source and batch"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--show": {"type": int, "default": 40, "help": "how many rows to show"},
 }
@@ -119,10 +119,11 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a streaming job on landing files, with customers, products and rates from the archive."""
     kind, store = STREAM_JOBS[args.job], Warehouse(spark, f"{args.warehouse}/streams/{args.job}")
     if issubclass(kind, ValidatingJob):
-        job = kind(store, Shop.from_archive(spark, args.archive, args.settings).master, args.settings)
+        master = Shop.from_archive(spark, args.archive, args.settings).master
+        job = kind(store, master, args.settings)
     else:
         job = kind(store, args.settings)
-    streams = {s: read_landing(spark, args.landing, s, args.files_per_batch) for s in job.sources}
+    streams = {s: read_landing(spark, args.landing, s, args.batch_files) for s in job.sources}
     job.start(streams, args.every).awaitTermination()
     return job.result()
 
@@ -146,7 +147,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, ...]]
     _publish: ("warehouse",),
     _export: ("warehouse", "table"),
     _sql: ("warehouse", "statement"),
-    _stream: ("job", "landing", "archive", "warehouse", "--every", "--files-per-batch", "--settings"),
+    _stream: ("job", "landing", "archive", "warehouse", "--every", "--batch-files", "--settings"),
     _query: ("name", "archive", "--target", "--as-of"),
 }
 

@@ -21,11 +21,16 @@ from tillworks.storage.tables import Warehouse
 _SEPARATOR = " | "
 
 
+def quarantine_of(shop: Shop, source: str) -> DataFrame:
+    """The rejected rows of one source, with their row numbers."""
+    return ledger.quarantine(source, shop.judged(source), shop.sources[source])
+
+
 def store_quarantines(shop: Shop, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace `quarantine/<source>` for every record source, and return the stored rows."""
 
     def store(source: str) -> DataFrame:
-        return warehouse.store(f"quarantine/{source}", _quarantine(shop, source))
+        return warehouse.store(f"quarantine/{source}", quarantine_of(shop, source))
 
     return side_by_side(warehouse.spark, store, RECORD_SOURCES)
 
@@ -47,7 +52,7 @@ def log_rejects(spark: SparkSession, shop: Shop, log_folder: str) -> DataFrame:
 
     def lines(source: str) -> DataFrame:
         message = ledger.as_json(*COLUMNS[source], *ledger.LEDGER_COLUMNS)
-        return _quarantine(shop, source).select(F.concat(prefix, message).alias("line"))
+        return quarantine_of(shop, source).select(F.concat(prefix, message).alias("line"))
 
     run_folder = f"{log_folder}/{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     union_all(side_by_side(spark, lines, RECORD_SOURCES).values()).write.text(run_folder)
@@ -59,9 +64,5 @@ def read_reject_log(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.text(folder, recursiveFileLookup=True)
     parts = F.split("value", re.escape(_SEPARATOR), 3)
     entry = F.from_json(F.get(parts, 2), "table_name string, row_number long, reject_reason string")
-    parsed = lines.select(F.get(parts, 0), F.get(parts, 1), entry).toDF("logged_at", "level", "entry")
-    return parsed.select("logged_at", "level", "entry.*")
-
-
-def _quarantine(shop: Shop, source: str) -> DataFrame:
-    return ledger.quarantine(source, shop.judged(source), shop.sources[source])
+    parsed = lines.select(F.get(parts, 0), F.get(parts, 1), entry)
+    return parsed.toDF("logged_at", "level", "entry").select("logged_at", "level", "entry.*")

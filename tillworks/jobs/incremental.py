@@ -30,6 +30,7 @@ class IncrementalSales:
     def __init__(
         self, warehouse: Warehouse, master: validation.MasterData, settings: Settings = DEFAULTS
     ):
+        self.spark = warehouse.spark
         self.warehouse = warehouse
         self.settings = settings
         self.master = snapshot(master, warehouse)
@@ -56,7 +57,7 @@ class IncrementalSales:
                 clean(returns, self.settings), "returns", self.settings
             ),
         }
-        side_by_side(self.warehouse.spark, lambda table: table.append(judged[table], number), judged)
+        side_by_side(self.spark, lambda table: table.append(judged[table], number), judged)
         self.sales.upsert(self._changed_sales(number), number)
 
     def backfill(self, sources: Mapping[str, DataFrame], deliveries: int) -> None:
@@ -66,7 +67,7 @@ class IncrementalSales:
             record = self.warehouse.table(f"backfill/{source}")
             return cut_into_deliveries(sources[source], "seq", deliveries, record)
 
-        slices = side_by_side(self.warehouse.spark, cut, ["orders", "returns"])
+        slices = side_by_side(self.spark, cut, ["orders", "returns"])
         for number, delivery in enumerate(zip(slices["orders"], slices["returns"], strict=True)):
             self.merge(number, *delivery)
 

@@ -71,7 +71,7 @@ def _store_history(sales: DataFrame, dated_returns: DataFrame, events: DataFrame
 
 
 def _as_seen_at(history: History, cutoff: date, horizon_days: int) -> DataFrame:
-    """Per buyer: what was known before `cutoff`, and whether the horizon passed without an order."""
+    """Per buyer: what was known before `cutoff`, and whether no order came in the horizon."""
     age = F.col("age")
     past, recent = age > 0, age.between(1, horizon_days)
 

@@ -32,7 +32,8 @@ def recommend(history: DataFrame, products: DataFrame, count: int) -> DataFrame:
     entries = owned.selectExpr("customer_id", "product_id", _BOTH_CHARTS)
     tastes = entries.groupBy("customer_id", *_CHART).agg(F.count("*").alias("owned"))
 
-    candidates = lookup(_places_to_read(tastes, count), _charts(entries), [*_CHART, "place"], "inner")
+    places = _places_to_read(tastes, count)
+    candidates = lookup(places, _charts(entries), [*_CHART, "place"], "inner")
     weighted = candidates.selectExpr(
         "customer_id", "product_id", "overall_share + if(overall, 0, owned * share) AS weight"
     )
@@ -64,6 +65,6 @@ def _places_to_read(tastes: DataFrame, count: int) -> DataFrame:
     A shared account may own most of the catalogue, so long stretches are dealt out over tasks.
     """
     last = f"owned + {count - 1}"
-    stretches = tastes.withColumn("start", F.expr(f"explode(sequence(0, {last}, {_PLACES_PER_ROW}))"))
+    stretches = tastes.selectExpr("*", f"explode(sequence(0, {last}, {_PLACES_PER_ROW})) AS start")
     places = F.expr(f"explode(sequence(start, least(start + {_PLACES_PER_ROW - 1}, {last})))")
     return stretches.repartition("customer_id", "start").withColumn("place", places)

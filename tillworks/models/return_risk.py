@@ -43,7 +43,7 @@ def predict_returns(
 
 
 def _rate_of_others(record: str, overall: float, prior: int) -> Column:
-    """A smoothed past return rate. A training order is left out of it, or it would see its label."""
+    """A smoothed past return rate, without the order itself, which would give away its label."""
     returns = F.expr(f"coalesce({record}.returns, 0) - int(known AND is_returned)")
     orders = F.expr(f"coalesce({record}.orders, 0) - int(known)")
     return (returns + overall * prior) / (orders + prior)

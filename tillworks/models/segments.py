@@ -41,7 +41,8 @@ def segment_customers(customer_features: DataFrame, count: int, model: Table) ->
 def assign_segments(customer_features: DataFrame, model: Table) -> DataFrame:
     """Give customers, new ones included, their standardised `features` and nearest `segment`."""
     means, spreads, centres = model.read().first()
-    scaled = customer_features.select("customer_id", _standardised(means, spreads).alias("features"))
+    features = _standardised(means, spreads).alias("features")
+    scaled = customer_features.select("customer_id", features)
     values = [F.get("features", place) for place in range(len(means))]
 
     def distance(centre: list[float]) -> Column:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tillworks.operators.joins import lookup
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("seq",)
+) -> DataFrame:
     """Keep the row of each key that comes first. Null keys equal each other."""
     return _one_per_key(rows, key, order, F.min_by)
 

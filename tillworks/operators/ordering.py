@@ -53,7 +53,9 @@ def number_blocks(blocks: DataFrame, name: str) -> DataFrame:
     return numbered.drop("_block", "_id", "_shift")
 
 
-def with_position(rows: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Order, name: str, within: Sequence[str] = ()
+) -> DataFrame:
     """Add each row's zero-based place in an order without ties, in the table or in its group."""
     placed = number_blocks(sorted_blocks(rows, [*within, *order]), name)
     if not within:
@@ -79,13 +81,16 @@ def rows_at(rows: DataFrame, order: Order, positions: Sequence[int], name: str)
     reach = max(positions, default=-1) + 1
     if reach <= _TOP_K_ROWS:
         leading = rows.orderBy(*order).limit(max(reach, 0))
-        placed = leading.withColumn(name, F.row_number().over(Window.orderBy(*order)) - F.expr("1L"))
+        place = F.row_number().over(Window.orderBy(*order)) - 1
+        placed = leading.withColumn(name, place.cast("long"))
     else:
         placed = with_position(rows, order, name)
     return placed.where(F.col(name).isin(*positions))
 
 
-def both_ends(rows: DataFrame, order: Sequence[str], count: int, sides: tuple[str, str]) -> DataFrame:
+def both_ends(
+    rows: DataFrame, order: Sequence[str], count: int, sides: tuple[str, str]
+) -> DataFrame:
     """The first and the last `count` rows, told apart by `side`. A row may be on both sides."""
     first = rows.orderBy(*map(F.asc, order)).limit(count).withColumn("side", F.lit(sides[0]))
     last = rows.orderBy(*map(F.desc, order)).limit(count).withColumn("side", F.lit(sides[1]))

@@ -37,7 +37,9 @@ def repeated_pairs(members: DataFrame, at_least: int = 2, tile_size: int = 500)
 
     # The greater of the two largest baskets cannot hold both items, so only the lesser is probed.
     probes = pairs.selectExpr(
-        "*", "least(largest_a, largest_b).basket AS basket", "if(largest_a < largest_b, b, a) AS item"
+        "*",
+        "least(largest_a, largest_b).basket AS basket",
+        "if(largest_a < largest_b, b, a) AS item",
     )
     probed = lookup(probes, members.withColumn("held", F.lit(1)), ["basket", "item"])
     shared = F.expr("meetings + coalesce(held, 0)").alias("shared")

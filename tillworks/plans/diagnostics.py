@@ -38,10 +38,10 @@ def double_counting(
         rows.select(F.lit(key).alias("key_name"), F.col(key).alias("key"))
         for key, rows in dimensions.items()
     )
-    repeated = ids.groupBy("key_name", "key").agg(F.count("*").alias("listings")).where("listings > 1")
+    repeated = ids.groupBy(*ids.columns).agg(F.count("*").alias("listings")).where("listings > 1")
 
     revenue = discounted(F.col(settings.revenue_base), settings.discount_percent)
-    sold = orders.withColumn("revenue", revenue).unpivot("revenue", [*dimensions], "key_name", "key")
+    sold = orders.withColumn("revenue", revenue).unpivot("revenue", list(dimensions), *ids.columns)
     affected = lookup(sold, repeated, ids.columns, "inner").groupBy(*ids.columns)
     extra = to_cents(exact_sum(exact(F.col("revenue"), F.col("listings") - 1)))
     effects = affected.agg(F.count("*").alias("order_count"), extra.alias("extra_revenue"))

@@ -30,8 +30,9 @@ def best_sellers(sales: DataFrame, products: DataFrame, count: int) -> DataFrame
 
 
 def conversion(events: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product: the visits in which it was seen, carted, removed, bought, or carted and bought."""
-    met = sessions.in_visits(events).groupBy("product_id", *sessions.VISIT).agg(*sessions.cart_flags())
+    """Per product: the visits that saw, carted, removed, bought, or carted and bought it."""
+    in_visits = sessions.in_visits(events)
+    met = in_visits.groupBy("product_id", *sessions.VISIT).agg(*sessions.cart_flags())
     counted = met.groupBy("product_id").agg(
         F.count("*").alias("visits"),
         F.count_if("has_cart").alias("cart_visits"),

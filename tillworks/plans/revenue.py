@@ -37,8 +37,8 @@ def at_dated_rates(orders: DataFrame, sheets: DataFrame) -> DataFrame:
     day = day_label(F.col("order_date")).alias("day")
     orders = materialise(orders.select(*shown, "amount", day), "orders")
 
-    issues = sheets.selectExpr("as_of AS day", "as_of")
-    calendar = union_all([orders.select("day"), issues]).groupBy("day").agg(F.max("as_of").alias("issued"))
+    days = union_all([orders.select("day"), sheets.selectExpr("as_of AS day", "as_of")])
+    calendar = days.groupBy("day").agg(F.max("as_of").alias("issued"))
     in_force = calendar.select("day", F.max("issued").over(Window.orderBy("day")).alias("as_of"))
 
     dated = lookup(orders, materialise(in_force, "calendar"), ["day"])

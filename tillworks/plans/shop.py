@@ -75,6 +75,16 @@ class Shop:
         """The accepted web events."""
         return accepted(self.judged("web_events"))
 
+    @cached_property
+    def product_events(self) -> DataFrame:
+        """The web events that are accepted if their customer is known.
+
+        Whoever joins them to buyers applies that rule anyway, and so saves a shuffle of the log.
+        """
+        events = self.cleaned("web_events")
+        judged = validation.judge_completeness(events, "web_events", self.settings)
+        return accepted(validation.require_product(judged, self.products))
+
     @cached_property
     def first_copies(self) -> DataFrame:
         """The first cleaned row of each order id, valid or not."""
@@ -113,4 +123,4 @@ class Shop:
 
     def feature_customers(self, as_of: date) -> DataFrame:
         """One row per customer with a sale; recency is counted up to `as_of`."""
-        return features.customer_features(self.fact_sales, self.web_events, as_of)
+        return features.customer_features(self.fact_sales, self.product_events, as_of)

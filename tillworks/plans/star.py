@@ -82,14 +82,18 @@ def flag_returned(orders: DataFrame, returns: DataFrame) -> DataFrame:
     return flagged.withColumn("is_returned", F.isnotnull("is_returned"))
 
 
-def price_orders(orders: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def price_orders(
+    orders: DataFrame, products: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One sale per typed order and listing of its product; `listing` is that listing's position."""
     listings = products.selectExpr("product_id", "seq AS listing", "price_tier", "unit_price_usd")
     revenue = discounted(F.col(settings.revenue_base), settings.discount_percent)
     return lookup(orders, listings, ["product_id"], "inner").withColumn("net_revenue", revenue)
 
 
-def sales_of(first_copies: DataFrame, master: MasterData, settings: Settings = DEFAULTS) -> DataFrame:
+def sales_of(
+    first_copies: DataFrame, master: MasterData, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Validate and price cleaned, deduplicated orders, meeting the products only once."""
     screened = accepted_orders(screen_orders(first_copies, master, settings))
     return price_orders(screened, master.products, settings)

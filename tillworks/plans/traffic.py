@@ -35,9 +35,10 @@ def audience(events: DataFrame) -> DataFrame:
 
 
 def hourly_counts(judged_events: DataFrame) -> DataFrame:
-    """Accepted and rejected events, cart additions and purchases per hour of the event's own time."""
+    """Accepted and rejected events, cart additions and purchases per hour of event time."""
     passed = F.isnull(REASON)
-    return judged_events.groupBy(or_unknown(hour_label(F.col("event_time"))).alias("event_hour")).agg(
+    hour = or_unknown(hour_label(F.col("event_time")))
+    return judged_events.groupBy(hour.alias("event_hour")).agg(
         F.count_if(passed).alias("accepted_events"),
         F.count(REASON).alias("rejected_events"),
         F.count_if(passed & is_event(ADD_TO_CART)).alias("cart_adds"),

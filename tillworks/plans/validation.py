@@ -42,19 +42,30 @@ def judge_completeness(rows: DataFrame, source: str, settings: Settings = DEFAUL
     return apply_rules(rows, missing_values(settings.required_columns.get(source, ())))
 
 
-def judge_products(products: DataFrame, rates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def judge_products(
+    products: DataFrame, rates: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A product needs an id and a quoted currency. Adds `unit_price_usd`."""
     complete = judge_completeness(products, "products", settings)
     return _convert(complete, rates, "unit_price", "unit_price_usd")
 
 
+def require_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Reject rows that name none of the customers."""
+    return require_match(rows, customers, "customer_id", UNKNOWN_CUSTOMER)
+
+
+def require_product(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Reject rows that name none of the products."""
+    return require_match(rows, products, "product_id", UNKNOWN_PRODUCT)
+
+
 def judge_web_events(
     events: DataFrame, master: MasterData, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """An event must name a known customer and an accepted product."""
     judged = judge_completeness(events, "web_events", settings)
-    judged = require_match(judged, master.customers, "customer_id", UNKNOWN_CUSTOMER)
-    return require_match(judged, master.products, "product_id", UNKNOWN_PRODUCT)
+    return require_product(require_customer(judged, master.customers), master.products)
 
 
 def judge_orders(orders: DataFrame, master: MasterData, settings: Settings = DEFAULTS) -> DataFrame:
@@ -77,17 +88,17 @@ def judge_first_copies(
     orders: DataFrame, master: MasterData, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Apply the order rules that follow the one against duplicates."""
-    screened = screen_orders(orders, master, settings)
-    return require_match(screened, master.products, "product_id", UNKNOWN_PRODUCT)
+    return require_product(screen_orders(orders, master, settings), master.products)
 
 
-def screen_orders(orders: DataFrame, master: MasterData, settings: Settings = DEFAULTS) -> DataFrame:
+def screen_orders(
+    orders: DataFrame, master: MasterData, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Like `judge_first_copies` without its last rule, which an inner join to products implies.
 
     Adds the parsed values and `amount_usd`.
     """
-    judged = judge_completeness(orders, "orders", settings)
-    judged = require_match(judged, master.customers, "customer_id", UNKNOWN_CUSTOMER)
+    judged = require_customer(judge_completeness(orders, "orders", settings), master.customers)
     quantity, amount, date = map(F.col, PARSED.values())
     judged = apply_rules(
         with_parsed_values(judged, settings),

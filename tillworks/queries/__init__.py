@@ -6,5 +6,5 @@ also take a `target` warehouse folder; without one, what they store ends with th
 
 from datetime import date
 
-# The day as of which recency is counted unless the caller names another, so results can be repeated.
+# Recency is counted up to this day unless the caller names another, so results can be repeated.
 REPORT_DATE = date(2025, 7, 1)

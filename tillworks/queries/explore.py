@@ -81,7 +81,7 @@ def earliest_latest_orders(spark: SparkSession, archive: str, count: int = 1) ->
 
 
 def row_at(spark: SparkSession, archive: str, wanted: Sequence[int] = (0, 2, 500)) -> DataFrame:
-    """Accepted orders by their row number in the source ("label") or among survivors ("position")."""
+    """Accepted orders by their number in the source (label) or among survivors (position)."""
     shop = Shop.from_archive(spark, archive)
     orders = shop.orders.select("seq", "order_id", "customer_id")
     labels = rows_at(shop.sources["orders"].select("seq"), ["seq"], wanted, "wanted")
@@ -120,7 +120,8 @@ def filter_in_list(
 def filter_prefix(spark: SparkSession, archive: str, prefix: str = "A") -> DataFrame:
     """The customers whose cleaned name begins with `prefix`."""
     customers = Shop.from_archive(spark, archive).customers
-    return customers.where(F.col("name").startswith(prefix)).select("customer_id", "name", "country")
+    found = customers.where(F.col("name").startswith(prefix))
+    return found.select("customer_id", "name", "country")
 
 
 def drop_null_rows(spark: SparkSession, archive: str) -> DataFrame:
@@ -130,7 +131,7 @@ def drop_null_rows(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def fill_nulls(spark: SparkSession, archive: str) -> DataFrame:
-    """Every order, with 0 for a missing or unreadable quantity and UNKNOWN for a missing currency."""
+    """Every order, with 0 for an unusable quantity and UNKNOWN for a missing currency."""
     orders = typed(with_parsed_values(_all_orders(spark, archive)))
     filled = orders.fillna({"quantity": 0, "currency": "UNKNOWN"})
     return filled.select("seq", "order_id", "quantity", "amount", "currency")

@@ -32,7 +32,7 @@ def churn_model(
     """Each buyer's chance of placing no order in the next quarter, beside what happened."""
     shop, model = Shop.from_archive(spark, archive), Warehouse(spark, target).table("models/churn")
     returns = with_return_dates(shop.returns)
-    return predict_churn(shop.sales, returns, shop.web_events, cutoff, horizon_days, model)
+    return predict_churn(shop.sales, returns, shop.product_events, cutoff, horizon_days, model)
 
 
 def return_risk_model(

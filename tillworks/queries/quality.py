@@ -105,6 +105,8 @@ def unmapped_countries(spark: SparkSession, archive: str) -> DataFrame:
     return diagnostics.unmapped_countries(accepted(customers))
 
 
-def _store_verdicts(spark: SparkSession, archive: str, source: str, target: str | None) -> DataFrame:
+def _store_verdicts(
+    spark: SparkSession, archive: str, source: str, target: str | None
+) -> DataFrame:
     table = Warehouse(spark, target).verdict_table(f"judged/{source}")
     return table.replace(Shop.from_archive(spark, archive).judged(source)).read()

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.jobs import maintenance
+from tillworks.jobs.audit import quarantine_of
 from tillworks.jobs.customer_edits import EditedCustomers, clean_edits
 from tillworks.jobs.incremental import IncrementalSales
 from tillworks.jobs.replay import QUARANTINE, replay_orders
-from tillworks.plans import ledger
 from tillworks.plans.shop import Shop
 from tillworks.sources.archive import Archive
 from tillworks.storage.tables import Warehouse
@@ -20,7 +20,8 @@ def insert_rows(spark: SparkSession, archive: str, target: str | None = None) ->
     table = Warehouse(spark, target).table("dim_customers").replace(Shop(sources).dim_customers)
     edits = clean_edits(sources.customer_edits())
     inserted = edits.where("edit_kind = 'insert' AND customer_id IS NOT NULL")
-    return maintenance.insert_by_name(table, inserted.select("customer_id", "name", "country")).read()
+    maintenance.insert_by_name(table, inserted.select("customer_id", "name", "country"))
+    return table.read()
 
 
 def update_where(spark: SparkSession, archive: str, target: str | None = None) -> DataFrame:
@@ -65,6 +66,6 @@ def replay_rejected_orders(
     shop, warehouse = Shop.from_archive(spark, archive), Warehouse(spark, target)
     quarantine = warehouse.table(QUARANTINE)
     if not quarantine.exists():
-        quarantine.replace(ledger.quarantine("orders", shop.judged("orders"), shop.sources["orders"]))
+        quarantine.replace(quarantine_of(shop, "orders"))
     edited = merge_customer_edits(spark, archive, warehouse.path)
     return replay_orders(warehouse, shop.master._replace(customers=edited))

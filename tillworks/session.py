@@ -12,14 +12,17 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results never depend on these; they only make the jobs faster.
-RECOMMENDED_CONF = {
+# Results never depend on any of these settings.
+_STARTUP_CONF = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Beyond 2,000 partitions Spark reports only average block sizes, which hides a hot key from
     # the adaptive skew join. This keeps the true size of blocks that stand out.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Order ids and sessions are remembered for good, which no JVM heap can hold.
+}
+
+# Streams remember order ids and sessions for good, which no JVM heap can hold.
+_STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,9 +31,12 @@ RECOMMENDED_CONF = {
 
 
 def build_session(name: str = "tillworks", conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by `conf`."""
-    settings = {**RECOMMENDED_CONF, **(conf or {})}
-    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    """Start a session that suits the jobs. `conf`, and the cluster's own state store, prevail."""
+    settings = {**_STARTUP_CONF, **(conf or {})}
+    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    for setting, value in _STATE_CONF.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
+    return spark
 
 
 def side_by_side(

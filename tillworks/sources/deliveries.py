@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tillworks.storage.tables import Table
 
 
-def cut_into_deliveries(rows: DataFrame, position: str, count: int, record: Table) -> list[DataFrame]:
+def cut_into_deliveries(
+    rows: DataFrame, position: str, count: int, record: Table
+) -> list[DataFrame]:
     """Consecutive ranges of `position` of similar size, lowest first, that cover all rows.
 
     The cuts are estimates that may vary from run to run, so they are kept in `record`: a resumed

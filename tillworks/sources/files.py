@@ -11,7 +11,7 @@ import csv
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.ordering import number_blocks
@@ -20,6 +20,7 @@ from tillworks.session import side_by_side
 from tillworks.sources.extraction import extract
 from tillworks.sources.schemas import FIELDS, SOURCES, ddl
 from tillworks.storage import folders
+from tillworks.storage.scratch import materialise
 
 # What each source is called inside a source folder.
 FILE_NAMES = {
@@ -121,8 +122,8 @@ def read_json_records(spark: SparkSession, path: str, fields: Mapping[str, str])
 
 def read_rate_sheets(spark: SparkSession, path: str) -> DataFrame:
     """One row per exchange-rate document, with its rates as a map."""
-    schema = ddl(FIELDS["exchange_rates"])
-    return spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST")
+    sheets = spark.read.json(path, ddl(FIELDS["exchange_rates"]), multiLine=True, mode="FAILFAST")
+    return materialise(sheets, "sheets")
 
 
 def _files_with_content(spark: SparkSession, path: str) -> list[folders.FileInfo]:
@@ -142,7 +143,7 @@ def _every_line_is_a_record(spark: SparkSession, path: str, line_end: str) -> bo
     return spark.read.text(path, lineSep=line_end).where(open_quote | blank).isEmpty()
 
 
-def _numbered(records: DataFrame, *columns) -> DataFrame:
+def _numbered(records: DataFrame, *columns: Column | str) -> DataFrame:
     split = F.struct("_metadata.file_name", "_metadata.file_block_start").alias("_block")
     blocks = records.select(split, *columns)
     return number_blocks(blocks, "row_number").select("row_number", *blocks.columns[1:])

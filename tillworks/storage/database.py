@@ -9,7 +9,7 @@ from string import digits
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.session import side_by_side
-from tillworks.storage.scratch import materialise, runs_in_one_process
+from tillworks.storage.scratch import runs_in_one_process
 
 SETTINGS_PREFIX = "spark.tillworks.jdbc."
 
@@ -47,7 +47,7 @@ class Database:
         return cls(spark, url, properties, connections)
 
     def store_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace the tables and return them as the database holds them.
+        """Replace the tables with stored rows, and return them as the database holds them.
 
         All are loaded under staging names and then renamed, so readers never see a partial load.
         """
@@ -71,7 +71,6 @@ class Database:
 
     def _stage(self, name: str, rows: DataFrame) -> None:
         """Fill the staging table. A task that is lost after its commit runs twice, so count."""
-        rows = materialise(rows, "publish")
         expected = rows.count()
         counted = f"(SELECT COUNT(*) AS loaded FROM {name}_staging) counted"
         writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
@@ -105,7 +104,7 @@ class Database:
         jvm = self.spark._jvm
         identifier = getattr(jvm, "org.apache.spark.sql.connector.catalog.Identifier")
         no_schema = self.spark.sparkContext._gateway.new_array(jvm.String, 0)
-        return self._dialect.renameTable(identifier.of(no_schema, old), identifier.of(no_schema, new))
+        return self._dialect.renameTable(*[identifier.of(no_schema, name) for name in (old, new)])
 
 
 def _has_table(connection, name: str) -> bool:

@@ -38,6 +38,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def brief_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new, empty folder that lasts for one `with` block."""
+    path = scratch_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        system, location = folders.locate(spark, path)
+        system.cancelDeleteOnExit(location)
+        system.delete(location, True)
+
+
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a scratch table and read them from there.
 
@@ -51,13 +63,8 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def briefly_materialised(spark: SparkSession, rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like `materialise` for one `with` block, so that a job which never ends leaves no litter."""
-    folder = scratch_folder(spark, purpose)
-    try:
+    with brief_folder(spark, purpose) as folder:
         yield _write_and_reopen(spark, rows, folder)
-    finally:
-        system, location = folders.locate(spark, folder)
-        system.cancelDeleteOnExit(location)
-        system.delete(location, True)
 
 
 def _write_and_reopen(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:

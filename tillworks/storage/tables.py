@@ -109,7 +109,8 @@ class Table:
         for name, kind in from_path.items():
             schema.add(name, kind)
         paths = [version.folder for version in versions]
-        return self._reader().load(paths, schema=schema, basePath=self.path).selectExpr(schema.names)
+        rows = self._reader().load(paths, schema=schema, basePath=self.path)
+        return rows.drop(*set(rows.columns) - set(schema.names))
 
 
 class KeyedTable(Table):

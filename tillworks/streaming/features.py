@@ -49,7 +49,8 @@ class CustomerFeatures(ValidatingJob):
         }
 
     def apply(self, batch_id: int, batch: Mapping[str, DataFrame]) -> None:
-        increments = union_all([self._new_sales(batch), self._new_visits(batch_id, batch["events"])])
+        visits = self._new_visits(batch_id, batch["events"])
+        increments = union_all([self._new_sales(batch), visits])
         combine = [F.sum(name).alias(name) for name in _SUMS]
         combine.append(F.max("max_order_date").alias("max_order_date"))
         self.accumulate(self.totals, batch_id, increments, combine)
@@ -65,7 +66,8 @@ class CustomerFeatures(ValidatingJob):
         ordered_now = batch["orders"].selectExpr("seq", "true AS ordered_now")
         returned_now = batch["returns"].selectExpr("seq AS first_return", "true AS returned_now")
         states = batch["states"].join(ordered_now, "seq", "left")
-        changed = lookup(states, returned_now, ["first_return"]).where("ordered_now OR returned_now")
+        states = lookup(states, returned_now, ["first_return"])
+        changed = states.where("ordered_now OR returned_now")
         return star.sales_of(changed, self.master, self.settings).selectExpr(
             "customer_id",
             "if(ordered_now, 1, 0) AS total_orders",

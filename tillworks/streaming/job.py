@@ -28,6 +28,15 @@ def read_landing(spark: SparkSession, folder: str, source: str, files_per_batch:
     return extract(source, landed)
 
 
+def _bundle(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Several streams as one, with a struct column each, so that they share their batches."""
+    return union_all(rows.select(F.struct("*").alias(name)) for name, rows in feeds.items())
+
+
+def _unbundle(rows: DataFrame) -> dict[str, DataFrame]:
+    return {name: rows.where(F.isnotnull(name)).select(f"{name}.*") for name in rows.columns}
+
+
 class StreamJob(ABC):
     """A streaming job with a folder of its own for its checkpoint and its tables.
 
@@ -56,15 +65,13 @@ class StreamJob(ABC):
 
     def start(self, streams: Mapping[str, DataFrame], every: str | None = None) -> StreamingQuery:
         """Follow the extracted streams at an interval, or else until all present data is done."""
-        feeds = self.feeds(Shop(streams, self.settings))
-        bundle = union_all(rows.select(F.struct("*").alias(name)) for name, rows in feeds.items())
+        bundle = _bundle(self.feeds(Shop(streams, self.settings)))
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             # Storing the batch runs its stateful plan just once, and takes the remaining work out
             # of the stream's own session, in which Spark does not split skewed joins.
             with briefly_materialised(self.spark, rows, "batch") as stored:
-                batch = {name: stored.where(F.isnotnull(name)).select(f"{name}.*") for name in feeds}
-                self.apply(batch_id, batch)
+                self.apply(batch_id, _unbundle(stored))
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = bundle.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
