@@ -39,20 +39,63 @@ def test_any_text_survives_and_files_are_numbered_in_name_order(spark, tmp_path,
     assert_same_rows(read, numbered(records))
 
 
+@pytest.fixture
+def read_as_large(spark, configure, many_partitions):
+    """Read a source as if its files were far larger than one task should take."""
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+
+    def read(source: str, path):
+        if source == "customers":
+            return files.read_json_records(spark, str(path), FIELDS[source], split_above=0)
+        dialect = files.DELIMITED[source]
+        return files.read_delimited(spark, str(path), FIELDS[source], *dialect, split_above=0)
+
+    return read
+
+
 @pytest.mark.parametrize(
-    ("source", "pieces", "is_split"),
-    [("orders", 'ab,"', True), ("orders", "ab\n", False), ("returns", "ab", False)],
+    ("source", "pieces"), [("orders", 'ab,"'), ("orders", "ab\n"), ("returns", "ab")]
 )
-def test_a_large_file_is_split_only_where_that_loses_nothing(
-    spark, configure, tmp_path, source, pieces, is_split
-):
-    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+def test_a_large_file_is_read_by_many_tasks(read_as_large, tmp_path, source, pieces):
     records = awkward_records(source, 600, list(pieces))
-    path = write_source_file(tmp_path / "large", source, records)
-    separator, header = files.DELIMITED[source]
-    read = files.read_delimited(spark, path, FIELDS[source], separator, header, split_above=0)
+    read = read_as_large(source, write_source_file(tmp_path / "large", source, records))
+    assert_same_rows(read, numbered(records))
+    assert len(read.inputFiles()) > 1
+
+
+@pytest.mark.parametrize(("source", "line_end"), [("returns", "\r\n"), ("web_events", "\n")])
+def test_records_are_rejoined_across_splits(read_as_large, tmp_path, source, line_end):
+    records = awkward_records(source, 400, [*'a0 ,|\t"\\#é😀\n\r', "\r\n", '""'])
+    records.insert(200, dict.fromkeys(FIELDS[source], f'longer than a "split"{line_end * 2}' * 99))
+    for name, part in [("c", records[40:]), ("b", []), ("a", records[:40])]:
+        write_source_file(tmp_path / name, source, part, line_end)
+    read = read_as_large(source, tmp_path)
     assert_same_rows(read, numbered(records))
-    assert (len(read.inputFiles()) > 1) == is_split
+    assert len(read.inputFiles()) > 3
+
+
+def test_stray_quotes_do_not_merge_the_records_between_them(read_as_large, tmp_path):
+    (tmp_path / "log").write_text('a|s|c|e|5" nail\nb|s|c|e|p\nc|s|c|e|6" nail\n')
+    read = read_as_large("web_events", tmp_path).select("row_number", "product_field")
+    assert_same_rows(read, enumerate(['5" nail', "p", '6" nail']))
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_indented_array_is_read_by_many_tasks(spark, read_as_large, tmp_path, line_end):
+    names = [row["order_id"] for row in awkward_records("orders", 99, [*'[]{},"\\', "\n    {"])]
+    records = [{}, *[customer(name=name, tags=[{"a": [1]}, {}]) for name in names], {}]
+    for name, part, indent in [("a", records, 4), ("b", [], 4), ("c", records[:3], None)]:
+        (tmp_path / name).write_text(json.dumps(part, indent=indent) + "\n", newline=line_end)
+    read = read_as_large("customers", tmp_path)
+    assert_same_rows(read, files.read_json_records(spark, str(tmp_path), FIELDS["customers"]))
+    assert read.count() == len(records) + 3 and len(read.inputFiles()) > 3
+
+
+@pytest.mark.parametrize(("end", "problem"), [('{"name', "MALFORMED"), ("{},", "never closed")])
+def test_a_large_array_that_is_cut_short_is_an_error(read_as_large, tmp_path, end, problem):
+    (tmp_path / "customers.json").write_text(f"[\n  {{}},\n  {end}")
+    with pytest.raises(Exception, match=problem):
+        read_as_large("customers", tmp_path)
 
 
 def test_columns_are_matched_by_header_name(spark, tmp_path):

@@ -49,7 +49,8 @@ def test_only_exact_markers_are_missing(spark):
 
 def test_field_value_is_the_second_piece(spark):
     cases = {"a=b": "b", " a= b=c": " b", "a=b \xa0": "b", "a=b =c": "b ", "a=": "", "==": ""}
-    check(spark, text.field_value, cases | {"a=null": "null", "b": None, "": None, None: None})
+    cases |= {"a=null": "null", "b": None, "": None, None: None}
+    check(spark, lambda field: text.field_value(text.strip(field)), cases)
 
 
 def test_unlisted_values_map_to_null(spark):

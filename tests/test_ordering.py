@@ -48,6 +48,13 @@ def test_positions_follow_a_descending_order_with_nulls_last(rows):
     assert_same_rows(placed, [(*row, place) for place, row in enumerate(expected)])
 
 
+def test_positions_both_ways_keep_ties_ascending_and_nulls_last(rows):
+    rising = sorted(sorted(ROWS), key=lambda row: (row[1] is None, row[1]))
+    falling = sorted(sorted(ROWS), key=lambda row: (row[1] is not None, row[1]), reverse=True)
+    placed = ordering.with_positions_both_ways(rows, "key", "seq", ("rising", "falling"))
+    assert_same_rows(placed, [(*row, rising.index(row), falling.index(row)) for row in ROWS])
+
+
 def test_positions_restart_in_each_group(rows):
     placed = ordering.with_position(rows, ["seq"], "place", within=["key"])
     groups = grouped(ROWS).values()

@@ -44,13 +44,9 @@ def null_if_missing(text: Column) -> Column:
 def strip(text: Column) -> Column:
     """Remove outer white space of any kind, where `trim` would remove only spaces."""
     # Trimming by a long list is slow, and ten times cheaper to rule out than to do.
-    bare = (text >= "!") & (text < "~") & _ends_bare(text)
-    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
-
-
-def _ends_bare(text: Column) -> Column:
-    """Whether the text ends in a visible ASCII character."""
-    return F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    visible_ends = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(visible_ends, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def title_case(text: Column) -> Column:
@@ -69,8 +65,7 @@ def capitalize(text: Column) -> Column:
 
 def field_value(field: Column) -> Column:
     """The value of a `key=value` log field, up to any second "="; null without a "="."""
-    trimmed = F.when(_ends_bare(field), field).otherwise(F.rtrim(field, F.lit(WHITE_SPACE)))
-    value = F.substring_index(F.substring_index(trimmed, "=", 2), "=", -1)
+    value = F.substring_index(F.substring_index(field, "=", 2), "=", -1)
     return text_where(field.contains("="), value)
 
 

@@ -29,3 +29,9 @@ def flag_matches(rows: DataFrame, table: DataFrame, key: str, flag: str) -> Data
     """
     known = table.select(key, F.isnotnull(key).alias(flag)).distinct()
     return lookup(rows, known, [key]).withColumn(flag, F.coalesce(flag, F.lit(False)))
+
+
+def keep_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose key `table` holds, each once. A null key is in no table."""
+    # Spark would move a semi join below the cleaning of the key, and so clean every key twice.
+    return lookup(rows, table.select(key).distinct().where(F.isnotnull(key)), [key], "inner")

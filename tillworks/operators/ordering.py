@@ -33,7 +33,8 @@ def sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
     return ranged.withColumn("_block", F.spark_partition_id())
 
 
-def _store_with_ids(blocks: DataFrame) -> DataFrame:
+def store_blocks(blocks: DataFrame) -> DataFrame:
+    """Store rows that have a `_block`, with an `_id` that rises by one from row to row in it."""
     return materialise(blocks.withColumn("_id", F.monotonically_increasing_id()), "blocks")
 
 
@@ -44,13 +45,28 @@ def _sum_before(amount: Column | str, window: Window) -> Column:
 
 def number_blocks(blocks: DataFrame, name: str) -> DataFrame:
     """Number rows from 0 by ascending `_block`, and inside a block as its task reads them."""
-    stored = _store_with_ids(blocks)
+    stored = store_blocks(blocks)
     sizes = stored.groupBy("_block").agg(F.count("*").alias("rows"), F.min("_id").alias("first"))
     shift = _sum_before("rows", Window.orderBy("_block")) - F.col("first")
-    # One row per block, so no larger than the list of tasks that Spark already holds.
-    shifts = F.broadcast(sizes.select("_block", shift.alias("_shift")))
-    numbered = stored.join(shifts, "_block").withColumn(name, F.expr("_id + _shift"))
-    return numbered.drop("_block", "_id", "_shift")
+    shifted = _with_block_figures(stored, sizes.select("_block", shift.alias("_shift")))
+    return shifted.withColumn(name, F.expr("_id + _shift")).drop("_block", "_id", "_shift")
+
+
+def sum_through_blocks(stored: DataFrame, amount: str, name: str) -> DataFrame:
+    """Add to stored blocks the sum of `amount` over all earlier rows, earlier blocks included."""
+    totals = stored.groupBy("_block").agg(F.sum(amount).alias("total"))
+    shift = _sum_before("total", Window.orderBy("_block"))
+    shifted = _with_block_figures(stored, totals.select("_block", shift.alias("_shift")))
+    in_block = _sum_before(amount, Window.partitionBy("_block").orderBy("_id"))
+    return shifted.withColumn(name, in_block + F.col("_shift")).drop("_shift")
+
+
+def _with_block_figures(stored: DataFrame, figures: DataFrame) -> DataFrame:
+    """Join on one row per block, which is no more than the list of tasks Spark already holds.
+
+    Spark leaves out a left join whose columns go unused, so unread row numbers cost nothing.
+    """
+    return stored.join(F.broadcast(figures), "_block", "left")
 
 
 def with_position(
@@ -65,15 +81,25 @@ def with_position(
     return placed.withColumn(name, F.col(name) - F.col("_start")).drop("_start")
 
 
+def with_positions_both_ways(
+    rows: DataFrame, key: str, tie_breaker: str, names: tuple[str, str]
+) -> DataFrame:
+    """Add each row's place by ascending and by descending `key`, sorting only once.
+
+    Either way nulls come last and ties ascend, so a run of equal keys moves as a whole.
+    """
+    rising, falling = names
+    placed = with_position(rows, [F.asc_nulls_last(key), tie_breaker], rising)
+    runs = placed.dropna(subset=key).groupBy(key).agg((F.min(rising) + F.max(rising)).alias("_ends"))
+    move = placed.agg(F.count(key) - 1).scalar() - F.col("_ends")
+    mirrored = F.coalesce(F.col(rising) + move, rising)
+    return lookup(placed, runs, [key]).withColumn(falling, mirrored).drop("_ends")
+
+
 def with_sum_before(rows: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
     """Add the sum of `amount` over all earlier rows, in an order without ties."""
-    stored = _store_with_ids(sorted_blocks(rows, order))
-    totals = stored.groupBy("_block").agg(F.sum(amount).alias("total"))
-    shift = _sum_before("total", Window.orderBy("_block"))
-    shifts = F.broadcast(totals.select("_block", shift.alias("_shift")))
-    in_block = _sum_before(amount, Window.partitionBy("_block").orderBy("_id"))
-    summed = stored.join(shifts, "_block").withColumn(name, in_block + F.col("_shift"))
-    return summed.drop("_block", "_id", "_shift")
+    stored = store_blocks(sorted_blocks(rows, order))
+    return sum_through_blocks(stored, amount, name).drop("_block", "_id")
 
 
 def rows_at(rows: DataFrame, order: Order, positions: Sequence[int], name: str) -> DataFrame:
@@ -118,15 +144,15 @@ def with_next(
     """
     # Filtering before the sort would make Spark compute derived columns a second time.
     blocks = sorted_blocks(rows.select(*group, *order, value), [*group, *order]).dropna()
-    stored = _store_with_ids(blocks.drop(*order))
+    stored = store_blocks(blocks.drop(*order))
     heads = stored.where(_OPENS_BLOCK).select("_block", F.struct(*group, value).alias("head"))
     following = F.lead("head").over(Window.orderBy("_block"))
-    next_heads = F.broadcast(heads.select("_block", following.alias("_next")))
+    next_heads = heads.select("_block", following.alias("_next"))
 
     in_block = F.lead(value).over(Window.partitionBy("_block", *group).orderBy("_id"))
     continues = F.struct(*group) == F.struct(*[f"_next.{column}" for column in group])
     across_border = F.when(continues, F.col(f"_next.{value}"))
-    linked = stored.withColumn(name, in_block).join(next_heads, "_block")
+    linked = _with_block_figures(stored.withColumn(name, in_block), next_heads)
     return linked.select(*group, value, F.coalesce(name, across_border).alias(name))
 
 

@@ -21,6 +21,15 @@ def in_list(column: str, values: Iterable) -> Column:
     return holds(F.col(column).isin(*values))
 
 
+def sift(rows: DataFrame, condition: Column) -> DataFrame:
+    """Keep the rows that meet a condition on derived columns, without deriving them again.
+
+    Spark moves a plain filter down to the scan, with a copy of the expression behind every column
+    it mentions. Exploding an array that is null for unwanted rows keeps the same rows, in place.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.expr("array(0)")))).drop("_kept")
+
+
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
     """Overwrite columns on the rows that meet the condition."""
     return rows.withColumns(

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.graph import connected_components
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import keep_matches, lookup
+from tillworks.operators.rows import sift
 from tillworks.storage.scratch import materialise
 
 
@@ -47,9 +48,9 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
 
 
 def linked_accounts(events: DataFrame, customers: DataFrame) -> DataFrame:
-    """Group accounts that any chain of shared sessions connects, under the smallest id."""
-    visits = events.select("session", "customer_id").distinct().where("session != ''")
-    visits = materialise(visits, "visits")
+    """Group the customers that any chain of shared sessions connects, under the smallest id."""
+    visits = sift(events.select("session", "customer_id").distinct(), F.expr("session != ''"))
+    visits = materialise(keep_matches(visits, customers, "customer_id"), "visits")
     # Tying each user of a session to just one of them connects them all with one edge apiece.
     anchors = visits.groupBy("session").agg(F.min("customer_id").alias("anchor"))
     edges = lookup(visits, anchors, ["session"], "inner").select("customer_id", "anchor")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import discounted, exact, exact_sum, to_cents
 from tillworks.functions.text import map_values
+from tillworks.operators.dedup import duplicate_groups
 from tillworks.operators.joins import lookup
 from tillworks.operators.rows import union_all
 from tillworks.operators.rules import REASON
@@ -18,7 +19,8 @@ def lost_corrections(
     cleaned_orders: DataFrame, master: MasterData, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Orders that are lost because their first copy is invalid, although a later one is valid."""
-    judged = judge_first_copies(cleaned_orders, master, settings)
+    repeated = duplicate_groups(cleaned_orders, ["order_id"]).hint("rebalance", "seq")
+    judged = judge_first_copies(repeated, master, settings)
     valid_at = F.when(F.isnull(REASON), F.col("seq"))
     copies = judged.groupBy("order_id").agg(
         F.min("seq").alias("first_seq"),

@@ -102,8 +102,7 @@ def steps(events: DataFrame, column: str, origin: str, target: str) -> DataFrame
 
     The last event of a visit steps to null. Events without a time or a value are passed over.
     """
-    timed = in_visits(events).where(F.isnotnull("event_time") & F.isnotnull(column))
-    moves = with_next(timed, VISIT, ["event_time", "seq"], column, target)
+    moves = with_next(events, VISIT, ["event_time", "seq"], column, target)
     return moves.groupBy(F.col(column).alias(origin), target).agg(F.count("*").alias("step_count"))
 
 

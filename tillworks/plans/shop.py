@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.dedup import first_per_key
+from tillworks.operators.joins import keep_matches
 from tillworks.operators.rules import accepted
 from tillworks.plans import cleaning, features, star, validation
 from tillworks.settings import DEFAULTS, Settings
@@ -73,17 +74,26 @@ class Shop:
     @cached_property
     def web_events(self) -> DataFrame:
         """The accepted web events."""
-        return accepted(self.judged("web_events"))
+        return keep_matches(self.product_events, self.customers, "customer_id")
+
+    @cached_property
+    def complete_events(self) -> DataFrame:
+        """The web events that are accepted if their customer and their product are known."""
+        events = self.cleaned("web_events")
+        return accepted(validation.judge_completeness(events, "web_events", self.settings))
 
     @cached_property
     def product_events(self) -> DataFrame:
         """The web events that are accepted if their customer is known.
 
-        Whoever joins them to buyers applies that rule anyway, and so saves a shuffle of the log.
+        Whoever joins them to customers applies that rule anyway, and so saves a shuffle of the log.
         """
-        events = self.cleaned("web_events")
-        judged = validation.judge_completeness(events, "web_events", self.settings)
-        return accepted(validation.require_product(judged, self.products))
+        return keep_matches(self.complete_events, self.products, "product_id")
+
+    @cached_property
+    def customer_events(self) -> DataFrame:
+        """The web events that are accepted if their product is known, for joins to products."""
+        return keep_matches(self.complete_events, self.customers, "customer_id")
 
     @cached_property
     def first_copies(self) -> DataFrame:

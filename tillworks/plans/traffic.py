@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.labels import ALL, day_label, hour_label, month_label, or_unknown
 from tillworks.operators.joins import lookup
+from tillworks.operators.rows import sift
 from tillworks.operators.rules import REASON
 from tillworks.operators.sketches import distinct_estimate, distinct_sketch
 from tillworks.plans.cleaning import typed
@@ -53,7 +54,7 @@ def unmatched_purchases(events: DataFrame, judged_orders: DataFrame, slack_days:
     and a busy account never pairs all its purchases with all its orders.
     """
     key = ["customer_id", "product_id", "event_date"]
-    purchases = events.where(is_event(PURCHASE) & F.isnotnull("event_time"))
+    purchases = sift(events.where(is_event(PURCHASE)), F.isnotnull("event_time"))
     purchases = purchases.withColumn("event_date", F.to_date("event_time")).select("seq", *key)
     days = [F.date_add("order_date", shift) for shift in range(-slack_days, slack_days + 1)]
     explained = typed(judged_orders).withColumn("event_date", F.explode(F.array(*days)))

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.parsing import parse_date, parse_date_leniently
 from tillworks.operators import dedup, profiling
-from tillworks.operators.ordering import both_ends, rows_at, with_position
+from tillworks.operators.ordering import both_ends, rows_at, with_positions_both_ways
 from tillworks.operators.rows import in_list, retype, union_all
 from tillworks.plans.cleaning import clean, typed, with_parsed_values
 from tillworks.plans.shop import Shop
 from tillworks.settings import DATE_LAYOUTS
 from tillworks.sources.archive import Archive
 from tillworks.sources.schemas import COLUMNS, RECORD_SOURCES
+from tillworks.storage.scratch import materialise
 
 
 def null_profile(spark: SparkSession, archive: str) -> DataFrame:
@@ -59,7 +60,7 @@ def column_max(spark: SparkSession, archive: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, archive: str, key: str = "customer_id") -> DataFrame:
     """Every accepted order that shares its `key` with another, sorted by that key."""
     orders = Shop.from_archive(spark, archive).orders.select("seq", "order_id", key)
-    return dedup.duplicate_groups(orders, [key]).orderBy(key, "seq")
+    return dedup.duplicate_groups(materialise(orders, "orders"), [key]).orderBy(key, "seq")
 
 
 def head_tail(spark: SparkSession, archive: str, count: int = 5) -> DataFrame:
@@ -141,8 +142,8 @@ def sort_rows(spark: SparkSession, archive: str) -> DataFrame:
     """Each web event's place in customer order, both ways, with missing customers last."""
     events = Shop.from_archive(spark, archive).cleaned("web_events")
     events = events.select("seq", "session", "customer_id")
-    rising = with_position(events, [F.asc_nulls_last("customer_id"), "seq"], "ascending_position")
-    return with_position(rising, [F.desc_nulls_last("customer_id"), "seq"], "descending_position")
+    places = ("ascending_position", "descending_position")
+    return with_positions_both_ways(events, "customer_id", "seq", places)
 
 
 def cast_columns(spark: SparkSession, archive: str) -> DataFrame:

@@ -47,7 +47,7 @@ def event_transitions(spark: SparkSession, archive: str) -> DataFrame:
 def product_conversion(spark: SparkSession, archive: str) -> DataFrame:
     """In how many visits each product is seen, carted, removed and bought."""
     shop = Shop.from_archive(spark, archive)
-    return products.conversion(shop.web_events, shop.products)
+    return products.conversion(shop.customer_events, shop.products)
 
 
 def products_carted_together(spark: SparkSession, archive: str, at_least: int = 2) -> DataFrame:
@@ -70,7 +70,7 @@ def purchases_without_orders(spark: SparkSession, archive: str, slack_days: int
 def linked_accounts(spark: SparkSession, archive: str) -> DataFrame:
     """Groups of accounts that shared sessions connect, directly or through other accounts."""
     shop = Shop.from_archive(spark, archive)
-    return customers.linked_accounts(shop.web_events, shop.customers)
+    return customers.linked_accounts(shop.product_events, shop.customers)
 
 
 def approx_audience(spark: SparkSession, archive: str) -> DataFrame:

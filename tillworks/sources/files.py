@@ -2,21 +2,24 @@
 
 A path may name one file or a folder of them, read in name order. Records get a zero-based
 `row_number` that follows from the files alone. The text is parsed once, into a scratch table, so
-later steps read columns and see the same numbers even after losing an executor.
+later steps read columns and see the same numbers even after losing an executor. A job that needs a
+source only once and in no order can skip both, and read it straight from its files.
 """
 
 from __future__ import annotations
 
 import csv
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.text import strip
 from tillworks.operators.ordering import number_blocks
 from tillworks.operators.profiling import table_shapes
 from tillworks.session import side_by_side
+from tillworks.sources import splitting
 from tillworks.sources.extraction import extract
 from tillworks.sources.schemas import FIELDS, SOURCES, ddl
 from tillworks.storage import folders
@@ -42,15 +45,24 @@ DELIMITED = {
 
 _FIRST_RECORD = re.compile(r'((?:"[^"]*"|[^\r\n])*)(\r\n|\n|\r)?')
 
+# Rejoining lines takes shuffles, so it pays only for files this many times the size worth splitting.
+_REJOIN_FACTOR = 16
 
-def read_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The six extracted sources of a source folder by name, with their row number as `seq`."""
+
+def read_sources(
+    spark: SparkSession, folder: str, unnumbered: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """The six extracted sources of a source folder by name, with their row number as `seq`.
+
+    The delimited sources named in `unnumbered` are neither numbered nor copied.
+    """
     paths = {source: f"{folder}/{FILE_NAMES[source]}" for source in SOURCES}
     if absent := [path for path in paths.values() if not folders.exists(spark, path)]:
         raise FileNotFoundError(f"missing sources: {', '.join(absent)}")
 
     def read(source: str) -> DataFrame:
-        return read_source(spark, source, paths[source]).withColumnRenamed("row_number", "seq")
+        rows = read_source(spark, source, paths[source], numbered=source not in unnumbered)
+        return rows.withColumnRenamed("row_number", "seq")
 
     return side_by_side(spark, read, SOURCES)
 
@@ -65,14 +77,17 @@ def source_shapes(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def read_source(spark: SparkSession, source: str, path: str) -> DataFrame:
+def read_source(spark: SparkSession, source: str, path: str, numbered: bool = True) -> DataFrame:
     """One source in its own format, extracted into flat columns."""
     if source in DELIMITED:
-        delivered = read_delimited(spark, path, FIELDS[source], *DELIMITED[source])
+        delivered = read_delimited(spark, path, FIELDS[source], *DELIMITED[source], numbered)
     elif source == "exchange_rates":
         delivered = read_rate_sheets(spark, path)
     else:
         delivered = read_json_records(spark, path, FIELDS[source])
+    if source == "web_events":
+        _, *pairs = FIELDS[source]
+        delivered = delivered.withColumns({pair: strip(F.col(pair)) for pair in pairs})
     return extract(source, delivered)
 
 
@@ -82,40 +97,52 @@ def read_delimited(
     fields: Mapping[str, str],
     separator: str,
     header: bool,
+    numbered: bool = True,
     split_above: int = 128 << 20,
 ) -> DataFrame:
-    """Numbered records with the declared `fields`, matched by header name or else by position.
+    """Records with the declared `fields`, matched by header name or else by position.
 
     Quoted fields may hold separators, doubled quotes and line breaks. All files share one header
-    and one kind of line end. A file over `split_above` bytes is read by many tasks, provided that
-    every line is a record; otherwise the work spreads by file.
+    and one kind of line end. Files of up to `split_above` bytes are read whole, and larger ones by
+    many tasks, unless a stray quote hides where their records end.
     """
     files = _files_with_content(spark, path)
     first, line_end = _FIRST_RECORD.match(_opening(spark, files)).groups("\n")
     names = next(csv.reader([first], delimiter=separator)) if header and files else list(fields)
     if lacking := [name for name in fields if name not in names]:
         raise ValueError(f"{path} lacks the columns {lacking}")
+    schema = ddl({f"`{name}`": "string" for name in names})
+    dialect = {"sep": separator, "escape": '"'}
+    declared = [F.expr(f"try_cast({name} AS {kind}) AS {name}") for name, kind in fields.items()]
+
+    largest = max((file.size for file in files), default=0)
+    by_line = largest > split_above and splitting.every_line_is_a_record(spark, path, line_end)
+    if largest > split_above * _REJOIN_FACTOR and not by_line:
+        texts = splitting.quoted_records(spark, path, separator, line_end, first if header else None)
+        if texts is not None:
+            parsed = texts.withColumn("record", F.from_csv("text", schema, dialect))
+            records = parsed.select("row_number", "record.*").select("row_number", *declared)
+            return materialise(records, "records") if numbered else records.drop("row_number")
+
+    reader = spark.read.schema(schema).options(**dialect, header=header, enforceSchema=False)
+    records = reader.csv(path, lineSep=line_end, multiLine=not by_line)
+    return _numbered(records, *declared) if numbered else records.select(*declared)
+
+
+def read_json_records(
+    spark: SparkSession, path: str, fields: Mapping[str, str], split_above: int = 128 << 20
+) -> DataFrame:
+    """Numbered records from JSON arrays or JSON Lines.
 
-    large = any(file.size > split_above for file in files)
-    records = spark.read.csv(
-        path,
-        schema=ddl({f"`{name}`": "string" for name in names}),
-        sep=separator,
-        header=header,
-        enforceSchema=False,
-        escape='"',
-        lineSep=line_end,
-        multiLine=not (large and _every_line_is_a_record(spark, path, line_end)),
-    )
-    return _numbered(records, *[F.col(name).try_cast(kind) for name, kind in fields.items()])
-
-
-def read_json_records(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataFrame:
-    """Numbered records from JSON arrays, which spread by file, or from splittable JSON Lines.
-
-    A damaged document stops the job, since skipping it would lose all its records unnoticed.
+    Lines, and indented arrays of over `split_above` bytes, are read by many tasks; other arrays
+    spread by file. A damaged document stops the job, since skipping it would lose records unnoticed.
     """
-    arrays = _opening(spark, _files_with_content(spark, path)).lstrip().startswith("[")
+    files = _files_with_content(spark, path)
+    opening = _opening(spark, files)
+    if any(file.size > split_above for file in files) and (mark := splitting.record_mark(opening)):
+        records = splitting.indented_records(spark, path, mark, ddl(fields))
+        return records.select("row_number", *fields)
+    arrays = opening.lstrip().startswith("[")
     records = spark.read.json(path, schema=ddl(fields), multiLine=arrays, mode="FAILFAST")
     return _numbered(records, *fields)
 
@@ -136,14 +163,6 @@ def _opening(spark: SparkSession, files: list[folders.FileInfo]) -> str:
     return folders.read_start(spark, files[0].path) if files else ""
 
 
-def _every_line_is_a_record(spark: SparkSession, path: str, line_end: str) -> bool:
-    """No quote stays open at a line end, and no record is so blank that Spark would skip it."""
-    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    blank = F.col("value").rlike(r"\A[\x00-\x20]+\z")
-    return spark.read.text(path, lineSep=line_end).where(open_quote | blank).isEmpty()
-
-
 def _numbered(records: DataFrame, *columns: Column | str) -> DataFrame:
-    split = F.struct("_metadata.file_name", "_metadata.file_block_start").alias("_block")
-    blocks = records.select(split, *columns)
+    blocks = records.select(splitting.file_split(), *columns)
     return number_blocks(blocks, "row_number").select("row_number", *blocks.columns[1:])
