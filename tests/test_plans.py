@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillworks import Shop
-from tillworks.operators.joins import flag_matches
+from tillworks.operators.joins import with_match
 from tillworks.queries import REPORT_DATE, sales, web
 
 
@@ -44,8 +44,8 @@ def test_a_hot_key_is_split_even_between_two_groupings(spark, nothing_is_small,
         "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload"
     )
     known = spark.range(0, 90_000, 2).toDF("key")
-    result = flag_matches(rows, known, "key", "known").groupBy("key", "known").agg(F.max("payload"))
-    assert sum(row.known for row in result.collect()) == 30_001
+    result = with_match(rows, known, "key", "known").groupBy("key", "known").agg(F.max("payload"))
+    assert sum(row.known is not None for row in result.collect()) == 30_001
     assert "SortMergeJoin(skew=true)" in plan_of(result)
 
 

@@ -66,6 +66,28 @@ def test_upserts_agree_with_a_dictionary_across_compactions(spark, tmp_path):
     assert_same_rows(table.rows_for(pairs(spark, ("a", 0), ("z", 0)).select("key")), [("a", None)])
 
 
+def test_a_tombstone_deletes_its_key_until_it_is_set_again(spark, tmp_path):
+    table, present = KeyedTable(spark, str(tmp_path), ["key"], "gone", compact_after=3), {}
+    for changes in [{"a": False, "b": True}, {"a": True, "c": False}, {"b": False}, {"c": True}]:
+        present = {key: gone for key, gone in (present | changes).items() if not gone}
+        table.upsert(frame(spark, "key string, gone boolean", changes.items()))
+        assert_same_rows(table.read(), present.items())
+        assert_same_rows(table.rows_for(frame(spark, "key string", "abc")), present.items())
+    assert table.written_in(3).count() == 1
+
+
+def test_only_folders_that_no_reader_needs_are_superseded(spark, warehouse):
+    table, row = warehouse.table("nested/t"), pairs(spark, ("a", 1))
+    replaced = table.replace(row).append(row).current_folders()
+    with stop_before_committing("t", 2):
+        table.replace(row)
+    assert warehouse.superseded_folders() == []
+    (abandoned,) = table.replace(row).superseded_folders()
+    assert "version=2" in abandoned and abandoned not in table.current_folders()
+    table.append(row)
+    assert warehouse.superseded_folders() == [*replaced, abandoned]
+
+
 def test_verdicts_are_stored_apart(spark, warehouse):
     judged = frame(spark, "id int, reject_reason string", [(1, None), (2, "bad")])
     table = warehouse.verdict_table("t").append(judged.limit(0))

@@ -117,6 +117,20 @@ def test_web_log_intake(warehouse, landing, whole):
     assert_same_rows(job.events.read(), whole.judged("web_events"))
 
 
+@pytest.mark.parametrize("kind", [WebLogIntake, OrderIntake])
+def test_batches_are_joined_where_spark_splits_hot_keys(spark, warehouse, landing, whole, kind):
+    job, adaptive = kind(warehouse, whole.master), set()
+
+    def note_session(batch_id, batch):
+        sessions = [rows.sparkSession for rows in batch.values()]
+        adaptive.update(session.conf.get("spark.sql.adaptive.enabled") for session in sessions)
+
+    job.apply = note_session
+    streams = {source: read_landing(spark, str(landing), source, 3) for source in job.sources}
+    job.start(streams).awaitTermination()
+    assert adaptive == {"true"}
+
+
 def test_a_purchase_withdraws_a_cart_early_or_late(warehouse, landing):
     job = run_with_a_stop(AbandonedCarts(warehouse), landing, "carts")
     at_first = job.carts.read(before=1).where("NOT withdrawn").select("session")

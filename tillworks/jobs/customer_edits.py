@@ -3,28 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillworks.operators.dedup import last_per_key
-from tillworks.operators.rows import in_list
-from tillworks.operators.rules import accepted, apply_rules, missing_values
-from tillworks.plans import star
-from tillworks.plans.cleaning import clean
+from tillworks.operators.rules import accepted
+from tillworks.plans.edits import RECORD, judge_edits, starting_records
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.deliveries import cut_into_deliveries
 from tillworks.storage.tables import Warehouse
 
-EDIT_KINDS = ("insert", "update", "delete")
-UNKNOWN_KIND = "invalid edit_kind"
-
-_RECORD = star.TABLES["dim_customers"]
-
-
-def clean_edits(edits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Extracted edits, with their records in the form of the customer dimension."""
-    cleaned = clean(edits, settings).withColumn("edit_kind", F.lower("edit_kind"))
-    return star.describe_customers(cleaned, settings)
-
 
 class EditedCustomers:
     """A stored table with one row per customer, in which the latest edit wins.
@@ -41,13 +27,13 @@ class EditedCustomers:
 
     def current(self) -> DataFrame:
         """The customers that exist now, with the `last_edit_id` that shaped each."""
-        return self.table.read().where("NOT deleted").select(*_RECORD, "last_edit_id")
+        return self.table.read().where("NOT deleted").select(*RECORD, "last_edit_id")
 
     def start_from(self, customers: DataFrame) -> None:
         """Store the last record of each customer as the starting point, unless there is one."""
-        latest = last_per_key(customers.select("seq", *_RECORD), ["customer_id"])
         unedited = ["bigint(NULL) last_edit_id", "CAST(NULL AS timestamp_ntz) edited_at"]
-        self.table.replace(latest.selectExpr(*_RECORD, *unedited, "false deleted"), version=0)
+        start = starting_records(customers).selectExpr(*RECORD, *unedited, "false deleted")
+        self.table.replace(start, version=0)
 
     def merge(self, number: int, edits: DataFrame) -> None:
         """Apply one delivery of extracted edits. Numbers count from 1; a repeat changes nothing."""
@@ -55,13 +41,9 @@ class EditedCustomers:
             return
         if not self.table.has_version(number - 1):
             raise ValueError(f"delivery {number} follows no stored state")
-        judged = apply_rules(
-            clean_edits(edits, self.settings),
-            missing_values(["customer_id", "edited_at"]),
-            F.when(~in_list("edit_kind", EDIT_KINDS), UNKNOWN_KIND),
-        )
+        judged = judge_edits(edits, self.settings)
         usable = accepted(self.edits.append(judged, number).written_in(number)).selectExpr(
-            *_RECORD, "edit_id AS last_edit_id", "edited_at", "edit_kind = 'delete' AS deleted"
+            *RECORD, "edit_id AS last_edit_id", "edited_at", "edit_kind = 'delete' AS deleted"
         )
         rivals = self.table.rows_for(usable.select("customer_id").distinct(), before=number)
         order = ["edited_at", "last_edit_id"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.jobs.master_data import snapshot
 from tillworks.operators.dedup import first_positions
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import drop_seen, lookup
 from tillworks.operators.rules import accepted
 from tillworks.plans import star, validation
 from tillworks.plans.cleaning import clean
@@ -74,17 +74,15 @@ class IncrementalSales:
     def _judge_orders(self, number: int, orders: DataFrame) -> DataFrame:
         firsts = first_positions(orders, ["order_id"])
         if number:
-            # Narrowing the history to this delivery's ids first lets Spark broadcast the delivery.
-            history = self.orders.read(before=number).select("order_id")
-            seen = lookup(history, firsts, ["order_id"], "left_semi").distinct()
-            firsts = lookup(firsts, seen, ["order_id"], "left_anti")
+            firsts = drop_seen(firsts, self.orders.read(before=number), ["order_id"])
         deduplicated = validation.reject_repeats(orders, firsts)
         return validation.judge_first_copies(deduplicated, self.master, self.settings)
 
     def _changed_sales(self, number: int) -> DataFrame:
         """The delivery's own sales, and earlier ones that it is the first to return."""
         orders = validation.accepted_orders(self.orders.written_in(number))
-        flagged = star.flag_returned(orders, self.returns.accepted())
+        returns = lookup(self.returns.accepted(), orders, ["order_id"], "left_semi")
+        flagged = star.flag_returned(orders, returns)
         new = star.price_orders(flagged, self.master.products, self.settings)
         new = new.select(*star.TABLES["fact_sales"], "listing")
         if not number:

@@ -6,9 +6,9 @@ the shuffle, so a key repeated in a third of all rows costs no more than any oth
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
@@ -18,20 +18,18 @@ def first_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("seq",)
 ) -> DataFrame:
     """Keep the row of each key that comes first. Null keys equal each other."""
-    return _one_per_key(rows, key, order, F.min_by)
+    return _one_per_key(rows, key, order, "min_by")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
     """Keep the row of each key that comes last. Null keys equal each other."""
-    return _one_per_key(rows, key, order, F.max_by)
+    return _one_per_key(rows, key, order, "max_by")
 
 
-def _one_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in key]
-    rank = F.struct(*order) if len(order) > 1 else order[0]
-    kept = rows.groupBy(*key).agg(pick(F.struct(*others), rank).alias("_kept"))
+def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+    others = ", ".join(f"`{name}`" for name in rows.columns if name not in key)
+    rank = ", ".join(f"`{name}`" for name in order)
+    kept = rows.groupBy(*key).agg(F.expr(f"{pick}(struct({others}), ({rank})) AS _kept"))
     return kept.select(*[name if name in key else f"_kept.{name}" for name in rows.columns])
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.rows import sift
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join `table` onto `rows`, however unevenly the rows spread over the key. Nulls match.
@@ -22,16 +24,27 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def flag_matches(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add a boolean that says whether `table` holds the row's key, never multiplying rows.
+def with_match(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
+    """Add, as `name`, the row's key if `table` holds it and else null, never multiplying rows.
 
-    A null key is in no table.
+    The join is null-safe for the reason given in `lookup`.
     """
-    known = table.select(key, F.isnotnull(key).alias(flag)).distinct()
-    return lookup(rows, known, [key]).withColumn(flag, F.coalesce(flag, F.lit(False)))
+    known = table.selectExpr(f"{key} AS {name}").distinct()
+    return rows.join(known, F.expr(f"{key} <=> {name}"), "left")
 
 
 def keep_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The rows whose key `table` holds, each once. A null key is in no table."""
-    # Spark would move a semi join below the cleaning of the key, and so clean every key twice.
-    return lookup(rows, table.select(key).distinct().where(F.isnotnull(key)), [key], "inner")
+    # Spark would move a semi join below the cleaning of the key, and so clean every key again.
+    return sift(with_match(rows, table, key, "_match"), F.isnotnull("_match")).drop("_match")
+
+
+def drop_seen(batch: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose key is not in a far longer history. Nulls match.
+
+    The history is first narrowed to the batch's keys. If Spark finds those few enough to
+    broadcast, the history is only scanned and never shuffled.
+    """
+    seen = lookup(history.select(*key), batch, key, "left_semi").distinct()
+    marked = lookup(batch, seen.withColumn("_seen", F.lit(True)), key)
+    return marked.where(F.isnull("_seen")).drop("_seen")

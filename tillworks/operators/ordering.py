@@ -90,7 +90,8 @@ def with_positions_both_ways(
     """
     rising, falling = names
     placed = with_position(rows, [F.asc_nulls_last(key), tie_breaker], rising)
-    runs = placed.dropna(subset=key).groupBy(key).agg((F.min(rising) + F.max(rising)).alias("_ends"))
+    ends = (F.min(rising) + F.max(rising)).alias("_ends")
+    runs = placed.where(F.isnotnull(key)).groupBy(key).agg(ends)
     move = placed.agg(F.count(key) - 1).scalar() - F.col("_ends")
     mirrored = F.coalesce(F.col(rising) + move, rising)
     return lookup(placed, runs, [key]).withColumn(falling, mirrored).drop("_ends")
@@ -138,12 +139,12 @@ def top_per_group(
 def with_next(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
-    """Each row's `value` and, as `name`, that of the next row of its group, or null at the end.
+    """Trade the `order` columns for `name`: the `value` of the group's next row, if it has one.
 
     Rows with a null in any of these columns have no place in a sequence and are passed over.
     """
     # Filtering before the sort would make Spark compute derived columns a second time.
-    blocks = sorted_blocks(rows.select(*group, *order, value), [*group, *order]).dropna()
+    blocks = sorted_blocks(rows, [*group, *order]).dropna(subset=[*group, *order, value])
     stored = store_blocks(blocks.drop(*order))
     heads = stored.where(_OPENS_BLOCK).select("_block", F.struct(*group, value).alias("head"))
     following = F.lead("head").over(Window.orderBy("_block"))
@@ -153,7 +154,7 @@ def with_next(
     continues = F.struct(*group) == F.struct(*[f"_next.{column}" for column in group])
     across_border = F.when(continues, F.col(f"_next.{value}"))
     linked = _with_block_figures(stored.withColumn(name, in_block), next_heads)
-    return linked.select(*group, value, F.coalesce(name, across_border).alias(name))
+    return linked.withColumn(name, F.coalesce(name, across_border)).drop("_block", "_id", "_next")
 
 
 def list_in_order(value: str, order: str) -> Column:

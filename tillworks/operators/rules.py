@@ -7,12 +7,12 @@ the rules is fixed in an expression, where the optimiser cannot change it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import flag_matches
+from tillworks.operators.joins import with_match
 
 REASON = "reject_reason"
 
@@ -23,7 +23,8 @@ def apply_rules(rows: DataFrame, *rules: Column) -> DataFrame:
     return rows.withColumn(REASON, F.coalesce(*earlier, *rules))
 
 
-def missing_values(columns: Sequence[str]) -> Column:
+@cache
+def missing_values(*columns: str) -> Column:
     """The rule that these columns are not null; its reason names those that are."""
     names = F.concat_ws(" , ", *[F.when(F.isnull(name), name) for name in columns])
     return F.when(names != "", F.concat(F.lit(" Missing values in : "), names))
@@ -31,8 +32,8 @@ def missing_values(columns: Sequence[str]) -> Column:
 
 def require_match(rows: DataFrame, table: DataFrame, key: str, reason: str) -> DataFrame:
     """Reject rows whose key is null or absent from `table`."""
-    flagged = flag_matches(rows, table, key, "_matched")
-    return apply_rules(flagged, F.when(~F.col("_matched"), reason)).drop("_matched")
+    matched = with_match(rows, table, key, "_match")
+    return apply_rules(matched, F.when(F.isnull("_match"), reason)).drop("_match")
 
 
 def accepted(judged: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the load's own rules cost: lost corrections, doubled revenue and unmapped countries."""
+"""What the load's own rules cost, and what they take on trust."""
 
 from __future__ import annotations
 
@@ -50,6 +50,23 @@ def double_counting(
     return repeated.join(effects, ids.columns, "left").fillna(0)
 
 
+def mispriced(orders: DataFrame, products: DataFrame, tolerance: float) -> DataFrame:
+    """Orders whose dollars differ from quantity times list price by over the fraction `tolerance`.
+
+    The load takes an amount to be the line total. For a product listed at several prices, anything
+    between them passes. Orders without a quantity or a list price cannot be checked.
+    """
+    prices = products.groupBy("product_id").agg(
+        F.min("unit_price_usd").alias("lowest"), F.max("unit_price_usd").alias("highest")
+    )
+    nearest = F.expr("least(greatest(amount_usd, quantity * lowest), quantity * highest)")
+    priced = lookup(orders, prices, ["product_id"]).withColumn("expected_usd", nearest)
+    gap = F.expr("amount_usd - expected_usd")
+    return priced.where(F.abs(gap) > F.abs("expected_usd") * tolerance).select(
+        "order_id", "product_id", "quantity", "amount_usd", "expected_usd", gap.alias("gap_usd")
+    )
+
+
 def unmapped_countries(cleaned_customers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The spellings of a country that the settings do not know, with their customer records."""
     spellings = cleaned_customers.groupBy("country").agg(F.count("*").alias("records"))

@@ -102,7 +102,8 @@ def steps(events: DataFrame, column: str, origin: str, target: str) -> DataFrame
 
     The last event of a visit steps to null. Events without a time or a value are passed over.
     """
-    moves = with_next(events, VISIT, ["event_time", "seq"], column, target)
+    order = ["event_time", "seq"]
+    moves = with_next(events.select(*VISIT, *order, column), VISIT, order, column, target)
     return moves.groupBy(F.col(column).alias(origin), target).agg(F.count("*").alias("step_count"))
 
 

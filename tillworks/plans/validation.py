@@ -6,9 +6,10 @@ row is accepted, and otherwise the reason of the first rule that it fails.
 
 from __future__ import annotations
 
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import in_dollars
@@ -39,7 +40,7 @@ class MasterData(NamedTuple):
 
 def judge_completeness(rows: DataFrame, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reject rows that lack a required field. Customers and returns have no other rule."""
-    return apply_rules(rows, missing_values(settings.required_columns.get(source, ())))
+    return apply_rules(rows, missing_values(*settings.required_columns.get(source, ())))
 
 
 def judge_products(
@@ -99,15 +100,19 @@ def screen_orders(
     Adds the parsed values and `amount_usd`.
     """
     judged = require_customer(judge_completeness(orders, "orders", settings), master.customers)
+    judged = apply_rules(with_parsed_values(judged, settings), *_value_rules())
+    return _convert(judged, master.rates, PARSED["amount"], "amount_usd")
+
+
+@cache
+def _value_rules() -> tuple[Column, ...]:
     quantity, amount, date = map(F.col, PARSED.values())
-    judged = apply_rules(
-        with_parsed_values(judged, settings),
+    return (
         F.when(F.isnotnull("quantity") & F.isnull(quantity), UNREADABLE_QUANTITY),
         F.when(quantity < 0, NEGATIVE_QUANTITY),
         F.when(F.isnull(amount) | (amount < 0), BAD_AMOUNT),
         F.when(F.isnull(date), BAD_DATE),
     )
-    return _convert(judged, master.rates, PARSED["amount"], "amount_usd")
 
 
 def accepted_orders(judged: DataFrame) -> DataFrame:

@@ -99,6 +99,12 @@ def repeated_dimension_keys(spark: SparkSession, archive: str) -> DataFrame:
     return diagnostics.double_counting(shop.orders, shop.master)
 
 
+def mispriced_orders(spark: SparkSession, archive: str, tolerance: float = 0.05) -> DataFrame:
+    """The accepted orders whose amount is far from their quantity times the catalogue price."""
+    shop = Shop.from_archive(spark, archive)
+    return diagnostics.mispriced(shop.orders, shop.products, tolerance)
+
+
 def unmapped_countries(spark: SparkSession, archive: str) -> DataFrame:
     """The country spellings that end up as unknown, to show what the settings should learn next."""
     customers = Shop.from_archive(spark, archive).judged("customers")

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.jobs import maintenance
 from tillworks.jobs.audit import quarantine_of
-from tillworks.jobs.customer_edits import EditedCustomers, clean_edits
+from tillworks.jobs.customer_edits import EditedCustomers
 from tillworks.jobs.incremental import IncrementalSales
 from tillworks.jobs.replay import QUARANTINE, replay_orders
+from tillworks.operators.rules import accepted
+from tillworks.plans.edits import clean_edits, history, judge_edits
 from tillworks.plans.shop import Shop
 from tillworks.sources.archive import Archive
 from tillworks.storage.tables import Warehouse
@@ -59,6 +61,12 @@ def merge_customer_edits(
     return customers.current()
 
 
+def customer_history(spark: SparkSession, archive: str) -> DataFrame:
+    """Each customer's successive records, with the times between which each was in force."""
+    sources = Archive(spark, archive)
+    return history(Shop(sources).customers, accepted(judge_edits(sources.customer_edits())))
+
+
 def replay_rejected_orders(
     spark: SparkSession, archive: str, target: str | None = None
 ) -> DataFrame:

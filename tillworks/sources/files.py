@@ -45,7 +45,7 @@ DELIMITED = {
 
 _FIRST_RECORD = re.compile(r'((?:"[^"]*"|[^\r\n])*)(\r\n|\n|\r)?')
 
-# Rejoining lines takes shuffles, so it pays only for files this many times the size worth splitting.
+# Rejoining lines takes shuffles, so it pays only at this many times the size worth splitting.
 _REJOIN_FACTOR = 16
 
 
@@ -118,7 +118,8 @@ def read_delimited(
     largest = max((file.size for file in files), default=0)
     by_line = largest > split_above and splitting.every_line_is_a_record(spark, path, line_end)
     if largest > split_above * _REJOIN_FACTOR and not by_line:
-        texts = splitting.quoted_records(spark, path, separator, line_end, first if header else None)
+        header_line = first if header else None
+        texts = splitting.quoted_records(spark, path, separator, line_end, header_line)
         if texts is not None:
             parsed = texts.withColumn("record", F.from_csv("text", schema, dialect))
             records = parsed.select("row_number", "record.*").select("row_number", *declared)
@@ -135,7 +136,7 @@ def read_json_records(
     """Numbered records from JSON arrays or JSON Lines.
 
     Lines, and indented arrays of over `split_above` bytes, are read by many tasks; other arrays
-    spread by file. A damaged document stops the job, since skipping it would lose records unnoticed.
+    spread by file. A damaged document stops the job, or its records would be lost unnoticed.
     """
     files = _files_with_content(spark, path)
     opening = _opening(spark, files)

@@ -51,7 +51,7 @@ def quoted_records(
     opens_split = F.row_number().over(Window.partitionBy("_block").orderBy("_id")) == 1
     lines = lines.withColumn("opens_file", opens_split & F.expr("_block.file_block_start = 0"))
     is_header = F.col("opens_file") & F.lit(header is not None)
-    fits = F.when(continues, F.expr("may_continue AND NOT opens_file")).otherwise(F.col("may_start"))
+    fits = F.expr("if(odd_before % 2 = 1, may_continue AND NOT opens_file, may_start)")
     if not lines.where(~fits | (is_header & (value != header))).isEmpty():
         return None
 

@@ -26,7 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in name order."""
     system, location = locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    matches = system.globStatus(location)
+    if not matches:
+        return []
+    # Joined inside the JVM, since fetching a long listing entry by entry takes seconds.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(listing.split("\0"))
 
 
 def data_files(spark: SparkSession, path: str) -> list[FileInfo]:

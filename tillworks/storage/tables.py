@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.operators.dedup import last_per_key
 from tillworks.operators.joins import lookup
+from tillworks.operators.rows import delete_where
 from tillworks.operators.rules import REASON
 from tillworks.session import side_by_side
 from tillworks.storage import folders
@@ -37,6 +38,10 @@ class Version(NamedTuple):
     marker: str
 
 
+def _number(folder: str) -> int:
+    return int(re.findall(r"/version=(\d+)", folder)[-1])
+
+
 class Table:
     """A Parquet table that can be replaced and appended to."""
 
@@ -61,19 +66,29 @@ class Table:
         return self._rows(self._versions(version))
 
     def exists(self, before: int | None = None) -> bool:
-        return bool(self._live(before))
+        return any(self._newest_first(before))
 
     def has_version(self, version: int) -> bool:
         return bool(self._versions(version))
 
     def latest_version(self) -> int:
         """The highest version written, or -1."""
-        return max((version.number for version in self._versions()), default=-1)
+        return next((version.number for version in self._newest_first()), -1)
 
     def current_folders(self) -> list[str]:
-        """Where other tools find the table's files. Any other folder in it may be expired."""
+        """Where other tools find the table's files."""
         return [version.folder for version in self._live()]
 
+    def superseded_folders(self) -> list[str]:
+        """What a retention job may expire: replaced versions, and attempts that were abandoned.
+
+        The state before the latest write is not among them, since readers may still be using it.
+        """
+        latest = self.latest_version()
+        needed = {version.folder for version in self._live(latest) + self._versions(latest)}
+        attempts = folders.glob(self.spark, f"{self.path}/version=*/attempt=*")
+        return [folder for folder in attempts if folder not in needed and _number(folder) <= latest]
+
     def _commit(self, rows: DataFrame, version: int | None, marker: str) -> Self:
         if version is None:
             version = self.latest_version() + 1
@@ -90,15 +105,25 @@ class Table:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
 
-    def _versions(self, number: int | str = "*") -> list[Version]:
+    def _versions(self, number: int) -> list[Version]:
+        """The version of this number, if one was committed."""
         markers = folders.glob(self.spark, f"{self.path}/version={number}/{_MARKERS}")
-        parts = (re.fullmatch(r"(.*=(\d+)/[^/]+)/(\w+)", marker) for marker in markers)
-        return sorted(Version(int(part[2]), part[1], part[3]) for part in parts)
+        return [Version(number, *marker.rsplit("/", 1)) for marker in markers[:1]]
+
+    def _newest_first(self, before: int | None = None) -> Iterator[Version]:
+        """Versions are looked into one by one, since a stream leaves thousands of them behind."""
+        numbers = map(_number, folders.glob(self.spark, f"{self.path}/version=*"))
+        for number in sorted(numbers, reverse=True):
+            if before is None or number < before:
+                yield from self._versions(number)
 
     def _live(self, before: int | None = None) -> list[Version]:
-        versions = [v for v in self._versions() if before is None or v.number < before]
-        start = max((i for i, v in enumerate(versions) if v.marker == _FULL), default=0)
-        return versions[start:]
+        live = []
+        for version in self._newest_first(before):
+            live.append(version)
+            if version.marker == _FULL:
+                break
+        return live[::-1]
 
     def _rows(self, versions: Sequence[Version], **from_path: str) -> DataFrame:
         """The versions' rows, plus any columns that their folder names hold, given with a type."""
@@ -117,12 +142,21 @@ class KeyedTable(Table):
     """A table with one row per key, in which a later row replaces an earlier one.
 
     An upsert writes only the changed rows and readers merge them in. Every `compact_after`
-    upserts the merged table is written out, which bounds the readers' extra work.
+    upserts the merged table is written out, which bounds the readers' extra work. If a `tombstone`
+    column is named, a row in which it is true deletes its key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        tombstone: str | None = None,
+        compact_after: int = 16,
+    ):
         super().__init__(spark, path)
         self.key = list(key)
+        self.tombstone = tombstone
         self.compact_after = compact_after
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> Self:
@@ -135,20 +169,23 @@ class KeyedTable(Table):
         live = self._live(before)
         base = self._rows(live[:1])
         if len(live) == 1:
-            return base
+            return self._undeleted(base)
         return self._overlay(base, self._newest(self._rows(live[1:], version="long")))
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows that match `keys`, whose columns are all or part of the table's key."""
         every_version = self._rows(self._live(before), version="long")
-        return self._newest(lookup(every_version, keys, keys.columns, "left_semi"))
+        return self._undeleted(self._newest(lookup(every_version, keys, keys.columns, "left_semi")))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.key, ["version"]).drop("version")
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = lookup(base, changes.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(changes)
+        return self._undeleted(untouched.unionByName(changes))
+
+    def _undeleted(self, rows: DataFrame) -> DataFrame:
+        return delete_where(rows, F.col(self.tombstone)) if self.tombstone else rows
 
 
 class VerdictTable(Table):
@@ -192,8 +229,10 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")
 
-    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/{name}", key)
+    def keyed_table(
+        self, name: str, key: Sequence[str], tombstone: str | None = None
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/{name}", key, tombstone)
 
     def verdict_table(self, name: str) -> VerdictTable:
         return VerdictTable(self.spark, f"{self.path}/{name}")
@@ -212,12 +251,18 @@ class Warehouse:
         """Replace several independent tables side by side."""
         return side_by_side(self.spark, lambda name: self.store(name, tables[name]), tables)
 
-    def names(self) -> list[str]:
-        """The tables that lie directly in the warehouse folder."""
-        markers = folders.glob(self.spark, f"{self.path}/*/version=*/{_MARKERS}")
-        return sorted({marker.split("/")[-4] for marker in markers})
+    def names(self, depth: int = 1) -> list[str]:
+        """The tables that lie directly in the warehouse folder, or so many levels below it."""
+        versions = folders.glob(self.spark, f"{self.path}/{'*/' * depth}version=*")
+        found = {"/".join(version.split("/")[-1 - depth : -1]) for version in versions}
+        return sorted(name for name in found if self.table(name).exists())
+
+    def superseded_folders(self) -> list[str]:
+        """What a retention job may expire, across all tables, those of streams included."""
+        names = [name for depth in (1, 2, 3) for name in self.names(depth)]
+        return [folder for name in names for folder in self.table(name).superseded_folders()]
 
     def register_views(self) -> None:
-        """Make those tables available to `spark.sql` under their names."""
+        """Make the top-level tables available to `spark.sql` under their names."""
         for name in self.names():
             self.read(name).createOrReplaceTempView(name)

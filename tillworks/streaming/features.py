@@ -8,14 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import drop_seen, keep_matches, lookup
 from tillworks.operators.rows import union_all
-from tillworks.operators.rules import accepted
 from tillworks.plans import star
 from tillworks.plans.features import with_order_figures
 from tillworks.plans.sessions import VISIT
 from tillworks.plans.shop import Shop
-from tillworks.plans.validation import judge_web_events
 from tillworks.storage.tables import KeyedTable, Table
 from tillworks.streaming.job import ValidatingJob
 from tillworks.streaming.orders import order_states
@@ -45,7 +43,7 @@ class CustomerFeatures(ValidatingJob):
             "states": order_states(orders, live.returns),
             "orders": orders.select("seq"),
             "returns": live.returns.select("seq"),
-            "events": live.cleaned("web_events").drop("seq", "event_time"),
+            "events": live.complete_events.select(*VISIT, "product_id"),
         }
 
     def apply(self, batch_id: int, batch: Mapping[str, DataFrame]) -> None:
@@ -78,10 +76,9 @@ class CustomerFeatures(ValidatingJob):
 
     def _new_visits(self, batch_id: int, events: DataFrame) -> DataFrame:
         """A visit without a session adds 0, which tells its customer from one without events."""
-        judged = judge_web_events(events, self.master, self.settings)
-        visits = accepted(judged).select(*VISIT).distinct()
+        visits = keep_matches(events, self.master.products, "product_id").select(*VISIT).distinct()
+        visits = keep_matches(visits, self.master.customers, "customer_id")
         if self.visits.exists(before=batch_id):
-            seen = lookup(self.visits.read(before=batch_id), visits, VISIT, "left_semi")
-            visits = lookup(visits, seen, VISIT, "left_anti")
+            visits = drop_seen(visits, self.visits.read(before=batch_id), VISIT)
         unseen = self.visits.append(visits, batch_id).written_in(batch_id)
         return unseen.selectExpr("customer_id", "if(session IS NULL, 0, 1) AS sessions_count")

@@ -46,6 +46,9 @@ class StreamJob(ABC):
 
     sources: ClassVar[tuple[str, ...]]
 
+    # Whether `feeds` aggregates, and so uses Spark's state store.
+    stateful: ClassVar[bool] = True
+
     def __init__(self, store: Warehouse, settings: Settings = DEFAULTS):
         self.store = store
         self.spark = store.spark
@@ -66,16 +69,18 @@ class StreamJob(ABC):
     def start(self, streams: Mapping[str, DataFrame], every: str | None = None) -> StreamingQuery:
         """Follow the extracted streams at an interval, or else until all present data is done."""
         bundle = _bundle(self.feeds(Shop(streams, self.settings)))
-
-        def on_batch(rows: DataFrame, batch_id: int) -> None:
-            # Storing the batch runs its stateful plan just once, and takes the remaining work out
-            # of the stream's own session, in which Spark does not split skewed joins.
-            with briefly_materialised(self.spark, rows, "batch") as stored:
-                self.apply(batch_id, _unbundle(stored))
-
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = bundle.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.store.path}/checkpoint")
+        writer = bundle.writeStream.outputMode("update").foreachBatch(self._on_batch)
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.store.path}/checkpoint")
+
+    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if not self.stateful:
+            self.apply(batch_id, _unbundle(rows))
+            return
+        # Storing the batch runs its stateful plan exactly once, and takes the remaining work out
+        # of a stateful stream's session, in which Spark does not split skewed joins.
+        with briefly_materialised(self.spark, rows, "batch") as stored:
+            self.apply(batch_id, _unbundle(stored))
 
     def catch_up(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         """Process all that has arrived since the last run, and return the result."""

@@ -119,22 +119,27 @@ class ReturnMatches(ValidatingJob):
         return self.store.table("matches")
 
     @property
-    def waiting(self) -> Table:
-        return self.store.table("waiting_returns")
+    def waiting(self) -> KeyedTable:
+        return self.store.keyed_table("waiting_returns", ["order_id", "seq"], tombstone="answered")
 
     def feeds(self, live: Shop) -> dict[str, DataFrame]:
         returns = with_return_dates(live.returns, self.settings)
         returns = returns.select("seq", "order_id", "return_date")
-        return {"returns": returns, "orders": order_states(live.cleaned("orders"), returns)}
+        states = order_states(live.cleaned("orders"), returns)
+        return {"returns": returns, "orders": states.where(F.isnotnull("first_return"))}
 
     def apply(self, batch_id: int, batch: Mapping[str, DataFrame]) -> None:
         returns = batch["returns"].where(F.isnotnull("return_date"))
+        ordered = batch["orders"].select("order_id")
+        changes = lookup(returns, ordered, ["order_id"], "left_anti")
+        changes = changes.withColumn("answered", F.lit(False))
         if self.waiting.exists(before=batch_id):
-            returns = returns.unionByName(self.waiting.read(before=batch_id))
+            answered = self.waiting.rows_for(ordered, before=batch_id).drop("answered")
+            returns = returns.unionByName(answered)
+            changes = changes.unionByName(answered.withColumn("answered", F.lit(True)))
         judged = validation.judge_first_copies(batch["orders"], self.master, self.settings)
         claims = refund_claims(returns, validation.accepted_orders(judged), self.claim_days)
-        unanswered = lookup(returns, batch["orders"], ["order_id"], "left_anti")
-        writes = {self.matches.append: claims, self.waiting.replace: unanswered}
+        writes = {self.matches.append: claims, self.waiting.upsert: changes}
         side_by_side(self.spark, lambda write: write(writes[write], batch_id), writes)
 
     def result(self) -> DataFrame:

@@ -19,6 +19,7 @@ class WebLogIntake(ValidatingJob):
     """Validates and stores web events as they come, and keeps hourly counts of them."""
 
     sources = ("web_events",)
+    stateful = False
 
     @property
     def events(self) -> VerdictTable:
@@ -48,7 +49,7 @@ class AbandonedCarts(StreamJob):
 
     @property
     def carts(self) -> KeyedTable:
-        return self.store.keyed_table("carts", VISIT)
+        return self.store.keyed_table("carts", VISIT, tombstone="withdrawn")
 
     def feeds(self, live: Shop) -> dict[str, DataFrame]:
         added = is_event(ADD_TO_CART)
@@ -65,4 +66,4 @@ class AbandonedCarts(StreamJob):
         self.carts.upsert(batch["carts"], batch_id)
 
     def result(self) -> DataFrame:
-        return self.carts.read().where("NOT withdrawn").drop("withdrawn")
+        return self.carts.read().drop("withdrawn")
