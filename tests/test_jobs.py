@@ -20,6 +20,7 @@ from tillworks.jobs.incremental import IncrementalSales
 from tillworks.jobs.load import run_batch_load
 from tillworks.jobs.replay import QUARANTINE, RECOVERED, replay_orders
 from tillworks.plans import star, validation
+from tillworks.plans.edits import clean_edits, history
 
 AS_OF = date(2024, 3, 14)
 
@@ -67,6 +68,10 @@ def test_the_command_line_from_files_to_database(spark, sources, warehouse, tmp_
     assert_same_rows(accounts.where("rejected_rows > 0"), expected)
     assert_same_rows(run("deliver", sources, warehouse.path, "0"), expected)
     assert_same_rows(run("publish", warehouse.path), LOAD_REPORT)
+    assert_same_rows(run("dashboard", warehouse.path, "--database"), serve_dashboard(warehouse))
+    counts = [(name, rows) for section, name, rows in LOAD_REPORT if section == "table"]
+    assert_same_rows(run("tables", warehouse.path).drop("column_count"), counts)
+    assert run("superseded", warehouse.path).isEmpty()
     assert_same_rows(run("export", warehouse.path, "fact_sales"), warehouse.read("fact_sales"))
 
     cli.main(["sql", warehouse.path, "SELECT max(days_since_last_order) n FROM feature_customers"])
@@ -195,6 +200,16 @@ def test_the_latest_edit_wins_whenever_it_arrives(spark, warehouse, newest_first
     assert_same_rows(customers.edits.quarantine().select("edit_id"), [(8,), (9,), (10,)])
 
 
+def test_a_history_has_gaps_where_a_customer_was_deleted(spark):
+    changes = [edit(4, "insert", "C1", 5), edit(1, "delete", "C1", 3), edit(5, "insert", "C2", 1)]
+    changes += [edit(2, "update", "C1", 2), edit(3, "update", "C1", 2), edit(3, "update", "C1", 2)]
+    usable = clean_edits(build.edit_feed(spark, changes))
+    records = history(build.shop(spark).customers, usable)
+    spans = records.selectExpr("customer_id", "edit_id", "day(valid_from)", "day(valid_to)")
+    expected = [("C1", None, None, 2), ("C1", 3, 2, 3), ("C1", 4, 5, None), ("C2", 5, 1, None)]
+    assert_same_rows(spans, expected)
+
+
 def test_no_order_is_recovered_twice(spark, warehouse):
     orders = [order("O1"), order("O2", amount="x"), order("O3", customer_id="C9"), order("O1")]
     store_quarantines(build.shop(spark, orders=orders, customers=[]), warehouse)

@@ -7,9 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.build import frame
 from tillworks import Shop
-from tillworks.operators.joins import with_match
-from tillworks.queries import REPORT_DATE, sales, web
+from tillworks.operators.joins import drop_seen, with_match
+from tillworks.operators.rows import sift
+from tillworks.queries import REPORT_DATE, quality, sales, web
 
 
 @pytest.fixture
@@ -84,3 +86,36 @@ def test_a_null_filter_does_not_repeat_the_cleaning(spark, archive, plan_of):
 def test_a_ranking_sends_only_each_task_s_leaders(spark, archive, plan_of):
     plan = plan_of(sales.top_products_by_category(spark, archive))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        quality.clean_web_events,
+        quality.lost_order_corrections,
+        sales.revenue_drilldown,
+        web.purchases_without_orders,
+    ],
+)
+def test_generated_code_is_small_enough_to_be_compiled(spark, archive, capsys, query):
+    """The JVM only ever interprets a method of over 8,000 bytes, at a fraction of the speed."""
+    result = query(spark, archive)
+    result.collect()
+    result.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8_000
+
+
+def test_sifting_derives_a_column_once(spark, plan_of):
+    derived = spark.range(9).selectExpr("nullif(id % 3, 0) AS rest", "md5(string(id)) AS digest")
+    kept = sift(derived, F.expr("rest < 2 AND digest != ''"))
+    assert [row.rest for row in kept.collect()] == [1, 1, 1]
+    assert plan_of(kept).count("md5(") == 1
+
+
+def test_a_long_history_is_not_shuffled_to_meet_a_small_batch(spark, plan_of):
+    history = spark.range(5_000_000).selectExpr("nullif(id, 7) AS key")
+    batch = frame(spark, "key long", [(3,), (7,), (7,), (None,), (-1,)])
+    unseen = drop_seen(batch, history, ["key"])
+    assert sorted(row.key for row in unseen.collect()) == [-1, 7, 7]
+    assert re.search("BroadcastHashJoin .*LeftSemi", plan_of(unseen))

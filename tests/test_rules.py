@@ -10,7 +10,7 @@ import pytest
 from tests.build import customer, event, order, product, refund, sheet, shop
 from tests.compare import assert_same_rows
 from tillworks import Settings
-from tillworks.plans import features, reports, sessions, validation
+from tillworks.plans import diagnostics, features, reports, sessions, validation
 
 AS_OF = date(2024, 3, 14)
 
@@ -78,6 +78,16 @@ def test_only_repeated_products_multiply_sales_and_repeated_customers_multiply_c
     assert reports.revenue_by_country(figures).collect() == [("UK", 3600.0), (None, 1800.0)]
 
 
+def test_an_amount_between_two_list_prices_is_not_mispriced(spark):
+    amounts = ["94", "96", "110", "126", "127"]
+    orders = [order(amount, quantity="2", amount=amount) for amount in amounts]
+    orders += [order("A", quantity=None), order("B", product_id="P2"), order("C", quantity="0")]
+    products = [product(), product(unit_price=60.0), product("P2", unit_price=None)]
+    small = shop(spark, orders=orders, products=products)
+    gaps = diagnostics.mispriced(small.orders, small.products, 0.05).select("order_id", "gap_usd")
+    assert_same_rows(gaps, [("94", -6.0), ("127", 7.0), ("C", 100.0)])
+
+
 def test_settings_change_the_rules(spark, tmp_path):
     overrides = {
         "required_columns": {"orders": ["quantity"]},

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -10,10 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.jobs.audit import run_reject_audit
-from tillworks.jobs.dashboard import serve_dashboard
+from tillworks.jobs.dashboard import serve_dashboard, visuals
 from tillworks.jobs.incremental import IncrementalSales
 from tillworks.jobs.load import load_report, run_batch_load
 from tillworks.jobs.transform import run_transform
+from tillworks.operators.profiling import table_shapes
 from tillworks.plans import ledger, star
 from tillworks.plans.shop import Shop
 from tillworks.queries.catalogue import all_queries
@@ -52,6 +54,7 @@ _ARGUMENTS = {
     "--target": {"help": "warehouse folder in which to keep what the query stores"},
     "--every": {"help": 'keep running at this interval, such as "5 minutes"'},
     "--batch-files": {"type": int, "default": 1_000, "help": "most files per source and batch"},
+    "--database": {"action": "store_true", "help": "read the published tables instead"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--show": {"type": int, "default": 40, "help": "how many rows to show"},
 }
@@ -91,7 +94,12 @@ def _deliver(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give the dashboard's figures from the stored tables."""
-    return serve_dashboard(Warehouse(spark, args.warehouse)).orderBy("visual", "sort_order")
+    if args.database:
+        database = Database.from_settings(spark)
+        figures = visuals(database.read("fact_sales"), database.read("dim_customers"))
+    else:
+        figures = serve_dashboard(Warehouse(spark, args.warehouse))
+    return figures.orderBy("visual", "sort_order")
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -109,6 +117,20 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     return export.read()
 
 
+def _tables(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the warehouse tables with their numbers of rows and columns."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if not (names := warehouse.names()):
+        raise SystemExit(f"no table is stored in {args.warehouse}")
+    return table_shapes({name: warehouse.read(name) for name in names})
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the folders of old table versions that a retention job may expire."""
+    found = Warehouse(spark, args.warehouse).superseded_folders()
+    return spark.createDataFrame([(folder,) for folder in found], "folder string")
+
+
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL on the warehouse tables."""
     Warehouse(spark, args.warehouse).register_views()
@@ -143,9 +165,11 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, ...]]
     _transform: ("sources", "warehouse", "--as-of", "--settings"),
     _audit: ("sources", "log", "--settings"),
     _deliver: ("sources", "warehouse", "number", "--settings"),
-    _dashboard: ("warehouse",),
+    _dashboard: ("warehouse", "--database"),
     _publish: ("warehouse",),
     _export: ("warehouse", "table"),
+    _tables: ("warehouse",),
+    _superseded: ("warehouse",),
     _sql: ("warehouse", "statement"),
     _stream: ("job", "landing", "archive", "warehouse", "--every", "--batch-files", "--settings"),
     _query: ("name", "archive", "--target", "--as-of"),
@@ -165,6 +189,8 @@ def build_parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     result = args.run(SparkSession.getActiveSession() or build_session(), args)
     if args.output:
         result.write.parquet(args.output)

@@ -43,6 +43,14 @@ class StoredShop(Shop):
     def judged(self, source: str) -> DataFrame:
         return self._judged[source]
 
+    @cached_property
+    def web_events(self) -> DataFrame:
+        return self._warehouse.verdict_table("judged/web_events").accepted()
+
+    @cached_property
+    def product_events(self) -> DataFrame:
+        return self.web_events
+
     @cached_property
     def order_verdicts(self) -> DataFrame:
         return delete_where(self.judged("orders"), F.col(REASON) == DUPLICATE_ORDER)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from tillworks.operators.joins import lookup
 from tillworks.operators.rows import union_all
 from tillworks.storage.scratch import materialise
 
+_log = logging.getLogger(__name__)
+
 _STEPS_PER_PASS = 6
 
 
@@ -72,6 +76,7 @@ def page_rank(
         mass = materialise(mass, "mass")
         compared = mass.join(earlier, "node")
         change = compared.selectExpr("coalesce(max(abs(earlier / mass - 1)), 0)").first()[0]
+        _log.info("A PageRank pass changed scores by a fraction of up to %.1e", change)
     mass = mass.where(F.isnotnull("node"))
     return mass.select("node", (F.col("mass") / mass.agg(F.sum("mass")).scalar()).alias("score"))
 

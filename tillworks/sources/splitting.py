@@ -5,6 +5,7 @@ Spark gives such a file to a single task, and holds a whole JSON array in that t
 
 from __future__ import annotations
 
+import logging
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +18,8 @@ from tillworks.operators.ordering import (
     sum_through_blocks,
 )
 
+_log = logging.getLogger(__name__)
+
 
 def file_split() -> Column:
     """The part of a file that a row was read from, as a `_block` that sorts in source order."""
@@ -25,7 +28,7 @@ def file_split() -> Column:
 
 def every_line_is_a_record(spark: SparkSession, path: str, line_end: str) -> bool:
     """No quote stays open at a line end, and no record is so blank that Spark would skip it."""
-    blank = F.col("value").rlike(r"\A[\x00-\x20]+\z")
+    blank = (F.col("value") < "!") & F.col("value").rlike(r"\A[\x00-\x20]+\z")
     return spark.read.text(path, lineSep=line_end).where((_quotes() % 2 == 1) | blank).isEmpty()
 
 
@@ -53,6 +56,7 @@ def quoted_records(
     is_header = F.col("opens_file") & F.lit(header is not None)
     fits = F.expr("if(odd_before % 2 = 1, may_continue AND NOT opens_file, may_start)")
     if not lines.where(~fits | (is_header & (value != header))).isEmpty():
+        _log.warning("%s has stray quotes or mixed headers, so its files cannot be split", path)
         return None
 
     lines = lines.where(continues | ((value != "") & ~is_header))
@@ -63,7 +67,7 @@ def quoted_records(
 
 
 def _quotes() -> Column:
-    return F.regexp_count("value", F.lit('"'))
+    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
 
 
 def _well_quoted(line: Column, separator: str, left_open: Column) -> Column:

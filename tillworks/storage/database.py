@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Iterable, Mapping
 from string import digits
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.session import side_by_side
 from tillworks.storage.scratch import runs_in_one_process
 
+_log = logging.getLogger(__name__)
+
 SETTINGS_PREFIX = "spark.tillworks.jdbc."
 
 _EMBEDDED_URL = "jdbc:derby:memory:tillworks;create=true"
@@ -77,6 +80,7 @@ class Database:
         for _ in range(_LOAD_ATTEMPTS):
             writer.jdbc(self.url, f"{name}_staging", "overwrite", self._properties)
             loaded = self.spark.read.jdbc(self.url, counted, properties=self._properties).first()[0]
+            _log.info("Staged %d rows of %s, and expected %d", loaded, name, expected)
             if loaded == expected:
                 return
         raise RuntimeError(f"{name}: the database holds {loaded} rows instead of {expected}")

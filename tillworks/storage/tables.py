@@ -11,6 +11,7 @@ version that is already there stays as it is. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -28,6 +29,8 @@ from tillworks.session import side_by_side
 from tillworks.storage import folders
 from tillworks.storage.scratch import scratch_folder
 
+_log = logging.getLogger(__name__)
+
 _FULL, _PARTIAL = "_FULL", "_PARTIAL"
 _MARKERS = f"attempt=*/{{{_FULL},{_PARTIAL}}}"
 
@@ -93,10 +96,12 @@ class Table:
         if version is None:
             version = self.latest_version() + 1
         elif self.has_version(version):
+            _log.info("Version %d of %s is already stored", version, self.path)
             return self
         folder = f"{self.path}/version={version}/attempt={uuid.uuid4().hex[:12]}"
         self._write_files(rows, folder)
         folders.publish_text(self.spark, f"{folder}/{marker}", rows.schema.json())
+        _log.info("Stored version %d of %s", version, self.path)
         return self
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
