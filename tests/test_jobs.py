@@ -171,6 +171,16 @@ def test_each_delivery_leaves_the_sales_of_everything_so_far(spark, warehouse):
     assert_same_rows(loader.orders.read(), whole.judged("orders"))
 
 
+def test_a_delivery_stays_done_when_only_a_later_version_is_left(spark, warehouse):
+    small = build.shop(spark, orders=[order()])
+    loader, customers = IncrementalSales(warehouse, small.master), EditedCustomers(warehouse)
+    for compacted in (loader.sales, customers.table):
+        compacted.replace(spark.range(1), version=16)
+    loader.merge(3, small.sources["orders"], small.sources["returns"])
+    customers.merge(3, build.edit_feed(spark, [edit(1, "delete", "C1", 1)]))
+    assert not loader.orders.exists() and not customers.edits.exists()
+
+
 @pytest.mark.parametrize("newest_first", [False, True])
 def test_the_latest_edit_wins_whenever_it_arrives(spark, warehouse, newest_first):
     older = [edit(1, "update", "C1", 1), edit(2, "delete", "C2", 1), edit(3, "update", "C5", 3)]

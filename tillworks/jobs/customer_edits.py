@@ -37,7 +37,7 @@ class EditedCustomers:
 
     def merge(self, number: int, edits: DataFrame) -> None:
         """Apply one delivery of extracted edits. Numbers count from 1; a repeat changes nothing."""
-        if self.table.has_version(number):
+        if number <= self.table.latest_version():
             return
         if not self.table.has_version(number - 1):
             raise ValueError(f"delivery {number} follows no stored state")

@@ -43,7 +43,7 @@ class IncrementalSales:
         return self.sales.read().select(*star.TABLES["fact_sales"])
 
     def is_done(self, number: int) -> bool:
-        return self.sales.has_version(number)
+        return number <= self.sales.latest_version()
 
     def merge(self, number: int, orders: DataFrame, returns: DataFrame) -> None:
         """Apply one delivery of extracted rows. Numbers count from 0; a repeat changes nothing."""

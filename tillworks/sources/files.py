@@ -103,8 +103,8 @@ def read_delimited(
     """Records with the declared `fields`, matched by header name or else by position.
 
     Quoted fields may hold separators, doubled quotes and line breaks. All files share one header
-    and one kind of line end. Files of up to `split_above` bytes are read whole, and larger ones by
-    many tasks, unless a stray quote hides where their records end.
+    and one kind of line end. A file over `split_above` bytes is read by many tasks. If records span
+    lines, that takes a larger file still, and no stray quote that hides where they end.
     """
     files = _files_with_content(spark, path)
     first, line_end = _FIRST_RECORD.match(_opening(spark, files)).groups("\n")
