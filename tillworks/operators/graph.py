@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
 from tillworks.operators.rows import union_all
-from tillworks.storage.scratch import materialise
+from tillworks.storage.scratch import briefly_materialised, iterate
 
 _log = logging.getLogger(__name__)
 
@@ -25,10 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialise(edges.where("high != low").distinct(), "edges")
-    while not _only_stars(edges):
-        edges = materialise(_small_star(_large_star(edges)).distinct(), "edges")
-    return edges.toDF("node", "root")
+    stars = iterate(
+        edges.where("high != low").distinct(),
+        lambda current: _small_star(_large_star(current)).distinct(),
+        lambda _, current: _only_stars(current),
+        "edges",
+    )
+    return stars.toDF("node", "root")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -65,22 +68,32 @@ def page_rank(
     """
     if not 0 < damping < 1 or tolerance < 1e-13:
         raise ValueError("damping must lie between 0 and 1, and tolerance be at least 1e-13")
-    moves = materialise(_moves_through_hub(nodes, links, damping), "moves")
-    mass = materialise(moves.groupBy("target").agg(F.sum("chance")).toDF("node", "mass"), "mass")
-    change = float("inf")
-    while change > tolerance:
-        earlier = mass.toDF("node", "earlier")
-        for _ in range(_STEPS_PER_PASS):
-            flows = lookup(moves, mass.toDF("source", "mass"), ["source"], "inner")
-            mass = flows.groupBy("target").agg(F.expr("sum(mass * chance)")).toDF("node", "mass")
-        mass = materialise(mass, "mass")
-        compared = mass.join(earlier, "node")
-        change = compared.selectExpr("coalesce(max(abs(earlier / mass - 1)), 0)").first()[0]
-        _log.info("A PageRank pass changed scores by a fraction of up to %.1e", change)
+    walk = _moves_through_hub(nodes, links, damping)
+    with briefly_materialised(nodes.sparkSession, walk, "moves") as moves:
+        mass = iterate(
+            moves.groupBy("target").agg(F.sum("chance")).toDF("node", "mass"),
+            lambda current: _walk_on(current, moves),
+            lambda earlier, current: earlier is not None and _change(earlier, current) <= tolerance,
+            "mass",
+        )
     mass = mass.where(F.isnotnull("node"))
     return mass.select("node", (F.col("mass") / mass.agg(F.sum("mass")).scalar()).alias("score"))
 
 
+def _walk_on(mass: DataFrame, moves: DataFrame) -> DataFrame:
+    for _ in range(_STEPS_PER_PASS):
+        flows = lookup(moves, mass.toDF("source", "mass"), ["source"], "inner")
+        mass = flows.groupBy("target").agg(F.expr("sum(mass * chance)")).toDF("node", "mass")
+    return mass
+
+
+def _change(earlier: DataFrame, mass: DataFrame) -> float:
+    compared = mass.join(earlier.toDF("node", "earlier"), "node")
+    change = compared.selectExpr("coalesce(max(abs(earlier / mass - 1)), 0)").first()[0]
+    _log.info("A PageRank pass changed scores by a fraction of up to %.1e", change)
+    return change
+
+
 def _moves_through_hub(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """The walker's moves, with every jump routed through a hub, the null node.
 

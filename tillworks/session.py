@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,6 +40,19 @@ def build_session(name: str = "tillworks", conf: Mapping[str, str] | None = None
     return spark
 
 
+@contextmanager
+def configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for one `with` block, those of the settings that the caller has not made."""
+    missing = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+    for setting in missing:
+        spark.conf.set(setting, defaults[setting])
+    try:
+        yield
+    finally:
+        for setting in missing:
+            spark.conf.unset(setting)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

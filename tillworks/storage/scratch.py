@@ -4,15 +4,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.session import configured
 from tillworks.storage import folders
 
+Store = Callable[[DataFrame], DataFrame]
+
 _SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffles behind a written table again. By default their files would stay on the
+# executors until the application happens to collect its garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the application's own process, and so see its disk and memory."""
@@ -45,9 +52,13 @@ def brief_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        system, location = folders.locate(spark, path)
-        system.cancelDeleteOnExit(location)
-        system.delete(location, True)
+        _release(spark, path)
+
+
+def _release(spark: SparkSession, own_folder: str) -> None:
+    system, location = folders.locate(spark, own_folder)
+    system.cancelDeleteOnExit(location)
+    system.delete(location, True)
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
@@ -67,6 +78,36 @@ def briefly_materialised(spark: SparkSession, rows: DataFrame, purpose: str) ->
         yield _write_and_reopen(spark, rows, folder)
 
 
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function that materialises any number of tables, all of which end with the `with` block."""
+    with brief_folder(spark, purpose) as folder:
+        yield lambda rows: _write_and_reopen(spark, rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def iterate(
+    start: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    settled: Callable[[DataFrame | None, DataFrame], bool],
+    purpose: str,
+) -> DataFrame:
+    """Apply `step` until `settled(previous, current)`, keeping only the last two passes on disk.
+
+    `previous` is None when `current` is the start.
+    """
+    spark = start.sparkSession
+    folder = scratch_folder(spark, purpose)
+    current = _write_and_reopen(spark, start, folder)
+    done = settled(None, current)
+    while not done:
+        previous, spent, folder = current, folder, scratch_folder(spark, purpose)
+        current = _write_and_reopen(spark, step(previous), folder)
+        done = settled(previous, current)
+        _release(spark, spent)
+    return current
+
+
 def _write_and_reopen(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    with configured(spark, _FREE_SHUFFLES):
+        rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
