@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 import numpy as np
 
-# 2**64 divided by the golden ratio: an odd multiplier that spreads bits well.
+# About 2**64 and 2**32 divided by the golden ratio: odd multipliers that spread bits well.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN_32 = np.uint32(0x9E3779B1)
 
 
 def chain_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:

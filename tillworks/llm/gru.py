@@ -39,6 +39,7 @@ def initial_weights(features: int, hidden: int, random: np.random.Generator) ->
 
 
 def _both_ways(steps: np.ndarray) -> np.ndarray:
+    steps = np.ascontiguousarray(steps)
     return np.stack([steps, steps[::-1]], axis=1)
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import bounds_of, sum_runs
+from tillworks.llm.arrays import GOLDEN_32, bounds_of, sum_runs
 from tillworks.llm.batches import kernel_column, list_array, sliced, text_of
 from tillworks.llm.training import SampleBound, labelled_sample
 from tillworks.llm.words import code_points
@@ -29,7 +29,6 @@ _BUCKETS = 1 << _BITS
 _LONGEST_GRAM = 4
 _TILE_CHARS = 1 << 18
 _KMEANS_ROUNDS = 6
-_MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE = np.uint32(ord(" "))
 _VERDICT = "struct<language: string, nearest: string, cosine: double>"
 _CENTROIDS = "language string, cluster long, least_cosine double, centroid array<float>"
@@ -57,10 +56,10 @@ class _Grams:
 
     @staticmethod
     def _count_tile(points: np.ndarray) -> Sparse:
-        hashes = points[: _TILE_CHARS + _LONGEST_GRAM - 1] * _MULTIPLIER
+        hashes = points[: _TILE_CHARS + _LONGEST_GRAM - 1] * GOLDEN_32
         grams = [hashes[:_TILE_CHARS]]
         for place in range(1, _LONGEST_GRAM):
-            hashes = (hashes[:-1] + points[place : place + len(hashes) - 1]) * _MULTIPLIER
+            hashes = (hashes[:-1] + points[place : place + len(hashes) - 1]) * GOLDEN_32
             grams.append(hashes[:_TILE_CHARS])
         return np.unique(np.concatenate(grams) >> 32 - _BITS, return_counts=True)
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from tillworks.llm import gru
-from tillworks.llm.arrays import chain_hash, sigmoid, sum_runs, to_buckets, unroll
+from tillworks.llm.arrays import GOLDEN_32, bounds_of, sigmoid, sum_runs, to_buckets, unroll
 from tillworks.llm.batches import kernel_column, text_of
 from tillworks.llm.training import Adam, SampleBound, binary_labels, labelled_sample, sum_by_row
 from tillworks.llm.words import Words, code_points, hash_words, split_words
@@ -31,7 +31,7 @@ _BITS = 22
 _GRAM_LENGTHS = (3, 4, 5, 6, 7)
 _EMBEDDING, _HIDDEN = 6, 8
 _TABLE_ROWS = 20_000
-_WINDOWS_AT_ONCE = 512
+_WORDS_AT_ONCE, _WINDOWS_AT_ONCE = 4096, 512
 _ROUNDS, _STEPS, _BATCH, _RATE, _DECAY = 4, 100, 64, 0.01, 1e-3
 
 # A word or n-gram gets an embedding if its tie to toxic texts reaches this G statistic, and a word
@@ -52,61 +52,70 @@ class _Table(NamedTuple):
         return rows[buckets]
 
 
-class _Features(NamedTuple):
-    """Hash buckets of a vocabulary's words: row `i` of `buckets` belongs to the word `owners[i]`."""
+class _Lists(NamedTuple):
+    """A list for each word of a vocabulary: `items[bounds[word]:bounds[word + 1]]`."""
 
-    owners: np.ndarray
-    buckets: np.ndarray
+    bounds: np.ndarray
+    items: np.ndarray
+
+    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The items of some words, each beside its word's place among them."""
+        owners, places = unroll(self.bounds[words + 1] - self.bounds[words])
+        return owners, self.items[self.bounds[words][owners] + places]
 
 
 class _Bags:
     """For each word of a vocabulary, and a last one that pads, the rows that it has in a table."""
 
-    def __init__(self, features: _Features, table: _Table, words: int):
-        rows = table.find(features.buckets)
-        self.table, self.rows = table, rows[rows >= 0]
-        owners = features.owners[np.nonzero(rows >= 0)[0]]
-        self.bounds = np.searchsorted(owners, np.arange(words + 2))
-        self.shares = 1 / np.maximum(np.diff(self.bounds), 1).astype(np.float32)[:, None]
-
-    def _entries(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        owners, places = unroll(self.bounds[words + 1] - self.bounds[words])
-        return owners, self.rows[self.bounds[words][owners] + places]
+    def __init__(self, buckets: _Lists, table: _Table):
+        rows = table.find(buckets.items)
+        known = np.flatnonzero(rows >= 0)
+        bounds = np.append(np.searchsorted(known, buckets.bounds), len(known))
+        self.table, self.rows = table, _Lists(bounds, rows[known])
+        self.shares = 1 / np.maximum(np.diff(bounds), 1).astype(np.float32)[:, None]
 
     def embed(self, words: np.ndarray) -> np.ndarray:
-        owners, rows = self._entries(words)
+        owners, rows = self.rows.of(words)
         bounds = np.searchsorted(owners, np.arange(len(words) + 1))
         return sum_runs(self.table.vectors[rows], bounds) * self.shares[words]
 
     def gradient(self, words: np.ndarray, d_embedded: np.ndarray) -> np.ndarray:
-        owners, rows = self._entries(words)
+        owners, rows = self.rows.of(words)
         return sum_by_row(rows, (d_embedded * self.shares[words])[owners], len(self.table.known))
 
 
-def _features(vocabulary: pa.Array) -> tuple[_Features, _Features]:
-    """Whole words and their character n-grams, in lower case and without outer punctuation."""
+def _features(vocabulary: pa.Array) -> tuple[_Lists, _Lists]:
+    """Hash buckets of the words and of their n-grams, in lower case without outer punctuation."""
     plain = pc.utf8_trim(pc.utf8_lower(vocabulary), string.punctuation)
-    whole = _Features(np.arange(len(plain)), to_buckets(hash_words(plain), _BITS)[:, None])
-
-    # Each word is marked by a space in front, and an n-gram ends early with the word.
-    sizes = pc.utf8_length(plain).to_numpy() + 1
-    owners, places = unroll(sizes)
-    left = sizes[owners] - places
-    spelled = " ".join(["", *plain.to_numpy(zero_copy_only=False), " " * max(_GRAM_LENGTHS)])
-    points, hashes, grams = code_points(spelled), np.zeros(len(owners), np.uint64), []
-    for place in range(max(_GRAM_LENGTHS)):
-        hashes = chain_hash(hashes, points[place : place + len(owners)] * (place < left))
+    whole = _Lists(np.arange(len(plain) + 1), to_buckets(hash_words(plain), _BITS))
+    bounds = bounds_of(pc.utf8_length(plain).to_numpy() + 1)
+    grams = np.empty((bounds[-1], len(_GRAM_LENGTHS)), np.uint32)
+    for start in range(0, len(plain), _WORDS_AT_ONCE):
+        hashed = _hash_grams(plain[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False))
+        grams[bounds[start] :][: len(hashed)] = hashed
+    return whole, _Lists(bounds * len(_GRAM_LENGTHS), grams.ravel())
+
+
+def _hash_grams(words: np.ndarray) -> np.ndarray:
+    """The n-grams from each character, and from a space before each word, up to the word's end."""
+    longest = max(_GRAM_LENGTHS)
+    points = code_points(" " + " ".join(words) + " " * longest)
+    hashes, in_word, grams = points[:-longest] * GOLDEN_32, True, []
+    for place in range(1, longest):
+        following = points[place : place - longest]
+        in_word = in_word & (following != ord(" "))
+        hashes = (hashes + following * in_word) * GOLDEN_32
         if place + 1 in _GRAM_LENGTHS:
-            grams.append(to_buckets(hashes, _BITS))
-    return whole, _Features(owners, np.stack(grams, axis=1))
+            grams.append(hashes >> 32 - _BITS)
+    return np.stack(grams, axis=1)
 
 
 class _Windows:
     """All windows of a batch of texts, ready for the network. An empty text has one, of padding."""
 
-    def __init__(self, words: Words, features: tuple[_Features, ...], tables: tuple[_Table, ...]):
+    def __init__(self, words: Words, features: tuple[_Lists, ...], tables: tuple[_Table, ...]):
         self.padding = len(words.vocabulary)
-        self.bags = [_Bags(*kind, self.padding) for kind in zip(features, tables)]
+        self.bags = [_Bags(*kind) for kind in zip(features, tables)]
         self.stream = np.append(words.codes, self.padding)
         overhang = np.maximum(np.diff(words.bounds) - WINDOW, 0)
         self.texts, places = unroll(-(-overhang // STRIDE) + 1)
@@ -127,9 +136,13 @@ class _Windows:
             codes = self.codes(slice(start, start + _WINDOWS_AT_ONCE))
             logits.append(gru.forward(network, embedded.take(codes, axis=0).mT).logits)
         logits = np.concatenate(logits)
-        worst = np.lexsort((logits, self.texts))[np.cumsum(np.bincount(self.texts)) - 1]
+        worst = self.highest(logits)
         return worst, logits[worst]
 
+    def highest(self, values: np.ndarray) -> np.ndarray:
+        """For each text, its window with the highest value."""
+        return np.lexsort((values, self.texts))[np.cumsum(np.bincount(self.texts)) - 1]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -188,22 +201,20 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
 
 
 def _initial_table(
-    words: Words, features: _Features, toxic: np.ndarray, common: float, random: np.random.Generator
+    words: Words, features: _Lists, toxic: np.ndarray, common: float, random: np.random.Generator
 ) -> _Table:
-    """Choose the buckets to embed; the first component of each starts out as its evidence."""
-    bounds = np.searchsorted(features.owners, np.arange(len(words.vocabulary) + 1))
+    """Choose the buckets to embed; the first component of each starts out as how damning it is."""
     counts = np.zeros((2, 1 << _BITS), np.min_scalar_type(len(toxic)))
     for label, codes in zip(toxic, np.split(words.codes, words.bounds[1:-1])):
-        owners, places = unroll(bounds[codes + 1] - bounds[codes])
-        counts[label][features.buckets[bounds[codes][owners] + places]] += 1
+        counts[label][features.of(codes)[1]] += 1
     seen = np.flatnonzero(counts[0] + counts[1] > 1)
     evidence = _evidence(counts[:, seen], np.bincount(toxic, minlength=2))
     frequent = counts[:, seen].sum(axis=0) / max(len(toxic), 1) >= common
     worthy = np.flatnonzero((evidence >= _MIN_EVIDENCE) | frequent)
     worthy = worthy[np.argsort(-evidence[worthy], kind="stable")[:_TABLE_ROWS]]
     vectors = random.normal(0, 0.01, (len(worthy), _EMBEDDING)).astype(np.float32)
-    clean, abusive = counts[:, seen[worthy]]
-    vectors[:, 0] = 2 * (evidence[worthy] >= _MIN_EVIDENCE) * (abusive / (abusive + clean + 1.0)) ** 4
+    precision = counts[1, seen[worthy]] / (counts[:, seen[worthy]].sum(axis=0) + 1)
+    vectors[:, 0] = 2 * (evidence[worthy] >= _MIN_EVIDENCE) * precision**4
     return _Table(seen[worthy], vectors)
 
 
@@ -218,8 +229,7 @@ def _evidence(present: np.ndarray, totals: np.ndarray) -> np.ndarray:
 def _most_suspicious(windows: _Windows) -> np.ndarray:
     """For each text, the window that holds the word with the most evidence against it."""
     evidence = windows.embed(np.arange(windows.padding + 1))[:, ::_EMBEDDING].sum(axis=1)
-    strongest = evidence[windows.codes(slice(None))].max(axis=0)
-    return np.lexsort((strongest, windows.texts))[np.cumsum(np.bincount(windows.texts)) - 1]
+    return windows.highest(evidence[windows.codes(slice(None))].max(axis=0))
 
 
 def _gradients(
