@@ -135,7 +135,7 @@ class _Search:
                     yield (largest, *others)
 
     def _dominated(self, largest: int, others: Bin, slack: int) -> bool:
-        """Whether an unused item fits in place of none, one or several of `others`, with no loss."""
+        """Whether an unused item can replace none, one or several of `others` at no loss."""
         unused = self.in_stock
         for size, used in Counter((largest, *others)).items():
             unused ^= (used == self.counts[size]) << size

@@ -49,7 +49,9 @@ class BytePairCodec:
     Each row stands alone, so ids, repeated rows and other columns play no part.
     """
 
-    def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(
+        self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
+    ):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must hold every single byte")
         self.ranks = spark.sparkContext.broadcast(dict(ranks))
@@ -122,7 +124,8 @@ class TreeEncoder:
             if right_moves:
                 window, right = window + right[:reach], right[reach:]
             window = self.windows[b"".join(map(self.spelling.get, window))]
-            left_moves, right_moves = not self._stable(left, window), not self._stable(window, right)
+            left_moves = not self._stable(left, window)
+            right_moves = not self._stable(window, right)
             reach *= 2
         return left + window + right
 

@@ -48,7 +48,7 @@ class OrderMinHash:
 
     def likeness(self, fingerprint: Column | str, other: Column | str) -> Column:
         """The share of places in which two fingerprints agree, from 0 to 1."""
-        equal = F.zip_with(_hashes(fingerprint), _hashes(other), lambda ours, theirs: ours == theirs)
+        equal = F.zip_with(_hashes(fingerprint), _hashes(other), F.equal_null)
         return F.size(F.array_remove(equal, False)) / self.permutations
 
     def _of(self, symbols: Column, steps: Column) -> Column:

@@ -88,7 +88,8 @@ class LanguageModel:
         return kernel_column(lambda: partial(self._verdicts, _Grams()), text_of(text), _VERDICT)
 
     def _verdicts(self, grams: _Grams, texts: pa.Array) -> pa.Array:
-        return pa.array([self._verdict(*grams.vector(text, self.idf)) for text in texts.to_pylist()])
+        vectors = (grams.vector(text, self.idf) for text in texts.to_pylist())
+        return pa.array([self._verdict(*vector) for vector in vectors])
 
     def _verdict(self, buckets: np.ndarray, weights: np.ndarray) -> dict:
         if not len(buckets) or not self.languages:
@@ -118,7 +119,7 @@ def fit_languages(
     counts = counts.groupBy("bucket").agg(F.sum("texts").alias("texts")).toArrow()
     frequencies = np.zeros(_BUCKETS + 1)
     frequencies[counts["bucket"].to_numpy()] = counts["texts"].to_numpy()
-    idf = (1 + np.log((1 + frequencies[_BUCKETS]) / (1 + frequencies[:_BUCKETS]))).astype(np.float32)
+    idf = 1 + np.log((1 + frequencies[_BUCKETS]) / (1 + frequencies[:_BUCKETS]), dtype=np.float32)
 
     labels = labelled.select("doc_id", F.col("lang").alias("label"))
     by_language = labelled_sample(labelled.drop("lang"), labels, bound).groupBy("label")

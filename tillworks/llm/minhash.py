@@ -165,7 +165,8 @@ def _unsettled_pairs(
 
     tiles = F.ceil(F.col("size") / _TILE_MEMBERS)
     hosts = _as_other(placed.withColumn("tile", F.pmod(F.xxhash64("node"), tiles)))
-    visitors = placed.where("outside").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    visitors = placed.where("outside").withColumn("tile", every_tile)
     meet = F.expr(
         "bucket = other_bucket AND tile = other_tile AND root != other_root"
         " AND (NOT other_outside OR node < other_node)"

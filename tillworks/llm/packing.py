@@ -45,8 +45,8 @@ def cut_pieces(
     document, and their `ids` as little-endian 32-bit integers. `by_word` encodes each distinct word
     once. That is several times faster, and right for tokenizers that drop white space.
 
-    A null or empty text is one piece that holds `end_id`. Each row is cut on its own, whether its id
-    is null, tied or repeated. Other columns are dropped.
+    A null or empty text is one piece that holds `end_id`. Each row is cut on its own, whether its
+    id is null, tied or repeated. Other columns are dropped.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)

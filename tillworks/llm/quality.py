@@ -8,9 +8,9 @@ squared sum less the sum of squares, and so takes linear time.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_uppercase, digits, punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +33,7 @@ _STEPS, _BATCH, _RATE = 400, 64, 0.03
 _PENALTIES = {"hashed": 1.0, "structure": 0.3, "bias": 0.0}
 
 # Bytes outside these classes are lower-case letters or parts of other scripts.
-_BYTE_CLASSES = (string.ascii_uppercase, string.digits, string.punctuation, ".!?", ",;:'\"()-", "\n")
+_BYTE_CLASSES = (ascii_uppercase, digits, punctuation, ".!?", ",;:'\"()-", "\n")
 
 
 class Features(NamedTuple):
@@ -133,10 +133,10 @@ class QualityModel:
         hashed = sum_by_row(buckets, np.repeat(pulls, sizes, axis=0) * values[:, None], rows)
         # A feature does not interact with itself.
         own_hashed = np.bincount(buckets, np.repeat(errors, sizes) * values**2, rows)
-        own_dense = errors @ dense**2
+        own_dense = np.outer(errors @ dense**2, is_factor)
         return {
             "hashed": hashed - np.outer(own_hashed, is_factor) * self.weights["hashed"],
-            "structure": dense.T @ pulls - np.outer(own_dense, is_factor) * self.weights["structure"],
+            "structure": dense.T @ pulls - own_dense * self.weights["structure"],
             "bias": errors.sum(keepdims=True),
         }
 

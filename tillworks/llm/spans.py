@@ -21,7 +21,7 @@ def merge_ranges(ranges: DataFrame, min_bytes: int = 1) -> DataFrame:
     in_text = Window.partitionBy("key").orderBy("start", "stop")
     reached = F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start") > reached, F.lit(True))
-    numbered = ranges.withColumn("opens", opens).withColumn("span", F.count_if("opens").over(in_text))
+    numbered = ranges.withColumn("span", F.count_if(opens).over(in_text))
     merged = numbered.groupBy("key", "span").agg(
         F.min("start").alias("start"), F.max("stop").alias("stop")
     )

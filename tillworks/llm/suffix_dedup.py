@@ -248,8 +248,9 @@ def _covered_ranges(
         np.maximum(longest[first:stop], length, out=longest[first:stop])
     found = np.flatnonzero(longest)
     owners, starts = array.segment[found], array.start[found]
+    ranges = np.column_stack([owners, starts, starts + longest[found]])
     reached = [0] * len(segments)
-    for owner, start, stop in sorted(np.stack([owners, starts, starts + longest[found]], 1).tolist()):
+    for owner, start, stop in sorted(ranges.tolist()):
         if stop > reached[owner]:
             reached[owner] = stop
             yield owner, start, stop, None
