@@ -32,8 +32,8 @@ from tillworks.storage.scratch import materialise
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_CACHED_WORDS = 500_000
-_WORDS_PER_CALL = 2_000
+_CACHED_WORDS = 750_000
+_WORDS_PER_CALL = 256
 
 
 def cut_pieces(
@@ -108,10 +108,11 @@ class _Encoder:
         return pc.binary_join(per_text, b"").to_pylist()
 
     def _learn(self, words: list[str]) -> None:
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        spans = pairwise(bounds_of(counts * ID_TYPE.itemsize).tolist())
+        word_starts = bounds_of([len(word) + 1 for word in words])
+        first_tokens = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
+        spans = pairwise((first_tokens * ID_TYPE.itemsize).tolist())
         self.known.update(zip(words, [ids[start:stop] for start, stop in spans]))
 
 
