@@ -46,9 +46,9 @@ def read_as_large(spark, configure, many_partitions):
 
     def read(source: str, path):
         if source == "customers":
-            return files.read_json_records(spark, str(path), FIELDS[source], split_above=0)
+            return files.read_json_records(spark, str(path), FIELDS[source])
         dialect = files.DELIMITED[source]
-        return files.read_delimited(spark, str(path), FIELDS[source], *dialect, split_above=0)
+        return files.read_delimited(spark, str(path), FIELDS[source], *dialect)
 
     return read
 
@@ -91,13 +91,65 @@ def test_a_large_indented_array_is_read_by_many_tasks(spark, read_as_large, tmp_
     assert read.count() == len(records) + 3 and len(read.inputFiles()) > 3
 
 
-@pytest.mark.parametrize(("end", "problem"), [('{"name', "MALFORMED"), ("{},", "never closed")])
-def test_a_large_array_that_is_cut_short_is_an_error(read_as_large, tmp_path, end, problem):
-    (tmp_path / "customers.json").write_text(f"[\n  {{}},\n  {end}")
+@pytest.mark.parametrize(
+    ("damaged", "problem"),
+    [
+        ('[\n  {},\n  {"name', "never closed"),
+        ("[\n  {},\n  {},", "never closed"),
+        ('[{"customer_id": "C1"}, {"customer', "never closed"),
+        ("[", "never closed"),
+        ('[{}] {"name": "x"}', "MALFORMED"),
+        ('[\n{"name" "x"}\n]', "MALFORMED"),
+    ],
+)
+def test_a_damaged_second_json_file_is_an_error(read_as_large, tmp_path, damaged, problem):
+    (tmp_path / "a").write_text("[{}]")
+    (tmp_path / "b").write_text(damaged)
     with pytest.raises(Exception, match=problem):
         read_as_large("customers", tmp_path)
 
 
+def test_each_json_file_has_its_own_form(read_as_large, tmp_path):
+    level = '[\n  {"name": "a", "address":\n  {"city": "b"}\n  },\n  null,\n  {"name": "c"}\n]'
+    (tmp_path / "a").write_text(level)
+    (tmp_path / "b").write_text('{"name": "d"}\n\n{"name": "e"}\n')
+    (tmp_path / "c").write_text('[{\n"name": "f"}, {\n"name": "g"}, null]')
+    read = read_as_large("customers", tmp_path).select("row_number", "name")
+    assert_same_rows(read, enumerate(["a", None, "c", "d", "e", "f", "g", None]))
+
+
+@pytest.mark.parametrize("damaged", ['t|s=5" x|c=2|e=3|"p=cut', 't|s=5|c=2|e=3|"p=cut'])
+def test_an_unclosed_quote_harms_only_its_own_record(read_as_large, tmp_path, damaged):
+    good = [f"t|s|c|e|p={number}" for number in range(300)]
+    (tmp_path / "log").write_text("\n".join([damaged, *good, damaged, 't|s|c|e|"a\nb"', *good]))
+    read = read_as_large("web_events", tmp_path)
+    products = [f"p={number}" for number in range(300)]
+    expected = ["p=cut", *products, "p=cut", "a\nb", *products]
+    assert_same_rows(read.select("row_number", "product_field"), enumerate(expected))
+    assert len(read.inputFiles()) > 1
+
+
+def test_each_file_has_its_own_line_end(read_as_large, tmp_path):
+    (tmp_path / "a").write_bytes(b"t|s|c|e|0\r\nt|s|c|e|1\r\n")
+    (tmp_path / "b").write_bytes(b"t|s|c|e|2\nt|s|c|e|3\n")
+    read = read_as_large("web_events", tmp_path).select("row_number", "product_field")
+    assert_same_rows(read, enumerate("0123"))
+
+
+def test_carriage_returns_alone_must_be_declared(spark, tmp_path):
+    (tmp_path / "log").write_bytes(b"t|s|c|e|0\rt|s|c|e|1\r")
+    log = (spark, str(tmp_path), FIELDS["web_events"], "|", False)
+    with pytest.raises(ValueError, match="line_end"):
+        files.read_delimited(*log)
+    assert files.read_delimited(*log, line_end="\r").count() == 2
+
+
+def test_a_record_that_equals_the_header_is_kept(spark, tmp_path):
+    record = {name: name for name in FIELDS["returns"]}
+    path = write_source_file(tmp_path / "returns.tsv", "returns", [record])
+    assert_same_rows(files.read_source(spark, "returns", path), numbered([record]))
+
+
 def test_columns_are_matched_by_header_name(spark, tmp_path):
     header = "\ufefforder_date,note,currency,amount,quantity,product_id,customer_id,order_id"
     path = tmp_path / "orders.csv.gz"
@@ -149,12 +201,6 @@ def test_customers_come_back_flat_and_untouched(spark, tmp_path, as_lines):
     assert_same_rows(files.read_source(spark, "customers", str(tmp_path)), expected)
 
 
-def test_a_truncated_json_array_is_an_error(spark, tmp_path):
-    (tmp_path / "customers.json").write_text('[{"customer_id": "C1"}, {"customer')
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        files.read_source(spark, "customers", str(tmp_path))
-
-
 def test_older_sheets_never_stand_in_for_the_newest(spark, tmp_path):
     old, new = sheet("2024-01-01", EUR=1.1, NOK=None, XXX=float("nan")), sheet("2024-02-01")
     for name, document in [("z", old), ("a", new)]:

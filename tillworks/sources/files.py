@@ -9,10 +9,9 @@ source only once and in no order can skip both, and read it straight from its fi
 from __future__ import annotations
 
 import csv
-import re
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import strip
@@ -43,10 +42,8 @@ DELIMITED = {
     "web_events": ("|", False),
 }
 
-_FIRST_RECORD = re.compile(r'((?:"[^"]*"|[^\r\n])*)(\r\n|\n|\r)?')
-
-# Rejoining lines takes shuffles, so it pays only at this many times the size worth splitting.
-_REJOIN_FACTOR = 16
+# What may stand before and after the objects of a JSON chunk.
+_AROUND_OBJECTS = r"\A\s*+[\[,]|[,\]]\s*+\z"
 
 
 def read_sources(
@@ -98,54 +95,41 @@ def read_delimited(
     separator: str,
     header: bool,
     numbered: bool = True,
-    split_above: int = 128 << 20,
+    line_end: str = "\n",
 ) -> DataFrame:
     """Records with the declared `fields`, matched by header name or else by position.
 
-    Quoted fields may hold separators, doubled quotes and line breaks. All files share one header
-    and one kind of line end. A file over `split_above` bytes is read by many tasks. If records span
-    lines, that takes a larger file still, and no stray quote that hides where they end.
+    Quoted fields may hold separators, doubled quotes and line breaks, and a stray quote harms only
+    its own record. Each line may end in LF or CRLF; any other `line_end` must be declared. Files
+    whose headers differ are an error.
     """
-    files = _files_with_content(spark, path)
-    first, line_end = _FIRST_RECORD.match(_opening(spark, files)).groups("\n")
-    names = next(csv.reader([first], delimiter=separator)) if header and files else list(fields)
+    _require(spark, path)
+    first = _first_line(spark, path, line_end) if header else None
+    names = list(fields) if first is None else next(csv.reader([first], delimiter=separator))
     if lacking := [name for name in fields if name not in names]:
         raise ValueError(f"{path} lacks the columns {lacking}")
+
+    texts = splitting.delimited_records(spark, path, separator, first, line_end)
     schema = ddl({f"`{name}`": "string" for name in names})
-    dialect = {"sep": separator, "escape": '"'}
-    declared = [F.expr(f"try_cast({name} AS {kind}) AS {name}") for name, kind in fields.items()]
-
-    largest = max((file.size for file in files), default=0)
-    by_line = largest > split_above and splitting.every_line_is_a_record(spark, path, line_end)
-    if largest > split_above * _REJOIN_FACTOR and not by_line:
-        header_line = first if header else None
-        texts = splitting.quoted_records(spark, path, separator, line_end, header_line)
-        if texts is not None:
-            parsed = texts.withColumn("record", F.from_csv("text", schema, dialect))
-            records = parsed.select("row_number", "record.*").select("row_number", *declared)
-            return materialise(records, "records") if numbered else records.drop("row_number")
-
-    reader = spark.read.schema(schema).options(**dialect, header=header, enforceSchema=False)
-    records = reader.csv(path, lineSep=line_end, multiLine=not by_line)
-    return _numbered(records, *declared) if numbered else records.select(*declared)
-
-
-def read_json_records(
-    spark: SparkSession, path: str, fields: Mapping[str, str], split_above: int = 128 << 20
-) -> DataFrame:
-    """Numbered records from JSON arrays or JSON Lines.
+    record = F.from_csv("text", schema, {"sep": separator, "escape": '"'})
+    # Unfolding the record in a step of its own keeps Spark from parsing it once for every filter.
+    parsed = texts.select("_block", F.inline(F.array(record)))
+    declared = (f"try_cast({name} AS {kind}) AS {name}" for name, kind in fields.items())
+    records = parsed.selectExpr("_block", *declared)
+    return _numbered(records) if numbered else records.drop("_block")
+
+
+def read_json_records(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataFrame:
+    """Numbered records from files that each hold a JSON array or JSON Lines.
 
-    Lines, and indented arrays of over `split_above` bytes, are read by many tasks; other arrays
-    spread by file. A damaged document stops the job, or its records would be lost unnoticed.
+    A `null` is a record without values. A file is read by many tasks as far as it has line breaks
+    between records. A damaged document stops the job, or its records would be lost unnoticed.
     """
-    files = _files_with_content(spark, path)
-    opening = _opening(spark, files)
-    if any(file.size > split_above for file in files) and (mark := splitting.record_mark(opening)):
-        records = splitting.indented_records(spark, path, mark, ddl(fields))
-        return records.select("row_number", *fields)
-    arrays = opening.lstrip().startswith("[")
-    records = spark.read.json(path, schema=ddl(fields), multiLine=arrays, mode="FAILFAST")
-    return _numbered(records, *fields)
+    _require(spark, path)
+    objects = F.regexp_replace("text", _AROUND_OBJECTS, "")
+    document = F.concat(F.lit('{"records": ['), objects, F.lit("]}"))
+    parsed = F.from_json(document, f"records array<struct<{ddl(fields)}>>", {"mode": "FAILFAST"})
+    return _numbered(splitting.json_chunks(spark, path).select("_block", F.inline(parsed.records)))
 
 
 def read_rate_sheets(spark: SparkSession, path: str) -> DataFrame:
@@ -154,16 +138,18 @@ def read_rate_sheets(spark: SparkSession, path: str) -> DataFrame:
     return materialise(sheets, "sheets")
 
 
-def _files_with_content(spark: SparkSession, path: str) -> list[folders.FileInfo]:
+def _require(spark: SparkSession, path: str) -> None:
     if not folders.exists(spark, path):
         raise FileNotFoundError(f"missing source: {path}")
-    return [file for file in folders.data_files(spark, path) if file.size]
 
 
-def _opening(spark: SparkSession, files: list[folders.FileInfo]) -> str:
-    return folders.read_start(spark, files[0].path) if files else ""
+def _first_line(spark: SparkSession, path: str, line_end: str) -> str | None:
+    """The line that the first file with any content begins with."""
+    for file in folders.data_files(spark, path):
+        if opening := folders.read_start(spark, file.path):
+            return opening.partition(line_end)[0].partition("\r")[0]
+    return None
 
 
-def _numbered(records: DataFrame, *columns: Column | str) -> DataFrame:
-    blocks = records.select(splitting.file_split(), *columns)
+def _numbered(blocks: DataFrame) -> DataFrame:
     return number_blocks(blocks, "row_number").select("row_number", *blocks.columns[1:])

@@ -1,106 +1,193 @@
-"""Reading one large file with many tasks, although its records span several lines.
+"""Finding where records end, so that many tasks can read a file whose records span lines.
 
-Spark gives such a file to a single task, and holds a whole JSON array in that task's memory.
+Spark gives such a file to a single task, and lets one stray quote swallow all that follows it.
+Here every file is read as lines. A first pass tells the files in which each line is a record; they
+are never shuffled. The lines of the others are put together split by split. Either way the result
+is the `text` of whole records, in source order within each `_block`.
 """
 
 from __future__ import annotations
 
-import logging
 import re
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.ordering import (
-    list_in_order,
-    number_blocks,
-    store_blocks,
-    sum_through_blocks,
-)
+from tillworks.operators.ordering import list_in_order, store_blocks, sum_through_blocks
 
-_log = logging.getLogger(__name__)
+_FILE = "_block.file_name"
+_OPENS_FILE = "_block.file_block_start = 0"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def file_split() -> Column:
-    """The part of a file that a row was read from, as a `_block` that sorts in source order."""
-    return F.struct("_metadata.file_name", "_metadata.file_block_start").alias("_block")
+def delimited_records(
+    spark: SparkSession, path: str, separator: str, header: str | None, line_end: str
+) -> DataFrame:
+    """The text of each record, without its line end. Every file must begin with the `header` line.
 
+    A quoted field goes on into later lines only if one of them closes it properly. Otherwise the
+    quote is a stray one, and its line is a record like any other. Empty lines are no records.
+    """
+    lines = _lines(spark, path, line_end).withColumn("text", _without_return(F.col("value")))
+    text, place = F.col("text"), F.when(F.expr(_OPENS_FILE), F.col("_id"))
+    files = _survey(
+        lines.withColumn("_id", F.monotonically_increasing_id()),
+        opens=F.bool_or(_opens_field(text, separator)),
+        headers=F.count_if(text == header),
+        headed=F.min(place) == F.min(F.when(text == header, place)),
+        unbroken=(F.count("*") == 1) & F.bool_or(_has_bare_return(text)),
+    )
+    for file in files:
+        if file.unbroken:
+            raise ValueError(f"{path}: lines of {file.name} end in a carriage return; set line_end")
+        if header is not None and not file.headed:
+            raise ValueError(f"{path}: in {file.name} the header does not conform to {header!r}")
 
-def every_line_is_a_record(spark: SparkSession, path: str, line_end: str) -> bool:
-    """No quote stays open at a line end, and no record is so blank that Spark would skip it."""
-    blank = (F.col("value") < "!") & F.col("value").rlike(r"\A[\x00-\x20]+\z")
-    return spark.read.text(path, lineSep=line_end).where((_quotes() % 2 == 1) | blank).isEmpty()
+    def rejoin(spanning: DataFrame) -> DataFrame:
+        records = _rejoin_quoted(spanning, separator, line_end)
+        return records.where(f"NOT ({header is not None} AND {_OPENS_FILE} AND record = 1)")
 
+    single = lines.where(~F.equal_null(text, F.lit(header)))
+    irregular = [file.name for file in files if file.opens or file.headers > 1]
+    return _by_file(single, lines, irregular, rejoin).where("text != ''")
 
-def quoted_records(
-    spark: SparkSession, path: str, separator: str, line_end: str, header: str | None
-) -> DataFrame | None:
-    """The `row_number` and whole `text` of each delimited record, however many lines it spans.
 
-    A line continues a record if an odd number of quotes comes before it. Where a stray quote spoils
-    that count, or a file has another `header` line, the result is None.
+def json_chunks(spark: SparkSession, path: str) -> DataFrame:
+    """Runs of lines that hold whole JSON objects, with the commas and brackets between them.
+
+    Strings hold no raw line breaks, so each line tells by itself how many braces it leaves open.
     """
-    value, odd = F.col("value"), _quotes() % 2 == 1
-    lines = spark.read.text(path, lineSep=line_end).select(
-        file_split(),
-        value,
-        odd.cast("int").alias("odd"),
-        _well_quoted(value, separator, left_open=odd).alias("may_start"),
-        _well_quoted(F.concat(F.lit('"'), value), separator, left_open=~odd).alias("may_continue"),
+    bare = F.regexp_replace("value", _JSON_STRING, "")
+    lines = _lines(spark, path, "\n").withColumns({"text": F.col("value"), "bare": bare})
+    lines = lines.withColumn("rise", _count("bare", "{") - _count("bare", "}"))
+    files = _survey(
+        lines,
+        unclosed=F.sum(F.col("rise") + _count("bare", "[") - _count("bare", "]")),
+        spans=F.bool_or(F.col("rise") != 0),
     )
-    lines = sum_through_blocks(store_blocks(lines), "odd", "odd_before")
+    if cut_short := [file.name for file in files if file.unclosed]:
+        raise ValueError(f"{path}: the JSON in {', '.join(cut_short)} is never closed")
+    return _by_file(lines, lines, [file.name for file in files if file.spans], _rejoin_objects)
 
-    continues = F.expr("odd_before % 2 = 1")
-    opens_split = F.row_number().over(Window.partitionBy("_block").orderBy("_id")) == 1
-    lines = lines.withColumn("opens_file", opens_split & F.expr("_block.file_block_start = 0"))
-    is_header = F.col("opens_file") & F.lit(header is not None)
-    fits = F.expr("if(odd_before % 2 = 1, may_continue AND NOT opens_file, may_start)")
-    if not lines.where(~fits | (is_header & (value != header))).isEmpty():
-        _log.warning("%s has stray quotes or mixed headers, so its files cannot be split", path)
-        return None
 
-    lines = lines.where(continues | ((value != "") & ~is_header))
-    lines = sum_through_blocks(lines.withColumn("starts", (~continues).cast("int")), "starts", "n")
-    text = F.array_join(list_in_order("value", "place"), line_end).alias("text")
-    placed = lines.selectExpr("n + starts - 1 AS row_number", "(_block, _id) AS place", "value")
-    return placed.groupBy("row_number").agg(text)
+def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
+    """Each line's `value`, and its part of a file as a `_block` that sorts in source order."""
+    split = F.struct("_metadata.file_name", "_metadata.file_block_start").alias("_block")
+    return spark.read.text(path, lineSep=line_end).select(split, "value")
 
 
-def _quotes() -> Column:
-    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+def _survey(lines: DataFrame, **figures: Column) -> list[Row]:
+    """One row of figures for each file, which is no more than the listing Spark already holds."""
+    named = [figure.alias(name) for name, figure in figures.items()]
+    return lines.groupBy(F.col(_FILE).alias("name")).agg(*named).collect()
 
 
-def _well_quoted(line: Column, separator: str, left_open: Column) -> Column:
-    """Whether quotes only enclose whole fields, once a field that is left open has been closed."""
-    between = re.escape(separator)
-    field = f'(?:(?:"[^"]*+")++|[^"{between}]*+)'
-    closed = F.concat(line, F.when(left_open, '"').otherwise(""))
-    return closed.rlike(rf"\A{field}(?:{between}{field})*+\z")
+def _by_file(
+    single: DataFrame,
+    lines: DataFrame,
+    irregular: Sequence[str],
+    rejoin: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    chosen = F.col(_FILE).isin(*irregular)
+    records = single.where(~chosen).select("_block", "text")
+    if not irregular:
+        return records
+    return records.union(rejoin(lines.where(chosen)).select("_block", "text"))
 
 
-def record_mark(opening: str) -> str | None:
-    """What stands before each record of the indented JSON array that begins with `opening`.
+def _count(text: Column | str, mark: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
 
-    Strings hold no raw line breaks and nested objects are indented further, so a line break, the
-    first record's indentation and a brace occur together nowhere else.
-    """
-    indented = re.match(r"\s*\[\s*?(\n[ \t]+\{)", opening)
-    return indented[1] if indented else None
-
-
-def indented_records(spark: SparkSession, path: str, mark: str, schema: str) -> DataFrame:
-    """The numbered records of JSON arrays, which are cut at every `mark` and parsed in pieces."""
-    piece = F.btrim("value", F.lit(" \t\r\n"))
-    opened = F.when(piece.startswith("["), piece).otherwise(F.concat(F.lit("[{"), piece))
-    whole = F.regexp_replace(opened, r"(?:,|(\[))\z", "$1]")
-    pieces = spark.read.text(path, lineSep=mark).select(
-        file_split(),
-        piece.endswith("]").alias("_closes"),
-        F.from_json(whole, f"array<struct<{schema}>>", {"mode": "FAILFAST"}).alias("records"),
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _has_bare_return(line: Column) -> Column:
+    return line.contains("\r") & F.regexp_replace(line, '"[^"]*+"', "").contains("\r")
+
+
+def _well_quoted(separator: str, *parts: Column) -> Column:
+    """Whether, in the parts end to end, quotes only enclose whole fields."""
+    between = re.escape(separator)
+    field = f'(?:(?:"[^"]*+")++|[^"{between}]*+)'
+    return F.concat(*parts).rlike(rf"\A{field}(?:{between}{field})*+\z")
+
+
+def _opens_field(line: Column, separator: str) -> Column:
+    odd = line.contains('"') & (_count(line, '"') % 2 == 1)
+    return odd & _well_quoted(separator, line, F.lit('"'))
+
+
+def _mark(line: Column, separator: str) -> Column:
+    """Whether a line `opens` a quoted field or `closes` an open one; null if it changes nothing."""
+    quote = F.lit('"')
+    passes = ~line.contains('"') | _well_quoted(separator, quote, line, quote)
+    opens, closes = _opens_field(line, separator), _well_quoted(separator, quote, line)
+    return F.when(~passes, F.struct(opens.alias("opens"), closes.alias("closes")))
+
+
+def _rejoin_quoted(lines: DataFrame, separator: str, line_end: str) -> DataFrame:
+    """Records in order, each numbered from 1 as `record` in the block where it begins."""
+    lines = lines.select("_block", "value", _mark(F.col("text"), separator).alias("mark"))
+    lines = _with_home_block(store_blocks(lines))
+    forwards = Window.partitionBy("_block").orderBy("place")
+    backwards = Window.partitionBy("_block").orderBy(F.desc("place"))
+
+    # A line that could both open and close a field flips the state; any other mark sets it.
+    flips = F.expr("mark.opens AND mark.closes")
+    lines = lines.withColumn("flips", F.count_if(flips).over(forwards))
+    last_set = F.last(F.when(~flips, F.expr("int(mark.opens) + flips")), True).over(forwards)
+    lines = lines.withColumn("open", (F.coalesce(last_set, F.lit(0)) + F.col("flips")) % 2 == 1)
+    continues = F.lag("open").over(forwards) & F.last("mark.closes", True).over(backwards)
+    lines = lines.withColumn("starts", ~F.coalesce(continues, F.lit(False)))
+    lines = lines.withColumn("record", F.count_if("starts").over(forwards))
+
+    text = _without_return(F.array_join(list_in_order("value", "place"), line_end))
+    records = lines.groupBy("_block", "record").agg(text.alias("text"))
+    return records.sortWithinPartitions("_block", "record")
+
+
+def _with_home_block(stored: DataFrame) -> DataFrame:
+    """Move the lines that finish an earlier block's record to that block, keeping their `place`."""
+
+    def left_open(at_start: bool) -> Column:
+        return F.aggregate("marks", F.lit(at_start), lambda was, m: m.opens & ~(was & m.closes))
+
+    marks = F.sort_array(F.collect_list(F.struct("_id", "mark.opens", "mark.closes")))
+    blocks = stored.where(F.isnotnull("mark")).groupBy("_block").agg(marks.alias("marks"))
+    effect = F.struct(left_open(False).alias("if_shut"), left_open(True).alias("if_open"))
+    blocks = blocks.select("_block", effect.alias("effect"), F.col("marks")[0].alias("first"))
+    blocks = stored.select("_block").distinct().join(blocks, "_block", "left")
+
+    in_file = Window.partitionBy(_FILE)
+    earlier = in_file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        "_block",
+        F.col("first._id").alias("until"),
+        F.collect_list("effect").over(earlier).alias("effects"),
+        F.max(F.when(F.isnotnull("first"), F.col("_block"))).over(earlier).alias("home"),
+        F.last("first.closes", True).over(in_file.orderBy(F.desc("_block"))).alias("gets_closed"),
+    )
+    begins_open = "aggregate(effects, false, (open, e) -> if(open, e.if_open, e.if_shut))"
+    moves = blocks.where(f"gets_closed AND {begins_open}").select("_block", "until", "home")
+    return stored.join(F.broadcast(moves), "_block", "left").selectExpr(
+        "if(_id > until, _block, coalesce(home, _block)) AS _block",
+        "(_block.file_block_start, _id) AS place",
+        "value",
+        "mark",
     )
-    records = pieces.selectExpr("_block", "_block.file_name AS _file", "_closes", "inline(records)")
-    numbered = number_blocks(records, "row_number")
-    files = numbered.groupBy("_file").agg(F.bool_or("_closes").alias("closed"))
-    if cut_short := files.where("NOT closed").first():
-        raise ValueError(f"{path}: the JSON array in {cut_short[0]} is never closed")
-    return numbered.drop("_file", "_closes")
+
+
+def _rejoin_objects(lines: DataFrame) -> DataFrame:
+    """A chunk begins at every line that no open brace precedes."""
+    stored = store_blocks(lines.select("_block", "value", "rise"))
+    lines = sum_through_blocks(stored, "rise", "depth")
+    lines = sum_through_blocks(lines.withColumn("starts", F.expr("int(depth = 0)")), "starts", "n")
+    place = "(_block.file_block_start, _id) AS place"
+    placed = lines.selectExpr(_FILE, "n + starts AS chunk", place, "value")
+    text = F.array_join(list_in_order("value", "place"), "\n").alias("text")
+    chunks = placed.repartitionByRange("chunk").groupBy("chunk", "file_name").agg(text)
+    block = "(file_name, bigint(spark_partition_id()) AS file_block_start) AS _block"
+    return chunks.sortWithinPartitions("chunk").selectExpr(block, "text")
