@@ -18,9 +18,12 @@ from tillworks.jobs.customer_edits import EditedCustomers
 from tillworks.jobs.dashboard import serve_dashboard
 from tillworks.jobs.incremental import IncrementalSales
 from tillworks.jobs.load import run_batch_load
+from tillworks.jobs.maintenance import Delete, Update
 from tillworks.jobs.replay import QUARANTINE, RECOVERED, replay_orders
 from tillworks.plans import star, validation
 from tillworks.plans.edits import clean_edits, history
+from tillworks.queries import quality, upkeep
+from tillworks.queries.warehouse import dashboard_feed
 
 AS_OF = date(2024, 3, 14)
 
@@ -72,6 +75,7 @@ def test_the_command_line_from_files_to_database(spark, sources, warehouse, tmp_
     counts = [(name, rows) for section, name, rows in LOAD_REPORT if section == "table"]
     assert_same_rows(run("tables", warehouse.path).drop("column_count"), counts)
     assert run("superseded", warehouse.path).isEmpty()
+    assert_same_rows(run("share", warehouse.path), LOAD_REPORT)
     assert_same_rows(run("export", warehouse.path, "fact_sales"), warehouse.read("fact_sales"))
 
     cli.main(["sql", warehouse.path, "SELECT max(days_since_last_order) n FROM feature_customers"])
@@ -175,7 +179,7 @@ def test_a_delivery_stays_done_when_only_a_later_version_is_left(spark, warehous
     small = build.shop(spark, orders=[order()])
     loader, customers = IncrementalSales(warehouse, small.master), EditedCustomers(warehouse)
     for compacted in (loader.sales, customers.table):
-        compacted.replace(spark.range(1), version=16)
+        compacted.replace(spark.sql("SELECT 1 order_id, 1 listing, 1 customer_id"), version=16)
     loader.merge(3, small.sources["orders"], small.sources["returns"])
     customers.merge(3, build.edit_feed(spark, [edit(1, "delete", "C1", 1)]))
     assert not loader.orders.exists() and not customers.edits.exists()
@@ -235,3 +239,102 @@ def test_no_order_is_recovered_twice(spark, warehouse):
     held = [validation.BAD_AMOUNT, validation.UNKNOWN_CUSTOMER, validation.DUPLICATE_ORDER]
     quarantine = warehouse.read(QUARANTINE).select("row_number", "reject_reason")
     assert_same_rows(quarantine, enumerate(held, 1))
+
+
+def test_a_rerun_takes_in_the_sales_that_came_since(spark, warehouse, tmp_path):
+    orders = [order(f"O{number}") for number in range(6)]
+    earlier = build.write_archive(tmp_path / "earlier", orders=orders[:3])
+    later = build.write_archive(tmp_path / "later", orders=orders * 2, returns=[refund("O1")])
+    assert upkeep.incremental_fact_load(spark, earlier, warehouse.path, 2).count() == 3
+    for _ in range(2):
+        sales = upkeep.incremental_fact_load(spark, later, warehouse.path, 2)
+        assert_same_rows(sales["order_id", "is_returned"], [(f"O{n}", n == 1) for n in range(6)])
+        assert warehouse.table("delivered/sales").latest_version() == 2
+
+
+def test_a_rerun_takes_in_new_customers_edits_and_rejects(spark, warehouse, tmp_path):
+    edits = [edit(1, "insert", "C2", 1), edit(2, "insert", "C3", 2)]
+    orders = [order(f"O{number}", customer_id=f"C{number}") for number in (2, 3, 9)]
+    customers = [customer(), customer("C4"), customer(name="renamed")]
+    earlier = build.write_archive(tmp_path / "earlier", edits[:1], orders=orders[:2])
+    later = build.write_archive(tmp_path / "later", edits, orders=orders, customers=customers)
+
+    def replay(archive: str):
+        outcomes = upkeep.replay_rejected_orders(spark, archive, warehouse.path)
+        return outcomes.select("order_id", "recovered")
+
+    assert_same_rows(replay(earlier), [("O2", True), ("O3", False)])
+    for _ in range(2):
+        assert_same_rows(replay(later), [("O2", True), ("O3", True), ("O9", False)])
+    assert_same_rows(warehouse.read(QUARANTINE).select("order_id"), [("O9",)])
+    merged = upkeep.merge_customer_edits(spark, later, warehouse.path)
+    expected = [("C1", "Renamed"), ("C2", "Ada Vex"), ("C3", "Ada Vex"), ("C4", "Ada Vex")]
+    assert_same_rows(merged.select("customer_id", "name"), expected)
+
+
+def test_corrections_work_on_copies_and_purged_rows_can_be_expired(spark, warehouse, tmp_path):
+    archive = build.write_archive(tmp_path / "archive", [edit(1, "insert", "C1", 1)], **RECORDS)
+    before = dashboard_feed(spark, archive, warehouse.path).collect()
+    for correct in (upkeep.insert_rows, upkeep.update_where, upkeep.delete_where):
+        correct(spark, archive, warehouse.path)
+    assert_same_rows(serve_dashboard(warehouse), before)
+    (purged,) = warehouse.superseded_folders()
+    assert "copies/fact_sales/version=0" in purged
+
+
+def test_the_caller_s_statements_apply_in_order_or_not_at_all(spark, warehouse, tmp_path):
+    table = warehouse.table("t").replace(build.frame(spark, "a int, b int", [(1, 2), (3, None)]))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        maintenance.apply_statements(table, [Delete("a = 3"), Update("true", {"b": "a / 0"})])
+    statements = [{"where": "b > a", "set": {"a": "b", "b": "a"}}, {"delete": "b = 2"}]
+    (tmp_path / "edits.json").write_text(json.dumps(statements))
+    cli.main(["edit", warehouse.path, "t", str(tmp_path / "edits.json")])
+    assert_same_rows(table.read(), [(2, 1), (3, None)])
+
+
+def test_named_queries_follow_a_settings_file(spark, tmp_path):
+    archive = build.write_archive(tmp_path / "archive", **RECORDS)
+    rules = tmp_path / "rules.json"
+    rules.write_text(json.dumps({"discount_percent": 5, "countries": {"atlantis": "Atlantis"}}))
+    for name, expected in {"total_revenue": [(1909.55,)], "unmapped_countries": []}.items():
+        output = str(tmp_path / name)
+        cli.main(["query", name, archive, "--settings", str(rules), "--output", output])
+        assert_same_rows(spark.read.parquet(output), expected)
+
+
+def test_trial_settings_are_shown_beside_the_defaults(spark, tmp_path):
+    archive = build.write_archive(
+        tmp_path,
+        orders=[order(), order("O2", quantity=None)],
+        customers=[customer(country="Canada")],
+        web_events=[event(), event("search", "s2", product_id="")],
+    )
+    figures = quality.settings_impact(spark, archive)
+    differences = figures.where("NOT default_value <=> configured_value")
+    expected = [
+        ("table", "fact_sales", 2.0, 1.0),
+        ("total_revenue", "all", 180.0, 95.0),
+        ("revenue_by_tier", "Medium", 180.0, 95.0),
+        ("revenue_by_country", "unknown", 180.0, None),
+        ("revenue_by_country", "Canada", None, 95.0),
+        ("revenue_over_time", "2024-03-04", 180.0, 95.0),
+        ("rejected", "orders", 0.0, 1.0),
+        ("rejected", "web_events", 1.0, 0.0),
+        ("sessions", "all", 1.0, 2.0),
+    ]
+    assert_same_rows(differences, expected)
+
+
+def test_a_cheap_item_billed_exactly_is_not_mispriced(spark, tmp_path):
+    bills = {"O1": "300", "O2": "330"}
+    orders = [order(key, quantity="100", amount=bills[key], currency="INR") for key in bills]
+    products = [product(unit_price=3.0, currency="INR")]
+    archive = build.write_archive(tmp_path, orders=orders, products=products)
+    assert_same_rows(quality.mispriced_orders(spark, archive), [("O2", "P1", 100, 3.96, 3.6, 0.36)])
+
+
+def test_the_extras_of_repeated_keys_add_up_to_the_excess(spark, tmp_path):
+    twice = {"customers": [customer()] * 2, "products": [product()] * 2}
+    archive = build.write_archive(tmp_path, orders=[order()], **twice)
+    expected = [("customer_id", "C1", 2, 1, 180.0), ("product_id", "P1", 2, 1, 90.0)]
+    assert_same_rows(quality.repeated_dimension_keys(spark, archive), expected)

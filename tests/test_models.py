@@ -77,7 +77,9 @@ def test_recommendations_beat_the_best_sellers(spark, archive):
     assert hits > sum(not wanted[who].isdisjoint(best_sellers[who]) for who in owned)
 
 
-def test_the_forecast_beats_repeating_the_last_week(spark, archive):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_forecast_beats_repeating_the_last_week(spark, data_dir, scale):
+    archive = str(data_dir / scale)
     sql = "SELECT (order_date, price_tier), sum(amount_usd) FROM fact_sales GROUP BY 1"
     sold = defaultdict(float, run_sql(archive, self_contained(sql)).fetchall())
     rows = predictions.revenue_forecast(spark, archive).collect()

@@ -62,6 +62,12 @@ def test_orders_are_shuffled_once_per_large_table_they_meet(
     assert set(re.findall(r"BroadcastHashJoin \[coalesce\((\w+)", plan)) == {"currency"}
 
 
+def test_sales_are_summed_before_they_meet_the_customers(spark, archive, nothing_is_small, plan_of):
+    plan = plan_of(sales.revenue_by_country(spark, archive))
+    orders_path = plan[: plan.index("FileScan")]
+    assert orders_path[orders_path.rindex("partial_sum") :].count("Exchange hashpartitioning") == 3
+
+
 def test_the_warehouse_needs_no_python_window_or_cross_join(spark, archive, plan_of):
     plan = plan_of(Shop.from_archive(spark, archive).feature_customers(REPORT_DATE))
     assert not re.search("Python|Window|Cartesian|NestedLoop|SinglePartition", plan)

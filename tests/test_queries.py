@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,6 +13,7 @@ from tests.compare import assert_matches_sql
 from tillworks.queries.catalogue import all_queries
 from tillworks.queries.statements import has_statement, statement
 from tillworks.sources.archive import TABLES
+from tillworks.sources.schemas import SOURCES
 
 # Made-up rows, odder than any in the sample, that are mixed in with it.
 ODD_ROWS = {
@@ -66,3 +70,22 @@ def archive(spark, data_dir, tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", [name for name in all_queries() if has_statement(name)])
 def test_query_matches_its_sql(spark, archive, name):
     assert_matches_sql(all_queries()[name](spark, archive), archive, statement(name))
+
+
+def test_every_query_takes_settings():
+    assert all("settings" in inspect.signature(q).parameters for q in all_queries().values())
+
+
+def test_every_query_copes_with_empty_tables(spark, tmp_path):
+    empty = write_archive(tmp_path, **{source: [] for source in SOURCES})
+
+    def check(name: str) -> None:
+        result = all_queries()[name](spark, empty)
+        if has_statement(name):
+            assert_matches_sql(result, empty, statement(name))
+        else:
+            result.collect()
+
+    with ThreadPoolExecutor(6) as pool:
+        outcomes = {name: pool.submit(check, name) for name in all_queries()}
+    assert not {name: run.exception() for name, run in outcomes.items() if run.exception()}

@@ -8,12 +8,15 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.functions import spark_partition_id
 
 from tests.build import frame
 from tests.compare import assert_same_rows
 from tests.stops import stop_before_committing
+from tillworks.storage import database as jdbc
 from tillworks.storage import scratch
 from tillworks.storage.database import Database
 from tillworks.storage.tables import KeyedTable
@@ -34,6 +37,17 @@ def pairs(spark, *rows):
     return frame(spark, "key string, value int", rows)
 
 
+def rows_scanned(spark, action) -> int:
+    """How many rows the tasks of an action read from their inputs."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def test_a_stopped_replacement_leaves_the_old_table(spark, warehouse):
     table = warehouse.table("t").replace(pairs(spark, ("a", 1)))
     with stop_before_committing("t", 1):
@@ -99,13 +113,54 @@ def test_verdicts_are_stored_apart(spark, warehouse):
 
 
 def test_an_export_comes_back_unchanged_and_replaces_the_last(spark, warehouse):
-    rows = frame(spark, AWKWARD_SCHEMA, AWKWARD_ROWS)
+    values = [*AWKWARD_ROWS, ("\uffff", 0, 0.0, None, None)]
+    rows = frame(spark, AWKWARD_SCHEMA, values)
     export = warehouse.export("t").replace(rows).replace(rows)
-    assert_same_rows(export.read(), AWKWARD_ROWS)
+    assert_same_rows(export.read(rows.schema), values)
+
+    records = []
+    for path in Path(warehouse.path, "export/t").rglob("*.csv"):
+        with path.open(encoding="utf-8", newline="") as file:
+            header, *body = csv.reader(file)
+        assert header == rows.columns
+        records += body
+    assert sorted(record[0] for record in records) == sorted(row[0] or "" for row in values)
+    assert len(warehouse.superseded_folders()) == 1
+
+
+def test_a_publication_that_fails_leaves_the_last_one(spark, warehouse):
+    publication = warehouse.publication("t").replace(spark.range(2))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        publication.replace(spark.range(9).selectExpr("1 / (id - 8) AS other"))
+    assert pq.read_table(f"{warehouse.path}/published/t").to_pydict() == {"id": [0, 1]}
+    publication.replace(spark.range(1).toDF("other"))
+    assert pq.read_table(f"{warehouse.path}/published/t").to_pydict() == {"other": [0]}
+
+
+def test_an_id_that_looks_like_a_vast_number_is_harmless(spark, warehouse, monkeypatch):
+    vast = SimpleNamespace(uuid4=lambda: SimpleNamespace(hex="123e45678901"))
+    monkeypatch.setattr("tillworks.storage.tables.uuid", vast)
+    table = warehouse.table("t").replace(pairs(spark, ("a", 1)))
+    assert table.current_folders()[0].endswith("attempt=w123e45678901")
+    assert_same_rows(table.read(), [("a", 1)])
+
+
+def test_small_batches_never_rewrite_a_long_history(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], "gone", compact_after=3)
+    table.upsert(spark.range(100_000).selectExpr("id AS key", "false AS gone"))
+    (history,) = table.current_folders()
+    for key in range(5):
+        table.upsert(frame(spark, "key long, gone boolean", [(key, True)]))
+    assert table.current_folders()[0] == history and len(table.current_folders()) <= 3
+    assert_same_rows(table.read().selectExpr("min(key)", "count(*)"), [(5, 99_995)])
+
 
-    (folder,) = export.current_folders()
-    for path in Path(urlparse(folder).path).glob("*.csv"):
-        assert next(csv.reader(path.read_text(encoding="utf-8").splitlines())) == rows.columns
+def test_a_look_up_reads_only_the_history_near_its_keys(spark, warehouse):
+    history = spark.range(1_000_000).selectExpr("printf('O%09d', id) AS key", "1 AS value")
+    table = warehouse.keyed_table("t", ["key"]).upsert(history)
+    found = table.rows_for(frame(spark, "key string", [("O000999001",), ("",), (None,), ("junk",)]))
+    assert_same_rows(found, [("O000999001", 1)])
+    assert 0 < rows_scanned(spark, found.count) < 100_000
 
 
 def test_a_brief_copy_is_gone_after_its_block(spark):
@@ -115,6 +170,17 @@ def test_a_brief_copy_is_gone_after_its_block(spark):
     assert paths and not any(path.exists() for path in paths)
 
 
+def test_a_loop_keeps_only_its_last_pass(spark):
+    files = []
+
+    def settled(_, current) -> bool:
+        files.append(Path(urlparse(current.inputFiles()[0]).path))
+        return current.first().id == 2
+
+    scratch.iterate(spark.range(1), lambda rows: rows.selectExpr("id + 1 AS id"), settled, "test")
+    assert [path.exists() for path in files] == [False, False, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)
@@ -143,6 +209,38 @@ def test_rows_doubled_by_a_repeated_task_are_loaded_afresh(spark, monkeypatch):
     assert_same_rows(stored["retried"], [("a", 1)])
 
 
+def test_a_table_is_read_in_as_many_key_ranges_as_the_setting_says(spark, configure):
+    configure({"spark.tillworks.jdbc.slices": "5"})
+    ids = [f"O{number:03}" for number in range(500)] + [None, "", "it's", "O250 ", "é" * 200]
+    rows = pairs(spark, *((key, 1) for key in ids))
+    database = Database.from_settings(spark)
+    stored = database.store_all({"sliced": rows})["sliced"]
+    assert_same_rows(stored, rows)
+    sizes = [row["count"] for row in stored.groupBy(spark_partition_id()).count().collect()]
+    assert len(sizes) == 5 and max(sizes) < 130
+    assert not any("LIKE" in condition for condition in database.key_ranges("sliced", rows))
+
+
+@pytest.mark.parametrize(("statements_done", "value"), [(1, 1), (2, 2)])
+def test_a_stop_in_the_swap_loses_no_table(spark, monkeypatch, statements_done, value):
+    database, execute, done = Database.from_settings(spark), jdbc._execute, []
+    old, new = pairs(spark, ("a", 1)), pairs(spark, ("a", 2))
+    database.store_all({"swapped": old})
+
+    def commit_each_then_stop(connection, statement):
+        execute(connection, statement)
+        connection.commit()
+        done.append(statement)
+        if len(done) == statements_done:
+            raise OSError("stopped for the test")
+
+    monkeypatch.setattr(jdbc, "_execute", commit_each_then_stop)
+    with pytest.raises(OSError, match="stopped"):
+        database.store_all({"swapped": new})
+    assert_same_rows(database.read("swapped", old), [("a", value)])
+    assert_same_rows(database.store_all({"swapped": new})["swapped"], [("a", 2)])
+
+
 def test_the_connection_comes_from_the_session_settings(spark, configure):
     url = "jdbc:derby:memory:elsewhere;create=true"
     configure({"spark.tillworks.jdbc.url": url, "spark.tillworks.jdbc.connections": "2"})

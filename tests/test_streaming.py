@@ -143,3 +143,14 @@ def test_customer_features(warehouse, landing, whole):
     job = run_with_a_stop(CustomerFeatures(warehouse, whole.master), landing, "customer_totals")
     as_of = date(2025, 1, 1)
     assert_same_rows(job.result(as_of), whole.feature_customers(as_of))
+
+
+def test_state_goes_to_rocksdb_on_a_plain_session(spark, warehouse, landing, whole):
+    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    job = CustomerFeatures(warehouse, whole.master)
+    streams = {source: read_landing(spark, str(landing), source, 3) for source in job.sources}
+    query = job.start(streams)
+    query.awaitTermination()
+    orders, visits = query.lastProgress.stateOperators
+    assert all("rocksdbPutCount" in state.customMetrics for state in (orders, visits))
+    assert visits.numRowsTotal == 4

@@ -15,6 +15,7 @@ from tillworks.operators.sketches import frequent_values
 from tillworks.plans.traffic import audience
 from tillworks.queries.sales import approx_order_value_quantiles
 from tillworks.queries.statements import self_contained
+from tillworks.queries.web import approx_frequent_keys
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -56,6 +57,19 @@ def test_frequent_values_keep_their_bounds_when_the_sketch_overflows(spark):
     assert all(abs(row.estimated_count - counts[row.value]) <= 300 for row in found)
 
 
+def test_frequent_keys_of_the_log_keep_their_default_bounds(spark, data_dir):
+    archive = str(data_dir / "sf0.1")
+    found = approx_frequent_keys(spark, archive).collect()
+    for column in ("customer_id", "session", "product_id"):
+        sql = f"SELECT {column}, count({column}) FROM clean_web_events GROUP BY 1"
+        counts = Counter(dict(run_sql(archive, self_contained(sql)).fetchall()))
+        total = counts.total()
+        reported = {row.value: row.estimated_count for row in found if row.column_name == column}
+        assert {value for value in counts if counts[value] >= 0.005 * total} <= reported.keys()
+        for value, estimate in reported.items():
+            assert counts[value] >= 0.004 * total and abs(estimate - counts[value]) <= 0.001 * total
+
+
 def test_audience_counts_a_visitor_once_per_period(spark):
     draw = random.Random(5)
     days = ["2024-01-31", "2024-02-01", "2024-02-02"]

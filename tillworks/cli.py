@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.jobs.audit import run_reject_audit
 from tillworks.jobs.dashboard import serve_dashboard, visuals
 from tillworks.jobs.incremental import IncrementalSales
-from tillworks.jobs.load import load_report, run_batch_load
+from tillworks.jobs.load import load_report, publish_tables, run_batch_load
+from tillworks.jobs.maintenance import apply_statements, read_statements
 from tillworks.jobs.transform import run_transform
 from tillworks.operators.profiling import table_shapes
 from tillworks.plans import ledger, star
@@ -45,6 +46,8 @@ _ARGUMENTS = {
     "warehouse": {"help": "folder of the stored tables"},
     "log": {"help": "folder of the reject log"},
     "table": {"choices": list(star.TABLES)},
+    "stored": {"help": "a stored table's path in the warehouse, such as copies/fact_sales"},
+    "statements": {"type": read_statements, "help": "JSON file of updates and deletes"},
     "number": {"type": int, "help": "the delivery's number, counted from 0"},
     "statement": {"help": "a Spark SQL query"},
     "job": {"choices": list(STREAM_JOBS)},
@@ -94,27 +97,39 @@ def _deliver(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give the dashboard's figures from the stored tables."""
+    warehouse = Warehouse(spark, args.warehouse)
     if args.database:
-        database = Database.from_settings(spark)
-        figures = visuals(database.read("fact_sales"), database.read("dim_customers"))
+        database, names = Database.from_settings(spark), ("fact_sales", "dim_customers")
+        figures = visuals(*(database.read(name, warehouse.read(name)) for name in names))
     else:
-        figures = serve_dashboard(Warehouse(spark, args.warehouse))
+        figures = serve_dashboard(warehouse)
     return figures.orderBy("visual", "sort_order")
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the four tables to the database, and run the reports on what it holds."""
     warehouse, database = Warehouse(spark, args.warehouse), Database.from_settings(spark)
-    database.store_all({name: warehouse.read(name) for name in star.TABLES})
-    return load_report(database)
+    return load_report(database.store_all({name: warehouse.read(name) for name in star.TABLES}))
+
+
+def _share(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy the four tables to fixed Parquet folders under published/, and report on those."""
+    return load_report(publish_tables(Warehouse(spark, args.warehouse)))
+
+
+def _edit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply a file of updates and deletes to a stored table, all or nothing."""
+    table = Warehouse(spark, args.warehouse).table(args.stored)
+    return apply_statements(table, args.statements).read()
 
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export a warehouse table as comma-separated files."""
     warehouse = Warehouse(spark, args.warehouse)
-    export = warehouse.export(args.table).replace(warehouse.read(args.table))
-    print("Exported to", *export.current_folders())
-    return export.read()
+    rows = warehouse.read(args.table)
+    export = warehouse.export(args.table).replace(rows)
+    print("Exported to", export.path)
+    return export.read(rows.schema)
 
 
 def _tables(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -156,7 +171,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     given = {name: getattr(args, name) for name in ("target", "as_of") if getattr(args, name)}
     if unused := given.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unused))}")
-    return query(spark, args.archive, **given)
+    return query(spark, args.archive, settings=args.settings, **given)
 
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, ...]] = {
@@ -167,12 +182,14 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, ...]]
     _deliver: ("sources", "warehouse", "number", "--settings"),
     _dashboard: ("warehouse", "--database"),
     _publish: ("warehouse",),
+    _share: ("warehouse",),
+    _edit: ("warehouse", "stored", "statements"),
     _export: ("warehouse", "table"),
     _tables: ("warehouse",),
     _superseded: ("warehouse",),
     _sql: ("warehouse", "statement"),
     _stream: ("job", "landing", "archive", "warehouse", "--every", "--batch-files", "--settings"),
-    _query: ("name", "archive", "--target", "--as-of"),
+    _query: ("name", "archive", "--target", "--as-of", "--settings"),
 }
 
 

@@ -40,12 +40,14 @@ def _exact_amount(fixed: Column, excess: Column) -> Column:
     return F.struct(fixed.cast(_FIXED_TOTAL).alias("fixed"), excess.alias("excess"))
 
 
-def exact(value: Column, times: Column | None = None) -> Column:
-    """A double as an exact amount, optionally counted a whole number of `times`."""
-    fixed, excess = value.try_cast(_FIXED_VALUE), F.when(F.abs(value) >= _FIXED_LIMIT, value)
-    if times is not None:
-        fixed, excess = fixed * times, excess * times
-    return _exact_amount(fixed, excess)
+def exact(value: Column) -> Column:
+    """A double as an exact amount."""
+    return _exact_amount(value.try_cast(_FIXED_VALUE), F.when(F.abs(value) >= _FIXED_LIMIT, value))
+
+
+def multiple(amount: Column, times: Column) -> Column:
+    """An exact amount counted a whole number of `times`."""
+    return _exact_amount(amount["fixed"] * times, amount["excess"] * times)
 
 
 def exact_sum(amount: Column) -> Column:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillworks.operators.dedup import last_per_key
+from tillworks.operators.rows import union_all
 from tillworks.operators.rules import accepted
-from tillworks.plans.edits import RECORD, judge_edits, starting_records
+from tillworks.plans.edits import RECORD, judge_edits
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.deliveries import cut_into_deliveries
+from tillworks.sources.deliveries import Feed, cut_into_deliveries
 from tillworks.storage.tables import Warehouse
 
 
@@ -31,26 +32,40 @@ class EditedCustomers:
 
     def start_from(self, customers: DataFrame) -> None:
         """Store the last record of each customer as the starting point, unless there is one."""
-        unedited = ["bigint(NULL) last_edit_id", "CAST(NULL AS timestamp_ntz) edited_at"]
-        start = starting_records(customers).selectExpr(*RECORD, *unedited, "false deleted")
-        self.table.replace(start, version=0)
+        self.table.replace(last_per_key(_unedited(customers), ["customer_id"]), version=0)
 
-    def merge(self, number: int, edits: DataFrame) -> None:
-        """Apply one delivery of extracted edits. Numbers count from 1; a repeat changes nothing."""
+    def merge(self, number: int, edits: DataFrame, customers: DataFrame | None = None) -> None:
+        """Apply one delivery of extracted edits, and of source records that came after the start.
+
+        Numbers count from 1; a repeat changes nothing.
+        """
         if number <= self.table.latest_version():
             return
         if not self.table.has_version(number - 1):
             raise ValueError(f"delivery {number} follows no stored state")
         judged = judge_edits(edits, self.settings)
-        usable = accepted(self.edits.append(judged, number).written_in(number)).selectExpr(
+        changes = accepted(self.edits.append(judged, number).written_in(number)).selectExpr(
             *RECORD, "edit_id AS last_edit_id", "edited_at", "edit_kind = 'delete' AS deleted"
         )
-        rivals = self.table.rows_for(usable.select("customer_id").distinct(), before=number)
-        order = ["edited_at", "last_edit_id"]
-        self.table.upsert(last_per_key(usable.unionByName(rivals), ["customer_id"], order), number)
-
-    def backfill(self, edits: DataFrame, deliveries: int) -> None:
-        """Work through a history of extracted edits in resumable slices."""
-        record = self.warehouse.table("backfill/customer_edits")
-        for number, part in enumerate(cut_into_deliveries(edits, "edit_id", deliveries, record), 1):
-            self.merge(number, part)
+        if customers is not None:
+            changes = union_all([changes, _unedited(customers)])
+        rivals = self.table.rows_for(changes.select("customer_id").distinct(), before=number)
+        order = ["edited_at", "last_edit_id", "seq"]
+        winners = last_per_key(union_all([rivals, changes]), ["customer_id"], order)
+        self.table.upsert(winners, number)
+
+    def backfill(self, customers: DataFrame, edits: DataFrame, deliveries: int) -> None:
+        """Merge, in resumable slices, whatever the customers and their edits hold of new."""
+        feeds = {"customers": Feed(customers, "seq"), "edits": Feed(edits, "edit_id")}
+        planned = cut_into_deliveries(feeds, deliveries, self.warehouse.table("backfill/customers"))
+        started_earlier = self.table.exists()
+        if not started_earlier:
+            self.start_from(customers)
+        for number, delivery in enumerate(planned, 1):
+            newcomers = delivery["customers"] if started_earlier else None
+            self.merge(number, delivery["edits"], newcomers)
+
+
+def _unedited(customers: DataFrame) -> DataFrame:
+    no_edit = ["bigint(NULL) last_edit_id", "CAST(NULL AS timestamp_ntz) edited_at"]
+    return customers.selectExpr(*RECORD, "seq", *no_edit, "false deleted")

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tillworks.jobs.master_data import snapshot
 from tillworks.operators.dedup import first_positions
-from tillworks.operators.joins import drop_seen, lookup
+from tillworks.operators.joins import drop_seen, lookup, near
 from tillworks.operators.rules import accepted
 from tillworks.plans import star, validation
 from tillworks.plans.cleaning import clean
 from tillworks.session import side_by_side
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.deliveries import cut_into_deliveries
+from tillworks.sources.deliveries import Feed, cut_into_deliveries
 from tillworks.storage.tables import Warehouse
 
 
@@ -61,15 +61,11 @@ class IncrementalSales:
         self.sales.upsert(self._changed_sales(number), number)
 
     def backfill(self, sources: Mapping[str, DataFrame], deliveries: int) -> None:
-        """Work through a history of extracted orders and returns in resumable slices."""
-
-        def cut(source: str) -> list[DataFrame]:
-            record = self.warehouse.table(f"backfill/{source}")
-            return cut_into_deliveries(sources[source], "seq", deliveries, record)
-
-        slices = side_by_side(self.spark, cut, ["orders", "returns"])
-        for number, delivery in enumerate(zip(slices["orders"], slices["returns"], strict=True)):
-            self.merge(number, *delivery)
+        """Merge, in resumable slices, whatever a history of orders and returns holds of new."""
+        feeds = {source: Feed(sources[source], "seq") for source in ("orders", "returns")}
+        record = self.warehouse.table("backfill/sales")
+        for number, delivery in enumerate(cut_into_deliveries(feeds, deliveries, record)):
+            self.merge(number, **delivery)
 
     def _judge_orders(self, number: int, orders: DataFrame) -> DataFrame:
         firsts = first_positions(orders, ["order_id"])
@@ -81,7 +77,8 @@ class IncrementalSales:
     def _changed_sales(self, number: int) -> DataFrame:
         """The delivery's own sales, and earlier ones that it is the first to return."""
         orders = validation.accepted_orders(self.orders.written_in(number))
-        returns = lookup(self.returns.accepted(), orders, ["order_id"], "left_semi")
+        nearby = self.returns.accepted().where(near(orders, "order_id"))
+        returns = lookup(nearby, orders, ["order_id"], "left_semi")
         flagged = star.flag_returned(orders, returns)
         new = star.price_orders(flagged, self.master.products, self.settings)
         new = new.select(*star.TABLES["fact_sales"], "listing")

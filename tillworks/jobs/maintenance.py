@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from pathlib import Path
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +15,41 @@ from tillworks.operators.rows import delete_where, update_where
 from tillworks.storage.tables import Table
 
 
+class Update(NamedTuple):
+    """Set columns, keeping their types, where a condition holds. All is SQL over the old row."""
+
+    where: str
+    values: Mapping[str, str]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        if unknown := [name for name in self.values if name not in rows.columns]:
+            raise ValueError(f"the table has no columns {unknown}")
+        types = dict(rows.dtypes)
+        values = {name: F.expr(sql).cast(types[name]) for name, sql in self.values.items()}
+        return update_where(rows, F.expr(self.where), values)
+
+
+class Delete(NamedTuple):
+    """Remove the rows for which a SQL condition is true."""
+
+    where: str
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return delete_where(rows, F.expr(self.where))
+
+
+class Drop(NamedTuple):
+    """Remove a column, if the table still has it."""
+
+    column: str
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(self.column)
+
+
+Statement = Update | Delete | Drop
+
+
 def insert_by_name(table: Table, rows: DataFrame) -> Table:
     """Append rows that supply any of the table's columns; the others become null."""
     stored = table.read()
@@ -18,14 +59,39 @@ def insert_by_name(table: Table, rows: DataFrame) -> Table:
     return table.append(rows.withColumns(absent).to(stored.schema))
 
 
+def apply_statements(table: Table, statements: Sequence[Statement]) -> Table:
+    """Apply the statements in order, as one write; if any fails, the table stays as it was.
+
+    After a `Delete` or `Drop`, the earlier versions are at once listed for expiry.
+    """
+    rows = reduce(lambda rows, statement: statement.apply(rows), statements, table.read())
+    removes_data = any(not isinstance(statement, Update) for statement in statements)
+    return table.purge(rows) if removes_data else table.replace(rows)
+
+
+def read_statements(path: str) -> list[Statement]:
+    """Read a JSON list of `{"where": ..., "set": {...}}`, `{"delete": ...}` and `{"drop": ...}`."""
+    statements: list[Statement] = []
+    for entry in json.loads(Path(path).read_text(encoding="utf-8")):
+        match entry:
+            case {"where": str(where), "set": dict(values)} if len(entry) == 2:
+                statements.append(Update(where, values))
+            case {"delete": str(where)} if len(entry) == 1:
+                statements.append(Delete(where))
+            case {"drop": str(column)} if len(entry) == 1:
+                statements.append(Drop(column))
+            case _:
+                raise ValueError(f"{entry} is not a statement")
+    return statements
+
+
 def mark_unpriced_products(products: Table) -> Table:
     """Move products without a positive price to the tier Unpriced, and upper-case categories."""
-    unpriced = F.expr("unit_price IS NULL OR unit_price <= 0")
-    marked = update_where(products.read(), unpriced, {"price_tier": F.lit("Unpriced")})
-    return products.replace(marked.withColumn("category", F.upper("category")))
+    unpriced = Update("unit_price IS NULL OR unit_price <= 0", {"price_tier": "'Unpriced'"})
+    return apply_statements(products, [unpriced, Update("true", {"category": "upper(category)"})])
 
 
 def purge_sales(sales: Table) -> Table:
     """Remove sales of nothing, returns in foreign currency, and the link to the customer."""
-    unwanted = F.expr("quantity = 0 OR (is_returned AND currency != 'USD')")
-    return sales.replace(delete_where(sales.read(), unwanted).drop("customer_id"))
+    unwanted = Delete("quantity = 0 OR (is_returned AND currency != 'USD')")
+    return apply_statements(sales, [unwanted, Drop("customer_id")])

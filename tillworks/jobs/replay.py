@@ -14,12 +14,26 @@ from tillworks.plans.validation import (
 )
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.storage.scratch import materialise
-from tillworks.storage.tables import Warehouse
+from tillworks.storage.tables import KeyedTable, Warehouse
 
 QUARANTINE = "quarantine/orders"
 RECOVERED = "recovered/orders"
 
 
+def hold_new_rejects(warehouse: Warehouse, rejects: DataFrame) -> None:
+    """Quarantine those rejected orders that are neither held already nor recovered."""
+    quarantine, recovered = warehouse.table(QUARANTINE), warehouse.keyed_table(RECOVERED, ["seq"])
+    for known in (quarantine, recovered):
+        if known.exists():
+            rejects = rejects.join(known.read(), "seq", "left_anti")
+    quarantine.append(rejects)
+
+
+def outcomes(warehouse: Warehouse) -> KeyedTable:
+    """The latest outcome of every order that has ever been judged again."""
+    return warehouse.keyed_table("recovered/outcomes", ["seq"])
+
+
 def replay_orders(
     warehouse: Warehouse, master: MasterData, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -34,8 +48,10 @@ def replay_orders(
     waiting = F.col(REASON) == UNKNOWN_CUSTOMER
     retried = judge_first_copies(held.where(waiting).drop(REASON), master, settings)
     retried = materialise(retried, "replay")
+    recovered = F.isnull(REASON).alias("recovered")
+    heard = retried.select("seq", "order_id", "customer_id", REASON, recovered)
 
     warehouse.keyed_table(RECOVERED, ["seq"]).upsert(accepted_orders(retried))
+    outcomes(warehouse).upsert(heard)
     quarantine.replace(held.where(~waiting).unionByName(rejected(retried).select(*held.columns)))
-    recovered = F.isnull(REASON).alias("recovered")
-    return retried.select("seq", "order_id", "customer_id", REASON, recovered)
+    return heard

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.jobs.load import load_warehouse
+from tillworks.jobs.load import load_report, load_warehouse
 from tillworks.operators.rows import delete_where
 from tillworks.operators.rules import REASON
 from tillworks.plans import ledger, star
@@ -71,3 +71,15 @@ def run_transform(
     shop = StoredShop(sources, warehouse, settings)
     load_warehouse(shop, warehouse, as_of)
     return ledger.row_accounts({source: shop.judged(source) for source in RECORD_SOURCES})
+
+
+def trial_load(
+    sources: Mapping[str, DataFrame], warehouse: Warehouse, as_of: date, settings: Settings
+) -> DataFrame:
+    """The load report under some settings, with each source's rejects and all counted sessions."""
+    accounts = run_transform(sources, warehouse, as_of, settings)
+    tables = {name: warehouse.read(name) for name in star.TABLES}
+    rejects = accounts.selectExpr("'rejected'", "table_name", "rejected_rows")
+    total = "coalesce(sum(sessions_count), 0)"
+    sessions = tables["feature_customers"].selectExpr("'sessions'", "'all'", total)
+    return load_report(tables).union(rejects).union(sessions)

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.rows import sift
 
+_KEY_RANGES = 32
+_RUNNING_DIGITS = 4
+_SALTS = 8
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join `table` onto `rows`, however unevenly the rows spread over the key. Nulls match.
@@ -39,12 +45,37 @@ def keep_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return sift(with_match(rows, table, key, "_match"), F.isnotnull("_match")).drop("_match")
 
 
+def keep_matches_salted(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:
+    """Like `keep_matches` for a stateful stream, in which Spark does not split hot keys.
+
+    The table's keys are repeated under several salts, and the column `spread` picks a row's salt.
+    """
+    salts = F.explode(F.lit(list(range(_SALTS)))).alias("_salt")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread), F.lit(_SALTS)))
+    return salted.join(table.select(key, salts), [key, "_salt"], "left_semi").drop("_salt")
+
+
+def near(batch: DataFrame, key: str) -> Column:
+    """A condition that every key of a batch meets, and by which Parquet can skip distant keys.
+
+    Keys that differ only in their last digits form a range. Neighbouring ranges are merged until a
+    fixed number is left, so a few stray keys do not stretch one range over a whole history.
+    """
+    spelled = F.col(key).cast("string")
+    stem = F.left(spelled, F.greatest(F.length(spelled) - _RUNNING_DIGITS, F.lit(1)))
+    ranges = batch.groupBy(stem).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    merged = ranges.repartitionByRange(_KEY_RANGES, "low").groupBy(F.spark_partition_id())
+    ends = merged.agg(F.min("low"), F.max("high")).collect()
+    within = (F.col(key).between(low, high) for _, low, high in ends if low is not None)
+    return reduce(operator.or_, within, F.isnull(key))
+
+
 def drop_seen(batch: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a batch whose key is not in a far longer history. Nulls match.
 
-    The history is first narrowed to the batch's keys. If Spark finds those few enough to
-    broadcast, the history is only scanned and never shuffled.
+    Only the part of the history that lies near the batch's keys is read and joined.
     """
-    seen = lookup(history.select(*key), batch, key, "left_semi").distinct()
+    nearby = history.where(near(batch, key[0])).select(*key)
+    seen = lookup(nearby, batch, key, "left_semi").distinct()
     marked = lookup(batch, seen.withColumn("_seen", F.lit(True)), key)
     return marked.where(F.isnull("_seen")).drop("_seen")

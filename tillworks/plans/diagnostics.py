@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import discounted, exact, exact_sum, to_cents
+from tillworks.functions.money import (
+    cent_total,
+    discounted,
+    exact,
+    exact_sum,
+    multiple,
+    round_half_even,
+    to_cents,
+)
 from tillworks.functions.text import map_values
 from tillworks.operators.dedup import duplicate_groups
 from tillworks.operators.joins import lookup
@@ -14,6 +25,8 @@ from tillworks.operators.rules import REASON
 from tillworks.plans.validation import MasterData, judge_first_copies
 from tillworks.settings import DEFAULTS, Settings
 
+_DOLLAR_COLUMNS = ("amount_usd", "unit_price_usd", "total_spend_usd")
+
 
 def lost_corrections(
     cleaned_orders: DataFrame, master: MasterData, settings: Settings = DEFAULTS
@@ -34,7 +47,11 @@ def lost_corrections(
 def double_counting(
     orders: DataFrame, master: MasterData, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Ids that a dimension lists more than once, and the revenue that the extra listings add."""
+    """Ids that a dimension lists more than once, and the revenue that the extra listings add.
+
+    Repeats multiply: every record of a customer counts the order once for each listing of its
+    product. So the extras of all ids add up to what the report by country counts too much.
+    """
     dimensions = {"customer_id": master.customers, "product_id": master.products}
     ids = union_all(
         rows.select(F.lit(key).alias("key_name"), F.col(key).alias("key"))
@@ -43,23 +60,28 @@ def double_counting(
     repeated = ids.groupBy(*ids.columns).agg(F.count("*").alias("listings")).where("listings > 1")
 
     revenue = discounted(F.col(settings.revenue_base), settings.discount_percent)
-    sold = orders.withColumn("revenue", revenue).unpivot("revenue", list(dimensions), *ids.columns)
+    sale_counts = master.products.groupBy("product_id").agg(F.count("*").alias("sales"))
+    sold = lookup(orders, sale_counts, ["product_id"]).withColumn("revenue", revenue)
+    sold = sold.unpivot(["revenue", "sales"], list(dimensions), *ids.columns)
     affected = lookup(sold, repeated, ids.columns, "inner").groupBy(*ids.columns)
-    extra = to_cents(exact_sum(exact(F.col("revenue"), F.col("listings") - 1)))
+    times = F.expr("(listings - 1) * if(key_name = 'customer_id', sales, 1)")
+    extra = to_cents(exact_sum(multiple(exact(F.col("revenue")), times)))
     effects = affected.agg(F.count("*").alias("order_count"), extra.alias("extra_revenue"))
     return repeated.join(effects, ids.columns, "left").fillna(0)
 
 
-def mispriced(orders: DataFrame, products: DataFrame, tolerance: float) -> DataFrame:
+def mispriced(orders: DataFrame, master: MasterData, tolerance: float) -> DataFrame:
     """Orders whose dollars differ from quantity times list price by over the fraction `tolerance`.
 
     The load takes an amount to be the line total. For a product listed at several prices, anything
-    between them passes. Orders without a quantity or a list price cannot be checked.
+    between them passes. Orders without a quantity or a list price cannot be checked. Only the
+    line total is rounded to the cent, since a cheap item's price may be a few cents.
     """
-    prices = products.groupBy("product_id").agg(
-        F.min("unit_price_usd").alias("lowest"), F.max("unit_price_usd").alias("highest")
-    )
-    nearest = F.expr("least(greatest(amount_usd, quantity * lowest), quantity * highest)")
+    quoted = lookup(master.products, master.rates.select("currency", "rate"), ["currency"])
+    price = F.expr("unit_price * rate")
+    prices = quoted.groupBy("product_id").agg(F.min(price).alias("low"), F.max(price).alias("high"))
+    lowest, highest = (round_half_even(F.col("quantity") * F.col(end)) for end in ("low", "high"))
+    nearest = F.least(F.greatest("amount_usd", lowest), highest)
     priced = lookup(orders, prices, ["product_id"]).withColumn("expected_usd", nearest)
     gap = F.expr("amount_usd - expected_usd")
     return priced.where(F.abs(gap) > F.abs("expected_usd") * tolerance).select(
@@ -72,3 +94,19 @@ def unmapped_countries(cleaned_customers: DataFrame, settings: Settings = DEFAUL
     spellings = cleaned_customers.groupBy("country").agg(F.count("*").alias("records"))
     unmapped = F.isnotnull("country") & F.isnull(map_values(F.col("country"), settings.countries))
     return spellings.where(unmapped).withColumnRenamed("country", "spelling")
+
+
+def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Figures by which to tell that a copy is whole: rows, distinct leading ids, finite dollars."""
+
+    def totals(name: str, rows: DataFrame) -> DataFrame:
+        stated = [column for column in _DOLLAR_COLUMNS if column in rows.columns]
+        dollars = F.coalesce(*stated, F.lit(None).cast("double"))
+        return rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(rows.columns[0]).alias("id_count"),
+            cent_total(F.when(F.abs(dollars) < math.inf, dollars)).alias("usd_total"),
+        )
+
+    return union_all(totals(name, rows) for name, rows in tables.items())

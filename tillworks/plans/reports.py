@@ -11,20 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.labels import ALL, day_label, or_unknown
-from tillworks.functions.money import exact, exact_sum, percentage, to_cents, unrounded
+from tillworks.functions.money import exact, exact_sum, multiple, percentage, to_cents, unrounded
 from tillworks.operators.joins import lookup
 from tillworks.operators.rows import union_all
 from tillworks.storage.scratch import materialise
 
 
-def figures_of(sales: DataFrame, times: Column | None = None) -> DataFrame:
-    """Turn each sale into figures, optionally counting it several `times`."""
-    count = F.expr("1L") if times is None else times
+def figures_of(sales: DataFrame) -> DataFrame:
+    """Turn each sale into figures."""
     return sales.withColumns(
         {
-            "order_count": count,
-            "returned_count": F.when(F.col("is_returned"), count).otherwise(0),
-            "revenue": exact(F.col("net_revenue"), times),
+            "order_count": F.expr("1L"),
+            "returned_count": F.expr("if(is_returned, 1L, 0L)"),
+            "revenue": exact(F.col("net_revenue")),
         }
     )
 
@@ -54,8 +53,10 @@ def with_customer(sales: DataFrame, customers: DataFrame, *attributes: str) -> D
 
 
 def figures_with_country(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """The figures of each sale, under the country of every record of its customer."""
-    return figures_of(with_customer(sales, customers, "country"), F.col("records"))
+    """The figures of each customer's sales, under the country of every record of that customer."""
+    placed = with_customer(subtotal(figures_of(sales), "customer_id"), customers, "country")
+    counts = {name: F.col(name) * F.col("records") for name in ("order_count", "returned_count")}
+    return placed.withColumns(counts | {"revenue": multiple(F.col("revenue"), F.col("records"))})
 
 
 def _revenue_by(figures: DataFrame, column: str) -> DataFrame:

@@ -82,14 +82,19 @@ def trend(daily_revenue: DataFrame) -> DataFrame:
 
 def spend_by(sales: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
     """Orders, spend and averages per combination of customer attributes that are all known."""
-    pairs = reports.with_customer(sales, customers.dropna(subset=attributes), *attributes)
-    spend = F.sum(F.expr("amount_usd * records"))
-    units = F.sum(F.expr("double(quantity) * records"))
+    totals = sales.groupBy("customer_id").agg(
+        F.count("*").alias("orders"),
+        F.sum("amount_usd").alias("spend"),
+        F.sum(F.col("quantity").cast("double")).alias("units"),
+        F.count("quantity").alias("counted"),
+    )
+    pairs = reports.with_customer(totals, customers.dropna(subset=attributes), *attributes)
+    orders, spend, units, counted = (F.expr(f"sum({n} * records)") for n in totals.columns[1:])
     return pairs.groupBy(*attributes).agg(
-        F.sum("records").alias("order_count"),
+        orders.alias("order_count"),
         spend.alias("amount_usd_sum"),
-        (spend / F.sum("records")).alias("amount_usd_mean"),
-        (units / F.sum(F.when(F.isnotnull("quantity"), F.col("records")))).alias("quantity_mean"),
+        (spend / orders).alias("amount_usd_mean"),
+        F.try_divide(units, counted).alias("quantity_mean"),
     )
 
 

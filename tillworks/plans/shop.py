@@ -88,6 +88,8 @@ class Shop:
 
         Whoever joins them to customers applies that rule anyway, and so saves a shuffle of the log.
         """
+        if not self.settings.check_event_products:
+            return self.complete_events
         return keep_matches(self.complete_events, self.products, "product_id")
 
     @cached_property

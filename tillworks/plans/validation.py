@@ -64,9 +64,9 @@ def require_product(rows: DataFrame, products: DataFrame) -> DataFrame:
 def judge_web_events(
     events: DataFrame, master: MasterData, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """An event must name a known customer and an accepted product."""
-    judged = judge_completeness(events, "web_events", settings)
-    return require_product(require_customer(judged, master.customers), master.products)
+    """An event must name a known customer and, by default, an accepted product."""
+    judged = require_customer(judge_completeness(events, "web_events", settings), master.customers)
+    return require_product(judged, master.products) if settings.check_event_products else judged
 
 
 def judge_orders(orders: DataFrame, master: MasterData, settings: Settings = DEFAULTS) -> DataFrame:

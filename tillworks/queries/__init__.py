@@ -1,7 +1,8 @@
 """Ready-made questions and jobs over a Parquet archive of the sources.
 
-Each takes a session and the archive's folder, and returns a DataFrame. Those that store something
-also take a `target` warehouse folder; without one, what they store ends with the application.
+Each takes a session, the archive's folder and optionally `settings`, and returns a DataFrame. Those
+that store something also take a `target` warehouse folder; without one, what they store ends with
+the application.
 """
 
 from datetime import date

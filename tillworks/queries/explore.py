@@ -13,14 +13,14 @@ from tillworks.operators.ordering import both_ends, rows_at, with_positions_both
 from tillworks.operators.rows import in_list, retype, union_all
 from tillworks.plans.cleaning import clean, typed, with_parsed_values
 from tillworks.plans.shop import Shop
-from tillworks.settings import DATE_LAYOUTS
+from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.archive import Archive
 from tillworks.sources.schemas import COLUMNS, RECORD_SOURCES
 from tillworks.storage.scratch import materialise
 
 
-def null_profile(spark: SparkSession, archive: str) -> DataFrame:
-    """The missing values in every column of the five record sources, before cleaning."""
+def null_profile(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The missing values in every column of the five record sources, before any setting applies."""
     sources = Archive(spark, archive)
     profile = profiling.column_profile({name: sources[name].drop("seq") for name in RECORD_SOURCES})
     return profile.selectExpr(
@@ -33,39 +33,43 @@ def null_profile(spark: SparkSession, archive: str) -> DataFrame:
     )
 
 
-def describe_numeric(spark: SparkSession, archive: str) -> DataFrame:
+def describe_numeric(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Mean, deviation, extremes and exact quartiles of the sales table's numeric columns."""
-    sales = Shop.from_archive(spark, archive).sales
+    sales = Shop.from_archive(spark, archive, settings).sales
     return profiling.describe(sales.select("quantity", "amount", "amount_usd", "net_revenue"))
 
 
-def value_counts(spark: SparkSession, archive: str) -> DataFrame:
+def value_counts(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every currency, return reason and kind of event, by falling frequency."""
-    shop = Shop.from_archive(spark, archive)
+    shop = Shop.from_archive(spark, archive, settings)
     coded = {"orders": "currency", "returns": "reason", "web_events": "event"}
     return profiling.value_counts([shop.cleaned(name).select(coded[name]) for name in coded])
 
 
-def distinct_counts(spark: SparkSession, archive: str) -> DataFrame:
+def distinct_counts(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many different values each order field has, and how many rows repeat one."""
-    return profiling.distinct_counts(_all_orders(spark, archive).drop("seq"))
+    return profiling.distinct_counts(_all_orders(spark, archive, settings).drop("seq"))
 
 
-def column_max(spark: SparkSession, archive: str) -> DataFrame:
+def column_max(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The greatest order id, product id and date among the accepted orders."""
     marks = [F.max(name).alias(f"max_{name}") for name in ("order_id", "product_id", "order_date")]
-    return Shop.from_archive(spark, archive).orders.agg(*marks)
+    return Shop.from_archive(spark, archive, settings).orders.agg(*marks)
 
 
-def duplicate_groups(spark: SparkSession, archive: str, key: str = "customer_id") -> DataFrame:
+def duplicate_groups(
+    spark: SparkSession, archive: str, key: str = "customer_id", settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every accepted order that shares its `key` with another, sorted by that key."""
-    orders = Shop.from_archive(spark, archive).orders.select("seq", "order_id", key)
+    orders = Shop.from_archive(spark, archive, settings).orders.select("seq", "order_id", key)
     return dedup.duplicate_groups(materialise(orders, "orders"), [key]).orderBy(key, "seq")
 
 
-def head_tail(spark: SparkSession, archive: str, count: int = 5) -> DataFrame:
+def head_tail(
+    spark: SparkSession, archive: str, count: int = 5, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The first and last records of the order source, with their row numbers."""
-    orders = _all_orders(spark, archive)
+    orders = _all_orders(spark, archive, settings)
     side = Window.partitionBy("side")
     from_start = F.row_number().over(side.orderBy("seq")) - 1
     from_end = orders.agg(F.count("*")).scalar() - F.row_number().over(side.orderBy(F.desc("seq")))
@@ -74,16 +78,23 @@ def head_tail(spark: SparkSession, archive: str, count: int = 5) -> DataFrame:
     return ends.select("side", number, *COLUMNS["orders"])
 
 
-def earliest_latest_orders(spark: SparkSession, archive: str, count: int = 1) -> DataFrame:
+def earliest_latest_orders(
+    spark: SparkSession, archive: str, count: int = 1, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The earliest and the latest accepted orders, to check the date range of a load."""
-    orders = Shop.from_archive(spark, archive).orders
+    orders = Shop.from_archive(spark, archive, settings).orders
     ends = both_ends(orders, ["order_date", "seq"], count, ("earliest", "latest"))
     return ends.select("side", "seq", "order_id", "order_date")
 
 
-def row_at(spark: SparkSession, archive: str, wanted: Sequence[int] = (0, 2, 500)) -> DataFrame:
+def row_at(
+    spark: SparkSession,
+    archive: str,
+    wanted: Sequence[int] = (0, 2, 500),
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Accepted orders by their number in the source (label) or among survivors (position)."""
-    shop = Shop.from_archive(spark, archive)
+    shop = Shop.from_archive(spark, archive, settings)
     orders = shop.orders.select("seq", "order_id", "customer_id")
     labels = rows_at(shop.sources["orders"].select("seq"), ["seq"], wanted, "wanted")
     found = {
@@ -96,13 +107,13 @@ def row_at(spark: SparkSession, archive: str, wanted: Sequence[int] = (0, 2, 500
     )
 
 
-def parse_date_mixed(spark: SparkSession, archive: str) -> DataFrame:
+def parse_date_mixed(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Order dates read leniently and month first, beside the strict reading."""
     text = F.col("order_date")
-    readings = _all_orders(spark, archive).select(
+    readings = _all_orders(spark, archive, settings).select(
         "seq",
         parse_date_leniently(text).alias("lenient_date"),
-        parse_date(text, DATE_LAYOUTS).alias("strict_date"),
+        parse_date(text, settings.date_layouts).alias("strict_date"),
     )
     return readings.withColumn("differs", ~F.equal_null("lenient_date", "strict_date"))
 
@@ -112,41 +123,44 @@ def filter_in_list(
     archive: str,
     currencies: Sequence[str] = ("EUR", "GBP"),
     unwanted_quantities: Sequence[str] = ("0", "1"),
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The order rows in one of the currencies whose quantity text is not an unwanted one."""
     wanted = in_list("currency", currencies) & ~in_list("quantity", unwanted_quantities)
-    return _all_orders(spark, archive).where(wanted)
+    return _all_orders(spark, archive, settings).where(wanted)
 
 
-def filter_prefix(spark: SparkSession, archive: str, prefix: str = "A") -> DataFrame:
+def filter_prefix(
+    spark: SparkSession, archive: str, prefix: str = "A", settings: Settings = DEFAULTS
+) -> DataFrame:
     """The customers whose cleaned name begins with `prefix`."""
-    customers = Shop.from_archive(spark, archive).customers
+    customers = Shop.from_archive(spark, archive, settings).customers
     found = customers.where(F.col("name").startswith(prefix))
     return found.select("customer_id", "name", "country")
 
 
-def drop_null_rows(spark: SparkSession, archive: str) -> DataFrame:
+def drop_null_rows(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The order rows in which every field is present."""
     # Cleaning neither makes nor fills a null, so only the rows that stay need it.
-    return clean(Archive(spark, archive)["orders"].dropna())
+    return clean(Archive(spark, archive)["orders"].dropna(), settings)
 
 
-def fill_nulls(spark: SparkSession, archive: str) -> DataFrame:
+def fill_nulls(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every order, with 0 for an unusable quantity and UNKNOWN for a missing currency."""
-    orders = typed(with_parsed_values(_all_orders(spark, archive)))
+    orders = typed(with_parsed_values(_all_orders(spark, archive, settings), settings))
     filled = orders.fillna({"quantity": 0, "currency": "UNKNOWN"})
     return filled.select("seq", "order_id", "quantity", "amount", "currency")
 
 
-def sort_rows(spark: SparkSession, archive: str) -> DataFrame:
+def sort_rows(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each web event's place in customer order, both ways, with missing customers last."""
-    events = Shop.from_archive(spark, archive).cleaned("web_events")
+    events = Shop.from_archive(spark, archive, settings).cleaned("web_events")
     events = events.select("seq", "session", "customer_id")
     places = ("ascending_position", "descending_position")
     return with_positions_both_ways(events, "customer_id", "seq", places)
 
 
-def cast_columns(spark: SparkSession, archive: str) -> DataFrame:
+def cast_columns(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sales under other column names and types; a value that does not fit stops the job."""
     columns = {
         "order_id": ("order_id", "string"),
@@ -154,8 +168,8 @@ def cast_columns(spark: SparkSession, archive: str) -> DataFrame:
         "order_day": ("order_date", "string"),
         "returned": ("is_returned", "int"),
     }
-    return retype(Shop.from_archive(spark, archive).sales, columns)
+    return retype(Shop.from_archive(spark, archive, settings).sales, columns)
 
 
-def _all_orders(spark: SparkSession, archive: str) -> DataFrame:
-    return Shop.from_archive(spark, archive).cleaned("orders")
+def _all_orders(spark: SparkSession, archive: str, settings: Settings) -> DataFrame:
+    return Shop.from_archive(spark, archive, settings).cleaned("orders")

@@ -15,6 +15,7 @@ from tillworks.models.segments import segment_customers
 from tillworks.plans.cleaning import with_return_dates
 from tillworks.plans.shop import Shop
 from tillworks.queries import REPORT_DATE
+from tillworks.settings import DEFAULTS, Settings
 from tillworks.storage.tables import Warehouse
 
 # Models learn from before these days, which leaves the time up to the report date to judge them by.
@@ -28,18 +29,24 @@ def churn_model(
     target: str | None = None,
     cutoff: date = LAST_QUARTER,
     horizon_days: int = 91,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Each buyer's chance of placing no order in the next quarter, beside what happened."""
-    shop, model = Shop.from_archive(spark, archive), Warehouse(spark, target).table("models/churn")
-    returns = with_return_dates(shop.returns)
+    shop = Shop.from_archive(spark, archive, settings)
+    model = Warehouse(spark, target).table("models/churn")
+    returns = with_return_dates(shop.returns, settings)
     return predict_churn(shop.sales, returns, shop.product_events, cutoff, horizon_days, model)
 
 
 def return_risk_model(
-    spark: SparkSession, archive: str, target: str | None = None, cutoff: date = LAST_QUARTER
+    spark: SparkSession,
+    archive: str,
+    target: str | None = None,
+    cutoff: date = LAST_QUARTER,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Each new order's chance of coming back, beside whether it did."""
-    shop = Shop.from_archive(spark, archive)
+    shop = Shop.from_archive(spark, archive, settings)
     model = Warehouse(spark, target).table("models/return_risk")
     return predict_returns(shop.orders, shop.returns, shop.products, cutoff, model)
 
@@ -50,9 +57,10 @@ def customer_segments(
     target: str | None = None,
     as_of: date = REPORT_DATE,
     count: int = 5,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Each buyer's behavioural segment, with the standardised features that decide it."""
-    per_customer = Shop.from_archive(spark, archive).feature_customers(as_of)
+    per_customer = Shop.from_archive(spark, archive, settings).feature_customers(as_of)
     return segment_customers(per_customer, count, Warehouse(spark, target).table("models/segments"))
 
 
@@ -62,9 +70,10 @@ def product_recommendations(
     target: str | None = None,
     cutoff: date = LAST_QUARTER,
     count: int = 10,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Store, for each buyer, the products they have not ordered and are most likely to."""
-    shop = Shop.from_archive(spark, archive)
+    shop = Shop.from_archive(spark, archive, settings)
     lists = recommend(shop.orders.where(F.col("order_date") < cutoff), shop.products, count)
     return Warehouse(spark, target).store("product_recommendations", lists)
 
@@ -75,7 +84,8 @@ def revenue_forecast(
     target: str | None = None,
     start: date = LAST_FOUR_WEEKS,
     days: int = 28,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Forecast daily dollar sales per price tier, beside what was really sold."""
     model = Warehouse(spark, target).table("models/daily_orders")
-    return forecast_sales(Shop.from_archive(spark, archive).sales, start, days, model)
+    return forecast_sales(Shop.from_archive(spark, archive, settings).sales, start, days, model)

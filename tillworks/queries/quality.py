@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.jobs.audit import store_quarantines
-from tillworks.jobs.transform import run_transform
+from tillworks.jobs.transform import run_transform, trial_load
 from tillworks.operators.rows import union_all
 from tillworks.operators.rules import REASON, accepted
 from tillworks.plans import diagnostics, ledger
@@ -20,44 +21,53 @@ from tillworks.sources.archive import Archive
 from tillworks.sources.schemas import RECORD_SOURCES
 from tillworks.storage.tables import Warehouse
 
+TRIAL_SETTINGS = str(Path(__file__).with_name("trial_settings.json"))
+
 _EVENT_VALUES = ("session", "customer_id", "event", "product_id")
 
 
-def clean_orders(spark: SparkSession, archive: str) -> DataFrame:
+def clean_orders(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every order row with missing markers as null, stripped, and with ids in upper case."""
-    return Shop.from_archive(spark, archive).cleaned("orders")
+    return Shop.from_archive(spark, archive, settings).cleaned("orders")
 
 
-def type_orders(spark: SparkSession, archive: str) -> DataFrame:
+def type_orders(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every order's quantity, amount and date as values; null where the text is unreadable."""
-    return typed(with_parsed_values(clean_orders(spark, archive))).select("seq", *PARSED)
+    parsed = with_parsed_values(clean_orders(spark, archive, settings), settings)
+    return typed(parsed).select("seq", *PARSED)
 
 
-def validate_orders(spark: SparkSession, archive: str, target: str | None = None) -> DataFrame:
+def validate_orders(
+    spark: SparkSession, archive: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store accepted and rejected orders apart, and name the first rule that each row fails."""
-    return _store_verdicts(spark, archive, "orders", target).select("seq", "order_id", REASON)
+    judged = _store_verdicts(spark, archive, "orders", target, settings)
+    return judged.select("seq", "order_id", REASON)
 
 
-def clean_returns(spark: SparkSession, archive: str) -> DataFrame:
+def clean_returns(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every return, standardised, with a reason on those that name no order."""
-    return Shop.from_archive(spark, archive).judged("returns")
+    return Shop.from_archive(spark, archive, settings).judged("returns")
 
 
-def clean_web_events(spark: SparkSession, archive: str) -> DataFrame:
+def clean_web_events(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every log line as a standardised event, with its time where that is readable."""
-    events = Shop.from_archive(spark, archive).cleaned("web_events")
+    events = Shop.from_archive(spark, archive, settings).cleaned("web_events")
     return events.select("seq", "timestamp", "event_time", *_EVENT_VALUES)
 
 
-def validate_web_events(spark: SparkSession, archive: str, target: str | None = None) -> DataFrame:
+def validate_web_events(
+    spark: SparkSession, archive: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store accepted and rejected events apart, by whether their customer and product exist."""
-    judged = _store_verdicts(spark, archive, "web_events", target)
+    judged = _store_verdicts(spark, archive, "web_events", target, settings)
     return judged.select("seq", *_EVENT_VALUES, REASON)
 
 
-def current_rates(spark: SparkSession, archive: str) -> DataFrame:
+def current_rates(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The currencies that the newest rate sheet quotes, in dollars per unit."""
-    return Shop.from_archive(spark, archive).rates.select("currency", "rate", "base", "as_of")
+    rates = Shop.from_archive(spark, archive, settings).rates
+    return rates.select("currency", "rate", "base", "as_of")
 
 
 def transform_sources(
@@ -71,15 +81,33 @@ def transform_sources(
     return run_transform(Archive(spark, archive), Warehouse(spark, target), as_of, settings)
 
 
-def reject_ledger(spark: SparkSession, archive: str, target: str | None = None) -> DataFrame:
+def settings_impact(
+    spark: SparkSession, archive: str, as_of: date = REPORT_DATE, settings: Settings | None = None
+) -> DataFrame:
+    """Each figure of a load under `settings`, or else the trial file, beside its default value."""
+    rules = {"default": DEFAULTS, "configured": settings or Settings.from_file(TRIAL_SETTINGS)}
+
+    def figures(side: str) -> DataFrame:
+        report = trial_load(Archive(spark, archive), Warehouse(spark), as_of, rules[side])
+        return report.withColumnRenamed("value", f"{side}_value")
+
+    default, configured = side_by_side(spark, figures, rules).values()
+    return default.join(configured, ["section", "label"], "full")
+
+
+def reject_ledger(
+    spark: SparkSession, archive: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Quarantine the rejected rows of each source, and list them all with position and reason."""
-    shop = Shop.from_archive(spark, archive)
+    shop = Shop.from_archive(spark, archive, settings)
     return ledger.combined_ledger(store_quarantines(shop, Warehouse(spark, target)))
 
 
-def reject_reason_summary(spark: SparkSession, archive: str) -> DataFrame:
+def reject_reason_summary(
+    spark: SparkSession, archive: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many rows each rule rejects in each source, and where the first of them stands."""
-    shop = Shop.from_archive(spark, archive)
+    shop = Shop.from_archive(spark, archive, settings)
 
     def scorecard(source: str) -> DataFrame:
         return ledger.reason_scorecard(source, shop.judged(source), shop.sources[source])
@@ -87,32 +115,40 @@ def reject_reason_summary(spark: SparkSession, archive: str) -> DataFrame:
     return union_all(side_by_side(spark, scorecard, RECORD_SOURCES).values())
 
 
-def lost_order_corrections(spark: SparkSession, archive: str) -> DataFrame:
+def lost_order_corrections(
+    spark: SparkSession, archive: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The orders whose valid, corrected copy is discarded as a duplicate of an invalid one."""
-    shop = Shop.from_archive(spark, archive)
-    return diagnostics.lost_corrections(shop.cleaned("orders"), shop.master)
+    shop = Shop.from_archive(spark, archive, settings)
+    return diagnostics.lost_corrections(shop.cleaned("orders"), shop.master, settings)
 
 
-def repeated_dimension_keys(spark: SparkSession, archive: str) -> DataFrame:
+def repeated_dimension_keys(
+    spark: SparkSession, archive: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The customers and products listed more than once, and the revenue counted again for them."""
-    shop = Shop.from_archive(spark, archive)
-    return diagnostics.double_counting(shop.orders, shop.master)
+    shop = Shop.from_archive(spark, archive, settings)
+    return diagnostics.double_counting(shop.orders, shop.master, settings)
 
 
-def mispriced_orders(spark: SparkSession, archive: str, tolerance: float = 0.05) -> DataFrame:
+def mispriced_orders(
+    spark: SparkSession, archive: str, tolerance: float = 0.05, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The accepted orders whose amount is far from their quantity times the catalogue price."""
-    shop = Shop.from_archive(spark, archive)
-    return diagnostics.mispriced(shop.orders, shop.products, tolerance)
+    shop = Shop.from_archive(spark, archive, settings)
+    return diagnostics.mispriced(shop.orders, shop.master, tolerance)
 
 
-def unmapped_countries(spark: SparkSession, archive: str) -> DataFrame:
+def unmapped_countries(
+    spark: SparkSession, archive: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The country spellings that end up as unknown, to show what the settings should learn next."""
-    customers = Shop.from_archive(spark, archive).judged("customers")
-    return diagnostics.unmapped_countries(accepted(customers))
+    customers = Shop.from_archive(spark, archive, settings).judged("customers")
+    return diagnostics.unmapped_countries(accepted(customers), settings)
 
 
 def _store_verdicts(
-    spark: SparkSession, archive: str, source: str, target: str | None
+    spark: SparkSession, archive: str, source: str, target: str | None, settings: Settings
 ) -> DataFrame:
     table = Warehouse(spark, target).verdict_table(f"judged/{source}")
-    return table.replace(Shop.from_archive(spark, archive).judged(source)).read()
+    return table.replace(Shop.from_archive(spark, archive, settings).judged(source)).read()

@@ -10,99 +10,119 @@ from tillworks.plans import customers, products, reports, returns, revenue
 from tillworks.plans.cleaning import with_return_dates
 from tillworks.plans.shop import Shop
 from tillworks.queries import REPORT_DATE
+from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.archive import Archive
 
 
-def total_revenue(spark: SparkSession, archive: str) -> DataFrame:
+def total_revenue(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The discounted revenue of all sales, to the cent."""
-    return reports.total_revenue(_figures(spark, archive))
+    return reports.total_revenue(_figures(spark, archive, settings))
 
 
-def return_rate(spark: SparkSession, archive: str) -> DataFrame:
+def return_rate(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The percentage of sales that were returned."""
-    return reports.return_rate(_figures(spark, archive))
+    return reports.return_rate(_figures(spark, archive, settings))
 
 
-def revenue_by_tier(spark: SparkSession, archive: str) -> DataFrame:
+def revenue_by_tier(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue per price tier, lowest first."""
-    return reports.revenue_by_tier(_figures(spark, archive))
+    return reports.revenue_by_tier(_figures(spark, archive, settings))
 
 
-def revenue_by_country(spark: SparkSession, archive: str) -> DataFrame:
+def revenue_by_country(
+    spark: SparkSession, archive: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Revenue per customer country, highest first."""
-    shop = Shop.from_archive(spark, archive)
+    shop = Shop.from_archive(spark, archive, settings)
     return reports.revenue_by_country(reports.figures_with_country(shop.sales, shop.customers))
 
 
-def revenue_over_time(spark: SparkSession, archive: str) -> DataFrame:
+def revenue_over_time(
+    spark: SparkSession, archive: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Revenue per order date, earliest first."""
-    return reports.revenue_over_time(_figures(spark, archive))
+    return reports.revenue_over_time(_figures(spark, archive, settings))
 
 
-def revenue_trend(spark: SparkSession, archive: str) -> DataFrame:
+def revenue_trend(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily revenue without gaps, with a weekly moving average and a running total."""
-    return revenue.trend(revenue_over_time(spark, archive))
+    return revenue.trend(revenue_over_time(spark, archive, settings))
 
 
-def revenue_drilldown(spark: SparkSession, archive: str) -> DataFrame:
+def revenue_drilldown(
+    spark: SparkSession, archive: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Orders, returns and revenue by month, country and tier, with every subtotal."""
-    shop = Shop.from_archive(spark, archive)
+    shop = Shop.from_archive(spark, archive, settings)
     return revenue.drilldown(shop.sales, shop.customers)
 
 
-def revenue_in_usd(spark: SparkSession, archive: str) -> DataFrame:
+def revenue_in_usd(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue and tiers in dollars, beside the standard figures that mix currencies."""
-    return revenue.restate_in_dollars(Shop.from_archive(spark, archive).sales)
+    return revenue.restate_in_dollars(Shop.from_archive(spark, archive, settings).sales, settings)
 
 
-def orders_at_dated_rates(spark: SparkSession, archive: str) -> DataFrame:
+def orders_at_dated_rates(
+    spark: SparkSession, archive: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each accepted order at the exchange rate of its own date, and at the current rate."""
     sources = Archive(spark, archive)
-    return revenue.at_dated_rates(Shop(sources).orders, sources.delivered("exchange_rates"))
+    orders = Shop(sources, settings).orders
+    return revenue.at_dated_rates(orders, sources.delivered("exchange_rates"))
 
 
-def group_aggregate(spark: SparkSession, archive: str) -> DataFrame:
+def group_aggregate(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Orders, spend and averages per country and membership level."""
-    shop = Shop.from_archive(spark, archive)
+    shop = Shop.from_archive(spark, archive, settings)
     return revenue.spend_by(shop.sales, shop.customers, "country", "is_premium")
 
 
-def approx_order_value_quantiles(spark: SparkSession, archive: str) -> DataFrame:
+def approx_order_value_quantiles(
+    spark: SparkSession, archive: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimated typical and extreme dollar order values per month and price tier."""
-    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    return revenue.order_value_quantiles(Shop.from_archive(spark, archive).sales, quantiles)
+    sales = Shop.from_archive(spark, archive, settings).sales
+    return revenue.order_value_quantiles(sales, {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
-def top_products_by_category(spark: SparkSession, archive: str, count: int = 5) -> DataFrame:
+def top_products_by_category(
+    spark: SparkSession, archive: str, count: int = 5, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The best-selling products of each category by dollar sales."""
-    shop = Shop.from_archive(spark, archive)
+    shop = Shop.from_archive(spark, archive, settings)
     return products.best_sellers(shop.sales, shop.products, count)
 
 
-def returns_audit(spark: SparkSession, archive: str) -> DataFrame:
+def returns_audit(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each return checked against the orders: unknown, rejected, repeated, misdated or fine."""
-    shop = Shop.from_archive(spark, archive)
-    return returns.audit(with_return_dates(shop.returns), shop.order_verdicts)
+    shop = Shop.from_archive(spark, archive, settings)
+    return returns.audit(with_return_dates(shop.returns, settings), shop.order_verdicts)
 
 
-def return_reasons_by_category(spark: SparkSession, archive: str) -> DataFrame:
+def return_reasons_by_category(
+    spark: SparkSession, archive: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Why goods come back in each category, and the dollar value behind each reason."""
-    shop = Shop.from_archive(spark, archive)
+    shop = Shop.from_archive(spark, archive, settings)
     return returns.reasons_by_category(shop.orders, shop.returns, shop.products)
 
 
 def customer_churn(
-    spark: SparkSession, archive: str, as_of: date = REPORT_DATE, idle_days: int = 90
+    spark: SparkSession,
+    archive: str,
+    as_of: date = REPORT_DATE,
+    idle_days: int = 90,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The share of each country's buyers who have stopped ordering."""
-    shop = Shop.from_archive(spark, archive)
+    shop = Shop.from_archive(spark, archive, settings)
     return customers.churn_by_country(shop.orders, shop.customers, as_of, idle_days)
 
 
-def cohort_retention(spark: SparkSession, archive: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Customers by the month of their first order, and how many buy in each later month."""
-    return customers.cohort_retention(Shop.from_archive(spark, archive).orders)
+    return customers.cohort_retention(Shop.from_archive(spark, archive, settings).orders)
 
 
-def _figures(spark: SparkSession, archive: str) -> DataFrame:
-    return reports.figures_of(Shop.from_archive(spark, archive).sales)
+def _figures(spark: SparkSession, archive: str, settings: Settings) -> DataFrame:
+    return reports.figures_of(Shop.from_archive(spark, archive, settings).sales)

@@ -2,78 +2,127 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.jobs import maintenance
+from tillworks.jobs import maintenance, replay
 from tillworks.jobs.audit import quarantine_of
 from tillworks.jobs.customer_edits import EditedCustomers
 from tillworks.jobs.incremental import IncrementalSales
-from tillworks.jobs.replay import QUARANTINE, replay_orders
+from tillworks.jobs.maintenance import Delete, Statement, Update
 from tillworks.operators.rules import accepted
 from tillworks.plans.edits import clean_edits, history, judge_edits
 from tillworks.plans.shop import Shop
+from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.archive import Archive
-from tillworks.storage.tables import Warehouse
-
-
-def insert_rows(spark: SparkSession, archive: str, target: str | None = None) -> DataFrame:
-    """Store the customers, then append the id, name and country of every inserted record."""
+from tillworks.storage.tables import Table, Warehouse
+
+# Sales as the accounts settle them: in dollars, without trifles and pre-orders, and with only a
+# restocking fee left of a returned order.
+SETTLEMENT = (
+    Update(
+        "currency != 'USD'",
+        {
+            "amount": "amount_usd",
+            "net_revenue": "amount_usd - (amount_usd * 10) / 100",
+            "currency": "'USD'",
+        },
+    ),
+    Delete("quantity < 1 OR amount < 5 OR order_date > DATE '2025-06-30'"),
+    Update("is_returned", {"amount": "0", "amount_usd": "0", "net_revenue": "amount / 20"}),
+)
+
+
+def insert_rows(
+    spark: SparkSession, archive: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store a copy of the customers, then append the id, name and country of every insert."""
     sources = Archive(spark, archive)
-    table = Warehouse(spark, target).table("dim_customers").replace(Shop(sources).dim_customers)
-    edits = clean_edits(sources.customer_edits())
+    table = _copy(Shop(sources, settings), "dim_customers", Warehouse(spark, target))
+    edits = clean_edits(sources.customer_edits(), settings)
     inserted = edits.where("edit_kind = 'insert' AND customer_id IS NOT NULL")
     maintenance.insert_by_name(table, inserted.select("customer_id", "name", "country"))
     return table.read()
 
 
-def update_where(spark: SparkSession, archive: str, target: str | None = None) -> DataFrame:
-    """Store the products, then mark those without a price and upper-case all categories."""
-    products = Shop.from_archive(spark, archive).dim_products
-    table = Warehouse(spark, target).table("dim_products").replace(products)
+def update_where(
+    spark: SparkSession, archive: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store a copy of the products, then mark those without a price and upper-case categories."""
+    shop = Shop.from_archive(spark, archive, settings)
+    table = _copy(shop, "dim_products", Warehouse(spark, target))
     return maintenance.mark_unpriced_products(table).read()
 
 
-def delete_where(spark: SparkSession, archive: str, target: str | None = None) -> DataFrame:
-    """Store the sales, then purge empty sales, foreign returns and the customer column."""
-    sales = Shop.from_archive(spark, archive).fact_sales
-    table = Warehouse(spark, target).table("fact_sales").replace(sales)
+def delete_where(
+    spark: SparkSession, archive: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store a copy of the sales, then purge empty ones, foreign returns and the customer column."""
+    shop = Shop.from_archive(spark, archive, settings)
+    table = _copy(shop, "fact_sales", Warehouse(spark, target))
     return maintenance.purge_sales(table).read()
 
 
+def edit_stored_table(
+    spark: SparkSession,
+    archive: str,
+    target: str | None = None,
+    statements: Sequence[Statement] = SETTLEMENT,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Store a copy of the sales, then apply a list of updates and deletes, all or nothing."""
+    shop = Shop.from_archive(spark, archive, settings)
+    table = _copy(shop, "fact_sales", Warehouse(spark, target))
+    return maintenance.apply_statements(table, statements).read()
+
+
 def incremental_fact_load(
-    spark: SparkSession, archive: str, target: str | None = None, deliveries: int = 3
+    spark: SparkSession,
+    archive: str,
+    target: str | None = None,
+    deliveries: int = 3,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Build the sales table delivery by delivery; a rerun on the same target resumes the work."""
+    """Build the sales table delivery by delivery; a rerun on one target takes in what is new."""
     sources = Archive(spark, archive)
-    loader = IncrementalSales(Warehouse(spark, target), Shop(sources).master)
+    loader = IncrementalSales(Warehouse(spark, target), Shop(sources, settings).master, settings)
     loader.backfill(sources, deliveries)
     return loader.fact_sales()
 
 
 def merge_customer_edits(
-    spark: SparkSession, archive: str, target: str | None = None, deliveries: int = 2
+    spark: SparkSession,
+    archive: str,
+    target: str | None = None,
+    deliveries: int = 2,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Store one row per customer, then merge in the feed of edits, in which the latest wins."""
     sources = Archive(spark, archive)
-    customers = EditedCustomers(Warehouse(spark, target))
-    customers.start_from(Shop(sources).customers)
-    customers.backfill(sources.customer_edits(), deliveries)
+    customers = EditedCustomers(Warehouse(spark, target), settings)
+    customers.backfill(Shop(sources, settings).customers, sources.customer_edits(), deliveries)
     return customers.current()
 
 
-def customer_history(spark: SparkSession, archive: str) -> DataFrame:
+def customer_history(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each customer's successive records, with the times between which each was in force."""
     sources = Archive(spark, archive)
-    return history(Shop(sources).customers, accepted(judge_edits(sources.customer_edits())))
+    usable = accepted(judge_edits(sources.customer_edits(), settings))
+    return history(Shop(sources, settings).customers, usable)
 
 
 def replay_rejected_orders(
-    spark: SparkSession, archive: str, target: str | None = None
+    spark: SparkSession, archive: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Judge the quarantined orders of unknown customers again, once the edits are merged."""
-    shop, warehouse = Shop.from_archive(spark, archive), Warehouse(spark, target)
-    quarantine = warehouse.table(QUARANTINE)
-    if not quarantine.exists():
-        quarantine.replace(quarantine_of(shop, "orders"))
-    edited = merge_customer_edits(spark, archive, warehouse.path)
-    return replay_orders(warehouse, shop.master._replace(customers=edited))
+    shop, warehouse = Shop.from_archive(spark, archive, settings), Warehouse(spark, target)
+    replay.hold_new_rejects(warehouse, quarantine_of(shop, "orders"))
+    edited = merge_customer_edits(spark, archive, warehouse.path, settings=settings)
+    replay.replay_orders(warehouse, shop.master._replace(customers=edited), settings)
+    return replay.outcomes(warehouse).read()
+
+
+def _copy(shop: Shop, name: str, warehouse: Warehouse) -> Table:
+    """Store one of the shop's tables apart from the live one."""
+    return warehouse.table(f"copies/{name}").replace(getattr(shop, name))

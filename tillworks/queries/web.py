@@ -7,84 +7,108 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.operators.sketches import frequent_values
 from tillworks.plans import customers, products, sessions, traffic
 from tillworks.plans.shop import Shop
+from tillworks.settings import DEFAULTS, Settings
 
 
-def shared_sessions(spark: SparkSession, archive: str) -> DataFrame:
+def shared_sessions(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sessions that more than one customer used."""
-    return sessions.shared_sessions(_all_events(spark, archive))
+    return sessions.shared_sessions(_all_events(spark, archive, settings))
 
 
-def customer_event_list(spark: SparkSession, archive: str) -> DataFrame:
+def customer_event_list(
+    spark: SparkSession, archive: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each customer's whole web history as one list, in the order in which it was logged."""
-    return sessions.event_lists(_all_events(spark, archive))
+    return sessions.event_lists(_all_events(spark, archive, settings))
 
 
-def customer_event_pages(spark: SparkSession, archive: str, page_size: int = 1_000) -> DataFrame:
+def customer_event_pages(
+    spark: SparkSession, archive: str, page_size: int = 1_000, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each customer's whole web history in numbered pages, so that no row grows without bound."""
-    return sessions.event_pages(_all_events(spark, archive), page_size)
+    return sessions.event_pages(_all_events(spark, archive, settings), page_size)
 
 
-def session_cart_removal(spark: SparkSession, archive: str) -> DataFrame:
+def session_cart_removal(
+    spark: SparkSession, archive: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each visit's kinds of event, marked abandoned if something left the cart."""
-    return sessions.visit_removals(_all_events(spark, archive))
+    return sessions.visit_removals(_all_events(spark, archive, settings))
 
 
-def session_funnel(spark: SparkSession, archive: str) -> DataFrame:
+def session_funnel(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each visit's cart and purchase flags, marked abandoned for a cart without a purchase."""
-    return sessions.visit_funnel(_all_events(spark, archive))
+    return sessions.visit_funnel(_all_events(spark, archive, settings))
 
 
-def cart_abandon_rate(spark: SparkSession, archive: str) -> DataFrame:
+def cart_abandon_rate(
+    spark: SparkSession, archive: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each customer's cart abandonment, both as removals and as carts without a purchase."""
-    return sessions.abandonment(_all_events(spark, archive))
+    return sessions.abandonment(_all_events(spark, archive, settings))
 
 
-def event_transitions(spark: SparkSession, archive: str) -> DataFrame:
+def event_transitions(
+    spark: SparkSession, archive: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which kind of event follows which within a visit, and where shoppers leave."""
-    return sessions.event_transitions(_all_events(spark, archive))
+    return sessions.event_transitions(_all_events(spark, archive, settings))
 
 
-def product_conversion(spark: SparkSession, archive: str) -> DataFrame:
+def product_conversion(
+    spark: SparkSession, archive: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """In how many visits each product is seen, carted, removed and bought."""
-    shop = Shop.from_archive(spark, archive)
+    shop = Shop.from_archive(spark, archive, settings)
     return products.conversion(shop.customer_events, shop.products)
 
 
-def products_carted_together(spark: SparkSession, archive: str, at_least: int = 2) -> DataFrame:
+def products_carted_together(
+    spark: SparkSession, archive: str, at_least: int = 2, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The pairs of products that share several carts, with their lift over chance."""
-    return products.carted_together(Shop.from_archive(spark, archive).web_events, at_least)
+    shop = Shop.from_archive(spark, archive, settings)
+    return products.carted_together(shop.web_events, at_least)
 
 
-def product_browse_rank(spark: SparkSession, archive: str, damping: float = 0.85) -> DataFrame:
+def product_browse_rank(
+    spark: SparkSession, archive: str, damping: float = 0.85, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How strongly shoppers' browsing paths lead to each product."""
-    shop = Shop.from_archive(spark, archive)
+    shop = Shop.from_archive(spark, archive, settings)
     return products.browse_rank(shop.web_events, shop.products, damping)
 
 
-def purchases_without_orders(spark: SparkSession, archive: str, slack_days: int = 1) -> DataFrame:
+def purchases_without_orders(
+    spark: SparkSession, archive: str, slack_days: int = 1, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The logged purchases that no accepted order accounts for."""
-    shop = Shop.from_archive(spark, archive)
+    shop = Shop.from_archive(spark, archive, settings)
     return traffic.unmatched_purchases(shop.web_events, shop.judged("orders"), slack_days)
 
 
-def linked_accounts(spark: SparkSession, archive: str) -> DataFrame:
+def linked_accounts(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Groups of accounts that shared sessions connect, directly or through other accounts."""
-    shop = Shop.from_archive(spark, archive)
+    shop = Shop.from_archive(spark, archive, settings)
     return customers.linked_accounts(shop.product_events, shop.customers)
 
 
-def approx_audience(spark: SparkSession, archive: str) -> DataFrame:
+def approx_audience(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimated distinct customers and sessions per day, per month and overall."""
-    return traffic.audience(_all_events(spark, archive))
+    return traffic.audience(_all_events(spark, archive, settings))
 
 
 def approx_frequent_keys(
-    spark: SparkSession, archive: str, share: float = 0.005, error: float = 0.001
+    spark: SparkSession,
+    archive: str,
+    share: float = 0.005,
+    error: float = 0.001,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The customers, sessions and products that dominate the log, with estimated counts."""
-    keys = _all_events(spark, archive).select("customer_id", "session", "product_id")
+    keys = _all_events(spark, archive, settings).select("customer_id", "session", "product_id")
     return frequent_values(keys, share, error)
 
 
-def _all_events(spark: SparkSession, archive: str) -> DataFrame:
-    return Shop.from_archive(spark, archive).cleaned("web_events")
+def _all_events(spark: SparkSession, archive: str, settings: Settings) -> DataFrame:
+    return Shop.from_archive(spark, archive, settings).cleaned("web_events")

@@ -22,22 +22,11 @@ _STARTUP_CONF = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
 
-# Streams remember order ids and sessions for good, which no JVM heap can hold.
-_STATE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(name: str = "tillworks", conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session that suits the jobs. `conf`, and the cluster's own state store, prevail."""
+    """Start a session that suits the jobs. `conf` prevails."""
     settings = {**_STARTUP_CONF, **(conf or {})}
-    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
-    for setting, value in _STATE_CONF.items():
-        spark.conf.set(setting, spark.conf.get(setting, value))
-    return spark
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
 @contextmanager

@@ -46,7 +46,8 @@ class Settings:
 
     By default, revenue and price tiers are taken from local-currency figures, so reports add up
     different currencies. Set `revenue_base` to "amount_usd" and `tier_base` to "unit_price_usd"
-    to state both in dollars.
+    to state both in dollars. Without `check_event_products`, web events that name no known product,
+    such as searches, are accepted too.
     """
 
     letter_case: Mapping[str, Sequence[str]] = field(default_factory=LETTER_CASE.copy)
@@ -58,6 +59,7 @@ class Settings:
     high_tier_from: float = 100
     revenue_base: str = "amount"
     tier_base: str = "unit_price"
+    check_event_products: bool = True
 
     def __post_init__(self) -> None:
         if unknown := set(self.letter_case) - set(LETTER_CASE):
@@ -71,8 +73,12 @@ class Settings:
 
     @classmethod
     def from_file(cls, path: str) -> Settings:
-        """Read a JSON object that overrides any of the fields."""
-        return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
+        """Read a JSON object of fields. What it omits, also inside a mapping, keeps its default."""
+        given = json.loads(Path(path).read_text(encoding="utf-8"))
+        for name, default in vars(cls()).items():
+            if isinstance(default, dict):
+                given[name] = default | given.get(name, {})
+        return cls(**given)
 
 
 DEFAULTS = Settings()

@@ -1,29 +1,59 @@
-"""Cutting an archived feed into deliveries, so that a long backfill can stop and resume."""
+"""Cutting archived feeds into deliveries, so that a backfill can stop, resume and go on later."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.session import side_by_side
 from tillworks.storage.tables import Table
 
 
-def cut_into_deliveries(
-    rows: DataFrame, position: str, count: int, record: Table
-) -> list[DataFrame]:
-    """Consecutive ranges of `position` of similar size, lowest first, that cover all rows.
+class Feed(NamedTuple):
+    """Rows, and the column whose values rise as they arrive."""
 
-    The cuts are estimates that may vary from run to run, so they are kept in `record`: a resumed
-    backfill must see the same deliveries as the run that stopped.
-    """
-    fractions = [step / count for step in range(1, count + 1)]
-    estimated = F.coalesce(F.percentile_approx(position, fractions), F.lit([0] * count))
-    ends = record.replace(rows.agg(estimated.alias("ends")), version=0).read().first()["ends"]
+    rows: DataFrame
+    position: str
+
+    def after(self, end: int | None) -> DataFrame:
+        return self.rows if end is None else self.rows.where(F.col(self.position) > end)
+
+    def between(self, earlier_end: int | None, end: int | None) -> DataFrame:
+        """An end of None lies before all rows."""
+        return self.after(earlier_end).where(F.col(self.position) <= F.lit(end))
 
-    def between(after: int | None, until: int | None) -> DataFrame:
-        later = rows if after is None else rows.where(F.col(position) > after)
-        return later if until is None else later.where(F.col(position) <= until)
+    def next_ends(self, end: int | None, count: int) -> list[int | None]:
+        """The ends of `count` ranges of similar size, which cover the rows after `end`."""
+        fractions = [step / count for step in range(1, count + 1)]
+        figures = F.percentile_approx(self.position, fractions), F.max(self.position)
+        estimates, last = self.after(end).agg(*figures).first()
+        if last is None:
+            return [end] * count
+        return [*(min(estimate, last) for estimate in estimates[:-1]), last]
 
-    return [between(*bounds) for bounds in pairwise([None, *ends[:-1], None])]
+
+def cut_into_deliveries(
+    feeds: Mapping[str, Feed], count: int, record: Table
+) -> list[dict[str, DataFrame]]:
+    """Deliveries of consecutive ranges of each feed, lowest first, that cover all their rows.
+
+    Where each delivery ends is kept in `record`, so every run sees the deliveries of earlier ones
+    unchanged. The first run makes `count` of them, and a later run one more if rows have come.
+    """
+    ends = record.read().first()["ends"] if record.exists() else []
+    reached, wanted = (ends[-1], 1) if ends else (dict.fromkeys(feeds), count)
+    cuts = side_by_side(record.spark, lambda f: feeds[f].next_ends(reached[f], wanted), feeds)
+    further = [dict(zip(cuts, delivery)) for delivery in zip(*cuts.values())]
+    if not ends or further != [reached]:
+        ends += further
+        listed = F.from_json(F.lit(json.dumps(ends)), "array<map<string, long>>")
+        record.replace(record.spark.range(1, numPartitions=1).select(listed.alias("ends")))
+    return [
+        {name: feed.between(earlier[name], end[name]) for name, feed in feeds.items()}
+        for earlier, end in pairwise([dict.fromkeys(feeds), *ends])
+    ]

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 import os
-from collections.abc import Iterable, Mapping
-from string import digits
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.session import side_by_side
 from tillworks.storage.scratch import runs_in_one_process
@@ -18,17 +20,26 @@ SETTINGS_PREFIX = "spark.tillworks.jdbc."
 
 _EMBEDDED_URL = "jdbc:derby:memory:tillworks;create=true"
 _LOAD_ATTEMPTS = 3
+_LONGEST_CUT = 100
 
 
 class Database:
-    """Replaces and reads whole tables; reports can use it in place of a `Warehouse`."""
+    """Replaces and reads whole tables."""
 
     def __init__(
-        self, spark: SparkSession, url: str, properties: Mapping[str, str], connections: int = 8
+        self,
+        spark: SparkSession,
+        url: str,
+        properties: Mapping[str, str],
+        connections: int = 8,
+        slices: int = 8,
     ):
         self.spark = spark
         self.url = url
         self.connections = connections
+        self.slices = slices
+        # Derby keeps Spark's strings as large objects, which it cannot compare.
+        self._text_is_opaque = url.startswith("jdbc:derby")
         self._properties = dict(properties)
         self._dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
 
@@ -36,9 +47,9 @@ class Database:
     def from_settings(cls, spark: SparkSession) -> Database:
         """Connect as the session's `spark.tillworks.jdbc.*` settings say.
 
-        `url` names the database and `connections` bounds the writers per table. The rest, such as
-        `user` and `password`, are connection properties. Without a `url`, a local session gets an
-        embedded in-memory database that only its own process sees.
+        `url` names the database, `connections` bounds the writers per table and `slices` the
+        readers. The rest, such as `user` and `password`, are connection properties. Without a
+        `url`, a local session gets an embedded in-memory database that only its own process sees.
         """
         properties = {
             name.removeprefix(SETTINGS_PREFIX): value
@@ -46,31 +57,58 @@ class Database:
             if name.startswith(SETTINGS_PREFIX)
         }
         url = properties.pop("url", None) or _embedded_url(spark)
-        connections = int(properties.pop("connections", 8))
-        return cls(spark, url, properties, connections)
+        counts = {n: int(properties.pop(n)) for n in ("connections", "slices") if n in properties}
+        return cls(spark, url, properties, **counts)
 
     def store_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace the tables with stored rows, and return them as the database holds them.
 
         All are loaded under staging names and then renamed, so readers never see a partial load.
+        The old tables are set aside and dropped last. Where each such statement commits at once, as
+        in MySQL, a stop can leave some tables old and some new, and one under `<name>_previous`
+        only. `read` finds it there, and the next load puts everything right.
         """
         side_by_side(self.spark, lambda name: self._stage(name, tables[name]), tables)
         self._swap_in(tables)
-        return {name: self.read(name) for name in tables}
+        return side_by_side(self.spark, lambda name: self.read(name, tables[name]), tables)
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table whose first column is a text id, in one slice per last character.
+    def read(self, name: str, copy: DataFrame) -> DataFrame:
+        """Read a table in up to `slices` ranges of its first column, which holds a text id.
 
-        The tables have no numeric key to cut ranges from, but their ids end in evenly spread
-        digits. One more slice takes every other row.
+        The ranges are cut from a Parquet `copy` of the table. They cover every id, so a copy that
+        is out of date makes them less even but loses no row.
         """
-        # Derby keeps Spark's strings as large objects, which it cannot compare.
-        reader = self.spark.read.option("pushDownPredicate", not self.url.startswith("jdbc:derby"))
-        first_column = reader.jdbc(self.url, name, properties=self._properties).columns[0]
-        key = self._dialect.quoteIdentifier(first_column)
-        slices = [f"{key} LIKE '%{digit}'" for digit in digits]
-        slices.append(f"{key} IS NULL OR NOT ({' OR '.join(slices)})")
-        return reader.jdbc(self.url, name, predicates=slices, properties=self._properties)
+        with self._connect() as connection:
+            if not _has_table(connection, name) and _has_table(connection, f"{name}_previous"):
+                name = f"{name}_previous"
+        ranges = self.key_ranges(name, copy)
+        reader = self.spark.read.option("pushDownPredicate", not self._text_is_opaque)
+        return reader.jdbc(self.url, name, predicates=ranges, properties=self._properties)
+
+    def key_ranges(self, name: str, copy: DataFrame) -> list[str]:
+        """SQL conditions of which every row of the table meets exactly one."""
+        first = copy.columns[0]
+        key = self._dialect.quoteIdentifier(first)
+        if self._text_is_opaque:
+            key = f"CAST({key} AS VARCHAR({_LONGEST_CUT}))"
+        plain = copy.select(first).where(F.col(first).rlike(rf"\A[\w-]{{1,{_LONGEST_CUT}}}\z"))
+        blocks = plain.repartitionByRange(self.slices, first).groupBy(F.spark_partition_id())
+        starts = sorted(start for _, start in blocks.agg(F.min(first)).collect())[1:]
+        cuts = self._in_database_order(name, key, starts) if starts else []
+        if not cuts:
+            return ["1 = 1"]
+        inner = [f"{key} >= '{low}' AND {key} < '{high}'" for low, high in pairwise(cuts)]
+        return [f"{key} IS NULL OR {key} < '{cuts[0]}'", *inner, f"{key} >= '{cuts[-1]}'"]
+
+    def _in_database_order(self, name: str, key: str, ids: Sequence[str]) -> list[str]:
+        """Those of the ids that the table holds, sorted by the database's own collation."""
+        listed = ", ".join(f"'{value}'" for value in ids)
+        with self._connect() as connection:
+            found = connection.createStatement().executeQuery(
+                f"SELECT DISTINCT {key} FROM {name} WHERE {key} IN ({listed}) ORDER BY 1"
+            )
+            held = [found.getString(1) for _ in iter(found.next, False)]
+        return [value for value in held if value in ids]
 
     def _stage(self, name: str, rows: DataFrame) -> None:
         """Fill the staging table. A task that is lost after its commit runs twice, so count."""
@@ -85,35 +123,54 @@ class Database:
                 return
         raise RuntimeError(f"{name}: the database holds {loaded} rows instead of {expected}")
 
-    def _swap_in(self, names: Iterable[str]) -> None:
+    @contextmanager
+    def _connect(self) -> Iterator:
+        """A connection whose work is undone unless it is committed."""
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
         properties.update(self._properties)
         connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
-            statement = connection.createStatement()
-            folded = str.upper if connection.getMetaData().storesUpperCaseIdentifiers() else str
-            for name in names:
-                staging, final = folded(f"{name}_staging"), folded(name)
-                if _has_table(connection, final):
-                    statement.executeUpdate(self._dialect.dropTable(final))
-                statement.executeUpdate(self._rename_statement(staging, final))
-            connection.commit()
+            yield connection
         finally:
             connection.rollback()
             connection.close()
 
-    def _rename_statement(self, old: str, new: str) -> str:
+    def _swap_in(self, names: Collection[str]) -> None:
+        with self._connect() as connection:
+            for name in names:
+                if _has_table(connection, name):
+                    self._drop(connection, f"{name}_previous")
+                    self._rename(connection, name, f"{name}_previous")
+                self._rename(connection, f"{name}_staging", name)
+            for name in names:
+                self._drop(connection, f"{name}_previous")
+            connection.commit()
+
+    def _drop(self, connection, name: str) -> None:
+        if _has_table(connection, name):
+            _execute(connection, self._dialect.dropTable(_as_stored(connection, name)))
+
+    def _rename(self, connection, old: str, new: str) -> None:
         jvm = self.spark._jvm
         identifier = getattr(jvm, "org.apache.spark.sql.connector.catalog.Identifier")
         no_schema = self.spark.sparkContext._gateway.new_array(jvm.String, 0)
-        return self._dialect.renameTable(*[identifier.of(no_schema, name) for name in (old, new)])
+        names = [identifier.of(no_schema, _as_stored(connection, name)) for name in (old, new)]
+        _execute(connection, self._dialect.renameTable(*names))
+
+
+def _execute(connection, statement: str) -> None:
+    connection.createStatement().executeUpdate(statement)
+
+
+def _as_stored(connection, name: str) -> str:
+    return name.upper() if connection.getMetaData().storesUpperCaseIdentifiers() else name
 
 
 def _has_table(connection, name: str) -> bool:
     catalogue = connection.getMetaData()
-    pattern = name.replace("_", f"{catalogue.getSearchStringEscape()}_")
+    pattern = _as_stored(connection, name).replace("_", f"{catalogue.getSearchStringEscape()}_")
     found = catalogue.getTables(connection.getCatalog(), connection.getSchema(), pattern, None)
     try:
         return found.next()

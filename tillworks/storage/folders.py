@@ -42,6 +42,21 @@ def data_files(spark: SparkSession, path: str) -> list[FileInfo]:
     return sorted(file for file in found if file.path.rpartition("/")[2][0] not in "._")
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at or below `path`."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a path that is not yet taken."""
+    system, location = locate(spark, path)
+    _, target = locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def read_start(spark: SparkSession, path: str, size: int = 1 << 20) -> str:
     """Up to `size` bytes from the start of a file, decompressed if its name says so."""
     system, location = locate(spark, path)

@@ -1,8 +1,9 @@
 """Stored tables that a stopped job cannot leave half written.
 
 Every write goes to a new folder, `version=N/attempt=<id>`, and counts once that holds a marker
-file. A table's rows are its newest *full* version plus the *partial* versions after it. Nothing is
-ever overwritten or removed, so a table may be replaced by a query that reads it.
+file. A table's rows are its newest *full* version plus the *partial* versions after it; a partial
+version may also stand in for those just before it. Nothing is ever overwritten or removed, so a
+table may be replaced by a query that reads it.
 
 Writers that pass their own version numbers, such as a stream's batch ids, may repeat a write: a
 version that is already there stays as it is. A table has one writer at a time.
@@ -17,22 +18,23 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.operators.dedup import last_per_key
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, near
 from tillworks.operators.rows import delete_where
 from tillworks.operators.rules import REASON
 from tillworks.session import side_by_side
 from tillworks.storage import folders
+from tillworks.storage.publishing import CsvExport, Publication
 from tillworks.storage.scratch import scratch_folder
 
 _log = logging.getLogger(__name__)
 
-_FULL, _PARTIAL = "_FULL", "_PARTIAL"
-_MARKERS = f"attempt=*/{{{_FULL},{_PARTIAL}}}"
+_FULL, _PURGE, _PARTIAL, _MERGED_FROM = "_FULL", "_FULL_PURGE", "_PARTIAL", "_PARTIAL_FROM_"
+_MARKERS = f"attempt=*/{{{_FULL},{_PURGE},{_PARTIAL},{_MERGED_FROM}*[0-9]}}"
 
 
 class Version(NamedTuple):
@@ -40,6 +42,13 @@ class Version(NamedTuple):
     folder: str
     marker: str
 
+    @property
+    def covers_from(self) -> int:
+        """The lowest version whose rows this one makes needless, or else its own number."""
+        if self.marker.startswith(_MERGED_FROM):
+            return int(self.marker.removeprefix(_MERGED_FROM))
+        return self.number if self.marker == _PARTIAL else 0
+
 
 def _number(folder: str) -> int:
     return int(re.findall(r"/version=(\d+)", folder)[-1])
@@ -56,6 +65,10 @@ class Table:
         """Make `rows` the whole table."""
         return self._commit(rows, version, _FULL)
 
+    def purge(self, rows: DataFrame) -> Self:
+        """Make `rows` the whole table, and give up every earlier version for expiry at once."""
+        return self._commit(rows, None, _PURGE)
+
     def append(self, rows: DataFrame, version: int | None = None) -> Self:
         """Add rows that have the table's columns."""
         return self._commit(rows, version, _PARTIAL)
@@ -85,10 +98,14 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """What a retention job may expire: replaced versions, and attempts that were abandoned.
 
-        The state before the latest write is not among them, since readers may still be using it.
+        Readers may still be using the state before the latest write, so that is not among them,
+        unless the write was a purge.
         """
         latest = self.latest_version()
-        needed = {version.folder for version in self._live(latest) + self._versions(latest)}
+        in_use = self._versions(latest)
+        if all(version.marker != _PURGE for version in in_use):
+            in_use += self._live(latest)
+        needed = {version.folder for version in in_use}
         attempts = folders.glob(self.spark, f"{self.path}/version=*/attempt=*")
         return [folder for folder in attempts if folder not in needed and _number(folder) <= latest]
 
@@ -98,7 +115,8 @@ class Table:
         elif self.has_version(version):
             _log.info("Version %d of %s is already stored", version, self.path)
             return self
-        folder = f"{self.path}/version={version}/attempt={uuid.uuid4().hex[:12]}"
+        # Without the letter, a reader that guesses types could take an id for a vast number.
+        folder = f"{self.path}/version={version}/attempt=w{uuid.uuid4().hex[:12]}"
         self._write_files(rows, folder)
         folders.publish_text(self.spark, f"{folder}/{marker}", rows.schema.json())
         _log.info("Stored version %d of %s", version, self.path)
@@ -107,28 +125,22 @@ class Table:
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("parquet")
-
     def _versions(self, number: int) -> list[Version]:
         """The version of this number, if one was committed."""
         markers = folders.glob(self.spark, f"{self.path}/version={number}/{_MARKERS}")
         return [Version(number, *marker.rsplit("/", 1)) for marker in markers[:1]]
 
     def _newest_first(self, before: int | None = None) -> Iterator[Version]:
-        """Versions are looked into one by one, since a stream leaves thousands of them behind."""
+        """The live versions. The others are not looked into, as a stream leaves thousands."""
         numbers = map(_number, folders.glob(self.spark, f"{self.path}/version=*"))
         for number in sorted(numbers, reverse=True):
             if before is None or number < before:
-                yield from self._versions(number)
+                for version in self._versions(number):
+                    before = version.covers_from
+                    yield version
 
     def _live(self, before: int | None = None) -> list[Version]:
-        live = []
-        for version in self._newest_first(before):
-            live.append(version)
-            if version.marker == _FULL:
-                break
-        return live[::-1]
+        return list(self._newest_first(before))[::-1]
 
     def _rows(self, versions: Sequence[Version], **from_path: str) -> DataFrame:
         """The versions' rows, plus any columns that their folder names hold, given with a type."""
@@ -136,19 +148,21 @@ class Table:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         described = folders.read_start(self.spark, f"{versions[-1].folder}/{versions[-1].marker}")
         schema = StructType.fromJson(json.loads(described))
-        for name, kind in from_path.items():
+        for name, kind in {**from_path, "attempt": "string"}.items():
             schema.add(name, kind)
-        paths = [version.folder for version in versions]
-        rows = self._reader().load(paths, schema=schema, basePath=self.path)
-        return rows.drop(*set(rows.columns) - set(schema.names))
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*(version.folder for version in versions))
+        return rows.drop("attempt", *set(rows.columns) - set(schema.names))
 
 
 class KeyedTable(Table):
     """A table with one row per key, in which a later row replaces an earlier one.
 
-    An upsert writes only the changed rows and readers merge them in. Every `compact_after`
-    upserts the merged table is written out, which bounds the readers' extra work. If a `tombstone`
-    column is named, a row in which it is true deletes its key.
+    An upsert writes only the changed rows and readers merge them in. Once `compact_after` versions
+    are live, the newest are merged into one. An older version joins them only when they have grown
+    to its size, so small batches never rewrite a long history. Files are sorted by key, and a
+    look-up reads only the parts that can hold its keys. If a `tombstone` column is named, a row in
+    which it is true deletes its key.
     """
 
     def __init__(
@@ -166,28 +180,44 @@ class KeyedTable(Table):
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> Self:
         """Insert or replace rows; `changes` holds each key at most once."""
-        if len(self._live(version)) < self.compact_after:
+        live = self._live(version)
+        if len(live) < self.compact_after:
             return self.append(changes, version)
-        return self.replace(self._overlay(self.read(version), changes), version)
+        recent = self._worth_merging(live)
+        if recent == live:
+            whole = self._overlay(self.read(version), changes)
+            return self.replace(self._undeleted(whole), version)
+        merged = self._overlay(self._newest(self._rows(recent, version="long")), changes)
+        return self._commit(merged, version, f"{_MERGED_FROM}{recent[0].covers_from}")
 
     def read(self, before: int | None = None) -> DataFrame:
         live = self._live(before)
         base = self._rows(live[:1])
         if len(live) == 1:
             return self._undeleted(base)
-        return self._overlay(base, self._newest(self._rows(live[1:], version="long")))
+        changes = self._newest(self._rows(live[1:], version="long"))
+        return self._undeleted(self._overlay(base, changes))
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The current rows that match `keys`, whose columns are all or part of the table's key."""
-        every_version = self._rows(self._live(before), version="long")
-        return self._undeleted(self._newest(lookup(every_version, keys, keys.columns, "left_semi")))
+        """The current rows that match `keys`, which hold the table's key or its beginning."""
+        nearby = self._rows(self._live(before), version="long").where(near(keys, self.key[0]))
+        return self._undeleted(self._newest(lookup(nearby, keys, keys.columns, "left_semi")))
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        rows.sortWithinPartitions(*self.key).write.parquet(folder)
+
+    def _worth_merging(self, live: list[Version]) -> list[Version]:
+        """The versions from the oldest one that its successors outweigh; at least the last two."""
+        sizes = [folders.size(self.spark, version.folder) for version in live]
+        outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return live[next(outweighed, -2) :]
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.key, ["version"]).drop("version")
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = lookup(base, changes.select(*self.key), self.key, "left_anti")
-        return self._undeleted(untouched.unionByName(changes))
+        return untouched.unionByName(changes)
 
     def _undeleted(self, rows: DataFrame) -> DataFrame:
         return delete_where(rows, F.col(self.tombstone)) if self.tombstone else rows
@@ -211,19 +241,6 @@ class VerdictTable(Table):
         rows.withColumn("verdict", verdict).write.parquet(folder, partitionBy="verdict")
 
 
-class CsvExport(Table):
-    """A table as comma-separated files with headers. Null is nothing, and empty text two quotes."""
-
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        rows.write.csv(folder, header=True, escape='"', lineSep="\n", **untrimmed)
-
-    def _reader(self) -> DataFrameReader:
-        reader = self.spark.read.format("csv").options(header=True, escape='"', lineSep="\n")
-        # Spark tells null from empty text only if its null marker is not empty.
-        return reader.options(multiLine=True, mode="FAILFAST", nullValue="\uffff")
-
-
 class Warehouse:
     """A folder of named tables; without a path, a scratch folder that ends with the application."""
 
@@ -243,7 +260,10 @@ class Warehouse:
         return VerdictTable(self.spark, f"{self.path}/{name}")
 
     def export(self, name: str) -> CsvExport:
-        return CsvExport(self.spark, f"{self.path}/export/{name}")
+        return CsvExport(self.spark, self.path, f"export/{name}")
+
+    def publication(self, name: str) -> Publication:
+        return Publication(self.spark, self.path, f"published/{name}")
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -263,9 +283,10 @@ class Warehouse:
         return sorted(name for name in found if self.table(name).exists())
 
     def superseded_folders(self) -> list[str]:
-        """What a retention job may expire, across all tables, those of streams included."""
+        """What a retention job may expire, across all tables, streams and publications."""
         names = [name for depth in (1, 2, 3) for name in self.names(depth)]
-        return [folder for name in names for folder in self.table(name).superseded_folders()]
+        versions = [folder for name in names for folder in self.table(name).superseded_folders()]
+        return versions + Publication.superseded_folders(self.spark, self.path)
 
     def register_views(self) -> None:
         """Make the top-level tables available to `spark.sql` under their names."""

@@ -8,13 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import drop_seen, keep_matches, lookup
+from tillworks.operators.joins import keep_matches, keep_matches_salted, lookup
 from tillworks.operators.rows import union_all
 from tillworks.plans import star
 from tillworks.plans.features import with_order_figures
 from tillworks.plans.sessions import VISIT
 from tillworks.plans.shop import Shop
-from tillworks.storage.tables import KeyedTable, Table
+from tillworks.storage.tables import KeyedTable
 from tillworks.streaming.job import ValidatingJob
 from tillworks.streaming.orders import order_states
 
@@ -33,22 +33,20 @@ class CustomerFeatures(ValidatingJob):
     def totals(self) -> KeyedTable:
         return self.store.keyed_table("customer_totals", ["customer_id"])
 
-    @property
-    def visits(self) -> Table:
-        return self.store.table("visits")
-
     def feeds(self, live: Shop) -> dict[str, DataFrame]:
-        orders = live.cleaned("orders")
+        orders, events = live.cleaned("orders"), live.complete_events
+        if self.settings.check_event_products:
+            events = keep_matches_salted(events, self.master.products, "product_id", spread="seq")
         return {
             "states": order_states(orders, live.returns),
             "orders": orders.select("seq"),
             "returns": live.returns.select("seq"),
-            "events": live.complete_events.select(*VISIT, "product_id"),
+            "visits": _event_counts(events),
+            "events": events.select(*VISIT),
         }
 
     def apply(self, batch_id: int, batch: Mapping[str, DataFrame]) -> None:
-        visits = self._new_visits(batch_id, batch["events"])
-        increments = union_all([self._new_sales(batch), visits])
+        increments = union_all([self._new_sales(batch), self._new_visits(batch)])
         combine = [F.sum(name).alias(name) for name in _SUMS]
         combine.append(F.max("max_order_date").alias("max_order_date"))
         self.accumulate(self.totals, batch_id, increments, combine)
@@ -74,11 +72,16 @@ class CustomerFeatures(ValidatingJob):
             "order_date AS max_order_date",
         )
 
-    def _new_visits(self, batch_id: int, events: DataFrame) -> DataFrame:
-        """A visit without a session adds 0, which tells its customer from one without events."""
-        visits = keep_matches(events, self.master.products, "product_id").select(*VISIT).distinct()
-        visits = keep_matches(visits, self.master.customers, "customer_id")
-        if self.visits.exists(before=batch_id):
-            visits = drop_seen(visits, self.visits.read(before=batch_id), VISIT)
-        unseen = self.visits.append(visits, batch_id).written_in(batch_id)
+    def _new_visits(self, batch: Mapping[str, DataFrame]) -> DataFrame:
+        """A visit is new if this batch holds all the events that the state store has counted.
+
+        A visit without a session adds 0, which tells its customer from one without events.
+        """
+        in_batch = _event_counts(batch["events"])
+        unseen = lookup(batch["visits"], in_batch, in_batch.columns, "left_semi")
+        unseen = keep_matches(unseen, self.master.customers, "customer_id")
         return unseen.selectExpr("customer_id", "if(session IS NULL, 0, 1) AS sessions_count")
+
+
+def _event_counts(events: DataFrame) -> DataFrame:
+    return events.groupBy(*VISIT).agg(F.count("*").alias("events"))

@@ -20,6 +20,14 @@ from tillworks.sources.schemas import archived_schema
 from tillworks.storage.scratch import briefly_materialised
 from tillworks.storage.tables import KeyedTable, Warehouse
 
+# Streams remember order ids and sessions for good, which no JVM heap can hold.
+_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_landing(spark: SparkSession, folder: str, source: str, files_per_batch: int) -> DataFrame:
     """The extracted rows of the Parquet files that land in `<folder>/<source>`, oldest first."""
@@ -67,7 +75,12 @@ class StreamJob(ABC):
         """The job's main table as it stands."""
 
     def start(self, streams: Mapping[str, DataFrame], every: str | None = None) -> StreamingQuery:
-        """Follow the extracted streams at an interval, or else until all present data is done."""
+        """Follow the extracted streams at an interval, or else until all present data is done.
+
+        State is kept in RocksDB, unless the session names another store.
+        """
+        for setting, value in _STATE_CONF.items():
+            self.spark.conf.set(setting, self.spark.conf.get(setting, value))
         bundle = _bundle(self.feeds(Shop(streams, self.settings)))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = bundle.writeStream.outputMode("update").foreachBatch(self._on_batch)
