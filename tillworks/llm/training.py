@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.batches import text_of
-from tillworks.operators.ordering import top_per_group
-from tillworks.storage.scratch import materialise, workspace
+from tillworks.storage.scratch import Store, materialise, workspace
 
 
 @dataclass(frozen=True)
 class SampleBound:
-    """A classifier is fitted on at most this many `rows` and `text_bytes` for each label."""
+    """A classifier is fitted on at most this many `rows` and `text_bytes` for each label.
+
+    More than `labels` different labels are an error.
+    """
 
     rows: int = 2_000
     text_bytes: int = 6 << 20
+    labels: int = 250
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
@@ -36,17 +39,27 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> D
         distinct = labelled.groupBy("label", "draw").agg(
             F.min("doc_id").alias("doc_id"), F.max("size").alias("size"), F.count("*").alias("n")
         )
-        distinct = store(distinct)
-        fitting = distinct.where(F.col("size") <= bound.text_bytes)
-        drawn = top_per_group(fitting, ["label"], ["draw"], bound.rows, "place")
-        so_far = F.sum("size").over(Window.partitionBy("label").orderBy("place"))
-        drawn = drawn.withColumn("so_far", so_far).where(F.col("so_far") <= bound.text_bytes)
-        drawn = drawn.join(distinct.groupBy("label").agg(F.sum("n").alias("population")), "label")
+        drawn = _lowest_draws(store(distinct), bound, store)
         drawn = materialise(drawn.select("doc_id", "draw", "label", "population"), "sample")
-    # `drawn` has at most `bound.rows` short rows a label, so the corpus is never shuffled.
+    # `drawn` has at most `bound.rows * bound.labels` short rows, so the corpus is never shuffled.
     return texts.join(F.broadcast(drawn), ["doc_id", "draw"]).dropDuplicates(["label", "draw"])
 
 
+def _lowest_draws(distinct: DataFrame, bound: SampleBound, store: Store) -> DataFrame:
+    fits = F.col("size") <= bound.text_bytes
+    totals = F.sum("n").alias("population"), F.count_if(fits).alias("eligible")
+    labels = store(distinct.groupBy("label").agg(*totals))
+    if labels.count() > bound.labels:
+        raise ValueError(f"there are more than {bound.labels} different labels")
+    # Draws are uniform, so this leaves about twice the rows wanted, and no task sorts all.
+    low = F.col("draw") / 2.0**64 + 0.5 <= F.try_divide(F.lit(2 * bound.rows + 100), "eligible")
+    shortlist = distinct.join(F.broadcast(labels), "label").where(fits & low)
+    in_order = Window.partitionBy("label").orderBy("draw")
+    so_far = {"rows": F.count("*").over(in_order), "bytes": F.sum("size").over(in_order)}
+    within = (F.col("rows") <= bound.rows) & (F.col("bytes") <= bound.text_bytes)
+    return shortlist.withColumns(so_far).where(within)
+
+
 def binary_labels(labels: DataFrame) -> DataFrame:
     """The rows whose `label` is 0 or 1, false or true."""
     return labels.withColumn("label", F.col("label").try_cast("int")).where("label IN (0, 1)")
