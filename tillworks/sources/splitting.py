@@ -11,13 +11,17 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.ordering import list_in_order, store_blocks, sum_through_blocks
+from tillworks.operators.ordering import list_in_order, store_blocks
 
 _FILE = "_block.file_name"
 _OPENS_FILE = "_block.file_block_start = 0"
+_IN_BLOCK = "PARTITION BY _block ORDER BY place"
+_IN_FILE = f"PARTITION BY {_FILE} ORDER BY _block"
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_EARLIER_BLOCKS = f"{_IN_FILE} {_EARLIER}"
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
@@ -129,49 +133,62 @@ def _mark(line: Column, separator: str) -> Column:
 
 
 def _rejoin_quoted(lines: DataFrame, separator: str, line_end: str) -> DataFrame:
-    """Records in order, each numbered from 1 as `record` in the block where it begins."""
-    lines = lines.select("_block", "value", _mark(F.col("text"), separator).alias("mark"))
-    lines = _with_home_block(store_blocks(lines))
-    forwards = Window.partitionBy("_block").orderBy("place")
-    backwards = Window.partitionBy("_block").orderBy(F.desc("place"))
+    """A record begins at every line that does not go on with a properly quoted field."""
+    mark = _mark(F.col("text"), separator).alias("mark")
+    stored = store_blocks(lines.select("_block", "value", mark))
+    left_open = "aggregate(marks, {}, (was, m) -> m.mark.opens AND NOT (was AND m.mark.closes))"
+    effect = f"({left_open.format(False)} AS if_shut, {left_open.format(True)} AS if_open)"
+    blocks = _marks_by_block(stored).selectExpr("_block", f"{effect} effect", "get(marks, 0) first")
+    blocks = blocks.selectExpr(
+        "_block",
+        "first._id AS until",
+        f"collect_list(effect) OVER ({_EARLIER_BLOCKS}) AS effects",
+        f"last(first.mark.closes, true) OVER ({_IN_FILE} DESC) AS gets_closed",
+    )
+    begins_open = "aggregate(effects, false, (open, e) -> if(open, e.if_open, e.if_shut))"
+    lines = _moved_home(stored, blocks, f"gets_closed AND {begins_open}")
 
     # A line that could both open and close a field flips the state; any other mark sets it.
-    flips = F.expr("mark.opens AND mark.closes")
-    lines = lines.withColumn("flips", F.count_if(flips).over(forwards))
-    last_set = F.last(F.when(~flips, F.expr("int(mark.opens) + flips")), True).over(forwards)
-    lines = lines.withColumn("open", (F.coalesce(last_set, F.lit(0)) + F.col("flips")) % 2 == 1)
-    continues = F.lag("open").over(forwards) & F.last("mark.closes", True).over(backwards)
-    lines = lines.withColumn("starts", ~F.coalesce(continues, F.lit(False)))
-    lines = lines.withColumn("record", F.count_if("starts").over(forwards))
+    flip = "mark.opens AND mark.closes"
+    lines = lines.selectExpr("*", f"count_if({flip}) OVER ({_IN_BLOCK}) AS flips")
+    last_set = f"last(if({flip}, NULL, int(mark.opens) + flips), true) OVER ({_IN_BLOCK})"
+    lines = lines.selectExpr("*", f"(coalesce({last_set}, 0) + flips) % 2 = 1 AS open")
+    goes_on = f"lag(open) OVER ({_IN_BLOCK}) AND last(mark.closes, true) OVER ({_IN_BLOCK} DESC)"
+    return _joined(lines, goes_on, line_end)
 
-    text = _without_return(F.array_join(list_in_order("value", "place"), line_end))
-    records = lines.groupBy("_block", "record").agg(text.alias("text"))
-    return records.sortWithinPartitions("_block", "record")
 
-
-def _with_home_block(stored: DataFrame) -> DataFrame:
-    """Move the lines that finish an earlier block's record to that block, keeping their `place`."""
-
-    def left_open(at_start: bool) -> Column:
-        return F.aggregate("marks", F.lit(at_start), lambda was, m: m.opens & ~(was & m.closes))
-
-    marks = F.sort_array(F.collect_list(F.struct("_id", "mark.opens", "mark.closes")))
-    blocks = stored.where(F.isnotnull("mark")).groupBy("_block").agg(marks.alias("marks"))
-    effect = F.struct(left_open(False).alias("if_shut"), left_open(True).alias("if_open"))
-    blocks = blocks.select("_block", effect.alias("effect"), F.col("marks")[0].alias("first"))
-    blocks = stored.select("_block").distinct().join(blocks, "_block", "left")
-
-    in_file = Window.partitionBy(_FILE)
-    earlier = in_file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(
-        "_block",
-        F.col("first._id").alias("until"),
-        F.collect_list("effect").over(earlier).alias("effects"),
-        F.max(F.when(F.isnotnull("first"), F.col("_block"))).over(earlier).alias("home"),
-        F.last("first.closes", True).over(in_file.orderBy(F.desc("_block"))).alias("gets_closed"),
-    )
-    begins_open = "aggregate(effects, false, (open, e) -> if(open, e.if_open, e.if_shut))"
-    moves = blocks.where(f"gets_closed AND {begins_open}").select("_block", "until", "home")
+def _rejoin_objects(lines: DataFrame) -> DataFrame:
+    """A chunk begins at every line that no open brace precedes."""
+    stored = store_blocks(lines.selectExpr("_block", "value", "nullif(rise, 0) AS mark"))
+    # Entry n of `exits` is the line by which a block has closed n + 1 braces of earlier blocks.
+    exits = """aggregate(
+        marks,
+        (0 AS depth, CAST(array() AS array<long>) AS ids),
+        (so, m) -> (
+            so.depth + m.mark AS depth,
+            so.ids || array_repeat(m._id, -so.depth - m.mark - size(so.ids)) AS ids
+        )
+    )"""
+    blocks = _marks_by_block(stored).selectExpr("_block", f"{exits} AS exits")
+    blocks = blocks.selectExpr("*", f"int(sum(exits.depth) OVER ({_EARLIER_BLOCKS})) AS depth")
+    blocks = blocks.selectExpr("*", "if(depth > 0, get(exits.ids, depth - 1), -1) AS until")
+    lines = _moved_home(stored, blocks, "depth > 0")
+    return _joined(lines, f"sum(mark) OVER ({_IN_BLOCK} {_EARLIER}) > 0", "\n")
+
+
+def _marks_by_block(stored: DataFrame) -> DataFrame:
+    """For each block, in order, the lines that bear on where records end."""
+    marks = "sort_array(collect_list((_id, mark)) FILTER (WHERE mark IS NOT NULL)) AS marks"
+    return stored.groupBy("_block").agg(F.expr(marks))
+
+
+def _moved_home(stored: DataFrame, blocks: DataFrame, begins_inside: str) -> DataFrame:
+    """Move the lines that finish an earlier block's record to that block, keeping their `place`.
+
+    They are a block's lines up to `until`, or all of them if that is null.
+    """
+    home = f"max(if(until IS NULL, NULL, _block)) OVER ({_EARLIER_BLOCKS}) AS home"
+    moves = blocks.selectExpr("*", home).where(begins_inside).select("_block", "until", "home")
     return stored.join(F.broadcast(moves), "_block", "left").selectExpr(
         "if(_id > until, _block, coalesce(home, _block)) AS _block",
         "(_block.file_block_start, _id) AS place",
@@ -180,14 +197,10 @@ def _with_home_block(stored: DataFrame) -> DataFrame:
     )
 
 
-def _rejoin_objects(lines: DataFrame) -> DataFrame:
-    """A chunk begins at every line that no open brace precedes."""
-    stored = store_blocks(lines.select("_block", "value", "rise"))
-    lines = sum_through_blocks(stored, "rise", "depth")
-    lines = sum_through_blocks(lines.withColumn("starts", F.expr("int(depth = 0)")), "starts", "n")
-    place = "(_block.file_block_start, _id) AS place"
-    placed = lines.selectExpr(_FILE, "n + starts AS chunk", place, "value")
-    text = F.array_join(list_in_order("value", "place"), "\n").alias("text")
-    chunks = placed.repartitionByRange("chunk").groupBy("chunk", "file_name").agg(text)
-    block = "(file_name, bigint(spark_partition_id()) AS file_block_start) AS _block"
-    return chunks.sortWithinPartitions("chunk").selectExpr(block, "text")
+def _joined(lines: DataFrame, goes_on: str, line_end: str) -> DataFrame:
+    """Whole records in order, each numbered from 1 as `record` in the block where it begins."""
+    lines = lines.selectExpr("*", f"({goes_on}) IS NOT TRUE AS starts")
+    lines = lines.selectExpr("*", f"count_if(starts) OVER ({_IN_BLOCK}) AS record")
+    text = _without_return(F.array_join(list_in_order("value", "place"), line_end))
+    records = lines.groupBy("_block", "record").agg(text.alias("text"))
+    return records.sortWithinPartitions("_block", "record")
