@@ -20,6 +20,9 @@ Order = Sequence[Column | str]
 # Up to this many leading rows are found by a top-k scan instead of sorting the table.
 _TOP_K_ROWS = 10_000
 
+# Blocks that are dealt out by a hash fill the partitions evenly only if there are several for each.
+_BLOCKS_PER_PARTITION = 4
+
 # A row id holds the partition's number above a 33-bit count of the rows before it.
 _OPENS_BLOCK = "_id = shiftleft(bigint(_block), 33)"
 
@@ -33,6 +36,20 @@ def sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
     return ranged.withColumn("_block", F.spark_partition_id())
 
 
+def blocks_like(rows: DataFrame, key: str, origin: DataFrame) -> DataFrame:
+    """Like `sorted_blocks` on a unique number, with the borders taken from that column's `origin`.
+
+    Spark finds borders by computing the rows twice, which this spares where they are costly.
+    """
+    count = _BLOCKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fractions = F.expr(f"array({', '.join(f'{step / count}D' for step in range(1, count))})")
+    borders = origin.agg(F.percentile_approx(key, fractions, 10 * count)).first()[0] or [0]
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(count.bit_length())))
+    reached = f"get(array({', '.join(map(str, borders))}), n + step - 1) <= {key}"
+    block = F.expr(f"aggregate(array({steps}), 0, (n, step) -> if({reached}, n + step, n))")
+    return rows.withColumn("_block", block).repartition("_block").sortWithinPartitions(key)
+
+
 def store_blocks(blocks: DataFrame) -> DataFrame:
     """Store rows that have a `_block`, with an `_id` that rises by one from row to row in it."""
     return materialise(blocks.withColumn("_id", F.monotonically_increasing_id()), "blocks")
@@ -52,15 +69,6 @@ def number_blocks(blocks: DataFrame, name: str) -> DataFrame:
     return shifted.withColumn(name, F.expr("_id + _shift")).drop("_block", "_id", "_shift")
 
 
-def sum_through_blocks(stored: DataFrame, amount: str, name: str) -> DataFrame:
-    """Add to stored blocks the sum of `amount` over all earlier rows, earlier blocks included."""
-    totals = stored.groupBy("_block").agg(F.sum(amount).alias("total"))
-    shift = _sum_before("total", Window.orderBy("_block"))
-    shifted = _with_block_figures(stored, totals.select("_block", shift.alias("_shift")))
-    in_block = _sum_before(amount, Window.partitionBy("_block").orderBy("_id"))
-    return shifted.withColumn(name, in_block + F.col("_shift")).drop("_shift")
-
-
 def _with_block_figures(stored: DataFrame, figures: DataFrame) -> DataFrame:
     """Join on one row per block, which is no more than the list of tasks Spark already holds.
 
@@ -100,7 +108,11 @@ def with_positions_both_ways(
 def with_sum_before(rows: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
     """Add the sum of `amount` over all earlier rows, in an order without ties."""
     stored = store_blocks(sorted_blocks(rows, order))
-    return sum_through_blocks(stored, amount, name).drop("_block", "_id")
+    totals = stored.groupBy("_block").agg(F.sum(amount).alias("total"))
+    shift = _sum_before("total", Window.orderBy("_block"))
+    shifted = _with_block_figures(stored, totals.select("_block", shift.alias("_shift")))
+    in_block = _sum_before(amount, Window.partitionBy("_block").orderBy("_id"))
+    return shifted.withColumn(name, in_block + F.col("_shift")).drop("_block", "_id", "_shift")
 
 
 def rows_at(rows: DataFrame, order: Order, positions: Sequence[int], name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.ordering import with_position
+from tillworks.operators.ordering import blocks_like, number_blocks
 from tillworks.operators.rows import union_all
 from tillworks.operators.rules import REASON, rejected
 from tillworks.sources.schemas import COLUMNS
@@ -17,18 +17,22 @@ LEDGER_COLUMNS = ("table_name", "row_number", REASON)
 _IDS = ("order_id", "customer_id", "product_id")
 
 
-def with_row_numbers(rows: DataFrame, source: DataFrame) -> DataFrame:
-    """Give some rows of a source their `row_number`: how many of all its rows came earlier."""
+def quarantine(name: str, judged: DataFrame, source: DataFrame) -> DataFrame:
+    """The rejected rows of one source: its own cleaned columns, then the `LEDGER_COLUMNS`.
+
+    A row's `row_number` is how many of all the source's rows came earlier.
+    """
     # Positions read from files are row numbers already, which saves sorting the source.
     if source.selectExpr("min(seq) = 0 AND max(seq) = count(*) - 1").first()[0]:
-        return rows.withColumn("row_number", F.col("seq"))
-    return rows.join(with_position(source.select("seq"), ["seq"], "row_number"), "seq")
-
-
-def quarantine(name: str, judged: DataFrame, source: DataFrame) -> DataFrame:
-    """The rejected rows of one source: its own cleaned columns, then the `LEDGER_COLUMNS`."""
-    numbered = with_row_numbers(rejected(judged), source).withColumn("table_name", F.lit(name))
-    return numbered.select("seq", *COLUMNS[name], *LEDGER_COLUMNS)
+        numbered = rejected(judged).withColumn("row_number", F.col("seq"))
+    else:
+        # Only the rejects take their fields through the sort.
+        fields = F.when(F.isnotnull(REASON), F.struct(*COLUMNS[name], REASON)).alias("fields")
+        blocks = blocks_like(judged.select("seq", fields), "seq", source)
+        placed = number_blocks(blocks, "row_number")
+        numbered = rejected(placed.select("seq", "fields.*", "row_number"))
+    named = numbered.withColumn("table_name", F.lit(name))
+    return named.select("seq", *COLUMNS[name], *LEDGER_COLUMNS)
 
 
 def as_json(*columns: str) -> Column:
