@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.build import frame
 from tests.compare import assert_same_rows
@@ -25,7 +24,7 @@ def shingles(text: str | None, width: int) -> set[tuple]:
 
 
 def test_components_match_comparing_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(minhash, "_TILE_MEMBERS", 8)
+    monkeypatch.setattr(minhash, "_BLOCK_SHINGLES", 2_000)
     texts = [prose(1, 100)]
     for step in range(12):
         texts.append(reworded(texts[-1], step, 4))
@@ -59,9 +58,9 @@ def test_estimates_are_corrected_for_chance_agreement(spark, bits):
     signatures = frame(spark, "a string, b string", pairs).select(
         *(method.sketch(name).signature.alias(name) for name in "ab")
     )
-    estimates = signatures.select(method.estimate(F.col("a"), F.col("b"))).collect()
+    estimates = method.estimate(*np.array(signatures.collect()).swapaxes(0, 1))
     sets = [(shingles(a, 1), shingles(b, 1)) for a, b in pairs]
-    errors = np.ravel(estimates) - [len(a & b) / len(a | b) for a, b in sets]
+    errors = estimates - [len(a & b) / len(a | b) for a, b in sets]
     assert abs(errors.mean()) < 0.01 and errors.std() < 0.055
 
 

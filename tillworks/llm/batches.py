@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from tillworks.llm.arrays import bounds_of
 
 # Working arrays are tens of times the size of their text, so this bounds a task's memory.
 _SLICE_BYTES = 2 << 20
+_BATCH_ROWS = 10_000
 
 Kernel = Callable[[pa.Array], pa.Array]
 
@@ -53,6 +55,12 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
             yield batch[rows]
 
 
+def to_batches(rows: Iterable[tuple | dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A stream of rows as batches of bounded length."""
+    for some in batched(rows, _BATCH_ROWS):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(schema)))
+
+
 def kernel_column(start: Callable[[], Kernel], values: Column, result_type: str) -> Column:
     """Compute a column with the kernel that `start` makes once for each task."""
 

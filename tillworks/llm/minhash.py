@@ -4,18 +4,21 @@ Documents that agree on a whole band of minima share a *bucket*. A pair from a b
 judged on packed signatures that keep only the low bits of each minimum, and the pairs that pass
 are confirmed on their full sets of shingles.
 
-Equal sets are merged beforehand, and a bucket is never expanded into all its pairs. Its members are
-compared with one pivot, which settles a group of near copies in linear time. Only the members that
-this leaves outside the pivot's component meet the rest of the bucket, so no link that could join
-two components goes untested.
+Equal sets are merged beforehand, and pairs never become rows. Each bucket has a pivot, and all
+buckets of one pivot form its *circle*. First the pivot visits its circle, which settles a group of
+near copies in linear time. Then those whom that left outside its component visit the circle, so no
+link that could join two components goes untested. Visits happen in tiles of bounded size, and a
+tile hands on only the links that join components.
 """
 
 from __future__ import annotations
 
 import math
-import operator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain, compress, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillworks.llm.arrays import chain_hash
-from tillworks.llm.batches import kernel_column, list_array, text_of
+from tillworks.llm.arrays import bounds_of, chain_hash, sum_runs
+from tillworks.llm.batches import kernel_column, list_array, text_of, to_batches
 from tillworks.llm.identity import document_key, spare_name, with_component, with_root
 from tillworks.llm.words import hash_words, split_words
 from tillworks.operators.graph import connected_components
@@ -33,8 +36,9 @@ from tillworks.operators.joins import lookup
 from tillworks.storage.scratch import Store, materialise, workspace
 
 _SKETCH = "struct<n_shingles: long, digest: binary, signature: array<long>, buckets: array<long>>"
-_TILE_SHINGLES = 512
-_TILE_MEMBERS = 1024
+_SHINGLES_AT_ONCE = 512
+_BLOCK_SHINGLES = 250_000
+_TILE = ("pivot", "guest_block", "host_block")
 
 # A pair is confirmed unless its estimate lies this many standard errors under the threshold.
 _STANDARD_ERRORS = 5
@@ -68,16 +72,13 @@ class MinHash:
         """A struct of the set's size and digest, its packed `signature`, and its `buckets`."""
         return kernel_column(lambda: partial(_sketches, self), text_of(text), _SKETCH)
 
-    def estimate(self, signature: Column, other: Column) -> Column:
-        """The similarity that two signatures suggest, corrected for bits that agree by chance."""
-        lowest_bits = int(np.uint64(sum(1 << i for i in range(0, 64, self.bits))).view(np.int64))
-        unequal = []
-        for word in range(math.ceil(self.minima * self.bits / 64)):
-            flipped = signature[word].bitwiseXOR(other[word])
-            shifted = (F.shiftrightunsigned(flipped, bit) for bit in range(1, self.bits))
-            folded = reduce(lambda bits, more: bits.bitwiseOR(more), shifted, flipped)
-            unequal.append(F.bit_count(folded.bitwiseAND(lowest_bits)))
-        return 1 - reduce(operator.add, unequal) / (self.minima * (1 - 2.0**-self.bits))
+    def estimate(self, signatures: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The similarities that signatures suggest, corrected for bits that agree by chance."""
+        flipped = (signatures ^ others).view(np.uint64)
+        folded = reduce(np.bitwise_or, (flipped >> bit for bit in range(self.bits)))
+        lowest_bits = (2**64 - 1) // (2**self.bits - 1)
+        unequal = np.bitwise_count(folded & lowest_bits).sum(axis=-1)
+        return 1 - unequal / (self.minima * (1 - 2.0**-self.bits))
 
     def least_estimate(self) -> float:
         """The estimate below which a pair is too unlikely to be near for a look at its texts."""
@@ -127,89 +128,135 @@ def _components(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _link(docs: DataFrame, sets: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
     """The connected components of the distinct sets."""
-    entries = sets.select("node", F.explode("buckets").alias("bucket"))
+    entries = sets.select("node", F.posexplode("buckets").alias("band", "bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
     entries = store(lookup(entries, sizes.where("size > 1"), ["bucket"], "inner"))
 
     # The original of many copies sits in the fullest buckets, which makes it the best pivot.
     company = entries.groupBy("node").agg(F.sum("size").alias("company"))
-    texts = docs.select(document_key().alias("key"), "text").dropDuplicates(["key"])
-    suspects = store(sets.drop("buckets", "digest").join(company, "node").join(texts, "key"))
+    texts = docs.select(document_key().alias("key"), text_of().alias("text"))
+    suspects = sets.drop("buckets", "digest").join(company, "node")
+    suspects = store(suspects.join(texts.dropDuplicates(["key"]), "key"))
     pivots = entries.join(suspects.select("node", "company"), "node").groupBy("bucket")
     pivots = pivots.agg(F.max_by("node", F.struct("company", "node")).alias("pivot"))
-    entries = store(lookup(entries, pivots, ["bucket"], "inner").where("node != pivot"))
-
-    sketches = suspects.select("node", "n_shingles", "signature")
-    spokes = entries.selectExpr("node", "pivot AS other_node").distinct().join(sketches, "node")
-    spokes = lookup(spokes, _as_other(sketches), ["other_node"], "inner")
-    links = store(_confirm(spokes.where(_plausible(minhash)), suspects, minhash))
-    roots = connected_components(links)
-
-    rest = _unsettled_pairs(entries, roots, sketches, minhash, store)
-    further = store(_confirm(rest, suspects, minhash))
+    circles = lookup(entries, pivots, ["bucket"], "inner").groupBy("pivot", "node")
+    circles = circles.agg(F.expr("bit_or(shiftleft(1L, band)) AS bands"))
+    circles = store(circles.join(suspects.select("node", "n_shingles", "signature"), "node"))
+
+    apart = circles.selectExpr("*", "node AS root", "node = pivot AS visits")
+    roots = connected_components(_visit(apart, suspects, minhash))
+    rooted = with_root(with_root(circles.where("node != pivot"), roots), roots, "pivot", "centre")
+    rooted = store(rooted.withColumn("visits", F.expr("root != centre")).drop("centre"))
+    further = store(_visit(rooted, suspects, minhash))
     return roots if further.isEmpty() else connected_components(roots.union(further))
 
 
-def _unsettled_pairs(
-    entries: DataFrame, roots: DataFrame, sketches: DataFrame, minhash: MinHash, store: Store
-) -> DataFrame:
-    """The plausible pairs that share a bucket but, so far, no component.
+def _visit(circles: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
+    """Links between the roots of the members that `visits` marks and of the rest of their circles.
 
-    At least one of the two is outside the pivot's component. A large bucket is dealt into tiles,
-    and such an outsider visits each of them.
+    The tiles are screened on signatures first, so a text moves only if it has a plausible partner.
     """
-    placed = with_root(with_root(entries, roots), roots, "pivot", "pivot_root")
-    placed = placed.selectExpr("bucket", "size", "node", "root", "root != pivot_root AS outside")
-    unsettled = placed.where("outside").select("bucket").distinct()
-    placed = store(lookup(placed, unsettled, ["bucket"], "inner").join(sketches, "node"))
-
-    tiles = F.ceil(F.col("size") / _TILE_MEMBERS)
-    hosts = _as_other(placed.withColumn("tile", F.pmod(F.xxhash64("node"), tiles)))
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    visitors = placed.where("outside").withColumn("tile", every_tile)
-    meet = F.expr(
-        "bucket = other_bucket AND tile = other_tile AND root != other_root"
-        " AND (NOT other_outside OR node < other_node)"
+    tiles = _tiles(circles)
+    screened = _by_tile(tiles).mapInArrow(partial(_screen, minhash), tiles.schema)
+    fetched = lookup(screened, suspects.select("node", "text"), ["node"], "inner")
+    return _by_tile(fetched).mapInArrow(partial(_confirm, minhash), "root long, other long")
+
+
+def _tiles(circles: DataFrame) -> DataFrame:
+    """Cut a circle's guests and its hosts into blocks, and bring each two blocks together."""
+    blocks = circles.groupBy("pivot").agg(
+        F.expr(f"ceil(sum(n_shingles) FILTER (WHERE visits) / {_BLOCK_SHINGLES}) AS guest_blocks"),
+        F.expr(f"ceil(sum(n_shingles) / {_BLOCK_SHINGLES}) AS host_blocks"),
+        F.expr("min(root) != max(root) AS divided"),
     )
-    return visitors.join(hosts, meet & _plausible(minhash)).select("node", "other_node").distinct()
+    sized = lookup(circles, blocks.where("divided"), ["pivot"], "inner")
 
+    def seats(guest: bool, own: str, other: str) -> Column:
+        ours = F.pmod(F.xxhash64("node"), F.col(own))
+        return F.transform(
+            F.sequence(F.lit(0), F.col(other) - 1),
+            lambda theirs: F.struct(
+                F.lit(guest).alias("guest"),
+                (ours if guest else theirs).alias("guest_block"),
+                (theirs if guest else ours).alias("host_block"),
+            ),
+        )
 
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(f"other_{name}" for name in rows.columns))
+    as_host = seats(False, "host_blocks", "guest_blocks")
+    as_both = F.concat(as_host, seats(True, "guest_blocks", "host_blocks"))
+    taken = F.when(F.col("visits"), as_both).otherwise(as_host)
+    return sized.select(*circles.columns, F.inline(taken))
 
 
-def _plausible(minhash: MinHash) -> Column:
-    sizes = ("n_shingles", "other_n_shingles")
-    comparable = 100 * F.least(*sizes) >= minhash.percent * F.greatest(*sizes)
-    estimate = minhash.estimate(F.col("signature"), F.col("other_signature"))
-    return comparable & (estimate >= minhash.least_estimate())
+def _by_tile(seats: DataFrame) -> DataFrame:
+    return seats.repartition(*_TILE).sortWithinPartitions(*_TILE)
 
 
-def _confirm(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
-    texts = suspects.select("node", text_of().cast("binary").alias("text"))
-    pairs = pairs.select("node", "other_node").join(texts, "node")
-    pairs = pairs.join(_as_other(texts), "other_node")
-    both = F.struct("text", "other_text")
-    near = kernel_column(lambda: partial(_are_near, minhash), both, "boolean")
-    return pairs.withColumn("near", near).where("near").select("node", "other_node")
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    seats = (seat for batch in batches for seat in batch.to_pylist())
+    return (list(tile) for _, tile in groupby(seats, itemgetter(*_TILE)))
 
 
-def _are_near(minhash: MinHash, pairs: pa.StructArray) -> pa.Array:
-    def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        width = min(minhash.shingle_words, len(words))
-        return set(zip(*(words[shift:] for shift in range(width))))
-
-    verdicts = []
-    for pair in pairs.to_pylist():
-        ours, theirs = shingles(pair["text"]), shingles(pair["other_text"])
-        shared = len(ours & theirs)
-        verdicts.append(100 * shared >= minhash.percent * (len(ours) + len(theirs) - shared))
-    return pa.array(verdicts, pa.bool_())
+def _plausible(
+    minhash: MinHash, tile: list[dict], roots: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each guest with the hosts that share a band and may be near, by the `roots` as they stand."""
+    guests, visits, nodes, bands, sizes, signatures = (
+        np.array([seat[name] for seat in tile])
+        for name in ("guest", "visits", "node", "bands", "n_shingles", "signature")
+    )
+    for guest in np.flatnonzero(guests):
+        untried = ~guests & (roots != roots[guest]) & (~visits | (nodes > nodes[guest]))
+        smaller, larger = np.minimum(sizes, sizes[guest]), np.maximum(sizes, sizes[guest])
+        comparable = (bands & bands[guest] != 0) & (100 * smaller >= minhash.percent * larger)
+        hosts = np.flatnonzero(untried & comparable)
+        likely = minhash.estimate(signatures[hosts], signatures[guest]) >= minhash.least_estimate()
+        if likely.any():
+            yield guest, hosts[likely]
+
+
+def _screen(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def needed_seats(tile: list[dict]) -> Iterator[dict]:
+        needed = np.zeros(len(tile), bool)
+        for guest, hosts in _plausible(minhash, tile, np.array([seat["root"] for seat in tile])):
+            needed[guest] = needed[hosts] = True
+        return compress(tile, needed)
+
+    if (first := next(batches, None)) is not None:
+        seats = chain.from_iterable(map(needed_seats, _whole_tiles(chain([first], batches))))
+        yield from to_batches(seats, first.schema)
+
+
+def _confirm(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = (link for tile in _whole_tiles(batches) for link in _joining_links(minhash, tile))
+    return to_batches(links, pa.schema({"root": pa.int64(), "other": pa.int64()}))
+
+
+def _joining_links(minhash: MinHash, tile: list[dict]) -> Iterator[tuple[int, int]]:
+    """Count the shingles that plausible pairs share, merging their roots as links are found."""
+    sets = _shingle_sets(pa.array([seat["text"] for seat in tile]), minhash.shingle_words)
+    sizes, roots = (np.array([seat[name] for seat in tile]) for name in ("n_shingles", "root"))
+    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    sets = np.split(codes, np.cumsum(sizes[:-1]))
+    for guest, hosts in _plausible(minhash, tile, roots):
+        held = np.zeros(len(distinct), np.int64)
+        held[sets[guest]] = 1
+        theirs = np.concatenate([sets[host] for host in hosts])
+        shared = sum_runs(held[theirs], bounds_of(sizes[hosts]))
+        near = 100 * shared >= minhash.percent * (sizes[guest] + sizes[hosts] - shared)
+        for root in set(roots[hosts[near]].tolist()):
+            roots[roots == root] = roots[guest]
+            yield root, roots[guest]
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    words = split_words(pc.ascii_lower(texts))
+    hashed = np.split(hash_words(words.vocabulary)[words.codes], words.bounds[1:-1])
+    return [_shingle_hashes(text, width) for text in hashed]
 
 
 def _shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    """The sorted, distinct hashes of a text's shingles, from the hashes of its words."""
+    """The sorted, distinct 64-bit hashes of a text's shingles, from the hashes of its words."""
     if not len(words):
         return words
     count = max(len(words) - width + 1, 1)
@@ -219,17 +266,15 @@ def _shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
 
 
 def _sketches(minhash: MinHash, texts: pa.Array) -> pa.StructArray:
-    words = split_words(pc.ascii_lower(texts))
-    hashed = np.split(hash_words(words.vocabulary)[words.codes], words.bounds[1:-1])
-    sets = [_shingle_hashes(text, minhash.shingle_words) for text in hashed]
+    sets = _shingle_sets(texts, minhash.shingle_words)
 
     # Multiplying by an odd number permutes the 32-bit integers.
     odd = np.random.default_rng(minhash.seed).integers(1 << 32, size=minhash.minima, dtype="u4") | 1
     minima = np.full((len(sets), minhash.minima), np.iinfo(np.uint32).max, np.uint32)
     for lowest, shingles in zip(minima, sets):
         short = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
-        for tile in range(0, len(short), _TILE_SHINGLES):
-            np.minimum(lowest, (short[tile : tile + _TILE_SHINGLES] * odd).min(axis=0), out=lowest)
+        for at in range(0, len(short), _SHINGLES_AT_ONCE):
+            np.minimum(lowest, (short[at : at + _SHINGLES_AT_ONCE] * odd).min(axis=0), out=lowest)
     minima = minima.astype(np.uint64)
 
     band_rows = minima.reshape(len(sets), minhash.bands, -1).transpose(2, 0, 1)

@@ -17,7 +17,6 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from xxhash import xxh3_128_hexdigest
 
 from tillworks.llm import suffix_array
 from tillworks.llm.arrays import chain_hash, limit_runs, slide
-from tillworks.llm.batches import bytes_of, sliced
+from tillworks.llm.batches import bytes_of, sliced, to_batches
 from tillworks.llm.identity import digest
 from tillworks.llm.spans import attach_spans, merge_ranges
 from tillworks.llm.suffix_array import Repeat, SuffixArray
@@ -36,7 +35,6 @@ from tillworks.storage.scratch import Store, materialise, workspace
 
 _TILE_WINDOWS = 1 << 16
 _BLOCK_SUFFIXES = 1 << 12
-_BATCH_ROWS = 10_000
 
 # Turns a block's repeats into rows of (segment number, start, stop, repeat_id).
 Report = Callable[[Sequence[bytes], SuffixArray, Iterator[Repeat]], Iterator[tuple]]
@@ -224,8 +222,7 @@ def _scan_buckets(
                 yield block[segment]["key"], *rest
 
     fields = {"key": pa.binary(), "start": pa.int32(), "stop": pa.int32(), "repeat_id": pa.string()}
-    for some in batched(rows(), _BATCH_ROWS):
-        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(fields)))
+    return to_batches(rows(), pa.schema(fields))
 
 
 def _occurrences(
