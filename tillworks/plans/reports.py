@@ -52,9 +52,9 @@ def with_customer(sales: DataFrame, customers: DataFrame, *attributes: str) -> D
     return lookup(sales, stated, ["customer_id"], "inner")
 
 
-def figures_with_country(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """The figures of each customer's sales, under the country of every record of that customer."""
-    placed = with_customer(subtotal(figures_of(sales), "customer_id"), customers, "country")
+def figures_with_country(sales: DataFrame, customers: DataFrame, *by: str) -> DataFrame:
+    """Figures per customer and any further columns, under the country of each customer record."""
+    placed = with_customer(subtotal(figures_of(sales), "customer_id", *by), customers, "country")
     counts = {name: F.col(name) * F.col("records") for name in ("order_count", "returned_count")}
     return placed.withColumns(counts | {"revenue": multiple(F.col("revenue"), F.col("records"))})
 

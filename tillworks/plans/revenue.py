@@ -53,9 +53,9 @@ def at_dated_rates(orders: DataFrame, sheets: DataFrame) -> DataFrame:
 def drilldown(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Figures for every combination of month, country and tier, with "all" for subtotals."""
     dimensions = ["order_month", "country", "price_tier"]
-    figures = reports.figures_with_country(sales, customers).withColumns(
-        {"order_month": month_label(F.col("order_date")), "country": or_unknown(F.col("country"))}
-    )
+    monthly = sales.withColumn("order_month", month_label(F.col("order_date")))
+    figures = reports.figures_with_country(monthly, customers, "order_month", "price_tier")
+    figures = figures.withColumn("country", or_unknown(F.col("country")))
     # The cube repeats its input eight times, so it is given the finest subtotals, not the sales.
     cube = reports.subtotal(figures, *dimensions).cube(*dimensions).agg(*reports.summed_figures())
     return cube.fillna(ALL, dimensions).withColumn("revenue", to_cents(F.col("revenue")))
