@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillworks import Settings, Shop
 from tillworks.settings import DEFAULTS
-from tillworks.sources.archive import TABLES
+from tillworks.sources.archive import COLLECTOR_LOG_SCHEMA, COLLECTOR_LOGS, TABLES
 from tillworks.sources.extraction import extract
 from tillworks.sources.files import DELIMITED, FILE_NAMES
 from tillworks.sources.schemas import CUSTOMER_EDIT_FIELDS, FIELDS, SOURCES, archived_schema, ddl
@@ -126,6 +126,8 @@ def write_archive(folder: Path, edits: Sequence[dict] = (), **records: Sequence[
         table = arrow_table(archived_schema(source), positioned(rows))
         pq.write_table(table, folder / f"{TABLES[source]}.parquet")
     pq.write_table(arrow_table(ddl(CUSTOMER_EDIT_FIELDS), edits), folder / "customer_edits.parquet")
+    for log in COLLECTOR_LOGS.values():
+        pq.write_table(arrow_table(COLLECTOR_LOG_SCHEMA, []), folder / f"{log}.parquet")
     return str(folder)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from tests.build import customer, edit, event, order, product, refund, sheet, wr
 from tests.compare import assert_matches_sql
 from tillworks.queries.catalogue import all_queries
 from tillworks.queries.statements import has_statement, statement
-from tillworks.sources.archive import TABLES
+from tillworks.sources.archive import COLLECTOR_LOGS, TABLES
 from tillworks.sources.schemas import SOURCES
 
 # Made-up rows, odder than any in the sample, that are mixed in with it.
@@ -64,7 +65,10 @@ def archive(spark, data_dir, tmp_path_factory) -> str:
 
     records = {source: rows + sample(TABLES[source]) for source, rows in ODD_ROWS.items()}
     edits = ODD_EDITS + sample("customer_edits")
-    return write_archive(tmp_path_factory.mktemp("archive"), edits, **records)
+    folder = write_archive(tmp_path_factory.mktemp("archive"), edits, **records)
+    for log in COLLECTOR_LOGS.values():
+        shutil.copyfile(data_dir / "sf0.001" / f"{log}.parquet", f"{folder}/{log}.parquet")
+    return folder
 
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if has_statement(name)])

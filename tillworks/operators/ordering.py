@@ -115,6 +115,16 @@ def with_sum_before(rows: DataFrame, order: Order, amount: str, name: str) -> Da
     return shifted.withColumn(name, in_block + F.col("_shift")).drop("_block", "_id", "_shift")
 
 
+def with_least_so_far(rows: DataFrame, order: Order, value: str, name: str) -> DataFrame:
+    """Add the least `value` of the row and all earlier ones, in an order without ties."""
+    stored = store_blocks(sorted_blocks(rows, order))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    lows = stored.groupBy("_block").agg(F.min(value).alias("low"))
+    carried = _with_block_figures(stored, lows.withColumn("_low", F.min("low").over(earlier)))
+    in_block = F.min(value).over(Window.partitionBy("_block").orderBy("_id"))
+    return carried.select(*rows.columns, F.least(in_block, "_low").alias(name))
+
+
 def rows_at(rows: DataFrame, order: Order, positions: Sequence[int], name: str) -> DataFrame:
     """The rows at the given zero-based places. A place beyond the end gives no row."""
     reach = max(positions, default=-1) + 1

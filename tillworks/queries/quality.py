@@ -6,12 +6,13 @@ from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.jobs.audit import store_quarantines
 from tillworks.jobs.transform import run_transform, trial_load
 from tillworks.operators.rows import union_all
 from tillworks.operators.rules import REASON, accepted
-from tillworks.plans import diagnostics, ledger
+from tillworks.plans import arrivals, diagnostics, ledger
 from tillworks.plans.cleaning import PARSED, typed, with_parsed_values
 from tillworks.plans.shop import Shop
 from tillworks.queries import REPORT_DATE
@@ -147,6 +148,23 @@ def unmapped_countries(
     return diagnostics.unmapped_countries(accepted(customers), settings)
 
 
+def late_arrivals(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many hours late orders and web events arrive, to choose how long to keep stream state."""
+    sources = Archive(spark, archive)
+    timed = {
+        "orders": (type_orders(spark, archive, settings), "order_date"),
+        "web_events": (clean_web_events(spark, archive, settings), "event_time"),
+    }
+
+    def spread(source: str) -> DataFrame:
+        rows, time = timed[source]
+        rows = rows.selectExpr("seq", f"CAST({time} AS timestamp_ntz) AS own_time")
+        found = arrivals.lateness(rows, sources.collector_log(source))
+        return found.select(F.lit(source).alias("table_name"), "*")
+
+    return union_all(side_by_side(spark, spread, timed).values())
+
+
 def _store_verdicts(
     spark: SparkSession, archive: str, source: str, target: str | None, settings: Settings
 ) -> DataFrame:

@@ -17,6 +17,8 @@ TABLES = {
     "web_events": "raw_web_events",
     "exchange_rates": "rate_sheets",
 }
+COLLECTOR_LOGS = {"orders": "order_deliveries", "web_events": "web_deliveries"}
+COLLECTOR_LOG_SCHEMA = "last_seq bigint, received_at timestamp_ntz"
 
 
 class Archive(Mapping[str, DataFrame]):
@@ -43,5 +45,9 @@ class Archive(Mapping[str, DataFrame]):
         """The feed of changes to customers, extracted like the customers themselves."""
         return extract("customers", self._open("customer_edits", ddl(CUSTOMER_EDIT_FIELDS)))
 
+    def collector_log(self, source: str) -> DataFrame:
+        """When the orders or web events up to each `last_seq` had reached the collector."""
+        return self._open(COLLECTOR_LOGS[source], COLLECTOR_LOG_SCHEMA)
+
     def _open(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
