@@ -1,6 +1,6 @@
 """Toxicity scores from a bidirectional GRU that reads every overlapping window of a text.
 
-A word enters the network as an embedding of the whole word beside the mean embedding of its
+A word enters the network as an embedding of the whole word beside the pooled embeddings of its
 character n-grams, so an unseen form of a known insult is still recognised. A text scores as its
 worst window, and one abusive line at the end of a book counts in full.
 
@@ -32,11 +32,12 @@ _GRAM_LENGTHS = (3, 4, 5, 6, 7)
 _EMBEDDING, _HIDDEN = 6, 8
 _TABLE_ROWS = 20_000
 _WORDS_AT_ONCE, _WINDOWS_AT_ONCE = 4096, 512
-_ROUNDS, _STEPS, _BATCH, _RATE, _DECAY = 4, 100, 64, 0.01, 1e-3
+_ROUNDS, _STEPS, _BATCH, _RATE, _DECAY = 5, 80, 64, 0.005, 1e-3
 
-# A word or n-gram gets an embedding if its tie to toxic texts reaches this G statistic, and a word
-# also if this share of all texts has it. Rarer ones would only let the network memorise texts.
-_MIN_EVIDENCE, _COMMON_SHARE = 15.0, 0.1
+# A word or n-gram gets an embedding if it is this much more frequent in toxic texts, with this G
+# statistic, and a word also if this share of all texts has it. Other embeddings would only let the
+# network memorise texts.
+_MIN_LIFT, _MIN_EVIDENCE, _COMMON_SHARE = 4.0, 24.0, 0.1
 
 
 class _Table(NamedTuple):
@@ -72,7 +73,7 @@ class _Bags:
         known = np.flatnonzero(rows >= 0)
         bounds = np.append(np.searchsorted(known, buckets.bounds), len(known))
         self.table, self.rows = table, _Lists(bounds, rows[known])
-        self.shares = 1 / np.maximum(np.diff(bounds), 1).astype(np.float32)[:, None]
+        self.shares = np.maximum(np.diff(bounds), 1).astype(np.float32)[:, None] ** -0.5
 
     def embed(self, words: np.ndarray) -> np.ndarray:
         owners, rows = self.rows.of(words)
@@ -204,26 +205,26 @@ def _initial_table(
     words: Words, features: _Lists, toxic: np.ndarray, common: float, random: np.random.Generator
 ) -> _Table:
     """Choose the buckets to embed; the first component of each starts out as how damning it is."""
-    counts = np.zeros((2, 1 << _BITS), np.min_scalar_type(len(toxic)))
+    counts, totals = np.zeros((2, 1 << _BITS), np.int32), np.ones(2)
     for label, codes in zip(toxic, np.split(words.codes, words.bounds[1:-1])):
-        counts[label][features.of(codes)[1]] += 1
-    seen = np.flatnonzero(counts[0] + counts[1] > 1)
-    evidence = _evidence(counts[:, seen], np.bincount(toxic, minlength=2))
-    frequent = counts[:, seen].sum(axis=0) / max(len(toxic), 1) >= common
-    worthy = np.flatnonzero((evidence >= _MIN_EVIDENCE) | frequent)
+        distinct = np.unique_counts(codes).values
+        np.add.at(counts[label], features.of(distinct)[1], np.int32(1))
+        totals[label] += len(distinct)
+    seen = np.flatnonzero(counts.max(axis=0) > 1)
+    evidence, lift = _evidence(counts[:, seen], totals)
+    damning = (evidence >= _MIN_EVIDENCE) & (lift >= _MIN_LIFT)
+    worthy = np.flatnonzero(damning | (counts[:, seen].sum(axis=0) / max(len(toxic), 1) >= common))
     worthy = worthy[np.argsort(-evidence[worthy], kind="stable")[:_TABLE_ROWS]]
     vectors = random.normal(0, 0.01, (len(worthy), _EMBEDDING)).astype(np.float32)
-    precision = counts[1, seen[worthy]] / (counts[:, seen[worthy]].sum(axis=0) + 1)
-    vectors[:, 0] = 2 * (evidence[worthy] >= _MIN_EVIDENCE) * precision**4
+    vectors[:, 0] = np.where(damning, np.log(lift / _MIN_LIFT) / 4, 0)[worthy]
     return _Table(seen[worthy], vectors)
 
 
-def _evidence(present: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The G statistic of each bucket's texts by label, or 0 where it leans towards clean texts."""
-    observed = np.stack([present, totals[:, None] - present]).astype(np.float64)
-    expected = observed.sum(axis=1, keepdims=True) * totals[:, None] / max(totals.sum(), 1)
-    ratios = np.divide(observed, expected, out=np.ones_like(observed), where=observed > 0)
-    return 2 * (observed * np.log(ratios)).sum(axis=(0, 1)) * (observed[0, 1] > expected[0, 1])
+def _evidence(counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each bucket, the G statistic of its counts by label, and its lift in toxic texts."""
+    expected = np.outer(totals / totals.sum(), counts.sum(axis=0))
+    rates = (counts + 0.5) / totals[:, None]
+    return 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0), rates[1] / rates[0]
 
 
 def _most_suspicious(windows: _Windows) -> np.ndarray:
