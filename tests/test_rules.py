@@ -84,7 +84,7 @@ def test_an_amount_between_two_list_prices_is_not_mispriced(spark):
     orders += [order("A", quantity=None), order("B", product_id="P2"), order("C", quantity="0")]
     products = [product(), product(unit_price=60.0), product("P2", unit_price=None)]
     small = shop(spark, orders=orders, products=products)
-    gaps = diagnostics.mispriced(small.orders, small.products, 0.05).select("order_id", "gap_usd")
+    gaps = diagnostics.mispriced(small.orders, small.master, 0.05).select("order_id", "gap_usd")
     assert_same_rows(gaps, [("94", -6.0), ("127", 7.0), ("C", 100.0)])
 
 
