@@ -35,7 +35,7 @@ def delimited_records(
     """
     lines = _lines(spark, path, line_end).withColumn("text", _without_return(F.col("value")))
     text, place = F.col("text"), F.when(F.expr(_OPENS_FILE), F.col("_id"))
-    files = _survey(
+    files = _per_file(
         lines.withColumn("_id", F.monotonically_increasing_id()),
         opens=F.bool_or(_opens_field(text, separator)),
         headers=F.count_if(text == header),
@@ -65,7 +65,7 @@ def json_chunks(spark: SparkSession, path: str) -> DataFrame:
     bare = F.regexp_replace("value", _JSON_STRING, "")
     lines = _lines(spark, path, "\n").withColumns({"text": F.col("value"), "bare": bare})
     lines = lines.withColumn("rise", _count("bare", "{") - _count("bare", "}"))
-    files = _survey(
+    files = _per_file(
         lines,
         unclosed=F.sum(F.col("rise") + _count("bare", "[") - _count("bare", "]")),
         spans=F.bool_or(F.col("rise") != 0),
@@ -81,7 +81,7 @@ def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
     return spark.read.text(path, lineSep=line_end).select(split, "value")
 
 
-def _survey(lines: DataFrame, **figures: Column) -> list[Row]:
+def _per_file(lines: DataFrame, **figures: Column) -> list[Row]:
     """One row of figures for each file, which is no more than the listing Spark already holds."""
     named = [figure.alias(name) for name, figure in figures.items()]
     return lines.groupBy(F.col(_FILE).alias("name")).agg(*named).collect()
