@@ -129,6 +129,16 @@ def test_an_unclosed_quote_harms_only_its_own_record(read_as_large, tmp_path, da
     assert len(read.inputFiles()) > 1
 
 
+def test_garbage_gives_the_same_records_however_it_is_split(spark, configure, tmp_path):
+    garbage = "".join(random.Random(1).choices(["a", "|", '"', "\n", '|"', '"\n'], k=4_000))
+    (tmp_path / "log").write_text(garbage)
+    log = (spark, str(tmp_path), FIELDS["web_events"], "|", False)
+    whole = files.read_delimited(*log).collect()
+    configure({"spark.sql.files.maxPartitionBytes": "60"})
+    assert_same_rows(files.read_delimited(*log), whole)
+    assert len(whole) > len(garbage.split()) / 2
+
+
 def test_each_file_has_its_own_line_end(read_as_large, tmp_path):
     (tmp_path / "a").write_bytes(b"t|s|c|e|0\r\nt|s|c|e|1\r\n")
     (tmp_path / "b").write_bytes(b"t|s|c|e|2\nt|s|c|e|3\n")

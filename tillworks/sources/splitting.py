@@ -48,12 +48,13 @@ def delimited_records(
         if header is not None and not file.headed:
             raise ValueError(f"{path}: in {file.name} the header does not conform to {header!r}")
 
-    def rejoin(spanning: DataFrame) -> DataFrame:
-        records = _rejoin_quoted(spanning, separator, line_end)
+    def rejoin(spanning: DataFrame, split: bool) -> DataFrame:
+        marked = spanning.select("_block", "value", _mark(text, separator).alias("mark"))
+        records = _quoted_records(_in_home_blocks(marked, _quoted_moves, split), line_end)
         return records.where(f"NOT ({header is not None} AND {_OPENS_FILE} AND record = 1)")
 
     single = lines.where(~F.equal_null(text, F.lit(header)))
-    irregular = [file.name for file in files if file.opens or file.headers > 1]
+    irregular = [file for file in files if file.opens or file.headers > 1]
     return _by_file(single, lines, irregular, rejoin).where("text != ''")
 
 
@@ -72,7 +73,13 @@ def json_chunks(spark: SparkSession, path: str) -> DataFrame:
     )
     if cut_short := [file.name for file in files if file.unclosed]:
         raise ValueError(f"{path}: the JSON in {', '.join(cut_short)} is never closed")
-    return _by_file(lines, lines, [file.name for file in files if file.spans], _rejoin_objects)
+
+    def rejoin(spanning: DataFrame, split: bool) -> DataFrame:
+        marked = spanning.selectExpr("_block", "value", "nullif(rise, 0) AS mark")
+        in_braces = f"sum(mark) OVER ({_IN_BLOCK} {_EARLIER}) > 0"
+        return _joined(_in_home_blocks(marked, _object_moves, split), in_braces, "\n")
+
+    return _by_file(lines, lines, [file for file in files if file.spans], rejoin)
 
 
 def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
@@ -84,20 +91,22 @@ def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
 def _per_file(lines: DataFrame, **figures: Column) -> list[Row]:
     """One row of figures for each file, which is no more than the listing Spark already holds."""
     named = [figure.alias(name) for name, figure in figures.items()]
-    return lines.groupBy(F.col(_FILE).alias("name")).agg(*named).collect()
+    split = F.expr(f"NOT bool_and({_OPENS_FILE}) AS split")
+    return lines.groupBy(F.col(_FILE).alias("name")).agg(split, *named).collect()
 
 
 def _by_file(
     single: DataFrame,
     lines: DataFrame,
-    irregular: Sequence[str],
-    rejoin: Callable[[DataFrame], DataFrame],
+    irregular: Sequence[Row],
+    rejoin: Callable[[DataFrame, bool], DataFrame],
 ) -> DataFrame:
-    chosen = F.col(_FILE).isin(*irregular)
+    chosen = F.col(_FILE).isin([file.name for file in irregular])
     records = single.where(~chosen).select("_block", "text")
     if not irregular:
         return records
-    return records.union(rejoin(lines.where(chosen)).select("_block", "text"))
+    rejoined = rejoin(lines.where(chosen), any(file.split for file in irregular))
+    return records.union(rejoined.select("_block", "text"))
 
 
 def _count(text: Column | str, mark: str) -> Column:
@@ -132,35 +141,42 @@ def _mark(line: Column, separator: str) -> Column:
     return F.when(~passes, F.struct(opens.alias("opens"), closes.alias("closes")))
 
 
-def _rejoin_quoted(lines: DataFrame, separator: str, line_end: str) -> DataFrame:
-    """A record begins at every line that does not go on with a properly quoted field."""
-    mark = _mark(F.col("text"), separator).alias("mark")
-    stored = store_blocks(lines.select("_block", "value", mark))
+def _in_home_blocks(
+    marked: DataFrame, moves_of: Callable[[DataFrame], DataFrame], split: bool
+) -> DataFrame:
+    """Move the lines that finish an earlier block's record to that block, keeping their `place`.
+
+    `mark` is null on lines that have no bearing on where records end. From each block's marks,
+    `moves_of` tells whether it begins `inside` a record, and `until` which line; null is all of
+    them. Where no file is `split` into several blocks, there is nothing to move.
+    """
+    place = "(_block.file_block_start, _id) AS place"
+    if not split:
+        return marked.withColumn("_id", F.monotonically_increasing_id()).selectExpr("*", place)
+    stored = store_blocks(marked)
+    marks = "sort_array(collect_list((_id, mark)) FILTER (WHERE mark IS NOT NULL)) AS marks"
+    home = f"max(if(until IS NULL, NULL, _block)) OVER ({_EARLIER_BLOCKS}) AS home"
+    moves = moves_of(stored.groupBy("_block").agg(F.expr(marks))).selectExpr("*", home)
+    moved = stored.join(F.broadcast(moves.where("inside")), "_block", "left")
+    block = "if(_id > until, _block, coalesce(home, _block)) AS _block"
+    return moved.selectExpr(block, place, "value", "mark")
+
+
+def _quoted_moves(blocks: DataFrame) -> DataFrame:
     left_open = "aggregate(marks, {}, (was, m) -> m.mark.opens AND NOT (was AND m.mark.closes))"
     effect = f"({left_open.format(False)} AS if_shut, {left_open.format(True)} AS if_open)"
-    blocks = _marks_by_block(stored).selectExpr("_block", f"{effect} effect", "get(marks, 0) first")
-    blocks = blocks.selectExpr(
+    blocks = blocks.selectExpr("_block", f"{effect} effect", "get(marks, 0) first").selectExpr(
         "_block",
         "first._id AS until",
         f"collect_list(effect) OVER ({_EARLIER_BLOCKS}) AS effects",
         f"last(first.mark.closes, true) OVER ({_IN_FILE} DESC) AS gets_closed",
     )
     begins_open = "aggregate(effects, false, (open, e) -> if(open, e.if_open, e.if_shut))"
-    lines = _moved_home(stored, blocks, f"gets_closed AND {begins_open}")
+    return blocks.selectExpr("_block", "until", f"gets_closed AND {begins_open} AS inside")
 
-    # A line that could both open and close a field flips the state; any other mark sets it.
-    flip = "mark.opens AND mark.closes"
-    lines = lines.selectExpr("*", f"count_if({flip}) OVER ({_IN_BLOCK}) AS flips")
-    last_set = f"last(if({flip}, NULL, int(mark.opens) + flips), true) OVER ({_IN_BLOCK})"
-    lines = lines.selectExpr("*", f"(coalesce({last_set}, 0) + flips) % 2 = 1 AS open")
-    goes_on = f"lag(open) OVER ({_IN_BLOCK}) AND last(mark.closes, true) OVER ({_IN_BLOCK} DESC)"
-    return _joined(lines, goes_on, line_end)
 
-
-def _rejoin_objects(lines: DataFrame) -> DataFrame:
-    """A chunk begins at every line that no open brace precedes."""
-    stored = store_blocks(lines.selectExpr("_block", "value", "nullif(rise, 0) AS mark"))
-    # Entry n of `exits` is the line by which a block has closed n + 1 braces of earlier blocks.
+def _object_moves(blocks: DataFrame) -> DataFrame:
+    # Entry n of `ids` is the line by which a block has closed n + 1 braces of earlier blocks.
     exits = """aggregate(
         marks,
         (0 AS depth, CAST(array() AS array<long>) AS ids),
@@ -169,32 +185,21 @@ def _rejoin_objects(lines: DataFrame) -> DataFrame:
             so.ids || array_repeat(m._id, -so.depth - m.mark - size(so.ids)) AS ids
         )
     )"""
-    blocks = _marks_by_block(stored).selectExpr("_block", f"{exits} AS exits")
+    blocks = blocks.selectExpr("_block", f"{exits} AS exits")
     blocks = blocks.selectExpr("*", f"int(sum(exits.depth) OVER ({_EARLIER_BLOCKS})) AS depth")
-    blocks = blocks.selectExpr("*", "if(depth > 0, get(exits.ids, depth - 1), -1) AS until")
-    lines = _moved_home(stored, blocks, "depth > 0")
-    return _joined(lines, f"sum(mark) OVER ({_IN_BLOCK} {_EARLIER}) > 0", "\n")
-
+    until = "if(depth > 0, get(exits.ids, depth - 1), -1) AS until"
+    return blocks.selectExpr("_block", until, "depth > 0 AS inside")
 
-def _marks_by_block(stored: DataFrame) -> DataFrame:
-    """For each block, in order, the lines that bear on where records end."""
-    marks = "sort_array(collect_list((_id, mark)) FILTER (WHERE mark IS NOT NULL)) AS marks"
-    return stored.groupBy("_block").agg(F.expr(marks))
 
-
-def _moved_home(stored: DataFrame, blocks: DataFrame, begins_inside: str) -> DataFrame:
-    """Move the lines that finish an earlier block's record to that block, keeping their `place`.
-
-    They are a block's lines up to `until`, or all of them if that is null.
-    """
-    home = f"max(if(until IS NULL, NULL, _block)) OVER ({_EARLIER_BLOCKS}) AS home"
-    moves = blocks.selectExpr("*", home).where(begins_inside).select("_block", "until", "home")
-    return stored.join(F.broadcast(moves), "_block", "left").selectExpr(
-        "if(_id > until, _block, coalesce(home, _block)) AS _block",
-        "(_block.file_block_start, _id) AS place",
-        "value",
-        "mark",
-    )
+def _quoted_records(lines: DataFrame, line_end: str) -> DataFrame:
+    """A record begins at every line that does not go on with a properly quoted field."""
+    # A line that could both open and close a field flips the state; any other mark sets it.
+    flip = "mark.opens AND mark.closes"
+    lines = lines.selectExpr("*", f"count_if({flip}) OVER ({_IN_BLOCK}) AS flips")
+    last_set = f"last(if({flip}, NULL, int(mark.opens) + flips), true) OVER ({_IN_BLOCK})"
+    lines = lines.selectExpr("*", f"(coalesce({last_set}, 0) + flips) % 2 = 1 AS open")
+    goes_on = f"lag(open) OVER ({_IN_BLOCK}) AND last(mark.closes, true) OVER ({_IN_BLOCK} DESC)"
+    return _joined(lines, goes_on, line_end)
 
 
 def _joined(lines: DataFrame, goes_on: str, line_end: str) -> DataFrame:
