@@ -14,7 +14,7 @@ import pytest
 from tests.build import frame
 from tests.compare import assert_same_rows
 from tests.llm.made_up import documents, prose, with_odd_rows
-from tillworks.llm import gru, quality, queries, toxicity
+from tillworks.llm import gru, language, quality, queries, toxicity
 from tillworks.llm.language import fit_languages
 from tillworks.llm.quality import QualityModel, fit_quality
 from tillworks.llm.toxicity import fit_toxicity
@@ -120,6 +120,14 @@ def test_held_out_languages_are_predicted(spark, data_dir):
     assert right >= 0.98 and rejected <= 0.03
 
 
+def test_tiles_do_not_change_the_n_grams_of_a_text(monkeypatch):
+    grams, text = language._Grams(), prose(1, 200)
+    whole = np.stack(grams.count(text))
+    for size in (5, len(text), len(text) + 1):
+        monkeypatch.setattr(language, "_TILE_CHARS", size)
+        assert (np.stack(grams.count(text)) == whole).all()
+
+
 def test_a_foreign_text_is_rejected_and_one_without_letters_is_undetermined(spark):
     alphabets = {"aa": "abcde", "vv": "vwxyz"}
     rows = [(n, prose(n, 30, alphabets[lang]), lang) for n, lang in enumerate([*alphabets] * 30)]

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
 from tests.llm.made_up import CLASHING, documents, prose, with_odd_rows
-from tillworks.llm import chunk_dedup, suffix_array
+from tillworks.llm import chunk_dedup, suffix_array, suffix_dedup
 from tillworks.llm.chunk_dedup import Chunker, mark_repeated_chunks
 from tillworks.llm.spans import bytes_outside, text_outside
 from tillworks.llm.suffix_dedup import mark_repeats, repeat_groups
@@ -122,6 +122,16 @@ def test_repeats_match_brute_force_however_buckets_are_split(spark, length, buck
     assert {row[name] for row in found for name in CLASHING} == {"extra"}
 
 
+def test_tiles_do_not_move_segments(monkeypatch):
+    def outline() -> dict[str, list]:
+        found = suffix_dedup._anchor_runs((prose(3, 900) + "ab" * 900).encode(), 40, 27)
+        return {name: values.tolist() for name, values in found.items()}
+
+    whole = outline()
+    monkeypatch.setattr(suffix_dedup, "_TILE_WINDOWS", 7)
+    assert outline() == whole
+
+
 def test_a_group_lists_all_occurrences_of_its_repeat(spark):
     texts = ["1abcdefgh2", "33abcdefgh4", "abcdefgh5_abcdefgh", "nothing here"]
     groups = repeat_groups(documents(spark, enumerate(texts)), min_bytes=8).collect()

@@ -68,7 +68,9 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 30_000) -> DataFr
     shard = F.pmod(F.xxhash64(row), F.lit(shards)).alias("shard")
     lengths = stored.select(shard, F.col(row).alias("row"), "length")
     # A stated number of partitions keeps Spark from merging these small but costly groups.
-    places = lengths.repartition(shards, "shard").groupBy("shard").applyInArrow(
+    partitions = min(shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    by_shard = lengths.repartition(partitions, "shard").groupBy("shard")
+    places = by_shard.applyInArrow(
         lambda table: _pack_shard(table, capacity), "row long, sequence_id long, offset long"
     )
     return stored.join(places.withColumnRenamed("row", row), row).drop(row)

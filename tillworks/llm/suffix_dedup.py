@@ -103,8 +103,8 @@ class _Search:
         if len(choices) == 1 or crowded.isEmpty():
             found = self._scan(segments)
         else:
-            finer = self._in_texts(segments.join(crowded, "anchor", "left_semi"), choices[1:])
-            found = self._scan(segments.join(crowded, "anchor", "left_anti")).unionByName(finer)
+            large, small = (lookup(segments, crowded, ["anchor"], how) for how in ("semi", "anti"))
+            found = self._scan(small).unionByName(self._in_texts(large, choices[1:]))
 
         places = placed.selectExpr("key", "start AS shift", "segment")
         located = lookup(places, found.withColumnRenamed("key", "segment"), ["segment"], "inner")
