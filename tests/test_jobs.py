@@ -8,10 +8,10 @@ from datetime import date
 import pytest
 
 from tests import build
-from tests.build import customer, edit, event, order, product, refund
+from tests.build import customer, edit, event, order, product, refund, sheet
 from tests.compare import assert_same_rows
 from tests.stops import stop_before_committing
-from tillworks import cli
+from tillworks import Shop, cli
 from tillworks.jobs import maintenance
 from tillworks.jobs.audit import read_reject_log, run_reject_audit, store_quarantines
 from tillworks.jobs.customer_edits import EditedCustomers
@@ -20,6 +20,8 @@ from tillworks.jobs.incremental import IncrementalSales
 from tillworks.jobs.load import run_batch_load
 from tillworks.jobs.maintenance import Delete, Update
 from tillworks.jobs.replay import QUARANTINE, RECOVERED, replay_orders
+from tillworks.jobs.restatement import RestatedSales
+from tillworks.jobs.snapshots import backfill_features
 from tillworks.plans import star, validation
 from tillworks.plans.edits import clean_edits, history
 from tillworks.queries import quality, upkeep
@@ -338,3 +340,33 @@ def test_the_extras_of_repeated_keys_add_up_to_the_excess(spark, tmp_path):
     archive = build.write_archive(tmp_path, orders=[order()], **twice)
     expected = [("customer_id", "C1", 2, 1, 180.0), ("product_id", "P1", 2, 1, 90.0)]
     assert_same_rows(quality.repeated_dimension_keys(spark, archive), expected)
+
+
+def test_new_rates_recover_withdraw_and_restate_orders(spark, warehouse, tmp_path):
+    rates = [sheet("2024-01-01", USD=1, EUR=2, OLD=1), sheet("2024-02-01", USD=1, EUR=3, NEW=1)]
+    orders = [order(currency, currency=currency) for currency in ("USD", "EUR", "OLD", "EUR")]
+    orders += [order("O5", product_id="P2"), order("O6", currency="NEW", product_id="P9")]
+    products = [product(), *[product("P2", currency="NEW")] * 2]
+    records = {"orders": orders, "products": products, "returns": [refund("O5")]}
+    archive = build.write_archive(tmp_path / "archive", exchange_rates=rates, **records)
+    no_rate, no_product = validation.UNKNOWN_CURRENCY, validation.UNKNOWN_PRODUCT
+    expected = [
+        (20, "EUR", "restated", None, None, 200.0, 300.0, 1, 1),
+        (30, "OLD", "withdrawn", None, no_rate, 100.0, None, 1, 0),
+        (50, "O5", "recovered", no_product, None, None, 100.0, 0, 2),
+        (60, "O6", "still rejected", no_rate, no_product, None, None, 0, 0),
+    ]
+    with stop_before_committing("orders", 1):
+        upkeep.restate_sales(spark, archive, warehouse.path)
+    stored, current = RestatedSales(warehouse), Shop.from_archive(spark, archive)
+    assert_same_rows(stored.restate(current.rates), expected)
+    assert stored.restate(current.rates).isEmpty()
+    assert_same_rows(stored.sales.read(), current.fact_sales)
+
+
+def test_a_backfill_replaces_only_its_own_snapshots(spark, warehouse):
+    april, may = date(2024, 4, 1), date(2024, 5, 1)
+    backfill_features(build.shop(spark, **RECORDS), warehouse, april, may)
+    stored = backfill_features(build.shop(spark, orders=[order()]), warehouse, may, may)
+    expected = [(april, "C1", 2000.05), (april, "C2", 10.0), (may, "C1", 100.0)]
+    assert_same_rows(stored.select("snapshot_date", "customer_id", "total_spend_usd"), expected)

@@ -37,7 +37,7 @@ def visit_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def with_order_figures(totals: DataFrame, as_of: date) -> DataFrame:
+def with_order_figures(totals: DataFrame, as_of: date | Column) -> DataFrame:
     """Add the average order, the returned fraction and the recency to `order_totals`."""
     return totals.withColumns(
         {

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import in_dollars
 from tillworks.operators.dedup import first_positions
 from tillworks.operators.joins import lookup
-from tillworks.operators.rules import accepted, apply_rules, missing_values, require_match
+from tillworks.operators.rules import REASON, accepted, apply_rules, missing_values, require_match
 from tillworks.plans.cleaning import PARSED, typed, with_parsed_values
 from tillworks.settings import DEFAULTS, Settings
 
@@ -104,6 +104,13 @@ def screen_orders(
     return _convert(judged, master.rates, PARSED["amount"], "amount_usd")
 
 
+def revalue_orders(judged: DataFrame, rates: DataFrame, products: DataFrame) -> DataFrame:
+    """Apply to judged orders once more the last two rules, which depend on the exchange rates."""
+    stands = F.when(~F.col(REASON).isin(UNKNOWN_CURRENCY, UNKNOWN_PRODUCT), F.col(REASON))
+    converted = _convert(judged.withColumn(REASON, stands), rates, PARSED["amount"], "amount_usd")
+    return require_product(converted, products)
+
+
 @cache
 def _value_rules() -> tuple[Column, ...]:
     quantity, amount, date = map(F.col, PARSED.values())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from tillworks.jobs.audit import quarantine_of
 from tillworks.jobs.customer_edits import EditedCustomers
 from tillworks.jobs.incremental import IncrementalSales
 from tillworks.jobs.maintenance import Delete, Statement, Update
+from tillworks.jobs.restatement import RestatedSales
 from tillworks.operators.rules import accepted
 from tillworks.plans.edits import clean_edits, history, judge_edits
 from tillworks.plans.shop import Shop
@@ -123,6 +125,19 @@ def replay_rejected_orders(
     return replay.outcomes(warehouse).read()
 
 
+def restate_sales(
+    spark: SparkSession,
+    archive: str,
+    target: str | None = None,
+    earlier_sheet: date | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Store the sales under an earlier rate sheet, restate them, and list what changed."""
+    sources, stored = Archive(spark, archive), RestatedSales(Warehouse(spark, target), settings)
+    stored.start_from(Shop(sources.under_sheet(earlier_sheet), settings))
+    return stored.restate(Shop(sources, settings).rates)
+
+
 def _copy(shop: Shop, name: str, warehouse: Warehouse) -> Table:
     """Store one of the shop's tables apart from the live one."""
     return warehouse.table(f"copies/{name}").replace(getattr(shop, name))

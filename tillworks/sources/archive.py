@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,12 @@ class Archive(Mapping[str, DataFrame]):
         """A source exactly as it arrived; for exchange rates, every sheet ever issued."""
         return self._open(TABLES[source], archived_schema(source))
 
+    def under_sheet(self, issued: date | None = None) -> dict[str, DataFrame]:
+        """The sources as if the rate sheet of that day, or else the oldest, were the newest."""
+        sheets = self.delivered("exchange_rates")
+        day = issued.isoformat() if issued else sheets.selectExpr("min(as_of)").first()[0]
+        return {**self, "exchange_rates": extract("exchange_rates", sheets[sheets.as_of == day])}
+
     def customer_edits(self) -> DataFrame:
         """The feed of changes to customers, extracted like the customers themselves."""
         return extract("customers", self._open("customer_edits", ddl(CUSTOMER_EDIT_FIELDS)))
