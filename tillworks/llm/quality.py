@@ -30,7 +30,9 @@ SIZE_CLASS = "floor(log2(1 + coalesce(length(text), 0)))"
 _BITS = 15
 _FACTORS = 4
 _STEPS, _BATCH, _RATE = 400, 64, 0.03
-_PENALTIES = {"hashed": 1.0, "structure": 0.3, "bias": 0.0}
+
+# The statistics' factors are held back most: their products soar for very short or long texts.
+_PENALTIES = {"hashed": 1.0, "structure": np.array([0.3] + [10.0] * _FACTORS), "bias": 0.0}
 
 # Bytes outside these classes are lower-case letters or parts of other scripts.
 _BYTE_CLASSES = (ascii_uppercase, digits, punctuation, ".!?", ",;:'\"()-", "\n")
