@@ -15,10 +15,16 @@ from tillworks.llm.corpus import GOOD_FROM, TOXIC_FROM, Corpus
 from tillworks.llm.identity import spare_name
 from tillworks.llm.minhash import drop_near_duplicates
 from tillworks.llm.queries import packing_plan
-from tillworks.llm.spans import text_outside
+from tillworks.llm.spans import long_spans, text_outside
 from tillworks.llm.suffix_dedup import mark_repeats
 from tillworks.storage.scratch import materialise, workspace
 
+# Repeated text is a passage from either of these sizes up; anything less is a stock phrase.
+PASSAGE_WORDS, PASSAGE_BYTES = 51, 400
+
+# The shortest repeat that is searched for, which a passage of three-letter words still reaches.
+REPEAT_BYTES = 200
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents with a toxic passage. Each row is judged by its own text."""
@@ -36,9 +42,11 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 400 bytes that occur twice. All rows stay, and `n_chars` follows a cut."""
+    """Cut out every passage that occurs twice. All rows stay, and `n_chars` follows a cut."""
     spans = spare_name(docs, "spans")
-    cut = mark_repeats(docs, name=spans).withColumn("text", text_outside(spans=spans))
+    passages = long_spans(PASSAGE_WORDS, PASSAGE_BYTES, spans=spans)
+    marked = mark_repeats(docs, REPEAT_BYTES, name=spans).withColumn(spans, passages)
+    cut = marked.withColumn("text", text_outside(spans=spans))
     if "n_chars" in docs.columns:
         n_chars = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
         cut = cut.withColumn("n_chars", n_chars)

@@ -56,6 +56,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path,
     assert sum(piece.piece == 0 for piece in pieces) == len(final)
 
 
+def test_a_repeat_is_cut_from_51_words_or_400_bytes_up(spark):
+    short_words = " ".join(f"a{number:02}" for number in range(51))
+    phrase = " ".join(f"bcd{number:02}" for number in range(50))
+    unspaced = "".join(chr(0x4E00 + number) for number in range(134))
+    shared = [short_words, phrase, unspaced]
+    texts = [f"{edge} {repeat} {edge}" for repeat in shared for edge in "xy"]
+    docs = documents(spark, enumerate([*texts, None, ""]))
+    left = corpus_pipeline.remove_repeated_passages(spark, docs, "").orderBy("doc_id").collect()
+    assert [row.text for row in left] == ["xx", "yy", *texts[2:4], "xx", "yy", None, ""]
+
+
 def test_every_stage_passes_on_an_empty_table(spark, data_dir):
     docs = documents(spark, [])
     for _, stage in corpus_pipeline.STAGES:

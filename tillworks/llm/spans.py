@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -58,10 +59,26 @@ def _join_text(rows: pa.StructArray) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
+def _long_spans(min_words: int, min_bytes: int, rows: pa.StructArray) -> pa.Array:
+    def is_long(data: bytes, start: int, stop: int) -> bool:
+        return stop - start >= min_bytes or len(data[start:stop].split()) >= min_words
+
+    kept = [
+        [span for span in row["spans"] if is_long(row["data"], **span)] for row in rows.to_pylist()
+    ]
+    return pa.array(kept, rows.field("spans").type)
+
+
 def _marked(text: str, spans: str) -> Column:
     return F.struct(bytes_of(text).alias("data"), F.col(spans).alias("spans"))
 
 
+def long_spans(min_words: int, min_bytes: int, text: str = "text", spans: str = "spans") -> Column:
+    """The spans that reach `min_words`, or else `min_bytes`, as in a script without spaces."""
+    kernel = partial(_long_spans, min_words, min_bytes)
+    return kernel_column(lambda: kernel, _marked(text, spans), "array<struct<start:int,stop:int>>")
+
+
 def bytes_outside(text: str = "text", spans: str = "spans") -> Column:
     """Exactly the bytes that no span covers, end to end."""
     return kernel_column(lambda: _join_bytes, _marked(text, spans), "binary")
