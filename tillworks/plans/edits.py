@@ -39,6 +39,13 @@ def starting_records(customers: DataFrame) -> DataFrame:
     return last_per_key(customers.select("seq", *RECORD), ["customer_id"]).drop("seq")
 
 
+def deleted_customers(usable_edits: DataFrame) -> DataFrame:
+    """The `customer_id` of each customer whose latest edit is a delete."""
+    edits = usable_edits.select("customer_id", "edited_at", "edit_id", "edit_kind")
+    latest = last_per_key(edits, ["customer_id"], ["edited_at", "edit_id"])
+    return latest.where("edit_kind = 'delete'").select("customer_id")
+
+
 def history(customers: DataFrame, usable_edits: DataFrame) -> DataFrame:
     """Every record that a customer has had, in force from `valid_from` until before `valid_to`.
 

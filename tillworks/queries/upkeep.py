@@ -10,14 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.jobs import maintenance, replay
 from tillworks.jobs.audit import quarantine_of
 from tillworks.jobs.customer_edits import EditedCustomers
+from tillworks.jobs.erasure import erase
 from tillworks.jobs.incremental import IncrementalSales
 from tillworks.jobs.maintenance import Delete, Statement, Update
 from tillworks.jobs.restatement import RestatedSales
 from tillworks.operators.rules import accepted
-from tillworks.plans.edits import clean_edits, history, judge_edits
+from tillworks.plans.edits import clean_edits, deleted_customers, history, judge_edits
+from tillworks.plans.features import customer_features
 from tillworks.plans.shop import Shop
+from tillworks.queries import REPORT_DATE
+from tillworks.queries.quality import clean_web_events, reject_ledger
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.archive import Archive
+from tillworks.storage.scratch import brief_folder
 from tillworks.storage.tables import Table, Warehouse
 
 # Sales as the accounts settle them: in dollars, without trifles and pre-orders, and with only a
@@ -114,6 +119,29 @@ def customer_history(spark: SparkSession, archive: str, settings: Settings = DEF
     return history(Shop(sources, settings).customers, usable)
 
 
+def erase_customers(
+    spark: SparkSession, archive: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Erase deleted customers from copies of the five tables that name them, and count the rows.
+
+    The results are stored under `erased/`. The whole copies lie in a scratch folder that ends with
+    this call, so no version under `erased/` has ever held a customer who was deleted by then.
+    """
+    sources = Archive(spark, archive)
+    shop, erased = Shop(sources, settings), Warehouse(spark, target and f"{target}/erased")
+    deleted = deleted_customers(accepted(judge_edits(sources.customer_edits(), settings)))
+    with brief_folder(spark, "copies") as folder:
+        copies = Warehouse(spark, folder)
+        sales = copies.store("fact_sales", shop.fact_sales)
+        others = {
+            "dim_customers": shop.dim_customers,
+            "feature_customers": customer_features(sales, shop.product_events, REPORT_DATE),
+            "clean_web_events": clean_web_events(spark, archive, settings),
+            "reject_ledger": reject_ledger(spark, archive, folder, settings),
+        }
+        return erase(deleted, copies, erased, ["fact_sales", *copies.store_all(others)])
+
+
 def replay_rejected_orders(
     spark: SparkSession, archive: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
