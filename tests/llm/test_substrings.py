@@ -139,11 +139,25 @@ def test_a_group_lists_all_occurrences_of_its_repeat(spark):
     assert sorted(row[1:] for row in groups) == [(0, 1, 9), (1, 2, 10), (2, 0, 8), (2, 10, 18)]
 
 
+@pytest.mark.parametrize("bucket_suffixes", [1 << 15, 8])
+def test_a_long_passage_is_one_group(spark, bucket_suffixes):
+    other = prose(2, 60)
+    texts = [f"1{PASSAGE}2", f"33{PASSAGE}4{other}", f"{PASSAGE}5{PASSAGE}", other, other, None, ""]
+    groups = defaultdict(list)
+    for row in repeat_groups(documents(spark, enumerate(texts)), 40, bucket_suffixes).collect():
+        repeated = texts[row.doc_id].encode()[row.start : row.stop].decode()
+        groups[row.repeat_id].append((row.doc_id, repeated))
+    assert sorted(map(sorted, groups.values())) == [
+        [(doc_id, PASSAGE) for doc_id in (0, 1, 2, 2)],
+        [(doc_id, other) for doc_id in (1, 3, 4)],
+    ]
+
+
 def test_a_character_that_a_span_cuts_is_removed_whole(spark):
     marked = spark.sql("SELECT 'aébcñd' AS text, array((2 AS start, 6 AS stop)) AS spans")
     assert marked.select(text_outside(), bytes_outside()).first() == ("ad", b"a\xc3\xb1d")
 
 
-@pytest.mark.parametrize("mark", [mark_repeated_chunks, mark_repeats])
+@pytest.mark.parametrize("mark", [mark_repeated_chunks, mark_repeats, repeat_groups])
 def test_no_documents_give_no_rows(spark, mark):
     assert mark(documents(spark, [])).collect() == []

@@ -63,18 +63,39 @@ def repeat_groups(
 ) -> DataFrame:
     """The maximal repeats with all their occurrences: `repeat_id`, `doc_id`, `start` and `stop`.
 
-    `repeat_id` is a digest of the repeated bytes. A repeat ends where its anchor does, so a passage
-    much longer than `min_bytes` appears as a chain of overlapping groups. In periodic text, where
+    A passage of any length is one group, named by `repeat_id`. A repeat that holds a more frequent
+    passage may be listed only as its parts at either end of that passage. In periodic text, where
     one anchor goes on and on, only enough occurrences to cover the run are listed. Together the
     occurrences cover just what `mark_repeats` marks, and odd rows are treated in the same way.
     """
     with workspace(docs.sparkSession, "suffixes") as store:
         found = _Search(min_bytes, bucket_suffixes, _occurrences, store).in_documents(docs)
-        found = materialise(found.distinct(), "repeats")
+        found = materialise(_whole_repeats(store(found.distinct()), store), "repeats")
     keyed = docs.select("doc_id", digest(bytes_of()).alias("key"))
     return lookup(keyed, found, ["key"], "inner").select("repeat_id", "doc_id", "start", "stop")
 
 
+def _whole_repeats(parts: DataFrame, store: Store) -> DataFrame:
+    """Join the parts of a repeat that were found under different anchors.
+
+    They overlap, and have one *layout*: the same texts, at the same shifts from the first place.
+    """
+    origin = F.min(F.struct("key", "start")).start.alias("origin")
+    placed = lookup(parts, parts.groupBy("repeat_id").agg(origin), ["repeat_id"], "inner")
+    placed = store(placed.withColumn("shift", F.expr("start - origin")))
+    outlines = placed.groupBy("repeat_id").agg(
+        F.expr("bit_xor(xxhash64(key, shift)) AS layout"),
+        F.expr("min(origin) AS start"),
+        F.expr("min(stop - shift) AS stop"),
+    )
+    merged = merge_ranges(outlines.withColumnRenamed("layout", "key"))
+    wholes = merged.selectExpr("key AS layout", "inline(spans)")
+    heads = outlines.drop("stop").join(wholes, ["layout", "start"])
+    found = lookup(placed.select("repeat_id", "key", "shift"), heads, ["repeat_id"], "inner")
+    moved = (f"{name} + shift AS {name}" for name in ("start", "stop"))
+    return found.selectExpr("hex(xxhash64(layout, start)) AS repeat_id", "key", *moved).distinct()
+
+
 @dataclass(frozen=True)
 class _Search:
     min_bytes: int
