@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
 from tillworks.llm.arrays import limit_runs, slide
-from tillworks.llm.batches import bytes_of, sliced
+from tillworks.llm.batches import bytes_of, map_batches, sliced
 from tillworks.llm.identity import document_key
 from tillworks.llm.spans import attach_spans, merge_ranges
 from tillworks.operators.joins import lookup
@@ -97,7 +97,7 @@ def chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
     """Every chunk: its document's `key`, its `start` and `size` in bytes, and a 64-bit `digest`."""
     texts = docs.select(document_key().alias("key"), bytes_of().alias("data"))
     schema = f"key {texts.schema['key'].dataType.simpleString()}, start int, size int, digest long"
-    return texts.mapInArrow(partial(_chunk_rows, chunker), schema)
+    return map_batches(texts, partial(_chunk_rows, chunker), schema)
 
 
 def mark_repeated_chunks(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import GOLDEN_32, bounds_of, sum_runs
-from tillworks.llm.batches import kernel_column, list_array, sliced, text_of
+from tillworks.llm.batches import kernel_column, list_array, map_batches, sliced, text_of
 from tillworks.llm.training import SampleBound, labelled_sample
 from tillworks.llm.words import code_points
 
@@ -115,7 +115,7 @@ def fit_languages(
     """
     labelled = docs.select("doc_id", "text", "lang").dropna()
     texts = labelled.select(text_of().alias("text"))
-    counts = texts.mapInArrow(_document_frequencies, "bucket long, texts long")
+    counts = map_batches(texts, _document_frequencies, "bucket long, texts long")
     counts = counts.groupBy("bucket").agg(F.sum("texts").alias("texts")).toArrow()
     frequencies = np.zeros(_BUCKETS + 1)
     frequencies[counts["bucket"].to_numpy()] = counts["texts"].to_numpy()

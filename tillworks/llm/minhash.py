@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillworks.llm.arrays import bounds_of, chain_hash, sum_runs
-from tillworks.llm.batches import kernel_column, list_array, text_of, to_batches
+from tillworks.llm.batches import kernel_column, list_array, map_batches, text_of, to_batches
 from tillworks.llm.identity import document_key, spare_name, with_component, with_root
 from tillworks.llm.words import hash_words, split_words
 from tillworks.operators.graph import connected_components
@@ -157,9 +157,9 @@ def _visit(circles: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFra
     The tiles are screened on signatures first, so a text moves only if it has a plausible partner.
     """
     tiles = _tiles(circles)
-    screened = _by_tile(tiles).mapInArrow(partial(_screen, minhash), tiles.schema)
+    screened = map_batches(_by_tile(tiles), partial(_screen, minhash), tiles.schema)
     fetched = lookup(screened, suspects.select("node", "text"), ["node"], "inner")
-    return _by_tile(fetched).mapInArrow(partial(_confirm, minhash), "root long, other long")
+    return map_batches(_by_tile(fetched), partial(_confirm, minhash), "root long, other long")
 
 
 def _tiles(circles: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from tillworks.llm import bin_completion
 from tillworks.llm.arrays import bounds_of
-from tillworks.llm.batches import sliced, text_of
+from tillworks.llm.batches import map_batches, sliced, text_of
 from tillworks.llm.identity import spare_name
 from tillworks.llm.words import split_words
 from tillworks.storage.scratch import materialise
@@ -51,7 +51,7 @@ def cut_pieces(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    return texts.mapInArrow(partial(_cut, shared, capacity, end_id, by_word), _PIECES)
+    return map_batches(texts, partial(_cut, shared, capacity, end_id, by_word), _PIECES)
 
 
 def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 30_000) -> DataFrame:

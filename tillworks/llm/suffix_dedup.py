@@ -26,7 +26,7 @@ from xxhash import xxh3_128_hexdigest
 
 from tillworks.llm import suffix_array
 from tillworks.llm.arrays import chain_hash, limit_runs, slide
-from tillworks.llm.batches import bytes_of, sliced, to_batches
+from tillworks.llm.batches import bytes_of, map_batches, sliced, to_batches
 from tillworks.llm.identity import digest
 from tillworks.llm.spans import attach_spans, merge_ranges
 from tillworks.llm.suffix_array import Repeat, SuffixArray
@@ -134,7 +134,8 @@ class _Search:
 
     def _shared_segments(self, texts: DataFrame, choices: int) -> DataFrame:
         """With its bytes, each segment of a distinct text whose anchor occurs again."""
-        outlines = texts.mapInArrow(
+        outlines = map_batches(
+            texts,
             partial(_outline_segments, self.min_bytes, choices),
             "key binary, start int, windows int, anchor long, hits long",
         )
@@ -146,7 +147,8 @@ class _Search:
         distinct = texts.groupBy("key").agg(
             F.first("data").alias("data"), F.sum("copies").alias("copies")
         )
-        fetched = distinct.join(wanted, "key").mapInArrow(
+        fetched = map_batches(
+            distinct.join(wanted, "key"),
             partial(_fetch_segments, self.min_bytes),
             "key binary, copies long, start int, anchor long, data binary",
         )
@@ -154,7 +156,8 @@ class _Search:
 
     def _scan(self, segments: DataFrame) -> DataFrame:
         buckets = segments.repartition("anchor").sortWithinPartitions("anchor")
-        return buckets.mapInArrow(
+        return map_batches(
+            buckets,
             partial(_scan_buckets, self.min_bytes, self.report),
             "key binary, start int, stop int, repeat_id string",
         )
