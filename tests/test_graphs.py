@@ -11,6 +11,7 @@ import pytest
 
 from tests.build import event, frame, product, shop
 from tests.compare import assert_same_rows
+from tests.shuffles import rows_shuffled
 from tillworks.operators.graph import connected_components, page_rank
 from tillworks.operators.pairs import repeated_pairs
 from tillworks.plans.products import browse_rank
@@ -68,6 +69,19 @@ def test_page_rank_with_dead_ends_cycles_and_loners(spark, links):
     assert scores == pytest.approx(exact_page_rank(6, links, 0.5), rel=1e-6)
 
 
+def test_page_rank_does_not_shuffle_the_links_again_for_further_passes(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    size, draw = 300, random.Random(5)
+    links = [(a, b, draw.randint(1, 9)) for a, b in combinations(range(size), 2)]
+    nodes = spark.range(size).toDF("node")
+    table = frame(spark, "source long, target long, weight long", links)
+    _, in_one_pass = rows_shuffled(spark, lambda: page_rank(nodes, table, 0.5, tolerance=1e9))
+    ranked, in_all = rows_shuffled(spark, lambda: page_rank(nodes, table, 0.5))
+    assert 0 < in_all - in_one_pass < len(links)
+    scores = [row.score for row in ranked.orderBy("node").collect()]
+    assert scores == pytest.approx(exact_page_rank(size, links, 0.5), rel=1e-6)
+
+
 def test_browse_rank_links_consecutive_products_by_time(spark):
     def view(number: int, second: int, session: str = "s1") -> dict:
         return event(session=session, product_id=f"P{number}", at=f"2024-03-04T10:00:0{second}")

@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import logging
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
 from tillworks.operators.rows import union_all
-from tillworks.storage.scratch import briefly_materialised, iterate
+from tillworks.storage.scratch import Store, iterate, workspace
 
 _log = logging.getLogger(__name__)
 
 _STEPS_PER_PASS = 6
 
+# In each step a task sends one sum for every target that it knows, so few large tasks send least.
+_FEWEST_MOVES_PER_TASK, _MOST_MOVES_PER_TASK = 10_000, 5_000_000
+_PIECES_PER_TASK = 16
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a two-column edge list, each `node` with the smallest node it can reach as `root`.
@@ -68,21 +75,49 @@ def page_rank(
     """
     if not 0 < damping < 1 or tolerance < 1e-13:
         raise ValueError("damping must lie between 0 and 1, and tolerance be at least 1e-13")
-    walk = _moves_through_hub(nodes, links, damping)
-    with briefly_materialised(nodes.sparkSession, walk, "moves") as moves:
-        mass = iterate(
-            moves.groupBy("target").agg(F.sum("chance")).toDF("node", "mass"),
-            lambda current: _walk_on(current, moves),
-            lambda earlier, current: earlier is not None and _change(earlier, current) <= tolerance,
-            "mass",
-        )
+
+    def settled(earlier: DataFrame | None, current: DataFrame) -> bool:
+        return earlier is not None and _change(earlier, current) <= tolerance
+
+    with workspace(nodes.sparkSession, "moves") as store:
+        moves = store(_moves_through_hub(nodes, links, damping))
+        start = moves.groupBy("target").agg(F.sum("chance")).toDF("node", "mass")
+        with _walker(moves, store) as walk_on:
+            mass = iterate(start, walk_on, settled, "mass")
     mass = mass.where(F.isnotnull("node"))
     return mass.select("node", (F.col("mass") / mass.agg(F.sum("mass")).scalar()).alias("score"))
 
 
-def _walk_on(mass: DataFrame, moves: DataFrame) -> DataFrame:
+@contextmanager
+def _walker(moves: DataFrame, store: Store) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that takes the nodes' mass one pass further, for one `with` block.
+
+    The moves are dealt out by source once and cached, so that only masses travel afterwards. Those
+    of a busy source, such as the hub, are cut into pieces for several tasks. There are at most
+    `_PIECES_PER_TASK` such sources for each task.
+    """
+    count, cores = moves.count(), moves.sparkSession.sparkContext.defaultParallelism
+    needed = math.ceil(count / _MOST_MOVES_PER_TASK)
+    tasks = max(needed, min(cores, count // _FEWEST_MOVES_PER_TASK))
+    pieces = F.ceil(F.count("*") / count * tasks * _PIECES_PER_TASK).alias("pieces")
+    busy = F.broadcast(store(moves.groupBy("source").agg(pieces).where("pieces > 1")))
+    sender = "(source, pmod(xxhash64(target), coalesce(pieces, 1)) AS piece) AS sender"
+    dealt = lookup(moves, busy, ["source"]).selectExpr(sender, "target", "chance")
+    dealt = dealt.repartition(tasks, "sender").sortWithinPartitions("sender").persist()
+    try:
+        # Spark knows how a cached table is partitioned only once it is filled.
+        dealt.count()
+        yield lambda mass: _walk_on(mass, dealt, busy)
+    finally:
+        dealt.unpersist()
+
+
+def _walk_on(mass: DataFrame, dealt: DataFrame, busy: DataFrame) -> DataFrame:
+    every_piece = "explode(sequence(0L, coalesce(pieces, 1) - 1)) AS piece"
     for _ in range(_STEPS_PER_PASS):
-        flows = lookup(moves, mass.toDF("source", "mass"), ["source"], "inner")
+        sent = lookup(mass.toDF("source", "mass"), busy, ["source"]).selectExpr("*", every_piece)
+        sent = sent.selectExpr("(source, piece) AS sender", "mass")
+        flows = dealt.join(sent.hint("merge"), "sender")
         mass = flows.groupBy("target").agg(F.expr("sum(mass * chance)")).toDF("node", "mass")
     return mass
 
