@@ -9,8 +9,13 @@ import pytest
 
 from tests.build import customer, event, order, product, refund, sheet, shop
 from tests.compare import assert_same_rows
+from tests.shuffles import rows_shuffled
 from tillworks import Settings
+from tillworks.jobs.audit import quarantine_of
+from tillworks.operators import joins
+from tillworks.operators.rules import rejected
 from tillworks.plans import diagnostics, features, reports, sessions, validation
+from tillworks.plans.shop import Shop
 
 AS_OF = date(2024, 3, 14)
 
@@ -46,9 +51,38 @@ def test_the_first_failing_rule_gives_an_order_its_reason(spark):
     ]
     small = shop(spark, orders=[row for row, _ in cases], customers=[customer(), customer(None)])
     assert reasons(small.judged("orders")) == [reason for _, reason in cases]
+    assert_same_rows(small.rejects("orders"), rejected(small.judged("orders")))
     assert_same_rows(small.fact_sales.select("order_id", "amount_usd"), [("E", 1080.0), ("", 0.0)])
 
 
+@pytest.mark.parametrize("filter_words", [1, joins._FILTER_WORDS])
+def test_rejects_include_every_row_with_a_single_fault(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", filter_words)
+    keys = [{name: value} for name in ("customer_id", "product_id") for value in ("X9", None)]
+    faults = [*keys, {"currency": "XXX"}, {"quantity": "-1"}, {"amount": "x"}, {"order_date": None}]
+    orders = [order(f"F{number}", **fault) for number, fault in enumerate(faults)]
+    orders += [order("O1"), order("O2"), order(" o1"), order(None)]
+    small = shop(spark, orders=orders, web_events=[event(), *(event(**fault) for fault in keys)])
+    for source, count in [("orders", len(faults) + 2), ("web_events", len(keys))]:
+        found = small.rejects(source).orderBy("seq").collect()
+        assert len(found) == count
+        assert found == rejected(small.judged(source)).orderBy("seq").collect()
+
+
+@pytest.mark.parametrize(("source", "most"), [("orders", 22_000), ("web_events", 2_000)])
+def test_rows_that_pass_are_not_shuffled_to_find_the_rejects(spark, configure, source, most):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sources = dict(shop(spark, orders=[order()], web_events=[event()]).sources)
+    varied = spark.range(20_000).selectExpr(
+        "id AS seq", "concat('O', id) AS order_id", "if(id % 200 = 7, 'C9', 'C1') AS customer_id"
+    )
+    fixed = sources[source].drop(*varied.columns).hint("broadcast")
+    sources[source] = varied.crossJoin(fixed).select(*sources[source].columns)
+    rows, shuffled = rows_shuffled(spark, quarantine_of(Shop(sources), source).collect)
+    assert sorted(row.row_number for row in rows) == list(range(7, 20_000, 200))
+    assert 0 < shuffled < most
+
+
 def test_a_rejected_product_takes_its_orders_and_events_along(spark):
     small = shop(
         spark,

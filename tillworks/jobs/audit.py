@@ -23,7 +23,11 @@ _SEPARATOR = " | "
 
 def quarantine_of(shop: Shop, source: str) -> DataFrame:
     """The rejected rows of one source, with their row numbers."""
-    return ledger.quarantine(source, shop.judged(source), shop.sources[source])
+    if ledger.has_row_numbers(shop.sources[source]):
+        numbered = shop.rejects(source).withColumn("row_number", F.col("seq"))
+    else:
+        numbered = ledger.number_rejects(source, shop.judged(source), shop.sources[source])
+    return ledger.quarantine(source, numbered)
 
 
 def store_quarantines(shop: Shop, warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillworks.jobs.load import load_report, load_warehouse
 from tillworks.operators.rows import delete_where
-from tillworks.operators.rules import REASON
+from tillworks.operators.rules import REASON, rejected
 from tillworks.plans import ledger, star
 from tillworks.plans.shop import Shop
 from tillworks.plans.validation import DUPLICATE_ORDER
@@ -43,6 +43,9 @@ class StoredShop(Shop):
     def judged(self, source: str) -> DataFrame:
         return self._judged[source]
 
+    def rejects(self, source: str) -> DataFrame:
+        return rejected(self.judged(source))
+
     @cached_property
     def web_events(self) -> DataFrame:
         return self._warehouse.verdict_table("judged/web_events").accepted()

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.rows import sift
+from tillworks.operators.rows import sift, union_all
 
 _KEY_RANGES = 32
 _RUNNING_DIGITS = 4
 _SALTS = 8
 
+# A filter of this many 64-bit words lets through about 3 in 100 strangers at four million keys.
+_FILTER_WORDS = 1 << 19
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join `table` onto `rows`, however unevenly the rows spread over the key. Nulls match.
@@ -45,6 +48,33 @@ def keep_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return sift(with_match(rows, table, key, "_match"), F.isnotnull("_match")).drop("_match")
 
 
+def unmatched_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of the rows that `table` lacks. A null key is in no table."""
+    return rows.select(key).distinct().join(table.select(key), key, "left_anti")
+
+
+def shortlist(rows: DataFrame, wanted: Mapping[str, DataFrame], or_else: Column) -> DataFrame:
+    """All rows that have a `wanted` value in some column or meet `or_else`, and a few others.
+
+    The values, of which null may be one, go into a Bloom filter of a fixed size, so the rows are
+    not shuffled. However many values there are, the filter only lets more other rows through.
+    """
+
+    def word_and_bits(key: str) -> tuple[Column, Column]:
+        hashed = f"xxhash64('{key}', {key})"
+        bits = (f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (40, 46, 52))
+        return F.expr(f"pmod({hashed}, {_FILTER_WORDS})"), F.expr(" | ".join(bits))
+
+    marks = union_all(wanted[key].select(*word_and_bits(key)).toDF("_word", "b") for key in wanted)
+    words = F.broadcast(marks.groupBy("_word").agg(F.bit_or("b").alias("_bits")))
+    marked = rows.withColumn("_listed", or_else)
+    for word, bits in map(word_and_bits, wanted):
+        marked = marked.withColumn("_word", word).join(words, "_word", "left")
+        listed = F.col("_listed") | (F.col("_bits").bitwiseAND(bits) == bits)
+        marked = marked.withColumn("_listed", listed).drop("_word", "_bits")
+    return sift(marked, F.col("_listed")).drop("_listed")
+
+
 def keep_matches_salted(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:
     """Like `keep_matches` for a stateful stream, in which Spark does not split hot keys.
 

@@ -17,20 +17,22 @@ LEDGER_COLUMNS = ("table_name", "row_number", REASON)
 _IDS = ("order_id", "customer_id", "product_id")
 
 
-def quarantine(name: str, judged: DataFrame, source: DataFrame) -> DataFrame:
-    """The rejected rows of one source: its own cleaned columns, then the `LEDGER_COLUMNS`.
+def has_row_numbers(source: DataFrame) -> bool:
+    """Whether the positions are row numbers already, as those read from files are."""
+    return bool(source.selectExpr("min(seq) = 0 AND max(seq) = count(*) - 1").first()[0])
 
-    A row's `row_number` is how many of all the source's rows came earlier.
-    """
-    # Positions read from files are row numbers already, which saves sorting the source.
-    if source.selectExpr("min(seq) = 0 AND max(seq) = count(*) - 1").first()[0]:
-        numbered = rejected(judged).withColumn("row_number", F.col("seq"))
-    else:
-        # Only the rejects take their fields through the sort.
-        fields = F.when(F.isnotnull(REASON), F.struct(*COLUMNS[name], REASON)).alias("fields")
-        blocks = blocks_like(judged.select("seq", fields), "seq", source)
-        placed = number_blocks(blocks, "row_number")
-        numbered = rejected(placed.select("seq", "fields.*", "row_number"))
+
+def number_rejects(name: str, judged: DataFrame, source: DataFrame) -> DataFrame:
+    """The rejected rows, each with the number of the source's earlier rows as `row_number`."""
+    # Only the rejects take their fields through the sort.
+    fields = F.when(F.isnotnull(REASON), F.struct(*COLUMNS[name], REASON)).alias("fields")
+    blocks = blocks_like(judged.select("seq", fields), "seq", source)
+    placed = number_blocks(blocks, "row_number")
+    return rejected(placed.select("seq", "fields.*", "row_number"))
+
+
+def quarantine(name: str, numbered: DataFrame) -> DataFrame:
+    """The numbered rejects of one source: its own cleaned columns, then the `LEDGER_COLUMNS`."""
     named = numbered.withColumn("table_name", F.lit(name))
     return named.select("seq", *COLUMNS[name], *LEDGER_COLUMNS)
 

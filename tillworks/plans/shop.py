@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.dedup import first_per_key
 from tillworks.operators.joins import keep_matches
-from tillworks.operators.rules import accepted
+from tillworks.operators.rules import accepted, rejected
 from tillworks.plans import cleaning, features, star, validation
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.archive import Archive
@@ -47,6 +47,16 @@ class Shop:
             return validation.judge_products(rows, self.rates, self.settings)
         return validation.judge_completeness(rows, source, self.settings)
 
+    def rejects(self, source: str) -> DataFrame:
+        """The rejected rows of `judged`. Rows that are sure to pass stay out of its joins."""
+        if source == "orders":
+            rows = validation.doubtful_orders(self.cleaned(source), self.master, self.settings)
+            return rejected(validation.judge_orders(rows, self.master, self.settings))
+        if source == "web_events":
+            rows = validation.doubtful_web_events(self.cleaned(source), self.master, self.settings)
+            return rejected(validation.judge_web_events(rows, self.master, self.settings))
+        return rejected(self.judged(source))
+
     @cached_property
     def rates(self) -> DataFrame:
         """The currencies quoted on the newest rate sheet, in dollars per unit."""
