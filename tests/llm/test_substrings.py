@@ -17,6 +17,7 @@ from tillworks.llm import chunk_dedup, suffix_array, suffix_dedup
 from tillworks.llm.chunk_dedup import Chunker, mark_repeated_chunks
 from tillworks.llm.spans import bytes_outside, text_outside
 from tillworks.llm.suffix_dedup import mark_repeats, repeat_groups
+from tillworks.operators.joins import lookup
 
 PASSAGE = prose(1, 80)
 
@@ -122,6 +123,25 @@ def test_repeats_match_brute_force_however_buckets_are_split(spark, length, buck
     assert {row[name] for row in found for name in CLASHING} == {"extra"}
 
 
+@pytest.mark.parametrize("bucket_suffixes", [1 << 15, 8])
+def test_a_common_passage_multiplies_no_rows_in_a_join(spark, monkeypatch, bucket_suffixes):
+    gained = []
+
+    def counted_lookup(rows, *rest):
+        joined = lookup(rows, *rest)
+        gained.append(joined.count() - rows.count())
+        return joined
+
+    monkeypatch.setattr(suffix_dedup, "lookup", counted_lookup)
+    texts = [f"{prose(seed, 9)} {PASSAGE} {prose(seed + 50, 9)}" for seed in range(10, 30)]
+    quoted = prose(5, 200, "abcdefg")
+    texts += [quoted, *(quoted[start : start + 200] for start in (*range(0, 200, 2), 399))]
+    marked = mark_repeats(documents(spark, enumerate(texts)), 200, bucket_suffixes).collect()
+    covered = repeated_bytes([text.encode() for text in texts], 200)
+    assert_same_rows(spans_of(marked), list(enumerate(map(runs, covered))))
+    assert max(gained) <= 0
+
+
 def test_tiles_do_not_move_segments(monkeypatch):
     def outline() -> dict[str, list]:
         found = suffix_dedup._anchor_runs((prose(3, 900) + "ab" * 900).encode(), 40, 27)

@@ -53,8 +53,8 @@ def mark_repeats(
     part, so they may be null or tied. A repeated row is a second occurrence of its text.
     """
     with workspace(docs.sparkSession, "suffixes") as store:
-        found = _Search(min_bytes, bucket_suffixes, _covered_ranges, store).in_documents(docs)
-        spans = materialise(merge_ranges(found), "spans")
+        search = _Search(min_bytes, bucket_suffixes, _covered_ranges, store, _united_ranges)
+        spans = materialise(merge_ranges(search.in_documents(docs)), "spans")
     return attach_spans(docs, digest(bytes_of()), spans, name)
 
 
@@ -102,6 +102,8 @@ class _Search:
     bucket_suffixes: int
     report: Report
     store: Store
+    # Sums up what was found in the parts of a segment, before it goes to all the segment's places.
+    condense: Callable[[DataFrame], DataFrame] = lambda ranges: ranges
 
     def in_documents(self, docs: DataFrame) -> DataFrame:
         """The reported ranges of each distinct text, under its digest as `key`."""
@@ -125,7 +127,8 @@ class _Search:
             found = self._scan(segments)
         else:
             large, small = (lookup(segments, crowded, ["anchor"], how) for how in ("semi", "anti"))
-            found = self._scan(small).unionByName(self._in_texts(large, choices[1:]))
+            in_parts = self._in_texts(large, choices[1:])
+            found = self._scan(small).unionByName(self.condense(in_parts))
 
         places = placed.selectExpr("key", "start AS shift", "segment")
         located = lookup(places, found.withColumnRenamed("key", "segment"), ["segment"], "inner")
@@ -263,15 +266,23 @@ def _occurrences(
 def _covered_ranges(
     segments: Sequence[bytes], array: SuffixArray, repeats: Iterator[Repeat]
 ) -> Iterator[tuple]:
-    """The occurrences that lie inside no other, so that nested repeats never leave the task."""
+    """For each segment, the one range that its repeats cover.
+
+    A segment has no more windows than a window has bytes, so any two of its repeats overlap.
+    """
     longest = np.zeros_like(array.start)
     for length, first, stop in repeats:
         np.maximum(longest[first:stop], length, out=longest[first:stop])
     found = np.flatnonzero(longest)
     owners, starts = array.segment[found], array.start[found]
-    ranges = np.column_stack([owners, starts, starts + longest[found]])
-    reached = [0] * len(segments)
-    for owner, start, stop in sorted(ranges.tolist()):
-        if stop > reached[owner]:
-            reached[owner] = stop
-            yield owner, start, stop, None
+    lowest, highest = np.full(len(segments), array.start.max()), np.zeros(len(segments), int)
+    np.minimum.at(lowest, owners, starts)
+    np.maximum.at(highest, owners, starts + longest[found])
+    for owner in np.flatnonzero(highest).tolist():
+        yield owner, int(lowest[owner]), int(highest[owner]), None
+
+
+def _united_ranges(ranges: DataFrame) -> DataFrame:
+    """Like `_covered_ranges`, for segments that were searched in parts."""
+    ends = F.min("start").alias("start"), F.max("stop").alias("stop")
+    return ranges.groupBy("key", "repeat_id").agg(*ends)
