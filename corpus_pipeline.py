@@ -14,17 +14,11 @@ from pyspark.sql import functions as F
 from tillworks.llm.corpus import GOOD_FROM, TOXIC_FROM, Corpus
 from tillworks.llm.identity import spare_name
 from tillworks.llm.minhash import drop_near_duplicates
-from tillworks.llm.queries import packing_plan
+from tillworks.llm.queries import PASSAGE_BYTES, PASSAGE_WORDS, REPEAT_BYTES, packing_plan
 from tillworks.llm.spans import long_spans, text_outside
 from tillworks.llm.suffix_dedup import mark_repeats
 from tillworks.storage.scratch import materialise, workspace
 
-# Repeated text is a passage from either of these sizes up; anything less is a stock phrase.
-PASSAGE_WORDS, PASSAGE_BYTES = 51, 400
-
-# The shortest repeat that is searched for, which a passage of three-letter words still reaches.
-REPEAT_BYTES = 200
-
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents with a toxic passage. Each row is judged by its own text."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +16,7 @@ from tests.compare import assert_same_rows
 from tests.llm.made_up import CLASHING, documents, prose, with_odd_rows
 from tillworks.llm import chunk_dedup, suffix_array, suffix_dedup
 from tillworks.llm.chunk_dedup import Chunker, mark_repeated_chunks
+from tillworks.llm.queries import repeated_substrings
 from tillworks.llm.spans import bytes_outside, text_outside
 from tillworks.llm.suffix_dedup import mark_repeats, repeat_groups
 from tillworks.operators.joins import lookup
@@ -142,6 +144,43 @@ def test_a_common_passage_multiplies_no_rows_in_a_join(spark, monkeypatch, bucke
     assert max(gained) <= 0
 
 
+@pytest.mark.parametrize("bucket_suffixes", [1 << 15, 8])
+def test_each_of_two_lengths_matches_brute_force(spark, bucket_suffixes):
+    exact, patched = prose(5, 20, "abcdefg")[:40], prose(6, 30, "hijklmn")[:60]
+    texts = [f"{prose(seed, 9)} {PASSAGE} {prose(seed + 50, 9)}" for seed in range(10, 30)]
+    texts += [f"1{exact}2", f"3{exact}4", f"5{exact[:-1].upper()}6", f"7{exact[:-1].upper()}8"]
+    texts += [patched, patched[:39], patched[21:], f"<{patched.upper()}|{patched.upper()}>"]
+    rows = with_odd_rows([*texts, "b" * 40, "c" * 41, "de" * 40])
+    data = [(text or "").encode() for _, text in rows]
+
+    marked = mark_repeats(documents(spark, rows), 40, bucket_suffixes, also={"short": 20}).collect()
+    for name, length in ("spans", 40), ("short", 20):
+        found = [(row.doc_id, [tuple(span) for span in row[name]]) for row in marked]
+        covered = repeated_bytes(data, length)
+        assert_same_rows(found, [(row[0], runs(marks)) for row, marks in zip(rows, covered)])
+    assert {row[name] for row in marked for name in CLASHING} == {"extra"}
+
+
+def test_the_report_finds_passages_of_51_words_under_400_bytes(spark, tmp_path):
+    short_words = " ".join(f"a{number:02}" for number in range(51))
+    phrase = " ".join(f"bcd{number:02}" for number in range(50))
+    unspaced = "".join(chr(0x4E00 + number) for number in range(134))
+    shared = [short_words, phrase, unspaced]
+    texts = [f"{edge} {repeat} {edge}" for repeat in shared for edge in "xy"]
+    documents(spark, enumerate([*texts, None])).write.parquet(str(tmp_path / "documents.parquet"))
+
+    report = repeated_substrings(spark, str(tmp_path)).orderBy("doc_id").toArrow().to_pydict()
+    assert report == {
+        "doc_id": [0, 1, 2, 3, 4, 5, 6],
+        "n_bytes": [207, 207, 303, 303, 406, 406, 0],
+        "n_removed": [0, 0, 0, 0, 404, 404, 0],
+        "n_spans": [0, 0, 0, 0, 1, 1, 0],
+        "kept_sha256": [sha256(kept.encode()).hexdigest() for kept in (*texts[:4], "xx", "yy", "")],
+        "n_passage_bytes": [205, 205, 0, 0, 404, 404, 0],
+        "n_passages": [1, 1, 0, 0, 1, 1, 0],
+    }
+
+
 def test_tiles_do_not_move_segments(monkeypatch):
     def outline() -> dict[str, list]:
         found = suffix_dedup._anchor_runs((prose(3, 900) + "ab" * 900).encode(), 40, 27)

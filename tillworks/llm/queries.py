@@ -12,7 +12,7 @@ from tillworks.llm.chunk_dedup import mark_repeated_chunks
 from tillworks.llm.corpus import Corpus, held_out, tokenizer_file
 from tillworks.llm.embedding_dedup import near_duplicate_vectors
 from tillworks.llm.minhash import MinHash, near_duplicates
-from tillworks.llm.spans import bytes_outside, spanned_bytes, text_outside
+from tillworks.llm.spans import bytes_outside, long_spans, spanned_bytes, text_outside
 from tillworks.llm.suffix_dedup import mark_repeats
 
 SEQUENCE_TOKENS = 4096
@@ -20,6 +20,12 @@ END_OF_DOCUMENT = 1
 PACKING_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
+# Repeated text is a passage from either of these sizes up; anything less is a stock phrase.
+PASSAGE_WORDS, PASSAGE_BYTES = 51, 400
+
+# The shortest repeat that is searched for, which a passage of three-letter words still reaches.
+REPEAT_BYTES = 200
+
 
 def _removal_figures() -> list[Column]:
     return [
@@ -53,10 +59,20 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses with every 400 bytes that occur twice, and a digest of the rest."""
-    marked = mark_repeats(Corpus(spark, folder).documents())
-    kept = F.sha2(bytes_outside(), 256).alias("kept_sha256")
-    return marked.select("doc_id", *_removal_figures(), kept)
+    """What each document loses with every 400 bytes that occur twice, and a digest of the rest.
+
+    A repeat of over 50 words can be shorter than that and stay. `n_passages` and `n_passage_bytes`
+    count those too: all runs of repeated 200-byte strings that reach 51 words or 400 bytes.
+    """
+    marked = mark_repeats(Corpus(spark, folder).documents(), also={"passages": REPEAT_BYTES})
+    passages = long_spans(PASSAGE_WORDS, PASSAGE_BYTES, spans="passages")
+    return marked.withColumn("passages", passages).select(
+        "doc_id",
+        *_removal_figures(),
+        F.sha2(bytes_outside(), 256).alias("kept_sha256"),
+        spanned_bytes("passages").alias("n_passage_bytes"),
+        F.size("passages").cast("long").alias("n_passages"),
+    )
 
 
 def token_round_trip(

@@ -30,12 +30,12 @@ def merge_ranges(ranges: DataFrame, min_bytes: int = 1) -> DataFrame:
     return merged.where(F.expr("stop - start") >= min_bytes).groupBy("key").agg(listed)
 
 
-def attach_spans(docs: DataFrame, key: Column, spans: DataFrame, name: str) -> DataFrame:
-    """Add to each document, as `name`, the spans listed under its key, or an empty list."""
-    key_name = spare_name(docs, f"{name}_key")
-    keyed = docs.drop(name).withColumn(key_name, key)
-    joined = lookup(keyed, spans.toDF(key_name, name), [key_name])
-    return joined.withColumn(name, F.coalesce(name, F.array())).drop(key_name)
+def attach_spans(docs: DataFrame, key: Column, spans: DataFrame, *names: str) -> DataFrame:
+    """Add to each document, as `names`, the lists of spans under its key, or empty lists."""
+    key_name = spare_name(docs, "_".join([*names, "key"]))
+    keyed = docs.drop(*names).withColumn(key_name, key)
+    joined = lookup(keyed, spans.toDF(key_name, *names), [key_name])
+    return joined.withColumns({name: F.coalesce(name, F.array()) for name in names}).drop(key_name)
 
 
 def spanned_bytes(spans: str = "spans") -> Column:

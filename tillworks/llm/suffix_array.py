@@ -13,6 +13,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tillworks.llm.arrays import unroll
 
+_HEAD_BYTES = 8
+_BYTE_PLACES = 256 ** np.arange(_HEAD_BYTES, dtype=np.uint64)
+
 
 class SuffixArray(NamedTuple):
     """Suffixes in byte order, each as a `segment` and a `start` in it.
@@ -43,24 +46,45 @@ def build(segments: Sequence[bytes], copied: np.ndarray, min_length: int) -> Suf
     """
     sizes = np.array([len(segment) for segment in segments])
     width = int(sizes.max())
-    padded = np.array(segments, f"S{2 * width}").view(np.uint8).reshape(len(segments), -1)
+    stride = 2 * width + _HEAD_BYTES
+    padded = np.array(segments, f"S{stride}").view(np.uint8)
     segment, start = unroll(sizes - min_length + 1)
     twins = np.flatnonzero(copied)
     segment, start = np.append(segment, twins), np.append(start, np.zeros_like(twins))
+    places, lengths = segment * stride + start, sizes[segment] - start
+
+    # Most suffixes differ in their first bytes, which sort as one number. Only ties are read whole.
+    heads = sliding_window_view(padded, _HEAD_BYTES).view(">u8")[places, 0].astype(np.uint64)
+    order = np.argsort(heads)
+    flipped = heads[order[1:]] ^ heads[order[:-1]]
+    lcp = np.append(0, _HEAD_BYTES - np.searchsorted(_BYTE_PLACES, flipped, "right"))
+    follows = lcp == _HEAD_BYTES
+    tied = np.flatnonzero(follows | np.roll(follows, -1))
+    if len(tied):
+        rows = order[tied]
+        ranking, common = _sort_whole(padded, places[rows], lengths[rows])
+        order[tied], lcp[follows] = rows[ranking], common[follows[tied[1:]]]
+
+    segment, start, lengths = segment[order], start[order], lengths[order]
+    lcp = np.minimum(lcp, np.minimum(lengths, np.roll(lengths, 1)))
+    left = np.where(start > 0, padded[places[order] - 1], -1 - np.arange(len(order)))
+    return SuffixArray(segment, start, lcp, left)
+
+
+def _sort_whole(
+    padded: np.ndarray, places: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the suffixes at these places, and how many bytes or pads neighbours share."""
+    width = int(lengths.max())
+    suffixes = sliding_window_view(padded, width + 4)[places]
 
     # Padding equals a real zero byte, so ties must fall with the shorter suffix first.
-    by_length = np.argsort(sizes[segment] - start, kind="stable")
-    segment, start = segment[by_length], start[by_length]
-    suffixes = sliding_window_view(padded, width, axis=1)[segment, start]
-    order = np.argsort(suffixes.view(f"V{width}").ravel(), kind="stable")
-    suffixes, segment, start = suffixes[order], segment[order], start[order]
-
-    differs = np.ones((len(order) - 1, width + 1), bool)
-    np.not_equal(suffixes[1:], suffixes[:-1], out=differs[:, :width])
-    lengths = sizes[segment] - start
-    lcp = np.minimum(differs.argmax(axis=1), np.minimum(lengths[1:], lengths[:-1]))
-    left = np.where(start > 0, padded[segment, start - 1], -1 - np.arange(len(order)))
-    return SuffixArray(segment, start, np.append(0, lcp), left)
+    suffixes[:, width:] = lengths.astype(">u4").view(np.uint8).reshape(-1, 4)
+    order = np.argsort(suffixes.view(f"V{width + 4}").ravel(), kind="stable")
+    suffixes = suffixes[order]
+    differs = suffixes[1:] != suffixes[:-1]
+    differs[:, width] = True
+    return order, differs.argmax(axis=1)
 
 
 def maximal_repeats(array: SuffixArray, min_length: int) -> Iterator[Repeat]:

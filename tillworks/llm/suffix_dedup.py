@@ -14,7 +14,7 @@ hash of the whole window, and a bucket holds one distinct suffix however often i
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
 from tillworks.llm import suffix_array
-from tillworks.llm.arrays import chain_hash, limit_runs, slide
+from tillworks.llm.arrays import bounds_of, chain_hash, limit_runs, slide
 from tillworks.llm.batches import bytes_of, map_batches, sliced, to_batches
 from tillworks.llm.identity import digest
 from tillworks.llm.spans import attach_spans, merge_ranges
@@ -41,7 +41,11 @@ Report = Callable[[Sequence[bytes], SuffixArray, Iterator[Repeat]], Iterator[tup
 
 
 def mark_repeats(
-    docs: DataFrame, min_bytes: int = 400, bucket_suffixes: int = 1 << 15, name: str = "spans"
+    docs: DataFrame,
+    min_bytes: int = 400,
+    bucket_suffixes: int = 1 << 15,
+    name: str = "spans",
+    also: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Add as spans all bytes that lie in a string of `min_bytes` which also starts elsewhere.
 
@@ -49,13 +53,23 @@ def mark_repeats(
     may overlap; no match runs from one text into the next. `bucket_suffixes` bounds what a task
     sorts under one anchor, and never changes the result.
 
+    `also` names further columns of spans, each with its own `min_bytes`. Only the shortest length
+    is searched for in the whole texts, since a longer repeat lies inside the spans of a shorter.
+
     Null, empty and short texts have no spans, and long ones are hashed tile by tile. Ids play no
     part, so they may be null or tied. A repeated row is a second occurrence of its text.
     """
-    with workspace(docs.sparkSession, "suffixes") as store:
-        search = _Search(min_bytes, bucket_suffixes, _covered_ranges, store, _united_ranges)
-        spans = materialise(merge_ranges(search.in_documents(docs)), "spans")
-    return attach_spans(docs, digest(bytes_of()), spans, name)
+    lengths = {**(also or {}), name: min_bytes}
+    names = sorted(lengths, key=lengths.get)
+    spans = listed = None
+    for column in names:
+        with workspace(docs.sparkSession, "suffixes") as store:
+            length = lengths[column]
+            search = _Search(length, bucket_suffixes, _covered_ranges, store, _united_ranges)
+            ranges = search.in_documents(docs) if spans is None else search.in_spans(docs, spans)
+            spans = materialise(merge_ranges(ranges), "spans")
+        listed = spans if listed is None else listed.join(spans, "key", "left")
+    return attach_spans(docs, digest(bytes_of()), listed, *names)
 
 
 def repeat_groups(
@@ -109,24 +123,40 @@ class _Search:
         """The reported ranges of each distinct text, under its digest as `key`."""
         if self.min_bytes < 1:
             raise ValueError("min_bytes must be positive")
+        return self._in_texts(self._texts(docs), self._choices())
+
+    def in_spans(self, docs: DataFrame, spans: DataFrame) -> DataFrame:
+        """The ranges that repeats cover, if only the `spans` of each text's `key` are searched."""
+        windows = f"s.stop - s.start - {self.min_bytes} + 1"
+        outline = f"struct(s.start AS start, {windows} AS windows, 0L AS anchor, false AS crowded)"
+        roomy = f"filter(transform(spans, s -> {outline}), s -> s.windows > 0) AS wanted"
+        wanted = spans.selectExpr("key", roomy).where("size(wanted) > 0")
+        placed = self.store(self._fetch(self._texts(docs), wanted))
+
+        stretches = placed.selectExpr("segment AS key", "data", "copies")
+        found = merge_ranges(self._in_texts(stretches, self._choices())).toDF("segment", "spans")
+        places = placed.selectExpr("key", "start AS shift", "segment")
+        located = lookup(places, found, ["segment"], "inner").selectExpr("*", "inline(spans)")
+        return located.selectExpr("key", "start + shift AS start", "stop + shift AS stop")
+
+    def _texts(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(bytes_of().alias("data")).where(F.length("data") >= self.min_bytes)
-        texts = texts.select(digest("data").alias("key"), "data", F.expr("1L AS copies"))
+        return texts.select(digest("data").alias("key"), "data", F.expr("1L AS copies"))
+
+    def _choices(self) -> list[int]:
         widest = math.ceil(self.min_bytes * 2 / 3)
-        return self._in_texts(texts, sorted({widest, math.isqrt(widest), 1}, reverse=True))
+        return sorted({widest, math.isqrt(widest), 1}, reverse=True)
 
     def _in_texts(self, texts: DataFrame, choices: Sequence[int]) -> DataFrame:
         """Search with anchors picked among `choices[0]` substrings, then the next for the rest."""
         placed = self.store(self._shared_segments(texts, choices[0]))
-        distinct = placed.groupBy("anchor", F.col("segment").alias("key"), "data")
+        distinct = placed.groupBy("anchor", "crowded", F.col("segment").alias("key"), "data")
         segments = self.store(distinct.agg(F.sum("copies").alias("copies")))
 
-        suffixes = F.sum(F.length("data") - self.min_bytes + 1).alias("suffixes")
-        buckets = segments.groupBy("anchor").agg(suffixes)
-        crowded = self.store(buckets.where(F.col("suffixes") > self.bucket_suffixes))
-        if len(choices) == 1 or crowded.isEmpty():
+        large, small = segments.where("crowded"), segments.where("NOT crowded")
+        if len(choices) == 1 or large.isEmpty():
             found = self._scan(segments)
         else:
-            large, small = (lookup(segments, crowded, ["anchor"], how) for how in ("semi", "anti"))
             in_parts = self._in_texts(large, choices[1:])
             found = self._scan(small).unionByName(self.condense(in_parts))
 
@@ -136,24 +166,32 @@ class _Search:
         return located.withColumns(moved).select(*found.columns)
 
     def _shared_segments(self, texts: DataFrame, choices: int) -> DataFrame:
-        """With its bytes, each segment of a distinct text whose anchor occurs again."""
+        """With its bytes, each segment of a distinct text whose anchor occurs again.
+
+        It is `crowded` if the anchor has more windows, equal ones included, than a bucket may hold.
+        """
         outlines = map_batches(
             texts,
             partial(_outline_segments, self.min_bytes, choices),
             "key binary, start int, windows int, anchor long, hits long",
         )
         outlines = self.store(outlines)
-        totals = outlines.groupBy("anchor").agg(F.sum("hits").alias("hits"))
-        shared = lookup(outlines, totals.where("hits > 1"), ["anchor"], "left_semi")
-        outline = F.struct("start", "windows", "anchor")
+        crowded = (F.sum("windows") > self.bucket_suffixes).alias("crowded")
+        totals = outlines.groupBy("anchor").agg(F.sum("hits").alias("hits"), crowded)
+        shared = lookup(outlines, totals.where("hits > 1").drop("hits"), ["anchor"], "inner")
+        outline = F.struct("start", "windows", "anchor", "crowded")
         wanted = shared.groupBy("key").agg(F.sort_array(F.collect_set(outline)).alias("wanted"))
+        return self._fetch(texts, wanted)
+
+    def _fetch(self, texts: DataFrame, wanted: DataFrame) -> DataFrame:
+        """With its bytes, each segment that is `wanted` from a distinct text."""
         distinct = texts.groupBy("key").agg(
             F.first("data").alias("data"), F.sum("copies").alias("copies")
         )
         fetched = map_batches(
             distinct.join(wanted, "key"),
             partial(_fetch_segments, self.min_bytes),
-            "key binary, copies long, start int, anchor long, data binary",
+            "key binary, copies long, start int, anchor long, crowded boolean, data binary",
         )
         return fetched.withColumn("segment", digest("data"))
 
@@ -166,8 +204,10 @@ class _Search:
         )
 
 
-def _anchor_runs(text: bytes, min_bytes: int, choices: int) -> dict[str, np.ndarray]:
-    """Cut a text's windows into runs of at most `choices` that share an anchor.
+def _anchor_runs(
+    text: bytes, min_bytes: int, choices: int, cuts: Sequence[int] = ()
+) -> dict[str, np.ndarray]:
+    """Cut a text's windows into runs of at most `choices` that share an anchor, and at the `cuts`.
 
     `hits` is 2 where the anchor occurs again within the run, which may then repeat itself.
     """
@@ -184,7 +224,8 @@ def _anchor_runs(text: bytes, min_bytes: int, choices: int) -> dict[str, np.ndar
         anchors.append(lowest[opens])
         recurrences.append(tile + np.flatnonzero(~changes & (hashes[: len(changes)] == lowest[1:])))
     starts, anchors, recurrences = map(np.concatenate, (starts, anchors, recurrences))
-    bounds = limit_runs(np.append(starts, windows), choices)
+    recurrences = recurrences[~np.isin(recurrences + 1, cuts)]
+    bounds = limit_runs(np.union1d(starts, [*cuts, windows]), choices)
     return {
         "start": bounds[:-1].astype(np.int32),
         "windows": np.diff(bounds).astype(np.int32),
@@ -197,11 +238,16 @@ def _outline_segments(
     min_bytes: int, choices: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "data"):
-        runs = [_anchor_runs(text, min_bytes, choices) for text in batch["data"].to_pylist()]
-        owners = np.repeat(np.arange(len(runs)), [len(run["start"]) for run in runs])
-        columns = {name: np.concatenate([run[name] for run in runs]) for name in runs[0]}
-        columns["hits"] *= batch["copies"].to_numpy()[owners]
-        yield pa.record_batch({"key": batch["key"].take(owners), **columns})
+        # The texts are hashed end to end, and the windows that cross a border are then left out.
+        texts = batch["data"].to_pylist()
+        borders = bounds_of([len(text) for text in texts])
+        firsts, stops = borders[:-1], borders[1:] - min_bytes + 1
+        runs = _anchor_runs(b"".join(texts), min_bytes, choices, [*firsts, *stops])
+        owners = np.searchsorted(firsts, runs["start"], "right") - 1
+        inside = runs["start"] < stops[owners]
+        runs["start"] -= firsts[owners]
+        runs["hits"] *= batch["copies"].to_numpy()[owners]
+        yield pa.record_batch({"key": batch["key"].take(owners), **runs}).filter(inside)
 
 
 def _fetch_segments(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,6 +263,7 @@ def _fetch_segments(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterat
                 "copies": batch["copies"].take(owners),
                 "start": starts,
                 "anchor": wanted.field("anchor"),
+                "crowded": wanted.field("crowded"),
                 "data": [texts[owner][start:stop] for owner, start, stop in places],
             }
         )
