@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
 import random
 from collections import Counter
+from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +92,59 @@ def test_full_bins_cut_in_three_are_nearly_all_put_together_again():
     assert len(bin_completion.pack(sizes, 4096)) <= 735 < len(bin_completion.best_fit(sizes, 4096))
 
 
+@pytest.fixture(scope="module")
+def definition() -> str:
+    return Path(tokenizer_file(PACKING_VOCABULARY)).read_text(encoding="utf-8")
+
+
+def jumbled(seed: int) -> pa.Array:
+    """Texts made up for the test, of characters that a tokenizer's rules treat specially."""
+    marks = [*" \n\t\0\x1c\x85\xa0\xad\u2028\u0301\u0338\u212a\u1100\u1161'’sSTaé1²½İΣǅß_.<😀日"]
+    marks += ["\U00031350", "\U0002ebf0", "\U00010d50", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    draw = random.Random(seed)
+    return pa.array("".join(draw.choices(marks, k=draw.randrange(12))) for _ in range(2_000))
+
+
+def test_a_word_is_merged_once_whatever_its_case_and_punctuation(definition):
+    tokenizer = mock.Mock(wraps=Tokenizer.from_str(definition))
+    with mock.patch.object(packing, "Tokenizer", mock.Mock(from_str=lambda _: tokenizer)):
+        encoder = packing._Encoder(definition)
+    library, words = packing._Encoder(definition), sorted(set(prose(1, 300).split()))
+    for case in (str.lower, str.title, str.upper):
+        for layout in ("{}", "{},", "({})", "{}7"):
+            texts = pa.array([" ".join(layout.format(case(word)) for word in words)])
+            assert encoder.by_word(texts) == library.whole(texts)
+    calls = [*tokenizer.encode.call_args_list, *tokenizer.model.tokenize.call_args_list]
+    assert sum(len(call.args[0].split()) for call in calls) == len(words) + len(",()7")
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda rules: None,
+        lambda rules: rules.update(added_tokens=[]),
+        lambda rules: rules["added_tokens"][1].update(normalized=True),
+        lambda rules: rules.update(normalizer=None),
+        lambda rules: rules.update(pre_tokenizer={"type": "WhitespaceSplit"}),
+    ],
+    ids=["as given", "no added tokens", "normalised added token", "cased", "split at spaces"],
+)
+def test_encoding_by_word_follows_the_rules_of_the_tokenizer(definition, change):
+    change(rules := json.loads(definition))
+    encoder = packing._Encoder(json.dumps(rules))
+    for texts in (pa.array([""]), pa.array(["it's"]), jumbled(1), jumbled(2)[5:], jumbled(1)):
+        assert encoder.by_word(texts) == encoder.whole(texts)
+
+
+def test_a_full_cache_of_words_starts_afresh_and_changes_no_id(definition, monkeypatch):
+    monkeypatch.setattr("tillworks.llm.word_ids._CACHED_BYTES", 10_000)
+    encoder = packing._Encoder(definition)
+    for seed in range(30):
+        texts = pa.array([prose(seed, 100), prose(0, 10)])
+        assert encoder.by_word(texts) == encoder.whole(texts)
+        assert encoder.words.known.nbytes + encoder.words.ids.nbytes < 15_000
+
+
 @pytest.mark.parametrize("by_word", [False, True])
 def test_sequences_hold_every_token_of_every_document_once(spark, by_word):
     texts = [prose(seed, seed) for seed in range(1, 60)] + ["ΟΔΟΣ é ́ İ\x1c<|endoftext|>"]

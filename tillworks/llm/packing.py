@@ -7,33 +7,28 @@ sharding costs less than one sequence a shard.
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillworks.llm import bin_completion
-from tillworks.llm.arrays import bounds_of
 from tillworks.llm.batches import map_batches, sliced, text_of
 from tillworks.llm.identity import spare_name
-from tillworks.llm.words import split_words
+from tillworks.llm.word_ids import ID_TYPE, word_encoder
 from tillworks.storage.scratch import materialise
 
-ID_TYPE = np.dtype("<u4")
-
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_CACHED_WORDS = 750_000
-_WORDS_PER_CALL = 256
 
 
 def cut_pieces(
@@ -91,31 +86,14 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.words = word_encoder(self.tokenizer, json.loads(definition))
 
     def whole(self, texts: pa.Array) -> list[bytes]:
         encode = partial(self.tokenizer.encode, add_special_tokens=False)
         return [np.array(encode(text).ids, ID_TYPE).tobytes() for text in texts.to_pylist()]
 
     def by_word(self, texts: pa.Array) -> list[bytes]:
-        words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        new = [word for word in vocabulary if word not in self.known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        encoded = pa.array(list(map(self.known.get, vocabulary)), pa.binary()).take(words.codes)
-        per_text = pa.ListArray.from_arrays(words.bounds, encoded)
-        return pc.binary_join(per_text, b"").to_pylist()
-
-    def _learn(self, words: list[str]) -> None:
-        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        word_starts = bounds_of([len(word) + 1 for word in words])
-        first_tokens = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
-        spans = pairwise((first_tokens * ID_TYPE.itemsize).tolist())
-        self.known.update(zip(words, [ids[start:stop] for start, stop in spans]))
+        return self.words(texts).to_pylist()
 
 
 def _cut(
